@@ -3,12 +3,12 @@
 None of them depends on the session's time zone.
 """
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barlake.schemas import INT, UTC_TIME
+from barlake.schemas import BIGINT, INT, UTC_TIME
 
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
 _ZONE = r"(Z|[+-]\d{2}:?\d{2})"
@@ -55,13 +55,14 @@ def days_between(start_key: Column, end_key: Column) -> Column:
     return F.datediff(key_date(end_key), key_date(start_key))
 
 
-def utc_literal(day: date, time_of_day: time = time()) -> Column:
-    return F.lit(datetime.combine(day, time_of_day).isoformat()).cast(UTC_TIME)
+def utc_midnight(day: date) -> Column:
+    return F.lit(day.isoformat()).cast(UTC_TIME)
 
 
 def period_number(utc_time: Column, minutes: int) -> Column:
-    """Number the consecutive periods of the given length, counting from the year 1."""
-    return F.floor(F.timestamp_diff("MINUTE", utc_literal(date.min), utc_time) / minutes)
+    """Number the consecutive periods of the given length, counting from 1970."""
+    hours = F.unix_date(utc_time.cast("date")).cast(BIGINT) * 24 + F.hour(utc_time)
+    return F.floor((hours * 60 + F.minute(utc_time)) / minutes)
 
 
 def hour_start(utc_time: Column) -> Column:
@@ -75,4 +76,4 @@ def parse_utc(text: Column) -> Column:
         text.rlike(rf"{_ISO_TIME}\z"), F.concat(text, F.lit("Z"))
     )
     micros = F.unix_micros(zoned.try_cast("timestamp"))
-    return F.timestamp_add("MICROSECOND", micros, utc_literal(date(1970, 1, 1)))
+    return F.timestamp_add("MICROSECOND", micros, utc_midnight(date(1970, 1, 1)))

@@ -1,5 +1,7 @@
 """Strict readers for JSON documents and URL-encoded keys: bad input gives null, never an error."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,7 +9,7 @@ from pyspark.sql import types as T
 VARIANT = T.VariantType()
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
 def json_object(text: Column, schema: T.StructType) -> Column:
@@ -18,10 +20,9 @@ def json_object(text: Column, schema: T.StructType) -> Column:
     """
     # Spark's parser ignores whatever follows the first value. Reading the text as the first of two
     # array elements makes it check the whole document.
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), _STRICT_JSON
-    )
-    return F.when(F.size(pair) == 2, F.get(pair, 0))
+    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
+    parsed = F.from_json(wrapped, T.ArrayType(schema), _STRICT_JSON)
+    return _once(parsed, lambda pair: F.when(F.size(pair) == 2, F.get(pair, 0)))
 
 
 def json_strings(value: Column) -> Column:
@@ -33,10 +34,14 @@ def json_strings(value: Column) -> Column:
 
 def url_decoded(text: Column) -> Column:
     """Decode ``%XX`` and ``+``; null if an escape is malformed or the bytes are not UTF-8."""
-    decoded = F.try_url_decode(text)
     # The decoder turns invalid bytes into U+FFFD, so look for one that the text did not spell out.
-    unspelled = F.regexp_replace(text, f"(?i)%EF%BF%BD|{_REPLACEMENT_CHARACTER}", "_")
-    damaged = decoded.contains(_REPLACEMENT_CHARACTER) & F.try_url_decode(unspelled).contains(
-        _REPLACEMENT_CHARACTER
+    unspelled = F.regexp_replace(text, f"(?i)%EF%BF%BD|{_REPLACEMENT}", "_")
+    invalid = F.try_url_decode(unspelled).contains(_REPLACEMENT)
+    return _once(
+        F.try_url_decode(text), lambda key: F.when(~(key.contains(_REPLACEMENT) & invalid), key)
     )
-    return F.when(~damaged, decoded)
+
+
+def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate an expression once, however often ``use`` refers to it."""
+    return F.transform(F.array(costly), use)[0]

@@ -29,7 +29,7 @@ def simple_return(close: Column, earlier_close: Column) -> Column:
 def percent_share(part: Column, total: Column) -> Column:
     """One integer as a percentage of another, rounded half up to two places.
 
-    Rounding is done in integers, so a share that lies exactly on a half is never misjudged. Only
+    Rounding is done in integers, so a share that lies exactly on a half always goes up. Only
     volumes too large for that arithmetic are rounded as doubles. A zero total gives null.
     """
     half_up = F.try_add(F.try_multiply(F.abs(part), F.lit(20000)), F.abs(total))

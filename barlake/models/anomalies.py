@@ -65,7 +65,7 @@ class NormalBars:
 
 
 def bar_features(bars: DataFrame) -> DataFrame:
-    """The features of the fault-free bars of every ticker with enough of them to know its habits."""
+    """The features of the fault-free bars of every ticker that has enough to show its habits."""
     ticker = Window.partitionBy("ticker")
     close, before = F.log("close_price"), F.col("log_before")
     levels = {
@@ -76,6 +76,9 @@ def bar_features(bars: DataFrame) -> DataFrame:
     def typical_size(value: Column, floor: float) -> Column:
         return F.greatest(F.median(F.abs(value)).over(ticker), F.lit(floor))
 
+    def standardised(offset: Column) -> Column:
+        return offset / typical_size(offset, _SMALLEST_SPREAD)
+
     def spike(value: Column, left: Column, right: Column) -> Column:
         """How far a value lies outside both its neighbours; 0 if it lies between them."""
         above, below = value - F.greatest(left, right), F.least(left, right) - value
@@ -95,7 +98,7 @@ def bar_features(bars: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                **{name: F.col(name) / typical_size(F.col(name), _SMALLEST_SPREAD) for name in levels},
+                **{name: standardised(F.col(name)) for name in levels},
                 "usual_move": typical_size(close - before, _SMALLEST_MOVE),
             }
         )
@@ -110,7 +113,7 @@ def bar_features(bars: DataFrame) -> DataFrame:
 
 
 def score_bars(bars: DataFrame) -> DataFrame:
-    """Every judged bar with its ``score``, its ``anomaly_rank`` and the feature that is oddest."""
+    """Each bar of ``bar_features`` with its ``score``, ``anomaly_rank`` and oddest feature."""
     features = checkpoint(bar_features(bars))
     normal = NormalBars.fit(features)
     scored = features.select(

@@ -29,7 +29,7 @@ _MAX_LOG = 700.0
 
 @dataclass(frozen=True)
 class ForecastReport:
-    """The errors are means of ``|ln(forecast / actual)|``; None if there was nothing to forecast."""
+    """The errors are means of ``|ln(forecast / actual)|``; None without forecasts."""
 
     forecasts: DataFrame
     model_error: float | None
@@ -95,7 +95,7 @@ def score(rows: DataFrame, model_path: str | None) -> DataFrame:
 
 
 def backtest(bars: DataFrame, train_through: int, model_path: str) -> ForecastReport:
-    """Train on the bars up to a trade date and compare the later forecasts with yesterday's range."""
+    """Train on the bars up to a trade date; compare the later forecasts with yesterday's range."""
     rows = checkpoint(examples(bars))
     history = rows.where(F.col("datatrade") <= train_through)
     trained = not history.isEmpty()
@@ -103,7 +103,8 @@ def backtest(bars: DataFrame, train_through: int, model_path: str) -> ForecastRe
         train(history, model_path)
     else:
         log.warning("No bars up to %d to train on", train_through)
-    forecasts = score(rows.where(F.col("datatrade") > train_through), model_path if trained else None)
+    later = rows.where(F.col("datatrade") > train_through)
+    forecasts = score(later, model_path if trained else None)
     errors = forecasts.agg(
         *[F.avg(F.abs(F.log(name) - F.log("actual_tr"))) for name in ("predicted_tr", "naive_tr")]
     ).first()

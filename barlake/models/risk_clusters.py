@@ -14,7 +14,11 @@ FEATURES = ("log_range", "log_volume")
 
 # A centre is stored in the features' own units, with the standard deviations that scale distances.
 CENTRES = declare(
-    cluster=INT, log_range=DOUBLE, log_volume=DOUBLE, log_range_scale=DOUBLE, log_volume_scale=DOUBLE
+    cluster=INT,
+    log_range=DOUBLE,
+    log_volume=DOUBLE,
+    log_range_scale=DOUBLE,
+    log_volume_scale=DOUBLE,
 )
 CENTRES_TABLE = "risk_cluster_centres"
 
@@ -60,7 +64,8 @@ def assign_clusters(features: DataFrame, centres: DataFrame) -> DataFrame:
     options = [
         F.struct(
             sum(
-                F.pow((F.col(name) - centre[name]) / centre[f"{name}_scale"], 2) for name in FEATURES
+                F.pow((F.col(name) - centre[name]) / centre[f"{name}_scale"], 2)
+                for name in FEATURES
             ).alias("distance"),
             F.lit(centre.cluster).alias("cluster"),
         )

@@ -66,7 +66,10 @@ def impute_sectors(bars: DataFrame) -> ImputationReport:
     fallback = F.lit(commonest.known_sector if commonest else None).cast(STRING)
     proposals = checkpoint(
         asked.join(best, "ticker", "left").select(
-            "ticker", "role", "known_sector", F.coalesce("sector", fallback).alias("predicted_sector")
+            "ticker",
+            "role",
+            "known_sector",
+            F.coalesce("sector", fallback).alias("predicted_sector"),
         )
     )
     correct = F.col("predicted_sector").eqNullSafe(F.col("known_sector")).cast("int")
@@ -78,11 +81,12 @@ def impute_sectors(bars: DataFrame) -> ImputationReport:
 
 
 def _best_fits(residuals: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Per ticker, the sector with the highest t-statistic, so a few shared days count for little."""
+    """Per ticker, the sector it correlates with best; few shared days count for little."""
     own, centroid = F.col("residual"), F.col("centroid")
-    correlation = F.try_divide(F.covar_pop(own, centroid), F.stddev_pop(own) * F.stddev_pop(centroid))
+    deviations = F.stddev_pop(own) * F.stddev_pop(centroid)
+    correlation = F.try_divide(F.covar_pop(own, centroid), deviations)
     fits = (
-        residuals.join(broadcast_if_small(centroids, centroids.count()), "datatrade")
+        residuals.join(broadcast_if_small(centroids), "datatrade")
         .groupBy("ticker", "sector")
         .agg((correlation * F.sqrt(F.count("*") - 1)).alias("fit"))
         .where(F.col("fit").isNotNull())

@@ -33,7 +33,7 @@ def bar_gaps(raw: DataFrame) -> DataFrame:
     bars = traded.select("ticker", F.explode("days").alias("datatrade"))
     before = F.lag(F.struct("datatrade", "day_number", "next_day"))
     return (
-        bars.join(F.broadcast(market_days(raw)), "datatrade")
+        bars.join(F.broadcast(market_days(bars)), "datatrade")
         .withColumn("before", before.over(Window.partitionBy("ticker").orderBy("datatrade")))
         .select(
             "ticker",
@@ -79,7 +79,9 @@ def freshness(tickers: DataFrame, raw: DataFrame) -> DataFrame:
 def disagreements(lake_bars: DataFrame, feed_bars: DataFrame) -> DataFrame:
     """The bars that only one side has, or whose prices or volume differ between the two."""
     lake, feed = F.col("lake"), F.col("feed")
-    status = F.when(lake.isNull(), "feed_only").when(feed.isNull(), "lake_only").otherwise("differs")
+    status = (
+        F.when(lake.isNull(), "feed_only").when(feed.isNull(), "lake_only").otherwise("differs")
+    )
     values = F.struct(*COMPARED_VALUES)
     return (
         lake_bars.select(*BAR_KEY, values.alias("lake"))

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by the cosine of daily returns, through an inverted file.
 
-K-means cuts the tickers into cells, and each ticker is compared only with the members of the cells
-nearest to it. How many cells that takes depends on the data, so it is measured: a fixed number of
-tickers is searched exactly, and the search probes as many cells as they need to reach the wanted
-share of their true similarity. Every similarity returned is the pair's true one.
+K-means cuts the tickers into cells, and each ticker visits only the cells nearest to it. How many
+visits that takes depends on the data, so it is measured: a fixed number of tickers is searched
+exactly, and everyone then probes as many cells as these need to reach the wanted share of their
+true neighbours' similarity. Every similarity returned is the pair's true one.
 """
 
 import logging
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.relational import distinct_dates
@@ -28,20 +28,23 @@ from barlake.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+Batches = Iterator[pa.RecordBatch]
+
+_VECTORS = "ticker string, vector array<double>"
 _MATCHES = "ticker string, neighbour string, similarity double"
 _STRIP_ROWS = 1024
 _TRAINING_ROWS_PER_CELL = 128
 _AUDIT_TICKERS = 256
-_AUDIT_DEPTH = 20
+_AUDIT_DEPTH = 100
 
 
 @dataclass(frozen=True)
 class SimilarTickers:
     """Finds ``count`` neighbours for every ticker with ``min_returns`` returns, not all zero.
 
-    ``quality`` is the share of the true neighbours' total similarity to aim for. Up to
-    ``block_size`` tickers are searched exactly; a task never holds more than about twice as many.
-    ``max_cells`` bounds the broadcast centres, and cells grow beyond ``cell_size`` once it is hit.
+    ``quality`` is the share of the true neighbours' total similarity to aim for. A task compares
+    about ``block_size`` tickers with as many others; a market that small needs no index and is
+    searched exactly. ``max_cells`` bounds the broadcast centres: beyond it, the cells grow instead.
     """
 
     count: int = 5
@@ -53,77 +56,94 @@ class SimilarTickers:
 
     def search(self, bars: DataFrame) -> DataFrame:
         """``ticker``, ``place``, ``neighbour`` and ``similarity``; missing days count as 0."""
-        vectors = self._unit_vectors(bars)
-        size = vectors.count()
-        if size <= self.block_size:
-            routed = vectors.withColumns({"cell": F.lit(0), "is_member": F.lit(True)})
-            matches = self._search_cells(routed)
-        else:
-            centres = vectors.sparkSession.sparkContext.broadcast(self._centres(vectors, size))
-            probes = self._probes_needed(vectors, centres)
-            log.info("Probing %d of %d cells for %d tickers", probes, len(centres.value), size)
-            route = partial(_route, centres, probes)
-            routed = vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, cell int, is_member boolean")
-            # A few fixed candidates fill up the answer of a ticker whose cells are nearly empty.
-            fillers = _closest_to_sample(vectors, _sample(vectors, self.count + 1))
-            matches = self._search_cells(routed).unionByName(fillers)
-            matches = matches.groupBy("ticker", "neighbour").agg(F.max("similarity").alias("similarity"))
-        return _best(matches, self.count).select("ticker", "place", "neighbour", "similarity")
-
-    def _unit_vectors(self, bars: DataFrame) -> DataFrame:
         moves = F.exists("returns", lambda point: point["daily_return"] != 0)
         series = return_series(bars).where((F.size("returns") >= self.min_returns) & moves)
         series = checkpoint(series.select("ticker", "returns"))
         days = distinct_dates(series.select(F.inline("returns")), "datatrade")
-        return series.mapInArrow(partial(_normalise, days), "ticker string, vector array<double>")
+        vectors = series.mapInArrow(partial(_unit_vectors, np.array(days)), _VECTORS)
+        size = series.count()
+        search = self._search_all if size <= self.block_size else self._search_index
+        matches = _best(search(vectors, size), self.count)
+        return matches.select("ticker", "place", "neighbour", "similarity")
+
+    def _search_all(self, vectors: DataFrame, size: int) -> DataFrame:
+        blocks = F.lit(max(1, math.ceil(size / self.cell_size)))
+        one_cell = {"cell": F.lit(0), "is_member": F.lit(True)}
+        sizes = {"visitor_blocks": blocks, "member_blocks": blocks}
+        return self._compare_in_tiles(vectors.withColumns(one_cell | sizes))
+
+    def _search_index(self, vectors: DataFrame, size: int) -> DataFrame:
+        centres = vectors.sparkSession.sparkContext.broadcast(self._centres(vectors, size))
+        sample = vectors.orderBy(F.xxhash64("ticker"), "ticker").limit(_AUDIT_TICKERS).toArrow()
+        probes = self._probes_needed(vectors, sample, centres)
+        log.info("Probing %d of %d cells for %d tickers", probes, len(centres.value), size)
+        visits = vectors.mapInArrow(
+            partial(_route, centres, probes), f"{_VECTORS}, cell int, is_member boolean"
+        )
+
+        def blocks(tickers: Column) -> Column:
+            return F.ceil(tickers / self.block_size).cast(INT)
+
+        cells = visits.groupBy("cell").agg(
+            blocks(F.count("*")).alias("visitor_blocks"),
+            blocks(F.count_if("is_member")).alias("member_blocks"),
+        )
+        cells = F.broadcast(cells.where(F.col("member_blocks") > 0))
+        # A few fixed candidates complete the answer of a ticker whose cells are nearly empty.
+        fillers = partial(_compare_with, sample.slice(0, self.count + 1), self.count)
+        return (
+            self._compare_in_tiles(visits.join(cells, "cell"))
+            .unionByName(vectors.mapInArrow(fillers, _MATCHES))
+            .groupBy("ticker", "neighbour")
+            .agg(F.max("similarity").alias("similarity"))
+        )
 
     def _centres(self, vectors: DataFrame, size: int) -> np.ndarray:
         cells = max(2, min(math.ceil(size / self.cell_size), self.max_cells))
-        share = min(1.0, cells * _TRAINING_ROWS_PER_CELL / size)
-        training = vectors.where(F.pmod(F.xxhash64("ticker"), F.lit(2**30)) < share * 2**30)
+        stride = max(1, size // (cells * _TRAINING_ROWS_PER_CELL))
+        training = vectors.where(F.pmod(F.xxhash64("ticker"), F.lit(stride)) == 0)
         kmeans = KMeans(k=cells, initMode="random", maxIter=5, seed=1)
         model = kmeans.fit(training.select(array_to_vector("vector").alias("features")))
         centres = np.array(model.clusterCenters())
         return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
-    def _probes_needed(self, vectors: DataFrame, centres: Broadcast) -> int:
-        """The fewest cells per ticker with which the audited tickers reach ``quality``."""
-        sample = _sample(vectors, _AUDIT_TICKERS)
-        depth = self.count * _AUDIT_DEPTH
-        audit = partial(_audit, sample["ticker"].to_pylist(), _matrix(sample), centres, depth)
-        exact = _best(vectors.mapInArrow(audit, f"{_MATCHES}, probes int"), depth).toPandas()
-        best_possible = exact.similarity[exact.place <= self.count].sum()
-        exact = exact.sort_values("place")
+    def _probes_needed(self, vectors: DataFrame, sample: pa.Table, centres: Broadcast) -> int:
+        """The fewest cells per ticker with which the sample reaches ``quality``."""
+        depth = max(_AUDIT_DEPTH, self.count)
+        audit = vectors.mapInArrow(
+            partial(_audit, sample, centres, depth), f"{_MATCHES}, probes int"
+        )
+        exact = _best(audit, depth).toPandas().sort_values("place")
+        wanted = self.quality * exact.similarity[exact.place <= self.count].sum()
         for probes in sorted(exact.probes.unique()):
             found = exact[exact.probes <= probes].groupby("ticker").head(self.count)
-            if found.similarity.sum() >= self.quality * best_possible:
+            if found.similarity.sum() >= wanted:
                 return int(probes)
         return len(centres.value)
 
-    def _search_cells(self, routed: DataFrame) -> DataFrame:
-        """Compare each cell's visitors with its members, in tiles of bounded size."""
-        blocks = routed.groupBy("cell").agg(
-            F.ceil(F.count("*") / self.block_size).cast(INT).alias("visitor_blocks"),
-            F.ceil(F.count_if("is_member") / self.block_size).cast(INT).alias("member_blocks"),
-        )
-        # At most one row per cell.
-        placed = routed.join(F.broadcast(blocks.where(F.col("member_blocks") > 0)), "cell")
+    def _compare_in_tiles(self, visits: DataFrame) -> DataFrame:
+        """Compare every block of a cell's visitors with every block of its members."""
 
         def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+            all_blocks = F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)
             return rows.select(
                 "cell",
                 F.pmod(F.xxhash64("ticker"), f"{own}_blocks").cast(INT).alias(f"{own}_block"),
-                F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
+                F.explode(all_blocks).alias(f"{other}_block"),
                 F.lit(own == "member").alias("is_member"),
                 "ticker",
                 "vector",
             )
 
-        tiles = spread(placed, "visitor", "member").unionByName(
-            spread(placed.where("is_member"), "member", "visitor")
-        )
-        return tiles.groupBy("cell", "visitor_block", "member_block").applyInArrow(
-            lambda tile: _search_tile(self.count, tile), _MATCHES
+        def compare(tile: pa.Table) -> pa.Table:
+            members, visitors = tile["is_member"], pc.invert(tile["is_member"])
+            return _top_matches(tile.filter(visitors), tile.filter(members), self.count)
+
+        return (
+            spread(visits, "visitor", "member")
+            .unionByName(spread(visits.where("is_member"), "member", "visitor"))
+            .groupBy("cell", "visitor_block", "member_block")
+            .applyInArrow(compare, _MATCHES)
         )
 
 
@@ -133,107 +153,70 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
     return placed.where(F.col("place") <= count)
 
 
-def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("ticker"), "ticker").limit(size).toArrow()
-
-
-def _closest_to_sample(vectors: DataFrame, sample: pa.Table) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _top_matches(pa.table(batch), sample, len(sample)).to_batches()
-
-    return vectors.mapInArrow(compare, _MATCHES)
+def _strips(batches: Batches) -> Batches:
+    for batch in batches:
+        for start in range(0, len(batch), _STRIP_ROWS):
+            yield batch.slice(start, _STRIP_ROWS)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
 
 
-def _strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _STRIP_ROWS):
-            yield batch.slice(start, _STRIP_ROWS)
-
-
-def _top_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's ``count`` highest scores, in no order."""
-    count = min(count, scores.shape[1])
-    return np.argpartition(scores, -count, axis=1)[:, -count:]
+def _cells_by_distance(rows: pa.Table | pa.RecordBatch, centres: Broadcast) -> np.ndarray:
+    return np.argsort(-(_matrix(rows) @ centres.value.T), axis=1, kind="stable").astype(np.int32)
 
 
-def _normalise(days: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unit_vectors(days: np.ndarray, batches: Batches) -> Batches:
     for batch in _strips(batches):
-        matrix = as_matrix(batch["returns"], np.array(days), missing=0.0)
+        matrix = as_matrix(batch["returns"], days, missing=0.0)
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        offsets = pa.array(np.arange(len(batch) + 1) * len(days), pa.int32())
+        offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(days)
         vectors = pa.ListArray.from_arrays(offsets, matrix.ravel())
         yield pa.record_batch([batch["ticker"], vectors], ["ticker", "vector"])
 
 
-def _route(
-    centres: Broadcast, probes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _route(centres: Broadcast, probes: int, batches: Batches) -> Batches:
     """Send each ticker to its nearest cells; it is a member of the very nearest."""
     for batch in _strips(batches):
-        nearest = np.argsort(-(_matrix(batch) @ centres.value.T), axis=1, kind="stable")
-        for probe in range(probes):
-            cells = pa.array(nearest[:, probe], pa.int32())
+        for probe, cells in enumerate(_cells_by_distance(batch, centres).T[:probes]):
             is_member = pa.array(np.full(len(batch), probe == 0))
-            yield batch.append_column("cell", cells).append_column("is_member", is_member)
+            yield batch.append_column("cell", pa.array(cells)).append_column("is_member", is_member)
 
 
-def _audit(
-    tickers: list[str],
-    sample: np.ndarray,
-    centres: Broadcast,
-    depth: int,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """The sample's best matches in each batch, with the number of probes that would find them."""
-    probes_to_reach = np.argsort(np.argsort(-(sample @ centres.value.T), axis=1), axis=1) + 1
-    for batch in _strips(batches):
-        matrix = _matrix(batch)
-        home = np.argmax(matrix @ centres.value.T, axis=1)
-        rows, columns, similarity = _top_pairs(pa.array(tickers), sample, batch["ticker"], matrix, depth)
-        yield pa.record_batch(
-            {
-                "ticker": pa.array(tickers).take(rows),
-                "neighbour": batch["ticker"].take(columns),
-                "similarity": similarity,
-                "probes": pa.array(probes_to_reach[rows, home[columns]], pa.int32()),
-            }
-        )
+def _compare_with(candidates: pa.Table, count: int, batches: Batches) -> Batches:
+    for batch in batches:
+        yield from _top_matches(pa.table(batch), candidates, count).to_batches()
 
 
-def _search_tile(count: int, tile: pa.Table) -> pa.Table:
-    is_member = tile["is_member"]
-    return _top_matches(tile.filter(pc.invert(is_member)), tile.filter(is_member), count)
+def _audit(sample: pa.Table, centres: Broadcast, depth: int, batches: Batches) -> Batches:
+    """The sample's best matches in each batch, with the number of probes that would find them."""
+    probes_to_reach = np.argsort(_cells_by_distance(sample, centres), axis=1).astype(np.int32) + 1
+    for batch in _strips(batches):
+        matches = _top_matches(sample, pa.table(batch), depth)
+        asker = pc.index_in(matches["ticker"], sample["ticker"]).to_numpy()
+        found = pc.index_in(matches["neighbour"], batch["ticker"]).to_numpy()
+        home = _cells_by_distance(batch, centres)[found, 0]
+        probes = pa.array(probes_to_reach[asker, home])
+        yield from matches.append_column("probes", probes).to_batches()
 
 
 def _top_matches(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:
+    """Each visitor's ``count`` most similar members, other than itself."""
     rows = columns = np.empty(0, np.int64)
-    similarity = np.empty(0)
+    scores = np.empty((0, 0))
     if len(visitors) and len(members):
-        rows, columns, similarity = _top_pairs(
-            visitors["ticker"], _matrix(visitors), members["ticker"], _matrix(members), count
-        )
+        scores = _matrix(visitors) @ _matrix(members).T
+        own = pc.index_in(visitors["ticker"], members["ticker"]).fill_null(-1).to_numpy()
+        scores[own >= 0, own[own >= 0]] = -np.inf
+        count = min(count, len(members))
+        columns = np.argpartition(scores, -count, axis=1)[:, -count:].ravel()
+        rows = np.repeat(np.arange(len(visitors)), count)
+        rows, columns = rows[columns != own[rows]], columns[columns != own[rows]]
     return pa.table(
         {
             "ticker": visitors["ticker"].take(rows),
             "neighbour": members["ticker"].take(columns),
-            "similarity": similarity,
+            "similarity": scores[rows, columns],
         }
     )
-
-
-def _top_pairs(
-    left_names: pa.Array, left: np.ndarray, right_names: pa.Array, right: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and cosine of each left vector's best right vectors, other than its own."""
-    scores = left @ right.T
-    own = pc.index_in(left_names, value_set=right_names).fill_null(-1).to_numpy()
-    scores[np.flatnonzero(own >= 0), own[own >= 0]] = -np.inf
-    columns = _top_columns(scores, count)
-    rows = np.broadcast_to(np.arange(len(left))[:, None], columns.shape)
-    other = np.isfinite(scores[rows, columns])
-    return rows[other], columns[other], scores[rows, columns][other]

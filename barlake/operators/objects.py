@@ -20,6 +20,7 @@ def folder_inventory(changes: DataFrame, small_bytes: int = SMALL_FILE_BYTES) ->
     An object's latest record decides, a removal winning a tie. Redeliveries cannot change that.
     """
     key = F.col("object_key")
+    is_small = key.endswith(".parquet") & (F.col("size") < small_bytes)
     latest = greatest_row(changes, ["object_key"], ["event_time", "is_removed", "size"])
     return (
         latest.where(~F.col("is_removed"))
@@ -27,20 +28,21 @@ def folder_inventory(changes: DataFrame, small_bytes: int = SMALL_FILE_BYTES) ->
         .agg(
             F.count("*").alias("object_count"),
             F.sum("size").alias("total_bytes"),
-            F.count_if(key.endswith(".parquet") & (F.col("size") < small_bytes)).alias("small_count"),
+            F.count_if(is_small).alias("small_count"),
             F.max("event_time").alias("last_written_at"),
         )
     )
 
 
 def run_statuses(raw: DataFrame, commits: DataFrame) -> DataFrame:
-    """For every day from the first stored run to the last: has it rows, a marker, both or neither?"""
+    """Every day from the first stored run to the last, with its rows and completion markers."""
     stored = raw.groupBy("dataproc").agg(F.count("*").alias("row_count"))
     marked = commits.groupBy("dataproc").agg(
         F.count("*").alias("marker_count"), F.min("event_time").alias("first_marker_at")
     )
-    span = stored.agg(F.sequence(key_date(F.min("dataproc")), key_date(F.max("dataproc"))).alias("s"))
-    days = span.select(F.explode("s").alias("day")).select(date_key(F.col("day")).alias("dataproc"))
+    first, last = key_date(F.min("dataproc")), key_date(F.max("dataproc"))
+    span = stored.agg(F.transform(F.sequence(first, last), date_key).alias("days"))
+    days = span.select(F.explode("days").alias("dataproc"))
     has_rows, has_marker = F.col("row_count") > 0, F.col("marker_count") > 0
     status = (
         F.when(has_rows & has_marker, "committed")
@@ -87,7 +89,8 @@ def run_writes(changes: DataFrame) -> DataFrame:
 
 def late_files(writes: DataFrame) -> DataFrame:
     """The data files among ``run_writes`` that came after their run's first marker, each once."""
-    markers = writes.where("is_marker").groupBy("dataproc").agg(F.min("written_at").alias("marker_at"))
+    first_marker = F.min("written_at").alias("marker_at")
+    markers = writes.where("is_marker").groupBy("dataproc").agg(first_marker)
     late = writes.where(~F.col("is_marker")).join(markers, "dataproc")
     return (
         late.where(F.col("written_at") > F.col("marker_at"))

@@ -81,4 +81,6 @@ def with_position(rows: DataFrame, key: str) -> DataFrame:
     before = F.coalesce(F.sum("size").over(earlier_parts), F.lit(0))
     offsets = parts.select("part", (before - F.col("first") + 1).alias("offset"))
     position = (F.col("serial") + F.col("offset")).cast(BIGINT)
-    return ranged.join(F.broadcast(offsets), "part").select(*rows.columns, position.alias("position"))
+    # One row per task is broadcast.
+    numbered = ranged.join(F.broadcast(offsets), "part")
+    return numbered.select(*rows.columns, position.alias("position"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.indicators import ATR_LENGTH, RANGE_COLUMNS, with_atr
 from barlake.operators.relational import join_null_safe
-from barlake.operators.sectors import with_sector_share
+from barlake.operators.sectors import has_few_sectors, with_sector_share
 from barlake.operators.versions import BAR_VALUES, bars_as_of, current_bars
 from barlake.schemas import BAR_KEY, REFINED_STOCKS, conform
 
@@ -16,15 +16,19 @@ RAW_NAMES = {refined: raw for raw, refined in REFINED_NAMES.items()}
 
 
 def refine(raw: DataFrame, run_date: int, atr_length: int = ATR_LENGTH) -> DataFrame:
-    """The refined rows of all the history in ``raw``, stamped with ``run_date``."""
+    """The refined rows of all the history in ``raw``, stamped with ``run_date``.
+
+    The bars are shuffled twice: by bar to settle the versions, and by ticker for the windows.
+    """
     bars = with_atr(current_bars(raw, *BAR_VALUES), atr_length)
-    return as_refined(with_sector_share(bars), run_date)
+    return as_refined(with_sector_share(bars, few_sectors=has_few_sectors(raw)), run_date)
 
 
 def refine_as_of(raw: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     """The refined table as it stood after each cut-off run date, stamped with that date."""
     bars = with_atr(bars_as_of(raw, cutoffs, *BAR_VALUES), series=("as_of", "ticker"))
-    return as_refined(with_sector_share(bars, within=["as_of"]), F.col("as_of"))
+    shares = with_sector_share(bars, ["as_of"], has_few_sectors(raw, len(cutoffs)))
+    return as_refined(shares, F.col("as_of"))
 
 
 def stamp(rows: DataFrame, run_date: int | Column) -> DataFrame:
@@ -40,11 +44,12 @@ def as_refined(bars: DataFrame, run_date: int | Column) -> DataFrame:
 def restated_indicators(raw: DataFrame, cutoff: int, tolerance: float = 1e-9) -> DataFrame:
     """Bars whose indicators, as published after run ``cutoff``, later runs have changed."""
     measures = {"tr": "tr", "atr": "atr", "sector_total": "total_sector_traded_volume"}
+    few_sectors = has_few_sectors(raw)
 
     def published(rows: DataFrame, prefix: str) -> DataFrame:
         bars = current_bars(rows, *RANGE_COLUMNS, "sector", "volume")
         renamed = [F.col(column).alias(f"{prefix}_{name}") for name, column in measures.items()]
-        return with_sector_share(with_atr(bars)).select(*BAR_KEY, *renamed)
+        return with_sector_share(with_atr(bars), few_sectors=few_sectors).select(*BAR_KEY, *renamed)
 
     differs = F.lit(False)
     for name in measures:

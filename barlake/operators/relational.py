@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import period_number
+from barlake.schemas import STRING
 
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTES = 32 * 2**20
 
 
 def greatest_row(
@@ -110,9 +111,17 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast narrow rows whose count is known to be small; leave others to a shuffle join."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
+def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
+    """Measure, with a job, whether this many copies of rows of numbers and text are small."""
+    texts = [field.name for field in rows.schema if field.dataType == STRING]
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
+    size = rows.agg(F.sum(sum(lengths, F.lit(16 * len(rows.columns))))).first()[0]
+    return (size or 0) * copies <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Broadcast checkpointed rows if they measure small; otherwise leave them to a shuffle join."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[int]:

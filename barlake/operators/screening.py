@@ -94,10 +94,11 @@ def spikes(bars: DataFrame, factor: int = 3, length: int = 20, min_values: int =
     """Bars that traded at least ``factor`` times the mean volume of the bars before them."""
     before = in_trade_order().rowsBetween(-length, -1)
     volume, total, values = F.col("volume"), F.col("total"), F.col("values")
+    baseline = {"total": F.sum(volume).over(before), "values": F.count(volume).over(before)}
     # Compared in integers, so that a volume exactly on the threshold counts.
     is_spike = volume.cast(_WIDE_INTEGER) * values >= total.cast(_WIDE_INTEGER) * factor
     return (
-        bars.withColumns({"total": F.sum(volume).over(before), "values": F.count(volume).over(before)})
+        bars.withColumns(baseline)
         .where((values >= min_values) & (total > 0) & is_spike)
         .select(
             *BAR_KEY,

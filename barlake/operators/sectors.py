@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import month_key
 from barlake.functions.prices import percent_share, positive
 from barlake.operators.order_statistics import bracketed_median, median_bracket
-from barlake.operators.relational import join_null_safe
+from barlake.operators.relational import fits_broadcast, join_null_safe
 from barlake.schemas import DOUBLE, INT
 
 SECTOR_DAY = ("datatrade", "sector")
@@ -21,9 +21,21 @@ def sector_totals(bars: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return bars.groupBy(*within, *SECTOR_DAY).agg(F.sum("volume").alias(TOTAL))
 
 
-def with_sector_share(bars: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add the sector's volume that day and the bar's percentage of it."""
-    return _with_share(bars, sector_totals(bars, within), [*within, *SECTOR_DAY])
+def has_few_sectors(raw: DataFrame, snapshots: int = 1) -> bool:
+    """Check, by scanning two columns, that the sector totals of raw rows can be broadcast."""
+    return fits_broadcast(raw.select(*SECTOR_DAY).distinct(), snapshots)
+
+
+def with_sector_share(
+    bars: DataFrame, within: Sequence[str] = (), few_sectors: bool = False
+) -> DataFrame:
+    """Add the sector's volume that day and the bar's percentage of it.
+
+    Left to itself, Spark shuffles the bars before it learns whether the totals are small. Passing
+    the answer of ``has_few_sectors`` saves that shuffle.
+    """
+    totals = sector_totals(bars, within)
+    return _with_share(bars, F.broadcast(totals) if few_sectors else totals, [*within, *SECTOR_DAY])
 
 
 def volume_leaders(bars: DataFrame, places: int = 3) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The raw table stores a bar again whenever it is fetched; these operators sort out the versions."""
+"""The raw table stores a bar again whenever it is fetched; these operators settle the versions."""
 
 from collections.abc import Sequence
 

@@ -27,7 +27,7 @@ def run_day(
     run_date = run_date or today()
     extract = run_extract(lake, provider, lists, run_date)
     if not lake.is_committed(run_date):
-        raise RuntimeError(f"Run {run_date} has no completion marker; the transform was not started")
+        raise RuntimeError(f"Run {run_date} has no completion marker; not starting the transform")
     transform = run_transform(lake, run_date)
     log.info(
         "Day %d: %d raw rows, %d refined rows",

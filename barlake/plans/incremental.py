@@ -123,9 +123,9 @@ def _context(refined: Table, changed: DataFrame, first_new_run: int) -> DataFram
     served = lead_in.where(F.col("bars") >= ATR_LENGTH)
     short = checkpoint(tickers.join(served, "ticker", "left_anti").select("ticker"))
     context = recent.join(tickers, "ticker", "left_semi")
-    if short_count := short.count():
+    if not short.isEmpty():
         older = _stored_bars(refined, [day for day in dates if day < horizon])
-        older = older.join(broadcast_if_small(short, short_count), "ticker", "left_semi")
+        older = older.join(broadcast_if_small(short), "ticker", "left_semi")
         context = context.unionByName(older)
     return context
 

@@ -33,7 +33,9 @@ def run_transform(
     leaves the same table and a bar that has left the raw table stays in the refined one.
     """
     raw = published_raw(lake)
-    return store_refined(lake, refine(raw if only is None else raw.where(only), run_date or today()))
+    if only is not None:
+        raw = raw.where(only)
+    return store_refined(lake, refine(raw, run_date or today()))
 
 
 def run_committed_transform(

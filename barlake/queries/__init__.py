@@ -1,6 +1,6 @@
 """The jobs and reports as ready-made functions of a session and a folder of input tables.
 
 Those that write do so in a new lake inside the session's shared folder and return what they read
-back from it. Beside each module, ``<module>_sql`` states the same results independently, in DuckDB's
+back from it. Beside each module, ``<module>_sql`` states the same results independently in DuckDB's
 SQL over the input tables; the tests compare the two.
 """

@@ -43,7 +43,7 @@ def lake_over_history(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake with its own partitioned copy of the input's raw table, for jobs that change it."""
+    """A new lake with its own partitioned copy of the raw input, for jobs that change it."""
     lake = Lake.scratch(spark)
     lake.raw.replace_partitions(raw_rows(spark, data_dir))
     return lake

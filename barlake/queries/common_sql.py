@@ -17,7 +17,7 @@ def key_of(day: str) -> str:
 
 
 def percent(part: str, total: str) -> str:
-    """Half up to two places, in integers; DuckDB's ``round`` misjudges some exact halves."""
+    """Half up to two places, in integers; on doubles DuckDB gets some exact halves wrong."""
     hundredths = f"(20000 * abs({part})::HUGEINT + abs({total})) // nullif(2 * abs({total}), 0)"
     return f"sign({part}) * sign({total}) * CAST({hundredths} AS DOUBLE) / 100"
 
@@ -90,7 +90,8 @@ LIST_ENTRIES = """(
     SELECT list_id, entry ->> '$' AS ticker
     FROM (
         SELECT list_id, unnest(json_extract(document, '$.tickers[*]')) AS entry
-        FROM (SELECT list_id, CASE WHEN json_valid(body) THEN body END AS document FROM ticker_lists))
+        FROM (
+            SELECT list_id, CASE WHEN json_valid(body) THEN body END AS document FROM ticker_lists))
     WHERE json_type(entry) = 'VARCHAR')"""
 
 UNIVERSE = f"(SELECT DISTINCT ticker FROM {LIST_ENTRIES})"
@@ -136,7 +137,8 @@ def answers(runs: str) -> str:
         SELECT r.*, u.* EXCLUDE (symbol)
         FROM attempted r LEFT JOIN {UPDATES} u ON u.symbol = r.symbol AND published_at <= cutoff
         QUALIFY row_number() OVER (
-            PARTITION BY ticker, dataproc ORDER BY bar_ts DESC, published_at DESC, update_id DESC) = 1
+            PARTITION BY ticker, dataproc
+            ORDER BY bar_ts DESC, published_at DESC, update_id DESC) = 1
     )
     SELECT r.*, {profile_field("longName")} AS long_name, {profile_field("sector")} AS sector,
            CASE WHEN first_failed THEN 2 ELSE 1 END AS attempts,
@@ -177,7 +179,8 @@ RECORDS = """(
     FROM (
         SELECT *, record ->> '$.s3.object.key' AS key
         FROM (
-            SELECT delivery_id, unnest(records) AS record, generate_subscripts(records, 1) AS position
+            SELECT delivery_id, unnest(records) AS record,
+                   generate_subscripts(records, 1) AS position
             FROM (
                 SELECT DISTINCT delivery_id, json_extract(
                     CASE WHEN json_valid(payload) THEN payload END, '$.Records[*]') AS records
@@ -187,7 +190,9 @@ CHANGES = f"""(
     SELECT * FROM {RECORDS}
     WHERE (created OR removed) AND object_key IS NOT NULL AND event_time IS NOT NULL)"""
 
-IS_COMMIT = "created AND starts_with(object_key, 'raw/stocks/') AND ends_with(object_key, '_SUCCESS')"
+IS_COMMIT = (
+    "created AND starts_with(object_key, 'raw/stocks/') AND ends_with(object_key, '_SUCCESS')"
+)
 
 COMMITS = f"""(
     SELECT delivery_id, record_index, object_key, event_time,

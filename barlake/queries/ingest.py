@@ -108,7 +108,8 @@ def trade_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update with the company name and sector that were valid when it was published."""
     return feed.updates_with_profiles(
-        read_input(spark, data_dir, "provider_bars"), read_input(spark, data_dir, "company_profiles")
+        read_input(spark, data_dir, "provider_bars"),
+        read_input(spark, data_dir, "company_profiles"),
     )
 
 

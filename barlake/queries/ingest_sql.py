@@ -55,7 +55,8 @@ WITH failed AS (
     INTERSECT SELECT ticker, run_date FROM failed WHERE attempt = 2
 ), counts AS (
     SELECT run_date, (SELECT count(*) FROM {UNIVERSE}) AS requested,
-           (SELECT count(*) FROM failed f WHERE f.run_date = r.run_date AND attempt = 1) AS first_failed,
+           (SELECT count(*) FROM failed f WHERE f.run_date = r.run_date AND attempt = 1)
+               AS first_failed,
            (SELECT count(*) FROM lost l WHERE l.run_date = r.run_date) AS lost,
            (SELECT count(*) FROM lost l JOIN lost earlier USING (ticker)
             WHERE l.run_date = r.run_date

@@ -36,7 +36,8 @@ def approx_range_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screening table: each ticker's newest bar, volatility, usual volume and yearly range."""
-    return screening.snapshot(bars(spark, data_dir, *RANGE_COLUMNS, "volume", "sector", "long_name"))
+    columns = (*RANGE_COLUMNS, "volume", "sector", "long_name")
+    return screening.snapshot(bars(spark, data_dir, *columns))
 
 
 def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:

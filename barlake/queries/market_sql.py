@@ -54,7 +54,8 @@ SELECT ticker, datatrade, long_name AS name, sector, close_price, atr,
        max(high_price) FILTER (high_price > 0) OVER year AS high_52w,
        min(low_price) FILTER (low_price > 0) OVER year AS low_52w
 FROM {INDICATORS}
-WINDOW year AS (PARTITION BY ticker ORDER BY {date_of("datatrade")} RANGE INTERVAL 363 DAY PRECEDING)
+WINDOW year AS (
+    PARTITION BY ticker ORDER BY {date_of("datatrade")} RANGE INTERVAL 363 DAY PRECEDING)
 QUALIFY datatrade = max(datatrade) OVER (PARTITION BY ticker)"""
 
 WEEKLY_MONTHLY_BARS = f"WITH bars AS {BARS}" + " UNION ALL ".join(
@@ -74,7 +75,8 @@ SELECT ticker, datatrade, sector, volume AS traded_volume, total / n AS baseline
        volume / (total / n) AS volume_ratio
 FROM (
     SELECT *, sum(volume) OVER before AS total, count(volume) OVER before AS n FROM {BARS}
-    WINDOW before AS (PARTITION BY ticker ORDER BY datatrade ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+    WINDOW before AS (
+        PARTITION BY ticker ORDER BY datatrade ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
 WHERE n >= 10 AND total > 0 AND volume::HUGEINT * n >= 3 * total"""
 
 ATR_BREAKOUTS = f"""
@@ -131,5 +133,6 @@ WITH RECURSIVE usable AS MATERIALIZED (
                     ELSE close_price - s.stop_price END > 1e-9 AS crossed
         FROM stops s JOIN usable u ON u.ticker = s.ticker AND u.n = s.n + 1)
 )
-SELECT ticker, datatrade, CASE WHEN is_long THEN 'long' ELSE 'short' END AS side, stop_price, flipped
+SELECT ticker, datatrade, CASE WHEN is_long THEN 'long' ELSE 'short' END AS side, stop_price,
+       flipped
 FROM stops"""

@@ -17,9 +17,11 @@ SELECT ticker, datatrade, daily_return,
 FROM {RETURNS}"""
 
 MARKET_BREADTH = f"""
-SELECT *, CAST(sum(advancers - decliners) OVER (ORDER BY datatrade) AS BIGINT) AS advance_decline_line
+SELECT *, CAST(sum(advancers - decliners) OVER (ORDER BY datatrade) AS BIGINT)
+              AS advance_decline_line
 FROM (
-    SELECT datatrade, count(*) FILTER (move > 0) AS advancers, count(*) FILTER (move < 0) AS decliners,
+    SELECT datatrade, count(*) FILTER (move > 0) AS advancers,
+           count(*) FILTER (move < 0) AS decliners,
            count(*) FILTER (move = 0) AS unchanged,
            CAST(coalesce(sum(volume) FILTER (move > 0), 0) AS BIGINT) AS up_volume,
            CAST(coalesce(sum(volume) FILTER (move < 0), 0) AS BIGINT) AS down_volume
@@ -50,7 +52,8 @@ SELECT ticker, max_drawdown,
 FROM deepest LEFT JOIN troughs t USING (ticker)"""
 
 SECTOR_INDEX = f"""
-SELECT *, 100 * product(1 + median_return) OVER (PARTITION BY sector ORDER BY datatrade) AS index_level
+SELECT *, 100 * product(1 + median_return) OVER (PARTITION BY sector ORDER BY datatrade)
+              AS index_level
 FROM (
     SELECT datatrade, sector, count(*) AS member_count, median(daily_return) AS median_return
     FROM {PLAUSIBLE_RETURNS} GROUP BY datatrade, sector)"""

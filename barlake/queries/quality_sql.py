@@ -41,8 +41,10 @@ WHERE reasons <> ''"""
 
 BAR_REVISION_LOG = f"WITH versions AS {VERSIONS}" + " UNION ALL ".join(
     f"""(
-    SELECT ticker, datatrade, dataproc, '{field}' AS field, lag(dataproc) OVER runs AS prev_dataproc,
-           CAST(lag({field}) OVER runs AS DOUBLE) AS old_value, CAST({field} AS DOUBLE) AS new_value,
+    SELECT ticker, datatrade, dataproc, '{field}' AS field,
+           lag(dataproc) OVER runs AS prev_dataproc,
+           CAST(lag({field}) OVER runs AS DOUBLE) AS old_value,
+           CAST({field} AS DOUBLE) AS new_value,
            CAST({date_of("dataproc")} - {date_of("datatrade")} AS INTEGER) AS days_after_trade
     FROM versions
     WINDOW runs AS (PARTITION BY ticker, datatrade ORDER BY dataproc)
@@ -72,7 +74,8 @@ WITH steps AS (
            lag(datatrade) OVER (PARTITION BY ticker ORDER BY datatrade) AS before
     FROM (SELECT DISTINCT ticker, datatrade FROM raw_stocks)
 )
-SELECT ticker, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INTEGER) AS missing_days,
+SELECT ticker, min(day) AS gap_start, max(day) AS gap_end,
+       CAST(count(*) AS INTEGER) AS missing_days,
        CAST({date_of("after")} - {date_of("before")} AS INTEGER) AS calendar_days
 FROM steps JOIN (SELECT DISTINCT datatrade AS day FROM raw_stocks) ON day > before AND day < after
 GROUP BY ticker, before, after"""
@@ -115,5 +118,6 @@ SELECT ticker, datatrade, close_price, typical_close,
 FROM (
     SELECT *, median(close_price) OVER around AS typical_close, count(*) OVER around AS closes
     FROM {BARS} WHERE close_price > 0
-    WINDOW around AS (PARTITION BY ticker ORDER BY datatrade ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING))
+    WINDOW around AS (
+        PARTITION BY ticker ORDER BY datatrade ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING))
 WHERE closes >= 3 AND (close_price / typical_close > 50 OR close_price / typical_close < 0.02)"""

@@ -69,7 +69,9 @@ def refine_incremental(
     return lake.scan_refined().drop("dataproc")
 
 
-def refine_committed_runs(spark: SparkSession, data_dir: str, run_date: int = RUN_DATE) -> DataFrame:
+def refine_committed_runs(
+    spark: SparkSession, data_dir: str, run_date: int = RUN_DATE
+) -> DataFrame:
     """Run the transform over the runs whose completion marker the store has announced."""
     lake = lake_over_history(spark, data_dir)
     commits = commit_events(read_input(spark, data_dir, "storage_events"))
@@ -92,7 +94,7 @@ def correction_impact(spark: SparkSession, data_dir: str, cutoff: int = 20240331
 def refined_partition_write(
     spark: SparkSession, data_dir: str, run_date: int = RUN_DATE
 ) -> DataFrame:
-    """Write the refined rows by trade date and return each partition's size, read from its files."""
+    """Write the refined rows by trade date and count each partition's rows in its files."""
     lake = lake_over_history(spark, data_dir)
     lake.refined.upsert(refinement.refine(lake.raw.read(), run_date), BAR_KEY)
     return lake.refined.read().groupBy("datatrade").agg(F.count("*").alias("row_count"))

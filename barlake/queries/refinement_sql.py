@@ -53,7 +53,8 @@ FROM {BARS} JOIN (
 
 COLUMN_RENAME = "SELECT * RENAME (long_name AS name, volume AS traded_volume) FROM raw_stocks"
 
-RUN_DATE_STAMP = f"SELECT ticker, datatrade, dataproc AS fetched_on, 20240702 AS dataproc FROM {BARS}"
+RUN_DATE_STAMP = f"""
+SELECT ticker, datatrade, dataproc AS fetched_on, 20240702 AS dataproc FROM {BARS}"""
 
 SECTOR_VOLUME_TOTAL = f"""
 SELECT datatrade, ticker, sector, traded_volume, total_sector_traded_volume FROM {refined()}"""

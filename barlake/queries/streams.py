@@ -13,7 +13,7 @@ from barlake.streaming.trigger import refresh_trigger
 
 
 def refresh_on_commit(spark: SparkSession, data_dir: str, run_date: int = RUN_DATE) -> DataFrame:
-    """Watch the notifications, refine whenever a raw batch is committed; return the refined table."""
+    """Refine whenever the notifications announce a commit, and return the refined table."""
     deliveries = Inputs(spark, data_dir).stream("storage_events")
     refresh = partial(run_transform, run_date=run_date)
     return refresh_trigger(lake_over_history(spark, data_dir), deliveries, refresh).catch_up()
@@ -22,7 +22,8 @@ def refresh_on_commit(spark: SparkSession, data_dir: str, run_date: int = RUN_DA
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the provider's feed exactly once, for listed tickers only."""
     feed = Inputs(spark, data_dir).stream("provider_bars")
-    return quotes.feed_landing(Lake.scratch(spark), feed, listed_tickers(spark, data_dir)).catch_up()
+    tickers = listed_tickers(spark, data_dir)
+    return quotes.feed_landing(Lake.scratch(spark), feed, tickers).catch_up()
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

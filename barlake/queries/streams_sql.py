@@ -50,7 +50,8 @@ FROM (
     SELECT *, TRY_CAST(regexp_extract(object_key, '^raw/stocks/dataproc=([0-9]{{8}})/', 1)
                        AS INTEGER) AS dataproc
     FROM {CHANGES} WHERE created AND ends_with(object_key, '.parquet'))
-JOIN (SELECT dataproc, min(event_time) AS marker_at FROM {COMMITS} GROUP BY dataproc) USING (dataproc)
+JOIN (SELECT dataproc, min(event_time) AS marker_at FROM {COMMITS} GROUP BY dataproc)
+    USING (dataproc)
 WHERE event_time > marker_at"""
 
 STREAM_WRITE_SESSIONS = f"""

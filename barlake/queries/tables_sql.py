@@ -14,7 +14,8 @@ ADHOC_SQL = f"""
 SELECT sector, count(*) AS bar_count, count(DISTINCT ticker) AS ticker_count,
        CAST(sum(volume) AS BIGINT) AS traded_volume, avg(atr) AS mean_atr,
        CAST(sum((SELECT count(*) FROM raw_stocks r
-                 WHERE r.ticker = b.ticker AND r.datatrade = b.datatrade)) AS BIGINT) AS raw_row_count
+                 WHERE r.ticker = b.ticker AND r.datatrade = b.datatrade)) AS BIGINT)
+           AS raw_row_count
 FROM {INDICATORS} b WHERE datatrade BETWEEN 20240101 AND 20240331 GROUP BY sector"""
 
 RAW_LAKE_PUBLISH = """

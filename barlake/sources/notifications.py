@@ -35,16 +35,10 @@ def parse_records(deliveries: DataFrame) -> DataFrame:
     are kept, so that callers can filter before they pay for dropping them.
     """
     payload = json_object(F.col("payload"), PAYLOAD)
-    records = F.try_variant_get(payload["Records"], "$", RECORDS)
+    # Decoded before the explode: after it, every later filter on a field would decode it again.
+    records = F.transform(F.try_variant_get(payload["Records"], "$", RECORDS), _decode)
     exploded = deliveries.select("delivery_id", F.posexplode(records).alias("record_index", "r"))
-    return exploded.select(
-        *RECORD_KEY,
-        F.col("r.eventName").startswith(CREATED).alias("is_created"),
-        F.col("r.eventName").startswith(REMOVED).alias("is_removed"),
-        url_decoded(F.col("r.s3.object.key")).alias("object_key"),
-        parse_utc(F.col("r.eventTime")).alias("event_time"),
-        F.coalesce("r.s3.object.size", F.lit(0)).alias("size"),
-    )
+    return exploded.select(*RECORD_KEY, "r.*")
 
 
 def object_changes(deliveries: DataFrame) -> DataFrame:
@@ -73,7 +67,18 @@ def run_marked_by(key: Column) -> Column:
 
 
 def commit_events(deliveries: DataFrame) -> DataFrame:
-    """The records that announce a finished raw batch, each once, with its run date if it has one."""
+    """The records that announce a finished raw batch, each once, with any run date they name."""
     commits = parse_records(deliveries).where(is_commit())
     dataproc = run_marked_by(F.col("object_key")).alias("dataproc")
     return commits.select(*RECORD_KEY, "object_key", "event_time", dataproc).distinct()
+
+
+def _decode(record: Column) -> Column:
+    stored = record["s3"]["object"]
+    return F.struct(
+        record["eventName"].startswith(CREATED).alias("is_created"),
+        record["eventName"].startswith(REMOVED).alias("is_removed"),
+        url_decoded(stored["key"]).alias("object_key"),
+        parse_utc(record["eventTime"]).alias("event_time"),
+        F.coalesce(stored["size"], F.lit(0)).alias("size"),
+    )

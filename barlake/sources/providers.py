@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
-from datetime import time as time_of_day
 from functools import partial
 from typing import Any, NamedTuple, Protocol
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barlake import schemas
-from barlake.functions.dates import date_key, to_date, utc_literal
+from barlake.functions.dates import date_key, to_date, utc_midnight
 from barlake.functions.exchange import EXCHANGE, Exchange
 from barlake.operators.relational import greatest_row_as_of
 from barlake.schemas import BIGINT, BOOLEAN, INT, PRICE_FIELDS, STRING, UTC_TIME, declare
@@ -95,8 +94,8 @@ class FeedProvider:
         self, run_dates: Sequence[int], rows: DataFrame, visible_from: str, order: Sequence[str]
     ) -> DataFrame:
         visible = F.col(visible_from)
-        last_start = utc_literal(to_date(max(run_dates)), time_of_day()) + F.lit(self.run_time)
-        # Moved on by this much, a time falls on the date of the first run that starts at or after it.
+        last_start = utc_midnight(to_date(max(run_dates))) + F.lit(self.run_time)
+        # Moved on by this much, a time falls on the date of the first run that can see it.
         to_next_run = timedelta(days=1, microseconds=-1) - self.run_time
         first_run = date_key(visible + F.lit(to_next_run))
         seen = greatest_row_as_of(

@@ -23,6 +23,11 @@ MARKER = "_SUCCESS"
 _LIVE = "_LIVE"
 
 
+def marker_key(run_date: int) -> str:
+    """The path of a run's completion marker, relative to the lake root."""
+    return f"{RAW_FOLDER}/dataproc={run_date}/{MARKER}"
+
+
 @dataclass(frozen=True)
 class Lake:
     """A lake under ``root``, published in the catalog database ``database``.
@@ -48,7 +53,8 @@ class Lake:
 
     def new_folder(self, parent: str) -> str:
         """An unused path below ``parent``; later ones sort after earlier ones."""
-        return self.path(f"{parent}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}")
+        now = datetime.now(timezone.utc)
+        return self.path(f"{parent}/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}")
 
     def store(self, parent: str, rows: DataFrame) -> Table:
         """Write rows to a new folder below ``parent``, leaving earlier results as they are."""
@@ -124,10 +130,10 @@ class Lake:
 
     def commit(self, run_date: int) -> None:
         """Mark a run's raw partition as complete. Replacing the partition removes the marker."""
-        files.touch(self.spark, self._marker(run_date))
+        files.touch(self.spark, self.path(marker_key(run_date)))
 
     def is_committed(self, run_date: int) -> bool:
-        return files.exists(self.spark, self._marker(run_date))
+        return files.exists(self.spark, self.path(marker_key(run_date)))
 
     def commits(self) -> dict[int, int]:
         """The committed run dates, each with its marker's time in epoch milliseconds."""
@@ -143,9 +149,6 @@ class Lake:
         rows = self.spark.table(self.table_name(name))
         return rows.select([column for column in column_order if column in rows.columns])
 
-    def _marker(self, run_date: int) -> str:
-        return self.path(f"{RAW_FOLDER}/dataproc={run_date}/{MARKER}")
-
     def _generations(self, live_only: bool) -> list[int]:
         zone, stem = REFINED_FOLDER.split("/")
         if live_only:

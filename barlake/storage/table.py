@@ -82,13 +82,13 @@ class Table:
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` fall into, keep all others, and count the rows."""
         rows = conform(rows, self.schema)
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
             # Unlike a repartition, this splits a large partition over many writing tasks.
             return self.write_arranged(rows.hint("rebalance", *self.partition_by))
         return self.write_arranged(rows.repartition(*self.partition_by))
 
     def write_arranged(self, rows: DataFrame) -> int:
-        """Like ``replace_partitions``, for rows already spread over tasks as their files should be."""
+        """Like ``replace_partitions``, for rows that the caller has already spread over tasks."""
         if not self.partition_by:
             raise ValueError(f"{self.location} has no partition columns and is read-only")
         written = Observation()

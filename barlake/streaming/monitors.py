@@ -27,13 +27,15 @@ WRITE_SESSIONS = declare(
     zone=STRING, started_at=UTC_TIME, ended_at=UTC_TIME, object_count=BIGINT, total_bytes=BIGINT
 )
 
-_WRITE = dict(delivery_id=BIGINT, record_index=INT, dataproc=INT, object_key=STRING, written_at=UTC_TIME)
+_WRITE = dict(
+    delivery_id=BIGINT, record_index=INT, dataproc=INT, object_key=STRING, written_at=UTC_TIME
+)
 RUN_WRITES = declare(**_WRITE, is_marker=BOOLEAN, run_month=INT, batch_id=BIGINT)
 LATE_FILES = declare(**_WRITE, marker_at=UTC_TIME, run_month=INT)
 
 
 def lake_activity(lake: Lake, deliveries: DataFrame) -> StreamJob:
-    """Count writes, removals and commits per zone and hour. Each batch upserts the hours it changed."""
+    """Count writes, removals and commits per zone and hour. A batch upserts the changed hours."""
     table = Table(lake.spark, lake.path("monitor/activity"), LAKE_ACTIVITY, ("month",))
     hours = objects.hourly_activity(object_changes(first_deliveries(deliveries, "delivery_id")))
     month = month_key(date_key(F.col("hour_start")))
@@ -65,7 +67,7 @@ def late_file_alerts(lake: Lake, deliveries: DataFrame) -> StreamJob:
     """Alert on raw data files written after their run's marker, which a refresh may have missed.
 
     A marker that arrives late can make files late that were seen long before. So all writes are
-    kept, and each batch judges the runs it mentions anew.
+    kept, and each batch looks again at the runs it mentions.
     """
     writes = Table(
         lake.spark,

@@ -24,7 +24,7 @@ class StreamJob:
     output_mode: str = "append"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as ``"1 minute"``; without one, stop once caught up."""
+        """Run a batch every ``interval``, such as ``"1 minute"``, or else stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode(self.output_mode)

@@ -1,13 +1,18 @@
 """Refresh the refined table whenever the store announces a finished raw batch."""
 
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
 from barlake.plans.transform import run_transform
-from barlake.sources.notifications import is_commit, parse_records
-from barlake.storage.lake import Lake
+from barlake.schemas import STORAGE_EVENTS
+from barlake.sources.inputs import Inputs
+from barlake.sources.notifications import CREATED, is_commit, parse_records
+from barlake.storage.lake import Lake, marker_key
 from barlake.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
@@ -33,3 +38,29 @@ def refresh_trigger(
 
     commits = parse_records(deliveries).where(is_commit()).select("object_key")
     return StreamJob(lake, "refresh_trigger", commits, on_batch, result)
+
+
+def commit_log(lake: Lake) -> Inputs:
+    """The lake's own ``storage_events``, for file systems that send no notifications.
+
+    A stream cannot watch the markers themselves, because Spark skips names that start with ``_``.
+    """
+    return Inputs(lake.spark, lake.path("notifications"))
+
+
+def announce_commits(lake: Lake, run_dates: Sequence[int]) -> None:
+    """Append to the ``commit_log`` the delivery that a store would send for these runs' markers."""
+    now = datetime.now(timezone.utc)
+    records = [
+        {
+            "eventName": f"{CREATED}Put",
+            "eventTime": now.isoformat(),
+            "s3": {"object": {"key": quote(marker_key(run_date)), "size": 0}},
+        }
+        for run_date in run_dates
+    ]
+    sent_at = now.replace(tzinfo=None)
+    delivery_id = (sent_at - datetime.min) // timedelta(microseconds=1)
+    delivery = [(delivery_id, sent_at, json.dumps({"Records": records}))]
+    rows = lake.spark.createDataFrame(delivery, STORAGE_EVENTS).coalesce(1)
+    rows.write.parquet(commit_log(lake).path("storage_events"), mode="append")

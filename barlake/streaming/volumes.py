@@ -61,7 +61,9 @@ def sector_volume(lake: Lake, raw: DataFrame) -> StreamJob:
         )
         totals.upsert(_balances(booked()).withColumn("trade_month", trade_month), ["datatrade"])
 
-    return StreamJob(lake, "sector_volume", raw, on_batch, lambda: totals.read().drop("trade_month"))
+    return StreamJob(
+        lake, "sector_volume", raw, on_batch, lambda: totals.read().drop("trade_month")
+    )
 
 
 def _entries(arrived: DataFrame, booked: DataFrame) -> DataFrame:

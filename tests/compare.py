@@ -21,8 +21,11 @@ def sql_result(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), sql_result(statement, data_dir))
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Returns the number of rows compared."""
+    actual = result.toArrow()
+    assert_same_table(actual, sql_result(statement, data_dir))
+    return actual.num_rows
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
