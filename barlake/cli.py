@@ -14,7 +14,7 @@ from barlake.plans import extract, maintenance
 from barlake.plans.analyst_sql import run_sql
 from barlake.plans.daily import run_day
 from barlake.plans.incremental import run_increment
-from barlake.plans.transform import published_raw, run_committed_transform, run_transform
+from barlake.plans.transform import run_committed_transform, run_transform
 from barlake.queries import ingest, market, performance, quality, refinement, streams, tables
 from barlake.sources.inputs import Inputs
 from barlake.sources.providers import FeedProvider, PacedProvider, Provider
@@ -163,7 +163,8 @@ def _watch(spark: SparkSession, arguments: Arguments) -> None:
     """Run the transform whenever a raw batch is committed."""
     lake = _lake(spark, arguments)
     inputs = Inputs(spark, arguments.inputs) if arguments.inputs else trigger.commit_log(lake)
-    job = trigger.refresh_trigger(lake, inputs.stream("storage_events"), TRANSFORMS[arguments.mode])
+    deliveries = inputs.stream("storage_events", max_batch_bytes=None)
+    job = trigger.refresh_trigger(lake, deliveries, TRANSFORMS[arguments.mode])
     job.start(arguments.interval).awaitTermination()
 
 
@@ -180,12 +181,14 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Answer a statement over raw_stocks and refined_stocks, and store the result."""
     parameters = dict(pair.split("=", 1) for pair in arguments.param)
-    run_sql(_lake(spark, arguments), arguments.statement, parameters).read().show(truncate=False)
+    if result := run_sql(_lake(spark, arguments), arguments.statement, parameters):
+        result.read().show(truncate=False)
 
 
 def _import(spark: SparkSession, arguments: Arguments) -> None:
-    """Load existing raw history into the lake."""
-    maintenance.import_history(_lake(spark, arguments), spark.read.parquet(arguments.history))
+    """Load existing raw history into the lake and commit its runs."""
+    history = spark.read.parquet(arguments.history)
+    maintenance.import_history(_lake(spark, arguments), history, commit=True)
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
@@ -196,7 +199,7 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
 def _vacuum(spark: SparkSession, arguments: Arguments) -> None:
     """Copy the raw table to a new lake without the re-fetches that changed nothing."""
     target = Lake(spark, arguments.target, arguments.target_database)
-    maintenance.vacuum_raw(published_raw(_lake(spark, arguments)), target)
+    maintenance.vacuum_raw(_lake(spark, arguments), target)
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:

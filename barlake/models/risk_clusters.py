@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.indicators import with_true_range
-from barlake.schemas import DOUBLE, INT, declare
+from barlake.schemas import DOUBLE, INT, declare, local_rows
 from barlake.storage.lake import Lake
 from barlake.storage.scratch import checkpoint
 
@@ -56,7 +56,7 @@ def fit_centres(features: DataFrame, clusters: int = 4) -> DataFrame:
         for cluster, centre in enumerate(sorted(map(tuple, model.clusterCenters()))):
             position = [float(z) * scale + mean for z, (_, mean, scale) in zip(centre, axes)]
             rows.append((cluster, *position, *[scale for _, _, scale in axes]))
-    return features.sparkSession.createDataFrame(rows, CENTRES)
+    return local_rows(features.sparkSession, CENTRES, rows)
 
 
 def assign_clusters(features: DataFrame, centres: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ RESULTS_FOLDER = "results"
 
 def run_sql(
     lake: Lake, statement: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None
-) -> Table:
-    """Answer a statement and store the result in a folder of its own below ``results/``.
+) -> Table | None:
+    """Answer a statement and store its result, if it has one, in a new folder below ``results/``.
 
     The statement can name ``raw_stocks`` and ``refined_stocks``. Spark binds ``:name`` or ``?``
     parameters as values, so they are never read as SQL.
@@ -27,8 +27,21 @@ def run_sql(
     own_database = catalog.currentDatabase()
     catalog.setCurrentDatabase(quoted(lake.database))
     try:
-        result = lake.store(RESULTS_FOLDER, lake.spark.sql(statement, args=parameters))
+        answer = lake.spark.sql(statement, args=parameters)
     finally:
-        catalog.setCurrentDatabase(own_database)
+        catalog.setCurrentDatabase(quoted(own_database))
+    if not answer.columns:
+        return None
+    result = lake.store(RESULTS_FOLDER, answer.toDF(*_distinct_names(answer.columns)))
     log.info("Stored the result in %s", result.location)
     return result
+
+
+def _distinct_names(names: Sequence[str]) -> list[str]:
+    """A result may repeat a column name, but a Parquet file may not."""
+    distinct: dict[str, str] = {}
+    for name in names:
+        while name.lower() in distinct:
+            name += "_"
+        distinct[name.lower()] = name
+    return list(distinct.values())

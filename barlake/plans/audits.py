@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.functions.dates import month_key
 from barlake.operators.quality import batch_health, fault_rules, with_fault_reasons
@@ -12,6 +13,7 @@ from barlake.operators.sketches import RUN_SUMMARY, run_summaries
 from barlake.operators.versions import company_periods
 from barlake.schemas import INT, declare
 from barlake.storage.lake import Lake
+from barlake.storage.scratch import checkpoint
 from barlake.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -21,6 +23,13 @@ COMPANY_TABLE = "company_history"
 _STORED_SUMMARY = declare(**{field.name: field.dataType for field in RUN_SUMMARY}, run_month=INT)
 
 
+@dataclass(frozen=True)
+class BatchAudit:
+    schema: StructType
+    row_count: int
+    batches: DataFrame
+
+
 @dataclass(frozen=True)
 class ValidationReport:
     """Clean and quarantined rows together are exactly the input."""
@@ -30,10 +39,12 @@ class ValidationReport:
     fault_counts: dict[str, int]
 
 
-def audit_batches(raw: DataFrame) -> DataFrame:
-    """Log the table's schema and return the size and health of each of its batches."""
-    log.info("Auditing raw batches with schema %s", raw.schema.simpleString())
-    return batch_health(raw)
+def audit_batches(raw: DataFrame) -> BatchAudit:
+    """Report the raw table's schema and size, and the health of each of its batches."""
+    batches = checkpoint(batch_health(raw))
+    runs, rows = batches.agg(F.count("*"), F.sum("row_count")).first()
+    log.info("%d rows in %d batches with schema %s", rows or 0, runs, raw.schema.simpleString())
+    return BatchAudit(raw.schema, rows or 0, batches)
 
 
 def validate_bars(lake: Lake, raw: DataFrame) -> ValidationReport:

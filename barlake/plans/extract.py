@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.functions.dates import keys_between, today
-from barlake.schemas import FETCH_LOG, RAW_STOCKS, conform
+from barlake.schemas import FETCH_LOG, RAW_STOCKS, conform, local_rows
 from barlake.sources.providers import DELIVERED, Provider, delivered_bars
 from barlake.sources.ticker_lists import report_unreadable, universe
 from barlake.storage.lake import Lake
@@ -83,7 +83,7 @@ def store_runs(
 ) -> ExtractReport:
     """The first half of an extract: fetch the runs and write their data."""
     if not run_dates:
-        return ExtractReport(RAW_STOCKS, {}, lake.spark.createDataFrame([], FETCH_LOG))
+        return ExtractReport(RAW_STOCKS, {}, local_rows(lake.spark, FETCH_LOG))
     report_unreadable(lists)
     answers = checkpoint(provider.fetch(universe(lists), run_dates))
     report = _report(answers)

@@ -18,7 +18,7 @@ from barlake.operators.relational import broadcast_if_small, distinct_dates
 from barlake.operators.sectors import with_sector_share
 from barlake.operators.versions import BAR_VALUES, current_bars
 from barlake.plans.transform import published_raw, store_refined
-from barlake.schemas import BAR_KEY, BIGINT, INT, declare
+from barlake.schemas import BAR_KEY, BIGINT, INT, declare, local_rows
 from barlake.storage.lake import Lake
 from barlake.storage.scratch import checkpoint
 from barlake.storage.table import Table
@@ -79,7 +79,7 @@ def run_increment(
     runs = tuple(sorted([*pending, *rerun]))
     increment = recorded[-1].increment + 1 if recorded else 0
     entries = [(day, commits.get(day), increment) for day in runs]
-    ledger.replace_partitions(lake.spark.createDataFrame(entries, APPLIED_RUNS))
+    ledger.replace_partitions(local_rows(lake.spark, APPLIED_RUNS, entries))
     log.info("Applied %d runs up to %d", len(runs), runs[-1])
     return IncrementReport(runs, rewritten)
 
@@ -122,12 +122,10 @@ def _context(refined: Table, changed: DataFrame, first_new_run: int) -> DataFram
     )
     served = lead_in.where(F.col("bars") >= ATR_LENGTH)
     short = checkpoint(tickers.join(served, "ticker", "left_anti").select("ticker"))
-    context = recent.join(tickers, "ticker", "left_semi")
-    if not short.isEmpty():
-        older = _stored_bars(refined, [day for day in dates if day < horizon])
-        older = older.join(broadcast_if_small(short), "ticker", "left_semi")
-        context = context.unionByName(older)
-    return context
+    older = _stored_bars(refined, [day for day in dates if day < horizon])
+    return recent.join(tickers, "ticker", "left_semi").unionByName(
+        older.join(broadcast_if_small(short), "ticker", "left_semi")
+    )
 
 
 def _recomputed(changed: DataFrame, context: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlake.operators.relational import distinct_dates
 from barlake.operators.versions import changed_versions
-from barlake.schemas import INT, RAW_STOCKS
+from barlake.schemas import INT, RAW_STOCKS, conform, declare, local_rows
 from barlake.storage.lake import RAW_TABLE, Lake
 from barlake.storage.table import Table
 
@@ -55,17 +56,21 @@ class _DateSize(NamedTuple):
     bytes: int
 
 
-def import_history(lake: Lake, rows: DataFrame) -> int:
+def import_history(lake: Lake, rows: DataFrame, commit: bool = False) -> int:
     """Store raw rows unchanged, replacing the run dates among them, and publish the raw table.
 
     The rows may use a client's column names, and may lack columns that did not exist in their
     time. The table is declared with every column that any of its files has, so importing wider
-    rows later widens it while the old files stay as they are.
+    rows later widens it while the old files stay as they are. ``commit`` marks the imported runs
+    as complete.
     """
     rows = rows.withColumnsRenamed(CLIENT_NAMES)
     given = StructType([field for field in RAW_STOCKS if field.name in rows.columns])
     count = replace(lake.raw, schema=given).replace_partitions(rows)
     lake.publish(RAW_TABLE, replace(lake.raw, schema=lake.raw.check_files()))
+    if commit:
+        for run_date in distinct_dates(conform(rows, given), "dataproc"):
+            lake.commit(run_date)
     log.info("Imported %d raw rows", count)
     return count
 
@@ -109,9 +114,10 @@ def compact_refined(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> Compac
         return CompactionReport(0, 0, 0)
 
     counts = [math.ceil(size.bytes / target_bytes) for size in before.values()]
-    slots = lake.spark.createDataFrame(
-        list(zip(before, counts, accumulate(counts, initial=0))),
-        "datatrade int, file_count int, first_file int",
+    slots = local_rows(
+        lake.spark,
+        declare(datatrade=INT, file_count=INT, first_file=INT),
+        zip(before, counts, accumulate(counts, initial=0)),
     )
     file_number = F.col("first_file") + F.pmod(F.xxhash64("ticker"), "file_count").cast(INT)
     # One row per trade date is broadcast, and one task writes each file.
@@ -134,15 +140,18 @@ def compact_refined(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> Compac
     return report
 
 
-def vacuum_raw(raw: DataFrame, target: Lake) -> VacuumReport:
-    """Write raw rows to another lake without the re-fetches that changed nothing.
+def vacuum_raw(source: Lake, target: Lake) -> VacuumReport:
+    """Copy the raw table and its markers to a new lake, without re-fetches that changed nothing.
 
     Every bar keeps every state it has had, so refining as of any date gives the same values.
     """
     if target.raw.partitions():
         raise ValueError(f"{target.raw.location} is not empty")
+    raw = source.raw.read()
     kept = target.raw.replace_partitions(changed_versions(raw))
     target.publish_raw()
+    for run_date in source.commits():
+        target.commit(run_date)
     report = VacuumReport(kept, raw.count() - kept)
     log.info("Vacuumed into %s: %s", target.raw.location, report)
     return report

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from barlake.functions.dates import today
 from barlake.operators.refinement import refine
-from barlake.schemas import BAR_KEY
+from barlake.schemas import BAR_KEY, INT, declare, local_rows
 from barlake.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def run_committed_transform(
     ``commits`` lists them in a ``dataproc`` column; by default the lake's own markers do.
     """
     if commits is None:
-        commits = lake.spark.createDataFrame([(day,) for day in lake.commits()], "dataproc int")
+        commits = local_rows(lake.spark, declare(dataproc=INT), zip(lake.commits()))
     stored = published_raw(lake).select("dataproc").distinct()
     marked = commits.select("dataproc", F.lit(True).alias("committed")).distinct()
     runs = sorted(stored.join(marked, "dataproc", "left").collect())

@@ -15,7 +15,7 @@ from barlake.storage.lake import Lake
 
 def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and health of each stored extract batch."""
-    return audits.audit_batches(raw_rows(spark, data_dir))
+    return audits.audit_batches(raw_rows(spark, data_dir)).batches
 
 
 def bar_quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from barlake.streaming.trigger import refresh_trigger
 
 def refresh_on_commit(spark: SparkSession, data_dir: str, run_date: int = RUN_DATE) -> DataFrame:
     """Refine whenever the notifications announce a commit, and return the refined table."""
-    deliveries = Inputs(spark, data_dir).stream("storage_events")
+    deliveries = Inputs(spark, data_dir).stream("storage_events", max_batch_bytes=None)
     refresh = partial(run_transform, run_date=run_date)
     return refresh_trigger(lake_over_history(spark, data_dir), deliveries, refresh).catch_up()
 

@@ -76,7 +76,7 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_version_vacuum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table rewritten without the re-fetches that changed nothing."""
     lake = Lake.scratch(spark)
-    maintenance.vacuum_raw(raw_rows(spark, data_dir), lake)
+    maintenance.vacuum_raw(lake_over_history(spark, data_dir), lake)
     return lake.scan_raw()
 
 

@@ -5,9 +5,12 @@ A *bar* is one ticker's open, high, low, close and volume on one trading day. Da
 it. Timestamps carry no zone and hold UTC.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 INT = T.IntegerType()
 BIGINT = T.LongType()
@@ -27,7 +30,15 @@ def declare(**columns: T.DataType) -> T.StructType:
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Keep exactly the schema's columns, in its order and with its types."""
-    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
+    return rows.selectExpr(
+        [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema]
+    )
+
+
+def local_rows(spark: SparkSession, schema: T.StructType, rows: Iterable[tuple] = ()) -> DataFrame:
+    """A few rows, or none, as a literal whose size the optimizer knows."""
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
 PRICE_FIELDS = dict.fromkeys(PRICES, DOUBLE)

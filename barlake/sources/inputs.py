@@ -32,9 +32,12 @@ class Inputs:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
 
-    def stream(self, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    def stream(self, table: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
         """The table's files as they appear, a backlog cut into batches of bounded size."""
         # A stream cannot start from the path of a single file, but it can from a pattern.
         pattern = f"{escape_glob(self.folder.rstrip('/'))}/{{{table}.parquet}}"
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+        # By default it would also skip a file that arrives with a date a week older than another's.
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFileAge", "36500d")
+        if max_batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        return reader.parquet(pattern)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.schemas import conform
+from barlake.schemas import conform, local_rows
 from barlake.storage import files
 
 _PENDING = "_pending"
@@ -40,14 +40,14 @@ class Table:
         The schema is always declared, because inference would read the ticker ``0012`` as 12.
         """
         if not files.exists(self.spark, self.location):
-            return self.spark.createDataFrame([], self.schema)
+            return local_rows(self.spark, self.schema)
         return self._scan(self.location)
 
     def read_partitions(self, values: Sequence[int]) -> DataFrame:
         """The rows of some first-level partitions, without listing the files of the others."""
         wanted = sorted(set(values) & set(self.partitions()))
         if not wanted:
-            return self.spark.createDataFrame([], self.schema)
+            return local_rows(self.spark, self.schema)
         folders = [self.partition_folder(value) for value in wanted]
         return self._scan(*folders, basePath=self.location)
 
@@ -143,4 +143,6 @@ class Table:
 
     def _scan(self, *paths: str, **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).options(**options)
-        return reader.parquet(*paths).select(*self.schema.names)
+        rows = reader.parquet(*paths)
+        # Spark lists partition columns last.
+        return rows.select(*self.schema.names) if self.partition_by else rows

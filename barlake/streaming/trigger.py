@@ -9,7 +9,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from barlake.plans.transform import run_transform
-from barlake.schemas import STORAGE_EVENTS
+from barlake.schemas import STORAGE_EVENTS, local_rows
 from barlake.sources.inputs import Inputs
 from barlake.sources.notifications import CREATED, is_commit, parse_records
 from barlake.storage.lake import Lake, marker_key
@@ -24,7 +24,8 @@ def refresh_trigger(
     """Call ``refresh`` once for every batch of notifications that holds a commit.
 
     Batches run one after another, so refreshes never overlap, and a batch counts as done only when
-    its refresh has finished. Pass ``run_increment`` to refresh incrementally.
+    its refresh has finished. Pass ``run_increment`` to refresh incrementally. Leave the stream's
+    batches unbounded, so that a backlog of commits costs one refresh.
     """
 
     def on_batch(commits: DataFrame, batch_id: int) -> None:
@@ -62,5 +63,5 @@ def announce_commits(lake: Lake, run_dates: Sequence[int]) -> None:
     sent_at = now.replace(tzinfo=None)
     delivery_id = (sent_at - datetime.min) // timedelta(microseconds=1)
     delivery = [(delivery_id, sent_at, json.dumps({"Records": records}))]
-    rows = lake.spark.createDataFrame(delivery, STORAGE_EVENTS).coalesce(1)
+    rows = local_rows(lake.spark, STORAGE_EVENTS, delivery)
     rows.write.parquet(commit_log(lake).path("storage_events"), mode="append")

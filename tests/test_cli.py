@@ -36,7 +36,7 @@ def test_a_lake_from_import_to_sql(spark, lake, run, awkward_dir, tmp_path, caps
 
     run("backfill", "--inputs", awkward_dir, 20240702, 20240703)
     run("resume", "--inputs", awkward_dir, 20240703, 20240704)
-    assert list(lake.commits()) == [20240702, 20240703, 20240704]
+    assert list(lake.commits()) == [20240105, 20240702, 20240703, 20240704]
     run("transform", "--mode", "committed", "--run-date", 20240704)
     run("compact")
     run("vacuum", tmp_path / "thin", "--target-database", f"{lake.database}_thin")

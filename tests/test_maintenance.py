@@ -1,5 +1,4 @@
 import math
-import uuid
 from dataclasses import replace
 
 import pytest
@@ -9,6 +8,7 @@ from barlake.operators.refinement import refine, refine_as_of
 from barlake.plans import audits, maintenance
 from barlake.plans.analyst_sql import run_sql
 from barlake.plans.transform import run_transform
+from barlake.schemas import RAW_STOCKS
 from barlake.sources.inputs import Inputs
 from barlake.storage.lake import Lake
 from barlake.storage.table import Table
@@ -71,18 +71,21 @@ def test_importing_wider_rows_widens_the_table_and_keeps_the_old_files(spark, la
     assert old_files < data_files(lake.raw.location)
 
 
-def test_vacuum_keeps_every_past_state_and_is_repeatable(spark, lake, tmp_path):
+def test_vacuum_keeps_every_past_state_and_is_repeatable(spark, lake):
     closes = [10.0, 10.0, 11.0, 10.0, math.nan, None]
     raw = frame(spark, [bar("A", 20240104, c, dataproc=20240105 + n) for n, c in enumerate(closes)])
-    assert maintenance.vacuum_raw(raw, lake) == maintenance.VacuumReport(4, 2)
-    assert lake.raw.partitions() == [20240105, 20240107, 20240108, 20240109]
+    source = Lake.scratch(spark)
+    maintenance.import_history(source, raw, commit=True)
+    assert maintenance.vacuum_raw(source, lake) == maintenance.VacuumReport(4, 2)
+    assert list(lake.commits()) == list(source.commits()) == list(range(20240105, 20240111))
+    kept_runs = [20240105, 20240107, 20240108, 20240109]
+    assert values(lake.scan_raw(), "dataproc") == list(zip(kept_runs))
     cutoffs = list(range(20240105, 20240112))
     assert_same_rows(refine_as_of(lake.scan_raw(), cutoffs), refine_as_of(raw, cutoffs))
 
-    again = Lake(spark, str(tmp_path / "again"), f"test_{uuid.uuid4().hex}")
-    assert maintenance.vacuum_raw(lake.scan_raw(), again) == maintenance.VacuumReport(4, 0)
+    assert maintenance.vacuum_raw(lake, Lake.scratch(spark)) == maintenance.VacuumReport(4, 0)
     with pytest.raises(ValueError, match="not empty"):
-        maintenance.vacuum_raw(raw, lake)
+        maintenance.vacuum_raw(source, lake)
 
 
 def test_sql_binds_values_and_stores_each_result_apart(spark, lake):
@@ -98,6 +101,20 @@ def test_sql_binds_values_and_stores_each_result_apart(spark, lake):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_sql_takes_repeated_names_and_statements_without_a_result(spark, lake):
+    lake.raw.replace_partitions(frame(spark, BARS))
+    view = "CREATE VIEW early AS SELECT * FROM raw_stocks WHERE datatrade < 20240105"
+    assert run_sql(lake, view) is None
+    result = run_sql(lake, "SELECT avg(1.5), count(*) n, count(*) N FROM early WHERE 1 = ?", [1])
+    assert result.read().columns == ["avg(1.5)", "n", "N_"]
+    assert tuple(result.read().first()) == (1.5, 12, 12)
+
+
+def test_the_batch_audit_reports_schema_and_size(spark):
+    audit = audits.audit_batches(frame(spark, BARS))
+    assert (audit.schema, audit.row_count, audit.batches.count()) == (RAW_STOCKS, 24, 2)
+
+
 def test_clean_and_quarantined_rows_are_exactly_the_input(spark, lake, awkward_dir):
     raw = Inputs(spark, awkward_dir).read("raw_stocks")
     report = audits.validate_bars(lake, raw)

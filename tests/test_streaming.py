@@ -1,5 +1,6 @@
 """The streams must equal their batch statements however they are cut, stopped and restarted."""
 
+import os
 from dataclasses import replace
 from functools import partial
 
@@ -91,6 +92,16 @@ def test_a_repair_of_an_older_bar_changes_the_average_but_not_the_quote(lake, ar
         assert values(quotes.latest_quotes(lake, feed).catch_up(), "update_id") == [(2,)]
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, lake, arrivals, tmp_path):
+    def quote(number: int) -> dict:
+        return update(number, f"S{number}.SA", "2024-01-02T03:00", "2024-01-02T21:00")
+
+    quotes.live_atr(lake, arrivals("provider_bars", [quote(1)])).catch_up()
+    feed = arrivals("provider_bars", [quote(2)])
+    os.utime(max((tmp_path / "arrivals" / "provider_bars.parquet").iterdir()), (0, 10**9))
+    assert quotes.live_atr(lake, feed).catch_up().count() == 2
+
+
 def test_a_late_write_joins_two_sessions(lake, arrivals):
     def write(number: int, time: str) -> dict:
         return delivery(number, record("raw/stocks/x", f"2024-01-05T{time}Z"))
