@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.relational import join_null_safe
 from barlake.storage.scratch import checkpoint
 
 
@@ -43,14 +44,14 @@ def _oriented(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node past its smaller neighbours, at the smallest neighbour of each of them."""
     smallest = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("smallest"))
-    hopped = links.withColumnRenamed("root", "via").join(smallest, "via", "left")
+    hopped = join_null_safe(links.withColumnRenamed("root", "via"), smallest, ["via"], "left")
     return _oriented(hopped.select("node", F.coalesce("smallest", "via").alias("root")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node, and all its smaller neighbours, at the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    neighbours = links.join(smallest, "node").select("root", "smallest")
+    neighbours = join_null_safe(links, smallest, ["node"]).select("root", "smallest")
     return _oriented(smallest.union(neighbours))
 
 

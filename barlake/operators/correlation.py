@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barlake.operators.components import merge_labels, smallest_connected
+from barlake.operators.relational import join_null_safe
 from barlake.operators.series import as_matrix, return_series, trade_days
 from barlake.schemas import BIGINT, DOUBLE, INT, STRING, declare
 from barlake.storage.scratch import checkpoint
@@ -24,6 +25,7 @@ _PAIRS = declare(
 )
 _LINKS = declare(node=STRING, root=STRING)
 
+_TILE = ("sector", "low", "high")
 _STRIP_ROWS = 128
 # A variance this small beside the sum of squares it came from is the rounding error of zero.
 _CONSTANT = 1e-12
@@ -52,11 +54,11 @@ class Comovement:
         links = self._tiles(series).applyInArrow(lambda tile: self._tile_links(tile), _LINKS)
         roots = smallest_connected(links).withColumnRenamed("node", "ticker")
         sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
-        return (
-            series.join(roots, "ticker", "left")
-            .select("ticker", F.coalesce("root", "ticker").alias("group_id"))
-            .join(sizes, "group_id", "left")
-            .select("ticker", "group_id", (F.coalesce("others", F.lit(0)) + 1).alias("group_size"))
+        members = series.join(roots, "ticker", "left").select(
+            "ticker", F.coalesce("root", "ticker").alias("group_id")
+        )
+        return join_null_safe(members, sizes, ["group_id"], "left").select(
+            "ticker", "group_id", (F.coalesce("others", F.lit(0)) + 1).alias("group_size")
         )
 
     def _tiles(self, series: DataFrame) -> GroupedData:
@@ -66,7 +68,7 @@ class Comovement:
             F.ceil(F.count("*") / self.block_size).cast(INT).alias("blocks")
         )
         return (
-            eligible.join(block_counts, "sector")
+            join_null_safe(eligible, block_counts, ["sector"])
             .withColumn("block", F.pmod(F.xxhash64("ticker"), "blocks").cast(INT))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select(
@@ -77,7 +79,8 @@ class Comovement:
                 "ticker",
                 "returns",
             )
-            .groupBy("sector", "low", "high")
+            .repartition(*_TILE)
+            .groupBy(*_TILE)
         )
 
     def _tile_pairs(self, tile: pa.Table) -> pa.Table:

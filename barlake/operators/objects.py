@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import date_key, hour_start, key_date, period_number
-from barlake.operators.relational import greatest_row
+from barlake.operators.relational import greatest_row, join_null_safe
 from barlake.sources.notifications import RECORD_KEY, is_commit, run_marked_by, run_of
 from barlake.storage.lake import RAW_FOLDER, REFINED_FOLDER
 
@@ -91,9 +91,10 @@ def late_files(writes: DataFrame) -> DataFrame:
     """The data files among ``run_writes`` that came after their run's first marker, each once."""
     first_marker = F.min("written_at").alias("marker_at")
     markers = writes.where("is_marker").groupBy("dataproc").agg(first_marker)
-    late = writes.where(~F.col("is_marker")).join(markers, "dataproc")
+    data_files = writes.where(~F.col("is_marker"))
     return (
-        late.where(F.col("written_at") > F.col("marker_at"))
+        join_null_safe(data_files, markers, ["dataproc"])
+        .where(F.col("written_at") > F.col("marker_at"))
         .select(*RECORD_KEY, "dataproc", "object_key", "written_at", "marker_at")
         .distinct()
     )

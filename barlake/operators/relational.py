@@ -104,7 +104,12 @@ def as_of_join(
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on ``keys``, treating null as a value like any other, and keep the left side's keys."""
+    """Join on ``keys``, treating null as a value like any other, and keep the left side's keys.
+
+    This is also the join for a left side with hot keys. Adaptive execution splits a hot key only if
+    both sides come straight from a shuffle. A plain join reuses the partitioning of a right side
+    that was just aggregated by the same keys, and so is never split; a null-safe one does not.
+    """
     aliases = {key: f"right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     joined = left.join(right.withColumnsRenamed(aliases), reduce(and_, same), how)

@@ -1,6 +1,6 @@
 """Tables for finding stocks worth a look, over current bars."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import date_key, key_date, month_key
@@ -25,7 +25,7 @@ def snapshot(bars: DataFrame, volume_bars: int = 20, range_days: int = 364) -> D
     )
     bars_ago, in_range = F.col("bars_ago"), F.col("days_ago") < range_days
 
-    def newest(column: str):
+    def newest(column: str) -> Column:
         return F.max(F.when(bars_ago == 0, F.col(column)))
 
     return aged.groupBy("ticker").agg(
@@ -73,11 +73,13 @@ def resample(bars: DataFrame) -> DataFrame:
         for name in ("week", "month")
     ]
 
-    def day_if_known(column: str):
+    def day_if_known(column: str) -> Column:
         return F.when(F.col(column).isNotNull(), F.col("datatrade"))
 
+    # Shuffled before each bar becomes two rows; both periods are then summed without a shuffle.
     return (
-        bars.select("*", F.inline(F.array(*periods)))
+        bars.repartition("ticker")
+        .select("*", F.inline(F.array(*periods)))
         .groupBy("ticker", "period", "period_start")
         .agg(
             F.min_by("open_price", day_if_known("open_price")).alias("open_price"),

@@ -1,6 +1,6 @@
 """Estimates from small, mergeable summaries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -61,7 +61,7 @@ def coverage_between(summaries: DataFrame, first: int, last: int) -> DataFrame:
     return summaries.where(F.col("dataproc").between(first, last)).agg(*_merged())
 
 
-def _merged():
+def _merged() -> list[Column]:
     return [
         F.sum("row_count").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("approx_tickers"),

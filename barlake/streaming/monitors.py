@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import date_key, month_key
 from barlake.operators import objects
-from barlake.operators.relational import distinct_dates
+from barlake.operators.relational import distinct_dates, join_null_safe
 from barlake.schemas import BIGINT, BOOLEAN, INT, STRING, UTC_TIME, declare
 from barlake.sources.notifications import RECORD_KEY, object_changes
 from barlake.storage.lake import Lake
@@ -84,7 +84,8 @@ def late_file_alerts(lake: Lake, deliveries: DataFrame) -> StreamJob:
         arrived = checkpoint(batch.distinct().withColumns(stamps))
         writes.replace_partitions(arrived)
         of_months = writes.read_partitions(distinct_dates(arrived, "run_month"))
-        of_runs = of_months.join(arrived.select("dataproc").distinct(), "dataproc", "left_semi")
+        runs = arrived.select("dataproc").distinct()
+        of_runs = join_null_safe(of_months, runs, ["dataproc"], "left_semi")
         alerts.upsert(objects.late_files(of_runs).withColumn("run_month", run_month), RECORD_KEY)
 
     stream = objects.run_writes(object_changes(deliveries))

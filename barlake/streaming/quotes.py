@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from barlake.functions.dates import date_key
 from barlake.functions.exchange import EXCHANGE, Exchange
 from barlake.operators.indicators import ATR_LENGTH, RANGE_COLUMNS, with_atr
-from barlake.operators.relational import distinct_dates, greatest_row
+from barlake.operators.relational import distinct_dates, greatest_row, join_null_safe
 from barlake.schemas import (
     BIGINT,
     BOOLEAN,
@@ -81,12 +81,10 @@ def feed_landing(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stored = table.read_partitions(distinct_dates(batch, "dataproc"))
-        new = (
-            batch.distinct()
-            .join(stored.where(F.col("batch_id") != batch_id), "update_id", "left_anti")
-            .join(tickers, "ticker", "left_semi")
-        )
-        table.replace_partitions(new.withColumn("batch_id", F.lit(batch_id)))
+        landed = stored.where(F.col("batch_id") != batch_id)
+        new = batch.distinct().join(landed, "update_id", "left_anti")
+        listed = join_null_safe(new, tickers, ["ticker"], "left_semi")
+        table.replace_partitions(listed.withColumn("batch_id", F.lit(batch_id)))
 
     updates = exchange_updates(feed, exchange).select(
         "update_id",

@@ -1,7 +1,8 @@
-"""Small tables for tests. All tickers, companies and prices are made up."""
+"""Small tables and helpers for tests. All tickers, companies and prices are made up."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -103,6 +104,18 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
+    """Change settings that the test session leaves at their defaults, for a while."""
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changes:
+            spark.conf.unset(name)
+
+
 def data_files(location: str) -> set[Path]:
     """The Parquet files that a reader of the folder would see."""
     root = Path(location)

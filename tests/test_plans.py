@@ -7,13 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.cli import QUERIES
-from barlake.operators import relational
+from barlake.operators import relational, sectors
+from barlake.operators.correlation import Comovement
 from barlake.operators.refinement import refine
 from barlake.operators.versions import current_bars
 from barlake.queries import ingest, market, performance, quality
 from barlake.sources.inputs import Inputs
+from tests.builders import settings
 from tests.compare import assert_same_rows
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+SENSITIVE_TO_SKEW = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+}
+LONG_PLAN_LINES = {"spark.sql.maxMetadataStringLength": 1000}
+
 REPORTS = sorted(
     name
     for name, query in QUERIES.items()
@@ -50,13 +60,29 @@ def test_the_transform_reads_once_and_shuffles_the_bars_twice(raw):
 def test_the_transform_works_without_broadcasting(spark, raw, monkeypatch):
     expected = refine(raw, 20240702).checkpoint()
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
+    with settings(spark, NO_BROADCAST):
         shuffled = refine(raw, 20240702)
         assert "Broadcast" not in final_plan(shuffled)
         assert_same_rows(shuffled, expected)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("operator", [sectors.with_sector_share, sectors.daily_summary])
+def test_a_hot_sector_is_split_when_it_cannot_be_broadcast_to(spark, operator):
+    number = F.col("id")
+    bars = spark.range(0, 90_000, numPartitions=8).select(
+        number.cast("string").alias("ticker"),
+        F.lit(20240104).alias("datatrade"),
+        F.when(number % 3 == 0, "Hot").otherwise((number % 500).cast("string")).alias("sector"),
+        F.pmod(F.xxhash64(number), F.lit(10**9)).alias("volume"),
+    )
+    with settings(spark, NO_BROADCAST | SENSITIVE_TO_SKEW):
+        assert "SortMergeJoin(skew=true)" in final_plan(operator(bars.checkpoint()))
+
+
+def test_the_tiles_of_one_sector_are_spread_over_tasks(spark, raw):
+    with settings(spark, NO_BROADCAST):
+        plan = final_plan(Comovement(block_size=2).pairs(current_bars(raw)))
+    assert "Exchange hashpartitioning(sector, low, high" in plan
 
 
 def test_versions_are_reduced_before_they_are_shuffled(raw):
@@ -65,22 +91,16 @@ def test_versions_are_reduced_before_they_are_shuffled(raw):
 
 
 def test_only_the_deciding_columns_are_read(spark, raw):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    try:
+    with settings(spark, LONG_PLAN_LINES):
         plan = final_plan(current_bars(raw.where(F.col("datatrade") > 20240601), "close_price"))
-    finally:
-        spark.conf.unset("spark.sql.maxMetadataStringLength")
     columns = re.findall(r"(\w+):\w+", re.search(r"ReadSchema: struct<(.*?)>", plan)[1])
     assert columns == ["datatrade", "ticker", "close_price", "volume", "dataproc"]
     assert "GreaterThan(datatrade,20240601)" in plan
 
 
 def test_a_runs_cut_off_reaches_the_scans(spark, awkward_dir):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    try:
+    with settings(spark, LONG_PLAN_LINES):
         plan = final_plan(ingest.retry_union(spark, awkward_dir, 20240702))
-    finally:
-        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "LessThanOrEqual(published_at,2024-07-02T05:00)" in plan
     assert "LessThanOrEqual(valid_from,2024-07-02T05:00)" in plan
     assert "EqualTo(run_date,20240702)" in plan

@@ -14,7 +14,7 @@ from barlake.operators.order_statistics import (
     with_ranks,
 )
 from barlake.operators.relational import as_of_join, fits_broadcast, join_null_safe
-from tests.builders import values
+from tests.builders import settings, values
 from tests.compare import assert_same_rows
 
 
@@ -73,11 +73,8 @@ def test_bracketed_median_is_exact_and_small(spark):
 
 def test_positions_follow_the_bytes_of_the_key(spark):
     keys = [f"{prefix}{n}" for prefix in ("a", "B", "É", "😀", "Ｚ") for n in range(300)]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = with_position(spark.createDataFrame(zip(keys), "key string"), "key")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert values(numbered, "position", "key") == list(enumerate(sorted(keys, key=str.encode), 1))
 
 

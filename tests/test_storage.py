@@ -12,7 +12,7 @@ from barlake.schemas import BAR_KEY, DOUBLE, RAW_STOCKS, STRING, declare
 from barlake.storage import catalog, scratch
 from barlake.storage.lake import RAW_TABLE
 from barlake.storage.table import SchemaMismatchError, Table
-from tests.builders import bar, data_files, frame, values
+from tests.builders import bar, data_files, frame, settings, values
 
 TWO_RUNS = [bar("A", 20240104), bar("A", 20240105), bar("B", 20240105)]
 FIELDS = {field.name: field.dataType for field in RAW_STOCKS}
@@ -39,11 +39,8 @@ def test_a_large_partition_is_written_by_many_tasks(spark, lake):
         F.lit(20240104).alias("datatrade"), F.md5(F.col("id").cast("string")).alias("ticker")
     )
     table = Table(spark, lake.path("wide"), rows.schema, ("datatrade",))
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
-    try:
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
         assert table.replace_partitions(rows) == 200_000
-    finally:
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert len(data_files(table.location)) > 3
 
 
