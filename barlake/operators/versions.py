@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import days_between
 from barlake.functions.prices import finite
-from barlake.operators.relational import greatest_row, greatest_row_as_of
+from barlake.operators.as_of import greatest_row_as_of
+from barlake.operators.relational import greatest_row
 from barlake.schemas import BAR_KEY, DOUBLE, PRICES, RAW_STOCKS
 
 # The most recently fetched row of a bar wins. The other columns only settle ties within one run,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from barlake.functions.documents import VARIANT, json_object
 from barlake.functions.exchange import EXCHANGE, Exchange
-from barlake.operators.relational import as_of_join, greatest_row
+from barlake.operators.as_of import as_of_join
+from barlake.operators.relational import greatest_row
 from barlake.operators.versions import with_finite_prices
 from barlake.schemas import PRICES, STRING, declare
 

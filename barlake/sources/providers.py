@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from barlake import schemas
 from barlake.functions.dates import date_key, to_date, utc_midnight
 from barlake.functions.exchange import EXCHANGE, Exchange
-from barlake.operators.relational import greatest_row_as_of
+from barlake.operators.as_of import greatest_row_as_of
 from barlake.schemas import BIGINT, BOOLEAN, INT, PRICE_FIELDS, STRING, UTC_TIME, declare
 from barlake.sources import feed
 from barlake.sources.inputs import Inputs

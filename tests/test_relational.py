@@ -1,19 +1,21 @@
 """The scalable building blocks against their plain, single-task counterparts."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barlake.operators import relational
+from barlake.operators.as_of import FEW_VERSIONS, as_of_join
 from barlake.operators.order_statistics import (
     bracketed_median,
     median_bracket,
     with_position,
     with_ranks,
 )
-from barlake.operators.relational import as_of_join, fits_broadcast, join_null_safe
+from barlake.operators.relational import fits_broadcast, join_null_safe
 from tests.builders import settings, values
 from tests.compare import assert_same_rows
 
@@ -26,6 +28,8 @@ def test_as_of_join_equals_a_search_of_all_versions(spark):
 
     events = [(n, chance.choice("aaabcd"), moment()) for n in range(400)]
     versions = [(chance.choice("aaaabce"), moment(), n) for n in range(150)]
+    version_counts = Counter(key for key, _, _ in versions)
+    assert version_counts["a"] > FEW_VERSIONS > version_counts["b"] > 1
     joined = as_of_join(
         spark.createDataFrame(events, "id int, key string, at timestamp_ntz"),
         spark.createDataFrame(versions, "key string, since timestamp_ntz, version_id int"),
