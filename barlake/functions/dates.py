@@ -19,12 +19,15 @@ def to_key(day: date) -> int:
 
 
 def to_date(key: int) -> date:
-    return date(key // 10000, key // 100 % 100, key % 100)
+    try:
+        return datetime.strptime(f"{key:08}", "%Y%m%d").date()
+    except ValueError:
+        raise ValueError(f"{key} is not a date written as yyyyMMdd") from None
 
 
-def today() -> int:
-    """The current UTC date, which is the default run date of every job."""
-    return to_key(datetime.now(timezone.utc).date())
+def run_date_or_today(key: int | None) -> int:
+    """The given key, checked to be a real date, or else the current date in UTC."""
+    return to_key(datetime.now(timezone.utc).date() if key is None else to_date(key))
 
 
 def shift_key(key: int, days: int) -> int:

@@ -80,7 +80,7 @@ def bar_features(bars: DataFrame) -> DataFrame:
         return offset / typical_size(offset, _SMALLEST_SPREAD)
 
     def spike(value: Column, left: Column, right: Column) -> Column:
-        """How far a value lies outside both its neighbours; 0 if it lies between them."""
+        """How far a value lies beyond the neighbours that it has; 0 if it lies between them."""
         above, below = value - F.greatest(left, right), F.least(left, right) - value
         return F.greatest(above, below, F.lit(0.0)) / F.col("usual_move")
 

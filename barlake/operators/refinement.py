@@ -1,13 +1,14 @@
 """Turn raw history into refined rows: one per current bar, with volume share and true range."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.indicators import ATR_LENGTH, RANGE_COLUMNS, with_atr
-from barlake.operators.relational import join_null_safe
-from barlake.operators.sectors import has_few_sectors, with_sector_share
+from barlake.functions.dates import to_key
+from barlake.operators.indicators import ATR_LENGTH, with_atr
+from barlake.operators.sectors import TOTAL, has_few_sectors, with_sector_share
 from barlake.operators.versions import BAR_VALUES, bars_as_of, current_bars
 from barlake.schemas import BAR_KEY, REFINED_STOCKS, conform
 
@@ -43,20 +44,21 @@ def as_refined(bars: DataFrame, run_date: int | Column) -> DataFrame:
 
 def restated_indicators(raw: DataFrame, cutoff: int, tolerance: float = 1e-9) -> DataFrame:
     """Bars whose indicators, as published after run ``cutoff``, later runs have changed."""
-    measures = {"tr": "tr", "atr": "atr", "sector_total": "total_sector_traded_volume"}
-    few_sectors = has_few_sectors(raw)
-
-    def published(rows: DataFrame, prefix: str) -> DataFrame:
-        bars = current_bars(rows, *RANGE_COLUMNS, "sector", "volume")
-        renamed = [F.col(column).alias(f"{prefix}_{name}") for name, column in measures.items()]
-        return with_sector_share(with_atr(bars), few_sectors=few_sectors).select(*BAR_KEY, *renamed)
-
+    measures = {"tr": "tr", "atr": "atr", "sector_total": TOTAL}
+    sides = {"old": cutoff, "new": to_key(date.max)}
+    side_by_side = [
+        F.max(F.when(F.col("dataproc") == as_of, F.col(column))).alias(f"{side}_{name}")
+        for name, column in measures.items()
+        for side, as_of in sides.items()
+    ]
     differs = F.lit(False)
     for name in measures:
         old, new = F.col(f"old_{name}"), F.col(f"new_{name}")
         differs |= (old.isNull() != new.isNull()) | (F.abs(old - new) > tolerance)
-    before = published(raw.where(F.col("dataproc") <= cutoff), "old")
-    both = join_null_safe(before, published(raw, "new"), BAR_KEY)
-    return both.where(differs).select(
-        *BAR_KEY, *[f"{side}_{name}" for name in measures for side in ("old", "new")]
+    return (
+        refine_as_of(raw, list(sides.values()))
+        .groupBy(*BAR_KEY)
+        .agg(*side_by_side, F.min("dataproc").alias("first_published"))
+        .where((F.col("first_published") == cutoff) & differs)
+        .drop("first_published")
     )

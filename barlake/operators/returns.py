@@ -1,4 +1,7 @@
-"""Daily returns and what follows from them, over current bars. Prices are not split-adjusted."""
+"""Daily returns and what follows from them, over current bars.
+
+Prices are taken as stored, except by the two operators that are given splits and dividends.
+"""
 
 import math
 
@@ -162,3 +165,34 @@ def adjust_for_splits(bars: DataFrame, events: DataFrame) -> DataFrame:
             (F.col("volume") * factor).alias("adjusted_volume"),
         )
     )
+
+
+def total_return_index(bars: DataFrame, events: DataFrame, base: float = 100) -> DataFrame:
+    """What a holder earned from one positive close to the next, and an index chained from that.
+
+    ``events`` has at most one row per ticker and trade date, with ``stock_splits`` and
+    ``dividends``. An event on a day without a usable bar counts towards the next one, and
+    dividends are reinvested at that bar's close.
+    """
+    split, dividend = (positive(finite(F.col(name))) for name in ("stock_splits", "dividends"))
+    actions = events.select(*BAR_KEY, split.alias("split"), dividend.alias("dividend"))
+    timeline = (
+        bars.where(F.col("close_price") > 0)
+        .unionByName(actions.dropna("all", subset=["split", "dividend"]), allowMissingColumns=True)
+        .select(*BAR_KEY, "close_price", "split", "dividend")
+    )
+    # These frames take in the whole of a day, so a bar sees that day's events.
+    shares = F.coalesce(F.product("split").over(in_trade_order()), F.lit(1.0))
+    cash = F.coalesce(F.sum(F.col("dividend") * F.col("shares")).over(in_trade_order()), F.lit(0.0))
+    value = F.col("close_price") * F.col("shares")
+    income = F.col("cash") - F.lag("cash").over(in_trade_order())
+    growth = F.coalesce(F.product(1 + F.col("total_return")).over(in_trade_order()), F.lit(1.0))
+    return (
+        timeline.withColumn("shares", shares)
+        .withColumn("cash", cash)
+        .where(F.col("close_price").isNotNull())
+        .withColumn(
+            "total_return", simple_return(value + income, F.lag(value).over(in_trade_order()))
+        )
+        .select(*BAR_KEY, "total_return", (base * growth).alias("index_level"))
+    )

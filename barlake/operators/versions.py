@@ -88,6 +88,23 @@ def revisions(raw: DataFrame) -> DataFrame:
     )
 
 
+def settlement_times(raw: DataFrame) -> DataFrame:
+    """How many bars got their final prices and volume how many days after they traded."""
+    fields = (*PRICES, "volume")
+    settled = (
+        _versions_with_previous(raw, fields)
+        .where(~F.struct(*fields).eqNullSafe(F.col("previous")))
+        .groupBy(*BAR_KEY)
+        .agg(F.max("dataproc").alias("settled_on"), (F.count("*") > 1).alias("was_revised"))
+    )
+    per_day = settled.groupBy(
+        days_between(F.col("datatrade"), F.col("settled_on")).alias("days_after_trade")
+    ).agg(F.count("*").alias("bar_count"), F.count_if("was_revised").alias("revised_count"))
+    so_far = F.sum("bar_count").over(Window.orderBy("days_after_trade"))
+    in_all = F.sum("bar_count").over(Window.partitionBy())
+    return per_day.withColumn("settled_share", so_far / in_all)
+
+
 def company_periods(raw: DataFrame) -> DataFrame:
     """Each ticker's names and sectors with the runs they held for; ``valid_to`` is exclusive."""
     observed = greatest_row(raw, ["ticker", "dataproc"], ["datatrade", "sector", "long_name"])

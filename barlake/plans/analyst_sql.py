@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+from barlake.plans.transform import published_raw
 from barlake.storage.catalog import quoted
 from barlake.storage.lake import Lake
 from barlake.storage.table import Table
@@ -21,7 +22,7 @@ def run_sql(
     The statement can name ``raw_stocks`` and ``refined_stocks``. Spark binds ``:name`` or ``?``
     parameters as values, so they are never read as SQL.
     """
-    lake.publish_raw()
+    published_raw(lake)
     lake.publish_refined()
     catalog = lake.spark.catalog
     own_database = catalog.currentDatabase()

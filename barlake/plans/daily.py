@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from barlake.functions.dates import today
+from barlake.functions.dates import run_date_or_today
 from barlake.plans.extract import ExtractReport, run_extract
 from barlake.plans.transform import TransformReport, run_transform
 from barlake.sources.providers import Provider
@@ -24,7 +24,7 @@ def run_day(
     lake: Lake, provider: Provider, lists: DataFrame, run_date: int | None = None
 ) -> DayReport:
     """Run the extract and, once its marker exists, the transform."""
-    run_date = run_date or today()
+    run_date = run_date_or_today(run_date)
     extract = run_extract(lake, provider, lists, run_date)
     if not lake.is_committed(run_date):
         raise RuntimeError(f"Run {run_date} has no completion marker; not starting the transform")

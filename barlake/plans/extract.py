@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.functions.dates import keys_between, today
+from barlake.functions.dates import keys_between, run_date_or_today
 from barlake.schemas import FETCH_LOG, RAW_STOCKS, conform, local_rows
 from barlake.sources.providers import DELIVERED, Provider, delivered_bars
 from barlake.sources.ticker_lists import report_unreadable, universe
@@ -45,7 +45,7 @@ def run_extract(
     Repeating a run replaces its whole partition and no other. Raises ``EmptyBatchError`` rather
     than replace it with nothing.
     """
-    run_date = run_date or today()
+    run_date = run_date_or_today(run_date)
     report = extract_runs(lake, provider, lists, [run_date])
     if not report.row_counts:
         raise EmptyBatchError(f"Run {run_date} fetched no bar")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import shift_key, today
+from barlake.functions.dates import run_date_or_today, shift_key
 from barlake.operators.indicators import ATR_LENGTH, last_bars, with_atr
 from barlake.operators.refinement import RAW_NAMES, as_refined, refine
 from barlake.operators.relational import broadcast_if_small, distinct_dates
@@ -57,12 +57,12 @@ def run_increment(
     increment refines everything, as does one that finds an applied run committed anew, because a
     rerun can take versions away.
     """
-    run_date = run_date or today()
+    run_date = run_date_or_today(run_date)
     commits = lake.commits()
     raw = published_raw(lake)
     ledger = applied_runs(lake)
     recorded = sorted(ledger.read().collect(), key=lambda row: row.increment)
-    applied = {row.dataproc: row.committed_at for row in recorded}
+    applied = {row.dataproc: row.committed_at for row in recorded} if lake.refined.exists() else {}
     stored = lake.raw.partitions() if lake.raw.partition_by else distinct_dates(raw, "dataproc")
     pending = [day for day in stored if day not in applied and day <= (through or day)]
     rerun = [day for day, marked in applied.items() if commits.get(day) != marked]

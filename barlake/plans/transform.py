@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.functions.dates import today
+from barlake.functions.dates import run_date_or_today
 from barlake.operators.refinement import refine
 from barlake.schemas import BAR_KEY, INT, declare, local_rows
 from barlake.storage.lake import Lake
@@ -32,10 +32,11 @@ def run_transform(
     Stored rows of the same trade date and ticker are replaced and all others are kept, so a rerun
     leaves the same table and a bar that has left the raw table stays in the refined one.
     """
+    run_date = run_date_or_today(run_date)
     raw = published_raw(lake)
     if only is not None:
         raw = raw.where(only)
-    return store_refined(lake, refine(raw, run_date or today()))
+    return store_refined(lake, refine(raw, run_date))
 
 
 def run_committed_transform(
@@ -59,6 +60,8 @@ def run_committed_transform(
 
 def published_raw(lake: Lake) -> DataFrame:
     """The raw table by its catalog name, including partitions that another session has added."""
+    if not lake.raw.exists():
+        raise FileNotFoundError(f"There is no raw table at {lake.raw.location}")
     lake.publish_raw()
     return lake.scan_raw()
 

@@ -43,6 +43,12 @@ def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.adjust_for_splits(bars(spark, data_dir, "close_price", "volume"), events)
 
 
+def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's daily return and index with splits undone and dividends reinvested."""
+    events = final_bars(read_input(spark, data_dir, "provider_bars"), "stock_splits", "dividends")
+    return returns.total_return_index(bars(spark, data_dir, "close_price"), events)
+
+
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of tickers in one sector whose returns are highly correlated."""
     return Comovement().pairs(bars(spark, data_dir, "close_price", "sector"))

@@ -78,6 +78,30 @@ FROM (
         ON s.ticker = b.ticker AND s.datatrade > b.datatrade
     GROUP BY b.ticker, b.datatrade, b.close_price, b.volume)"""
 
+TOTAL_RETURNS = f"""
+WITH events AS (
+    SELECT ticker, datatrade,
+           if(isfinite(stock_splits) AND stock_splits > 0, stock_splits, 1) AS split,
+           if(isfinite(dividends) AND dividends > 0, dividends, 0) AS dividend
+    FROM {FINAL_BARS}
+), steps AS (
+    SELECT ticker, datatrade, close_price, lag(datatrade) OVER {BY_TICKER} AS bought_on,
+           lag(close_price) OVER {BY_TICKER} AS bought_at
+    FROM {BARS} WHERE close_price > 0
+), held AS (
+    SELECT s.*, split,
+           dividend * product(split) OVER (PARTITION BY s.ticker, s.datatrade ORDER BY e.datatrade)
+               AS cash
+    FROM steps s LEFT JOIN events e
+        ON e.ticker = s.ticker AND e.datatrade > bought_on AND e.datatrade <= s.datatrade
+)
+SELECT *, 100 * coalesce(product(1 + total_return) OVER {BY_TICKER}, 1) AS index_level
+FROM (
+    SELECT ticker, datatrade,
+           (close_price * coalesce(product(split), 1) + coalesce(sum(cash), 0)) / bought_at - 1
+               AS total_return
+    FROM held GROUP BY ticker, datatrade, close_price, bought_at)"""
+
 CORRELATED_PAIRS = f"""
 WITH members AS (
     SELECT ticker, datatrade, daily_return, newest.sector

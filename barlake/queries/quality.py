@@ -28,6 +28,11 @@ def bar_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.revisions(raw_rows(spark, data_dir))
 
 
+def bar_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long bars take to stop changing, and so how long indicators stay provisional."""
+    return versions.settlement_times(raw_rows(spark, data_dir))
+
+
 def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimension of each ticker's names and sectors over time."""
     return audits.build_company_history(Lake.scratch(spark), raw_rows(spark, data_dir)).read()

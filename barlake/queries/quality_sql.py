@@ -52,6 +52,24 @@ BAR_REVISION_LOG = f"WITH versions AS {VERSIONS}" + " UNION ALL ".join(
     for field in ("open_price", "high_price", "low_price", "close_price", "volume")
 )
 
+BAR_SETTLEMENT = f"""
+WITH states AS (
+    SELECT *, (open_price, high_price, low_price, close_price, volume) AS state FROM {VERSIONS}
+), superseded AS (
+    SELECT *, max(dataproc) FILTER (state IS DISTINCT FROM final) OVER bar AS last_wrong
+    FROM (
+        SELECT *, arg_max(state, dataproc) OVER (PARTITION BY ticker, datatrade) AS final
+        FROM states)
+    WINDOW bar AS (PARTITION BY ticker, datatrade)
+), settled AS (
+    SELECT CAST({date_of("min(dataproc)")} - {date_of("datatrade")} AS INTEGER) AS days_after_trade,
+           last_wrong IS NOT NULL AS was_revised
+    FROM superseded WHERE dataproc > coalesce(last_wrong, 0) GROUP BY ticker, datatrade, last_wrong
+)
+SELECT days_after_trade, count(*) AS bar_count, count(*) FILTER (was_revised) AS revised_count,
+       sum(count(*)) OVER (ORDER BY days_after_trade) / sum(count(*)) OVER () AS settled_share
+FROM settled GROUP BY days_after_trade"""
+
 COMPANY_HISTORY = """
 WITH observed AS (
     SELECT ticker, dataproc, long_name, sector FROM raw_stocks

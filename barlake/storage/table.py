@@ -34,12 +34,15 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.location)
+
     def read(self) -> DataFrame:
         """All stored rows; none if nothing has been written yet.
 
         The schema is always declared, because inference would read the ticker ``0012`` as 12.
         """
-        if not files.exists(self.spark, self.location):
+        if not self.exists():
             return local_rows(self.spark, self.schema)
         return self._scan(self.location)
 
@@ -116,18 +119,17 @@ class Table:
             return self.replace_partitions(rows)
 
         stage = f"{self.location}/{_PENDING}/{uuid.uuid4().hex}"
-        conform(rows, self.schema).write.parquet(f"{stage}/given")
-        given = self._scan(f"{stage}/given")
-        touched = dict(given.groupBy(self.partition_by[0]).count().collect())
-        if touched:
-            if not set(keys) <= set(self.partition_by):
-                kept = self.read_partitions(list(touched)).join(given, list(keys), "left_anti")
-                kept.write.parquet(f"{stage}/kept")
-            files.touch(self.spark, f"{stage}/{_READY}")
-            self._swap_in(stage)
-            files.remove(self.spark, f"{stage}/{_READY}")
-        files.remove(self.spark, stage)
-        return sum(touched.values())
+        ready = f"{stage}/{_READY}"
+        try:
+            count = self._stage(rows, keys, stage)
+            if count:
+                files.touch(self.spark, ready)
+                self._swap_in(stage)
+                files.remove(self.spark, ready)
+            return count
+        finally:
+            if not files.exists(self.spark, ready):
+                files.remove(self.spark, stage)
 
     def recover(self) -> None:
         """Finish an upsert that was stopped while it swapped partitions."""
@@ -137,6 +139,16 @@ class Table:
             self._swap_in(f"{pending}/{name}")
             files.touch(self.spark, f"{pending}/{name}/{_APPLIED}")
 
+    def _stage(self, rows: DataFrame, keys: Sequence[str], stage: str) -> int:
+        """Write the given rows, and the stored rows that their partitions keep."""
+        conform(rows, self.schema).write.parquet(f"{stage}/given")
+        given = self._scan(f"{stage}/given")
+        touched = dict(given.groupBy(self.partition_by[0]).count().collect())
+        if touched and not set(keys) <= set(self.partition_by):
+            kept = self.read_partitions(list(touched)).join(given, list(keys), "left_anti")
+            kept.write.parquet(f"{stage}/kept")
+        return sum(touched.values())
+
     def _swap_in(self, stage: str) -> None:
         parts = {"given", "kept"}.intersection(files.children(self.spark, stage))
         self.replace_partitions(self._scan(*[f"{stage}/{part}" for part in parts]))

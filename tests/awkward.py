@@ -19,6 +19,7 @@ TICKERS = ["AAA3", "aaa3", "AAA3 ", "0012", "", "ÉCO3", "E\u0301CO3", "😀3",
 SECTORS = ["Energy", "Energy", "Energy", "Oil/Gas", "", None]
 BAD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -3.5]
 SPLITS = [0.0, 2.0, 0.1, None, math.nan]
+DIVIDENDS = [0.0, 0.0, 0.35, None, 0.0, math.inf, -1.0]
 EVENT_NAMES = ["ObjectCreated:Put"] * 5 + ["ObjectRemoved:Delete", "objectcreated:Put"]
 MICROSECOND = timedelta(microseconds=1)
 
@@ -85,6 +86,7 @@ def _provider_bars(chance: random.Random) -> list[dict]:
                     "symbol": symbol,
                     "bar_ts": midnight + timedelta(hours=chance.choice([3, 3, 20, 26.99])),
                     "stock_splits": chance.choices(SPLITS, [30, 1, 1, 1, 1])[0],
+                    "dividends": DIVIDENDS[len(rows) % len(DIVIDENDS)],
                     "repaired": chance.choice([False, True, None]),
                     "published_at": midnight + delay + chance.randint(-1, 1) * MICROSECOND,
                 }

@@ -58,6 +58,15 @@ def test_a_day_from_a_list_file_and_a_live_client(spark, lake, run, tmp_path):
     ]
 
 
+def test_mistakes_fail_before_the_catalog_is_touched(spark, lake, run):
+    with pytest.raises(ValueError, match="20241399 is not a date"):
+        run("transform", "--run-date", 20241399)
+    for command in (["transform"], ["sql", "SELECT 1"]):
+        with pytest.raises(FileNotFoundError, match="no raw table"):
+            run(*command)
+    assert not spark.catalog.databaseExists(lake.database)
+
+
 def test_a_stream_catches_up_and_stops(spark, lake, run, awkward_dir):
     run("stream", "feed-landing", "--inputs", awkward_dir)
     landed = spark.read.parquet(lake.path("raw/updates"))

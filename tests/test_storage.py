@@ -114,6 +114,15 @@ def test_an_upsert_keeps_the_other_tickers_of_a_date(spark, lake, layout):
     assert not list(Path(lake.refined.location, "_pending").iterdir())
 
 
+def test_an_upsert_whose_rows_fail_leaves_no_trace(spark, lake):
+    rows = refined_rows(spark, bar("A", 20240104))
+    lake.refined.upsert(rows, BAR_KEY)
+    with pytest.raises(Exception, match="unreadable"):
+        lake.refined.upsert(rows.withColumn("name", F.raise_error("unreadable")), BAR_KEY)
+    assert lake.refined.read().count() == 1
+    assert not list(Path(lake.refined.location).glob("_pending/*"))
+
+
 def test_an_upsert_stopped_during_the_swap_loses_nothing(spark, lake, monkeypatch):
     table = lake.refined
     table.upsert(refined_rows(spark, bar("A", 20240104), bar("B", 20240104)), BAR_KEY)
