@@ -89,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, _lake_options)
     sql.add_argument("statement")
     sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
+    sql.add_argument("--client-names", action="store_true", help="call columns Close, ATR, ...")
     command("import", _import, _lake_options).add_argument("history", help="Parquet raw rows")
     compact = command("compact", _compact, _lake_options)
     compact.add_argument("--target-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
@@ -181,7 +182,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Answer a statement over raw_stocks and refined_stocks, and store the result."""
     parameters = dict(pair.split("=", 1) for pair in arguments.param)
-    if result := run_sql(_lake(spark, arguments), arguments.statement, parameters):
+    lake = _lake(spark, arguments)
+    if result := run_sql(lake, arguments.statement, parameters, arguments.client_names):
         result.read().show(truncate=False)
 
 

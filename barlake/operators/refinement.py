@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import to_key
 from barlake.operators.indicators import ATR_LENGTH, with_atr
-from barlake.operators.sectors import TOTAL, has_few_sectors, with_sector_share
+from barlake.operators.sectors import SHARE, TOTAL, has_few_sectors, with_sector_share
 from barlake.operators.versions import BAR_VALUES, bars_as_of, current_bars
 from barlake.schemas import BAR_KEY, REFINED_STOCKS, conform
 
 REFINED_NAMES = {"long_name": "name", "volume": "traded_volume"}
-RAW_NAMES = {refined: raw for raw, refined in REFINED_NAMES.items()}
 
 
 def refine(raw: DataFrame, run_date: int, atr_length: int = ATR_LENGTH) -> DataFrame:
@@ -42,6 +41,12 @@ def as_refined(bars: DataFrame, run_date: int | Column) -> DataFrame:
     return conform(stamp(bars, run_date).withColumnsRenamed(REFINED_NAMES), REFINED_STOCKS)
 
 
+def as_bars(refined: DataFrame) -> DataFrame:
+    """Refined rows as current bars, so that a report need not settle the versions again."""
+    bars = refined.withColumnsRenamed({new: old for old, new in REFINED_NAMES.items()})
+    return bars.drop(TOTAL, SHARE)
+
+
 def restated_indicators(raw: DataFrame, cutoff: int, tolerance: float = 1e-9) -> DataFrame:
     """Bars whose indicators, as published after run ``cutoff``, later runs have changed."""
     measures = {"tr": "tr", "atr": "atr", "sector_total": TOTAL}

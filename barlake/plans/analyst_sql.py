@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from barlake.plans.transform import published_raw
-from barlake.storage.catalog import quoted
-from barlake.storage.lake import Lake
+from barlake.schemas import CLIENT_NAMES, RAW_STOCKS, REFINED_STOCKS
+from barlake.storage.catalog import create_database, quoted
+from barlake.storage.lake import RAW_TABLE, REFINED_TABLE, WAREHOUSE_FOLDER, Lake
 from barlake.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -15,18 +16,23 @@ RESULTS_FOLDER = "results"
 
 
 def run_sql(
-    lake: Lake, statement: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None
+    lake: Lake,
+    statement: str,
+    parameters: Mapping[str, Any] | Sequence[Any] | None = None,
+    client_names: bool = False,
 ) -> Table | None:
     """Answer a statement and store its result, if it has one, in a new folder below ``results/``.
 
     The statement can name ``raw_stocks`` and ``refined_stocks``. Spark binds ``:name`` or ``?``
-    parameters as values, so they are never read as SQL.
+    parameters as values, so they are never read as SQL. With ``client_names``, the tables' columns
+    go by names such as ``Close`` and ``tradedVolume``.
     """
     published_raw(lake)
     lake.publish_refined()
+    database = publish_client_views(lake) if client_names else lake.database
     catalog = lake.spark.catalog
     own_database = catalog.currentDatabase()
-    catalog.setCurrentDatabase(quoted(lake.database))
+    catalog.setCurrentDatabase(quoted(database))
     try:
         answer = lake.spark.sql(statement, args=parameters)
     finally:
@@ -38,6 +44,19 @@ def run_sql(
     return result
 
 
+def publish_client_views(lake: Lake) -> str:
+    """Show both published tables under ``CLIENT_NAMES`` in a second database; return its name."""
+    database = f"{lake.database}_client"
+    create_database(lake.spark, database, lake.path(WAREHOUSE_FOLDER))
+    for name, schema in ((RAW_TABLE, RAW_STOCKS), (REFINED_TABLE, REFINED_STOCKS)):
+        columns = ", ".join(f"{own} AS {CLIENT_NAMES.get(own, own)}" for own in schema.names)
+        lake.spark.sql(
+            f"CREATE OR REPLACE VIEW {quoted(database, name)} AS "
+            f"SELECT {columns} FROM {lake.table_name(name)}"
+        )
+    return database
+
+
 def _distinct_names(names: Sequence[str]) -> list[str]:
     """A result may repeat a column name, but a Parquet file may not."""
     distinct: dict[str, str] = {}

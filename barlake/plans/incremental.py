@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import run_date_or_today, shift_key
 from barlake.operators.indicators import ATR_LENGTH, last_bars, with_atr
-from barlake.operators.refinement import RAW_NAMES, as_refined, refine
+from barlake.operators.refinement import as_bars, as_refined, refine
 from barlake.operators.relational import broadcast_if_small, distinct_dates
 from barlake.operators.sectors import with_sector_share
 from barlake.operators.versions import BAR_VALUES, current_bars
@@ -146,5 +146,4 @@ def _recomputed(changed: DataFrame, context: DataFrame) -> DataFrame:
 
 
 def _stored_bars(refined: Table, dates: list[int]) -> DataFrame:
-    rows = refined.read_partitions(dates).withColumnsRenamed(RAW_NAMES)
-    return rows.select(*_KEY, *BAR_VALUES, *_INDICATORS)
+    return as_bars(refined.read_partitions(dates)).select(*_KEY, *BAR_VALUES, *_INDICATORS)

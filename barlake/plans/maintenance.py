@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from barlake.operators.relational import distinct_dates
 from barlake.operators.versions import changed_versions
-from barlake.schemas import INT, RAW_STOCKS, conform, declare, local_rows
+from barlake.schemas import CLIENT_NAMES, INT, RAW_STOCKS, conform, declare, local_rows
 from barlake.storage.lake import RAW_TABLE, Lake
 from barlake.storage.table import Table
 
@@ -20,16 +20,9 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 512 * 2**20
 
-# What market-data clients and their exports call the raw table's columns.
-CLIENT_NAMES = {
-    "longName": "long_name",
-    "Open": "open_price",
-    "High": "high_price",
-    "Low": "low_price",
-    "Close": "close_price",
-    "Volume": "volume",
+_FROM_CLIENT_NAMES = {
     "Repaired?": "is_repaired",
-    "isRepaired": "is_repaired",
+    **{client: own for own, client in CLIENT_NAMES.items()},
 }
 
 
@@ -64,7 +57,7 @@ def import_history(lake: Lake, rows: DataFrame, commit: bool = False) -> int:
     rows later widens it while the old files stay as they are. ``commit`` marks the imported runs
     as complete.
     """
-    rows = rows.withColumnsRenamed(CLIENT_NAMES)
+    rows = rows.withColumnsRenamed(_FROM_CLIENT_NAMES)
     given = StructType([field for field in RAW_STOCKS if field.name in rows.columns])
     count = replace(lake.raw, schema=given).replace_partitions(rows)
     lake.publish(RAW_TABLE, replace(lake.raw, schema=lake.raw.check_files()))

@@ -124,7 +124,10 @@ def sector_volume_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current bar with its sector's volume that day and its percentage of it."""
-    shares = sectors.with_sector_share(bars(spark, data_dir, "sector", "volume"))
+    raw = raw_rows(spark, data_dir)
+    shares = sectors.with_sector_share(
+        current_bars(raw, "sector", "volume"), few_sectors=sectors.has_few_sectors(raw)
+    )
     return shares.withColumnsRenamed(refinement.REFINED_NAMES).select(
         *_DAY_AND_TICKER, "sector", "traded_volume", sectors.TOTAL, sectors.SHARE
     )

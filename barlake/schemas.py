@@ -69,6 +69,22 @@ REFINED_STOCKS = declare(
     ticker=STRING,
 )
 
+# What market-data clients, and SQL written for their exports, call the two tables' columns.
+CLIENT_NAMES = {
+    "long_name": "longName",
+    "open_price": "Open",
+    "high_price": "High",
+    "low_price": "Low",
+    "close_price": "Close",
+    "volume": "Volume",
+    "is_repaired": "isRepaired",
+    "traded_volume": "tradedVolume",
+    "total_sector_traded_volume": "totalSectorTradedVolume",
+    "frac_sector_traded_volume": "fracSectorTradedVolume",
+    "tr": "TR",
+    "atr": "ATR",
+}
+
 FETCH_LOG = declare(ticker=STRING, attempts=INT, outcome=STRING, dataproc=INT)
 
 PROVIDER_BARS = declare(

@@ -17,8 +17,10 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(location)}")
+def create_database(spark: SparkSession, database: str, parent: str) -> None:
+    """Create the database if it is absent, with a folder below ``parent`` for managed tables."""
+    folder = _literal(files.qualified(spark, f"{parent}/{database}"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {folder}")
 
 
 def declare_table(table: Table, name: str) -> None:

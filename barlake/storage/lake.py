@@ -18,6 +18,7 @@ REFINED_TABLE = "refined_stocks"
 # Folders below the lake root, and the file that marks a raw partition as complete.
 RAW_FOLDER = "raw/stocks"
 REFINED_FOLDER = "refined/stocks"
+WAREHOUSE_FOLDER = "warehouse"
 MARKER = "_SUCCESS"
 
 _LIVE = "_LIVE"
@@ -105,8 +106,7 @@ class Lake:
 
     def declare(self, name: str, table: Table) -> None:
         """Create the database if it is absent, then create or update the external table."""
-        location = files.qualified(self.spark, self.path("warehouse"))
-        catalog.create_database(self.spark, self.database, location)
+        catalog.create_database(self.spark, self.database, self.path(WAREHOUSE_FOLDER))
         catalog.declare_table(table, self.table_name(name))
 
     def publish(self, name: str, table: Table) -> None:

@@ -110,6 +110,16 @@ def test_sql_takes_repeated_names_and_statements_without_a_result(spark, lake):
     assert tuple(result.read().first()) == (1.5, 12, 12)
 
 
+def test_sql_can_use_a_clients_column_names(spark, lake):
+    lake.raw.replace_partitions(frame(spark, BARS))
+    run_transform(lake)
+    statement = """SELECT r.longName, r.Close, f.tradedVolume, f.fracSectorTradedVolume
+                   FROM raw_stocks r JOIN refined_stocks f USING (ticker, datatrade)
+                   WHERE ticker = 'a' AND datatrade = 20240104"""
+    result = run_sql(lake, statement, client_names=True)
+    assert values(result.read()) == [("a Inc", 10.0, 100, 8.33)]
+
+
 def test_the_batch_audit_reports_schema_and_size(spark):
     audit = audits.audit_batches(frame(spark, BARS))
     assert (audit.schema, audit.row_count, audit.batches.count()) == (RAW_STOCKS, 24, 2)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import shift_key
-from barlake.operators.refinement import refine, refine_as_of, restated_indicators
+from barlake.operators import screening, sectors
+from barlake.operators.refinement import as_bars, refine, refine_as_of, restated_indicators
 from barlake.operators.versions import VERSION_ORDER, current_bars
 from barlake.schemas import RAW_STOCKS, REFINED_STOCKS
 from barlake.sources.inputs import Inputs
@@ -103,6 +104,12 @@ def test_input_order_and_older_versions_change_nothing(spark, awkward_dir):
     assert_same_rows(refine(shuffled, RUN_DATE), refine(raw, RUN_DATE))
 
 
+@pytest.mark.parametrize("report", [screening.snapshot, screening.spikes, sectors.volume_leaders])
+def test_reports_can_start_from_the_refined_table(spark, awkward_dir, report):
+    raw = Inputs(spark, awkward_dir).read("raw_stocks")
+    assert_same_rows(report(as_bars(refine(raw, RUN_DATE))), report(current_bars(raw)))
+
+
 def test_a_past_date_is_free_of_later_corrections(spark):
     raw = frame(spark, HISTORY)
     cutoffs = [20240104, 20240106, 20240108, 20240131]
