@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VARIANT = T.VariantType()
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "__seal"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -16,13 +17,21 @@ def json_object(text: Column, schema: T.StructType) -> Column:
     """The declared top-level keys of a well-formed JSON object; null for any other text.
 
     Declare the keys as ``VARIANT``: a value of an unexpected type then leaves the document
-    readable, and an absent key (null) can be told from a JSON null.
+    readable, and an absent key (null) can be told from a JSON null. Of a repeated key the last
+    value counts; Spark has only a session setting for that, which this turns on.
     """
-    # Spark's parser ignores whatever follows the first value. Reading the text as the first of two
-    # array elements makes it check the whole document.
-    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
-    parsed = F.from_json(wrapped, T.ArrayType(schema), _STRICT_JSON)
-    return _once(parsed, lambda pair: F.when(F.size(pair) == 2, F.get(pair, 0)))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    # Spark's parser ignores whatever follows the first value. So the text is read as the first of
+    # two array elements, and the second holds its hash, which the text cannot supply itself.
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    sealed = T.StructType(list(schema)).add(_SEAL, T.StringType())
+
+    def document(pair: Column) -> Column:
+        is_whole = (F.size(pair) == 2) & (F.get(pair, 1)[_SEAL] == seal)
+        return F.when(is_whole, F.get(pair, 0).dropFields(_SEAL))
+
+    return _once(F.from_json(wrapped, T.ArrayType(sealed), _STRICT_JSON), document)
 
 
 def json_strings(value: Column) -> Column:

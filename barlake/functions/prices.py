@@ -29,11 +29,10 @@ def simple_return(close: Column, earlier_close: Column) -> Column:
 def percent_share(part: Column, total: Column) -> Column:
     """One integer as a percentage of another, rounded half up to two places.
 
-    Rounding is done in integers, so a share that lies exactly on a half always goes up. Only
-    volumes too large for that arithmetic are rounded as doubles. A zero total gives null.
+    Rounding is done in integers wide enough for any volume, so a share that lies exactly on a half
+    always goes up. A zero total gives null.
     """
-    half_up = F.try_add(F.try_multiply(F.abs(part), F.lit(20000)), F.abs(total))
-    divisor = F.when(total != 0, F.try_multiply(F.abs(total), F.lit(2)))
-    hundredths = F.call_function("div", half_up, divisor)
-    signed = F.when((part < 0) != (total < 0), -hundredths).otherwise(hundredths)
-    return F.coalesce(signed / 100, F.round(F.try_divide(part * 100.0, total), 2))
+    wide_part, wide_total = (F.abs(value.cast("decimal(20, 0)")) for value in (part, total))
+    divisor = F.when(total != 0, wide_total * 2)
+    hundredths = F.call_function("div", wide_part * 20000 + wide_total, divisor)
+    return F.when((part < 0) != (total < 0), -hundredths).otherwise(hundredths) / 100

@@ -87,8 +87,8 @@ class FeedProvider:
 
     def valid_profiles(self, run_dates: Sequence[int]) -> DataFrame:
         """Per symbol and run date, the profile that a lookup returned then."""
-        profiles = feed.parse_profiles(self.profiles)
-        return self._as_seen_by(run_dates, profiles, "valid_from", feed.PROFILE_ORDER)
+        order = ("valid_from", "profile_id", "info")
+        return feed.parse_profiles(self._as_seen_by(run_dates, self.profiles, "valid_from", order))
 
     def _as_seen_by(
         self, run_dates: Sequence[int], rows: DataFrame, visible_from: str, order: Sequence[str]

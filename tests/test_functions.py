@@ -37,6 +37,7 @@ def test_shares_round_half_up_and_never_raise(check):
         (-1, 32): -3.13,
         (1, -32): -3.13,
         (2**61, 2**62): 50.0,
+        (201 * 10**14, 2 * 10**18): 1.01,
         (5, 0): None,
         (None, 7): None,
         (7, None): None,
@@ -105,6 +106,9 @@ def test_only_well_formed_objects_are_read(check):
         '{"a": ["x"], "b": "cut': None,
         '{"a": ["x"]} tail': None,
         '{"a": ["x"]}]': None,
+        '{"a": ["x"]},{}]': None,
+        '{"a": ["x"]},{"__seal": "1"}]': None,
+        '{"a": ["x", {"b": 1, "b": 2}], "__seal": []}': ["x"],
         '{"a": ["x"]}, {"a": ["y"]}': None,
         "{'a': ['x']}": None,
         '[{"a": ["x"]}]': None,
