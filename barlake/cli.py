@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 from pkgutil import resolve_name
 
@@ -14,6 +16,7 @@ from barlake.plans import extract, maintenance
 from barlake.plans.analyst_sql import run_sql
 from barlake.plans.daily import run_day
 from barlake.plans.incremental import run_increment
+from barlake.plans.rollback import withdraw_runs
 from barlake.plans.transform import run_committed_transform, run_transform
 from barlake.queries import ingest, market, performance, quality, refinement, streams, tables
 from barlake.sources.inputs import Inputs
@@ -30,6 +33,16 @@ TRANSFORMS = {
     "incremental": run_increment,
 }
 
+PARAMETER_TYPES = {
+    "string": str,
+    "int": int,
+    "double": float,
+    "boolean": {"true": True, "false": False}.__getitem__,
+    "date": date.fromisoformat,
+}
+# What a value without a type is read as. Leading zeros keep it text, as in the ticker 0012.
+_PLAIN_VALUES = {"int": r"0|-?[1-9]\d*", "double": r"-?(0|[1-9]\d*)\.\d+", "boolean": "true|false"}
+
 # Each streaming job with the input table that it reads.
 STREAMS = {
     "feed-landing": (quotes.feed_landing, "provider_bars"),
@@ -82,17 +95,27 @@ def build_parser() -> argparse.ArgumentParser:
 
     watch = command("watch", _watch, _lake_options, _mode_option, _interval_option)
     watch.add_argument("--inputs", help="folder with storage_events; default: the commit log")
+    watch.add_argument("--wait", type=float, default=0, help="seconds to wait for another writer")
     stream = command("stream", _stream, _lake_options, _interval_option)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inputs", required=True, help="folder of input tables")
 
     sql = command("sql", _sql, _lake_options)
     sql.add_argument("statement")
-    sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
+    sql.add_argument(
+        "--param",
+        type=parameter,
+        action="append",
+        default=[],
+        metavar="NAME[:TYPE]=VALUE",
+        help=f"TYPE is one of {', '.join(PARAMETER_TYPES)}; default: what the value looks like",
+    )
     sql.add_argument("--client-names", action="store_true", help="call columns Close, ATR, ...")
     command("import", _import, _lake_options).add_argument("history", help="Parquet raw rows")
     compact = command("compact", _compact, _lake_options)
     compact.add_argument("--target-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
+    rollback = command("rollback", _rollback, _lake_options, _run_date_option)
+    rollback.add_argument("runs", type=int, nargs="+", help="run dates to withdraw, yyyyMMdd")
     vacuum = command("vacuum", _vacuum, _lake_options)
     vacuum.add_argument("target", help="root of the new lake")
     vacuum.add_argument("--target-database", required=True)
@@ -104,9 +127,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """The name and typed value of ``NAME=VALUE`` or ``NAME:TYPE=VALUE``."""
+    name, value = text.split("=", 1)
+    name, _, kind = name.partition(":")
+    fitting = (plain for plain, form in _PLAIN_VALUES.items() if re.fullmatch(form, value))
+    try:
+        return name, PARAMETER_TYPES[kind or next(fitting, "string")](value)
+    except KeyError as unknown:
+        raise ValueError(f"{unknown} is not known") from None
+
+
 def _lake_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="root folder of the lake")
     parser.add_argument("--database", default=Lake.database, help="catalog database")
+    parser.add_argument("--folder-per-bar", action="store_true", help="partition by ticker too")
 
 
 def _fetch_options(parser: argparse.ArgumentParser) -> None:
@@ -165,7 +200,7 @@ def _watch(spark: SparkSession, arguments: Arguments) -> None:
     lake = _lake(spark, arguments)
     inputs = Inputs(spark, arguments.inputs) if arguments.inputs else trigger.commit_log(lake)
     deliveries = inputs.stream("storage_events", max_batch_bytes=None)
-    job = trigger.refresh_trigger(lake, deliveries, TRANSFORMS[arguments.mode])
+    job = trigger.refresh_trigger(lake, deliveries, TRANSFORMS[arguments.mode], arguments.wait)
     job.start(arguments.interval).awaitTermination()
 
 
@@ -181,9 +216,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Answer a statement over raw_stocks and refined_stocks, and store the result."""
-    parameters = dict(pair.split("=", 1) for pair in arguments.param)
     lake = _lake(spark, arguments)
-    if result := run_sql(lake, arguments.statement, parameters, arguments.client_names):
+    if result := run_sql(lake, arguments.statement, dict(arguments.param), arguments.client_names):
         result.read().show(truncate=False)
 
 
@@ -198,6 +232,11 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     maintenance.compact_refined(_lake(spark, arguments), arguments.target_bytes)
 
 
+def _rollback(spark: SparkSession, arguments: Arguments) -> None:
+    """Withdraw bad runs from the raw table and repair the refined one."""
+    withdraw_runs(_lake(spark, arguments), arguments.runs, arguments.run_date)
+
+
 def _vacuum(spark: SparkSession, arguments: Arguments) -> None:
     """Copy the raw table to a new lake without the re-fetches that changed nothing."""
     target = Lake(spark, arguments.target, arguments.target_database)
@@ -214,7 +253,8 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _lake(spark: SparkSession, arguments: Arguments) -> Lake:
-    return Lake(spark, arguments.lake, arguments.database)
+    layout = ("datatrade", "ticker") if arguments.folder_per_bar else Lake.refined_partitions
+    return Lake(spark, arguments.lake, arguments.database, layout)
 
 
 def _fetch_setup(spark: SparkSession, arguments: Arguments) -> tuple[Lake, Provider, DataFrame]:

@@ -1,9 +1,15 @@
 """Ad-hoc SQL over the published tables."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from barlake.plans.transform import published_raw
 from barlake.schemas import CLIENT_NAMES, RAW_STOCKS, REFINED_STOCKS
 from barlake.storage.catalog import create_database, quoted
@@ -14,13 +20,40 @@ log = logging.getLogger(__name__)
 
 RESULTS_FOLDER = "results"
 
+_ORDERS_ROWS = re.compile(r"\bORDER\b", re.IGNORECASE)
+
+
+@dataclass(frozen=True)
+class Result:
+    """A stored answer. Its rows lie in order within each file, and the files by their names."""
+
+    table: Table
+    is_ordered: bool
+
+    @property
+    def location(self) -> str:
+        return self.table.location
+
+    @property
+    def schema(self) -> StructType:
+        return self.table.schema
+
+    def read(self) -> DataFrame:
+        """The rows, in the statement's order if it gave one."""
+        rows = self.table.read()
+        if not self.is_ordered:
+            return rows
+        stored = rows.metadataColumn("_metadata")
+        task = F.regexp_extract(stored["file_name"], r"part-(\d+)", 1).cast("long")
+        return rows.orderBy(task, stored["file_name"], stored["row_index"])
+
 
 def run_sql(
     lake: Lake,
     statement: str,
     parameters: Mapping[str, Any] | Sequence[Any] | None = None,
     client_names: bool = False,
-) -> Table | None:
+) -> Result | None:
     """Answer a statement and store its result, if it has one, in a new folder below ``results/``.
 
     The statement can name ``raw_stocks`` and ``refined_stocks``. Spark binds ``:name`` or ``?``
@@ -39,9 +72,9 @@ def run_sql(
         catalog.setCurrentDatabase(quoted(own_database))
     if not answer.columns:
         return None
-    result = lake.store(RESULTS_FOLDER, answer.toDF(*_distinct_names(answer.columns)))
-    log.info("Stored the result in %s", result.location)
-    return result
+    table = lake.store(RESULTS_FOLDER, answer.toDF(*_distinct_names(answer.columns)))
+    log.info("Stored the result in %s", table.location)
+    return Result(table, bool(_ORDERS_ROWS.search(statement)))
 
 
 def publish_client_views(lake: Lake) -> str:

@@ -1,7 +1,8 @@
 """The extract: fetch every listed ticker's newest bar into one raw partition per run date.
 
 The order is always data, table, partitions, marker. A run that stops on the way leaves no marker,
-and running it again replaces whatever it left behind.
+and running it again replaces whatever it left behind. An extract that starts while another job is
+writing the raw table raises ``BusyError`` at once.
 """
 
 import logging
@@ -16,7 +17,7 @@ from barlake.functions.dates import keys_between, run_date_or_today
 from barlake.schemas import FETCH_LOG, RAW_STOCKS, conform, local_rows
 from barlake.sources.providers import DELIVERED, Provider, delivered_bars
 from barlake.sources.ticker_lists import report_unreadable, universe
-from barlake.storage.lake import Lake
+from barlake.storage.lake import RAW_TABLE, Lake
 from barlake.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -73,8 +74,9 @@ def extract_runs(
     lake: Lake, provider: Provider, lists: DataFrame, run_dates: Sequence[int]
 ) -> ExtractReport:
     """Do several runs in one pass. A date that fetches nothing gets no partition and no marker."""
-    report = store_runs(lake, provider, lists, run_dates)
-    commit_runs(lake, list(report.row_counts))
+    with lake.writing(RAW_TABLE):
+        report = store_runs(lake, provider, lists, run_dates)
+        commit_runs(lake, list(report.row_counts))
     return report
 
 

@@ -1,35 +1,38 @@
 """Bring the refined table up to date from new raw partitions, without refining all history again.
 
 A changed bar alters its own indicators, those of the next ``ATR_LENGTH`` bars of its ticker, and
-the totals of its old and new sector that day. Only those trade dates are rewritten, and the result
-equals a full transform.
+the totals of its old and new sector that day. A small table lists each ticker's trade dates, so
+only the dates within that reach are read, however old a correction or however new a ticker is.
+The dates that change are written once, and the result equals refining the raw table from scratch.
 """
 
 import logging
+import re
+import zlib
+from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from barlake.functions.dates import run_date_or_today, shift_key
+from barlake.functions.dates import run_date_or_today
 from barlake.operators.indicators import ATR_LENGTH, last_bars, with_atr
 from barlake.operators.refinement import as_bars, as_refined, refine
 from barlake.operators.relational import broadcast_if_small, distinct_dates
-from barlake.operators.sectors import with_sector_share
+from barlake.operators.sectors import has_few_sectors, with_sector_share
 from barlake.operators.versions import BAR_VALUES, current_bars
-from barlake.plans.transform import published_raw, store_refined
-from barlake.schemas import BAR_KEY, BIGINT, INT, declare, local_rows
-from barlake.storage.lake import Lake
-from barlake.storage.scratch import checkpoint
+from barlake.plans.transform import published_raw
+from barlake.schemas import BAR_KEY, BIGINT, INT, STRING, declare, local_rows
+from barlake.storage import files
+from barlake.storage.lake import REFINED_TABLE, Lake
+from barlake.storage.scratch import cached, checkpoint
 from barlake.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-APPLIED_RUNS = declare(dataproc=INT, committed_at=BIGINT, increment=INT)
-
-# Stored bars this many days before an increment are read for all its tickers. That gives nearly
-# all of them enough history; the rest are looked up further back.
-RECENT_DAYS = 45
+APPLIED_RUNS = declare(dataproc=INT, files_crc=BIGINT, increment=INT)
+TRADE_DATES = declare(ticker=STRING, days=ArrayType(INT), slot=INT)
 
 _KEY = list(BAR_KEY)
 _INDICATORS = ("tr", "atr")
@@ -44,88 +47,134 @@ class IncrementReport:
 
 
 def applied_runs(lake: Lake) -> Table:
-    """The run dates that the refined table reflects, with the time of their marker if any."""
+    """The run dates that the refined table reflects, each with a checksum of its files' names.
+
+    A run that has left the raw table is recorded once more, without a checksum.
+    """
     return Table(lake.spark, lake.path("audit/applied_runs"), APPLIED_RUNS, ("increment",))
 
 
+def trade_dates(lake: Lake) -> Table:
+    """Each ticker's sorted trade dates. Increments write two slots in turn."""
+    return Table(lake.spark, lake.path("audit/trade_dates"), TRADE_DATES, ("slot",), ("ticker",))
+
+
 def run_increment(
     lake: Lake, through: int | None = None, run_date: int | None = None
 ) -> IncrementReport:
     """Apply the raw partitions up to ``through`` that have not been applied yet.
 
-    The runs are recorded last, so an increment that stops is simply applied again. The first
-    increment refines everything, as does one that finds an applied run committed anew, because a
-    rerun can take versions away.
+    Everything is refined the first time, after an increment that stopped midway, and when an
+    applied run was repeated or removed, since that can take versions away. Bars that the raw table
+    no longer has then leave the refined one too, and the table as it was is kept below
+    ``retired/``. A marker alone changes nothing.
     """
     run_date = run_date_or_today(run_date)
-    commits = lake.commits()
-    raw = published_raw(lake)
-    ledger = applied_runs(lake)
-    recorded = sorted(ledger.read().collect(), key=lambda row: row.increment)
-    applied = {row.dataproc: row.committed_at for row in recorded} if lake.refined.exists() else {}
-    stored = lake.raw.partitions() if lake.raw.partition_by else distinct_dates(raw, "dataproc")
-    pending = [day for day in stored if day not in applied and day <= (through or day)]
-    rerun = [day for day, marked in applied.items() if commits.get(day) != marked]
-    if not pending and not rerun:
-        return IncrementReport((), ())
-
-    raw = raw.where(F.col("dataproc").isin([*applied, *pending]))
-    if rerun or not applied:
-        store_refined(lake, refine(raw, run_date))
-        rewritten = None
+    with lake.writing(REFINED_TABLE):
+        raw, ledger = published_raw(lake), applied_runs(lake)
+        recorded = sorted(ledger.read().collect(), key=lambda row: row.increment)
+        increment = recorded[-1].increment + 1 if recorded else 0
+        applied = {row.dataproc: row.files_crc for row in recorded if lake.refined.exists()}
+        applied = {day: checksum for day, checksum in applied.items() if checksum is not None}
+        stored = _run_checksums(lake, raw)
+        pending = [day for day in stored if day not in applied and day <= (through or day)]
+        redone = [day for day, checksum in applied.items() if stored.get(day) != checksum]
+        if not pending and not redone:
+            return IncrementReport((), ())
+
+        started = f"{ledger.location}/_STARTED_{increment}"
+        interrupted = files.exists(lake.spark, started)
+        files.touch(lake.spark, started)
+        lake.refined.recover()
+        raw = raw.where(F.col("dataproc").isin([*applied, *pending]))
+        if redone or interrupted or not applied:
+            rewritten = _rebuild(lake, raw, increment, run_date)
+        else:
+            # Older runs cannot outrank the new ones. Later ones can, if a run was backfilled.
+            new_raw = raw.where(F.col("dataproc") >= pending[0])
+            rewritten = _patch(lake, new_raw, increment, run_date)
+        lake.publish_refined()
+
+        runs = tuple(sorted([*pending, *redone]))
+        entries = [(day, stored.get(day), increment) for day in runs]
+        ledger.replace_partitions(local_rows(lake.spark, APPLIED_RUNS, entries))
+        files.remove(lake.spark, started)
+        log.info("Applied %d runs up to %d", len(runs), runs[-1])
+        return IncrementReport(runs, rewritten)
+
+
+def _run_checksums(lake: Lake, raw: DataFrame) -> dict[int, int]:
+    """By run date, a number that changes when the run is written again: every write renames."""
+    if not lake.raw.partition_by:
+        return dict.fromkeys(distinct_dates(raw, "dataproc"), 0)
+    checksums = defaultdict(int)
+    for path in raw.inputFiles():
+        day, name = re.search(r"/dataproc=(\d+)/([^/]+)$", path).groups()
+        checksums[int(day)] ^= zlib.crc32(name.encode())
+    return dict(sorted(checksums.items()))
+
+
+def _rebuild(lake: Lake, raw: DataFrame, increment: int, run_date: int) -> None:
+    refined, rows = lake.refined, refine(raw, run_date)
+    if before := refined.partitions():
+        with refined.staging(lake.retirement(), before) as copy:
+            copy.replace_partitions(rows)
     else:
-        rewritten = _patch(lake, raw, pending[0], run_date)
-
-    runs = tuple(sorted([*pending, *rerun]))
-    increment = recorded[-1].increment + 1 if recorded else 0
-    entries = [(day, commits.get(day), increment) for day in runs]
-    ledger.replace_partitions(local_rows(lake.spark, APPLIED_RUNS, entries))
-    log.info("Applied %d runs up to %d", len(runs), runs[-1])
-    return IncrementReport(runs, rewritten)
+        refined.replace_partitions(rows)
+    _store_dates(lake, _dates_by_ticker(raw), increment)
 
 
-def _patch(lake: Lake, raw: DataFrame, first_new_run: int, run_date: int) -> tuple[int, ...]:
-    """Rewrite the trade dates that the runs from ``first_new_run`` on affect, and return them."""
+def _patch(lake: Lake, new_raw: DataFrame, increment: int, run_date: int) -> tuple[int, ...]:
+    """Rewrite the trade dates that these raw rows affect, and return them."""
     refined = lake.refined
-    refined.recover()
-    # Older runs cannot outrank the new ones. Later ones can, if a missed run was backfilled.
-    arrived = checkpoint(current_bars(raw.where(F.col("dataproc") >= first_new_run), *BAR_VALUES))
-    stored = _stored_bars(refined, distinct_dates(arrived, "datatrade"))
+    with cached(current_bars(new_raw, *BAR_VALUES)) as arrived:
+        known = trade_dates(lake).read_partitions([(increment - 1) % 2]).select("ticker", "days")
+        both = known.join(_dates_by_ticker(arrived).toDF("ticker", "new_days"), "ticker", "full")
+        days = F.array_union(*(F.coalesce(name, F.array()) for name in ("days", "new_days")))
+        _store_dates(lake, both.select("ticker", F.sort_array(days).alias("days")), increment)
 
-    def packed(bars: DataFrame) -> DataFrame:
-        return bars.select(*_KEY, F.struct(*BAR_VALUES).alias("values"))
+        def packed(bars: DataFrame) -> DataFrame:
+            return bars.select(*_KEY, F.struct(*BAR_VALUES).alias("values"))
 
-    changed = packed(arrived).join(packed(stored), [*_KEY, "values"], "left_anti")
-    changed = checkpoint(changed.select(*_KEY, "values.*"))
-    patches = checkpoint(_recomputed(changed, _context(refined, changed, first_new_run)))
+        stored = _stored_bars(refined, distinct_dates(arrived, "datatrade"))
+        changed = packed(arrived).join(packed(stored), [*_KEY, "values"], "left_anti")
+        changed = checkpoint(changed.select(*_KEY, "values.*"))
 
+    context = _context(refined, changed, trade_dates(lake).read_partitions([increment % 2]))
+    patches = checkpoint(_recomputed(changed, context))
     dates = distinct_dates(patches, "datatrade")
     if dates:
-        untouched = _stored_bars(refined, dates).join(patches, _KEY, "left_anti")
-        rows = as_refined(with_sector_share(untouched.unionByName(patches)), run_date)
-        refined.upsert(rows, ["datatrade"])
-    lake.publish_refined()
+        stored = _stored_bars(refined, dates)
+        untouched = stored.join(broadcast_if_small(patches.select(*_KEY)), _KEY, "left_anti")
+        few_sectors = has_few_sectors(stored.unionByName(patches))
+        bars = with_sector_share(untouched.unionByName(patches), few_sectors=few_sectors)
+        refined.replace_partitions(as_refined(bars, run_date))
     log.info("Rewrote %d trade dates", len(dates))
     return tuple(dates)
 
 
-def _context(refined: Table, changed: DataFrame, first_new_run: int) -> DataFrame:
-    """The changed tickers' stored bars, from at least ``ATR_LENGTH`` bars before the change on."""
-    horizon = shift_key(first_new_run, -RECENT_DAYS)
-    dates = refined.partitions()
-    tickers = changed.groupBy("ticker").agg(F.min("datatrade").alias("first_change"))
-    recent = _stored_bars(refined, [day for day in dates if day >= horizon])
-    lead_in = (
-        recent.join(tickers, "ticker")
-        .groupBy("ticker")
-        .agg(F.count_if(F.col("datatrade") < F.col("first_change")).alias("bars"))
-    )
-    served = lead_in.where(F.col("bars") >= ATR_LENGTH)
-    short = checkpoint(tickers.join(served, "ticker", "left_anti").select("ticker"))
-    older = _stored_bars(refined, [day for day in dates if day < horizon])
-    return recent.join(tickers, "ticker", "left_semi").unionByName(
-        older.join(broadcast_if_small(short), "ticker", "left_semi")
-    )
+def _dates_by_ticker(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ticker").agg(F.sort_array(F.collect_set("datatrade")).alias("days"))
+
+
+def _store_dates(lake: Lake, dates: DataFrame, increment: int) -> None:
+    trade_dates(lake).write_arranged(dates.withColumn("slot", F.lit(increment % 2)))
+
+
+def _context(refined: Table, changed: DataFrame, dates: DataFrame) -> DataFrame:
+    """The stored bars from ``ATR_LENGTH`` bars before each changed one to as many after it."""
+    changes = changed.groupBy("ticker").agg(F.collect_list("datatrade").alias("changes"))
+
+    def around(day: Column) -> Column:
+        place = F.array_position("days", day)
+        first = F.greatest(place - ATR_LENGTH, F.lit(1))
+        return F.slice("days", first.cast(INT), (place + ATR_LENGTH - first + 1).cast(INT))
+
+    reach = F.array_distinct(F.flatten(F.transform("changes", around)))
+    wanted = changes.join(dates, "ticker").select("ticker", F.explode(reach).alias("datatrade"))
+    wanted = checkpoint(wanted)
+    stored = _stored_bars(refined, distinct_dates(wanted, "datatrade"))
+    return stored.join(broadcast_if_small(wanted), _KEY, "left_semi")
 
 
 def _recomputed(changed: DataFrame, context: DataFrame) -> DataFrame:

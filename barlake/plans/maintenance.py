@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from barlake.operators.relational import distinct_dates
 from barlake.operators.versions import changed_versions
 from barlake.schemas import CLIENT_NAMES, INT, RAW_STOCKS, conform, declare, local_rows
-from barlake.storage.lake import RAW_TABLE, Lake
+from barlake.storage.lake import RAW_TABLE, REFINED_TABLE, Lake
 from barlake.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -59,11 +59,15 @@ def import_history(lake: Lake, rows: DataFrame, commit: bool = False) -> int:
     """
     rows = rows.withColumnsRenamed(_FROM_CLIENT_NAMES)
     given = StructType([field for field in RAW_STOCKS if field.name in rows.columns])
-    count = replace(lake.raw, schema=given).replace_partitions(rows)
-    lake.publish(RAW_TABLE, replace(lake.raw, schema=lake.raw.check_files()))
-    if commit:
-        for run_date in distinct_dates(conform(rows, given), "dataproc"):
-            lake.commit(run_date)
+    with lake.writing(RAW_TABLE):
+        earlier = lake.raw.partitions()
+        count = replace(lake.raw, schema=given).replace_partitions(rows)
+        # Only rows that lack a column make it necessary to look at the files of earlier imports.
+        present = lake.raw.check_files() if earlier and given != RAW_STOCKS else given
+        lake.publish(RAW_TABLE, replace(lake.raw, schema=present))
+        if commit:
+            for run_date in distinct_dates(conform(rows, given), "dataproc"):
+                lake.commit(run_date)
     log.info("Imported %d raw rows", count)
     return count
 
@@ -97,39 +101,28 @@ def partition_summary(lake: Lake) -> DataFrame:
 def compact_refined(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
     """Rewrite the refined table with as few files per trade date as ``target_bytes`` allows.
 
-    The copy goes to a new folder, which becomes the table only after its row counts have been
-    checked. The old folder stays for queries still reading it and can be removed later.
+    The copy's partitions are moved into the table's folder only after their row counts have been
+    checked, and the table stays in the catalog throughout. The old files go below ``retired/``.
     """
-    source, target = lake.refined, lake.next_refined()
-    source.recover()
-    before = _sizes(source)
-    if not before:
-        return CompactionReport(0, 0, 0)
-
-    counts = [math.ceil(size.bytes / target_bytes) for size in before.values()]
-    slots = local_rows(
-        lake.spark,
-        declare(datatrade=INT, file_count=INT, first_file=INT),
-        zip(before, counts, accumulate(counts, initial=0)),
-    )
-    file_number = F.col("first_file") + F.pmod(F.xxhash64("ticker"), "file_count").cast(INT)
-    # One row per trade date is broadcast, and one task writes each file.
-    numbered = source.read().join(F.broadcast(slots), "datatrade")
-    target.write_arranged(
-        numbered.repartitionById(sum(counts), file_number).select(*source.schema.names)
-    )
-
-    after = _sizes(target)
-    rows = {day: size.rows for day, size in before.items()}
-    if rows != {day: size.rows for day, size in after.items()}:
-        raise RowCountError(f"{target.location} does not hold the rows of {source.location}")
-    lake.switch_refined(target)
+    with lake.writing(REFINED_TABLE):
+        table = lake.refined
+        table.recover()
+        before = _sizes(table)
+        if not before:
+            return CompactionReport(0, 0, 0)
+        rows = {day: size.rows for day, size in before.items()}
+        with table.staging(lake.retirement(), list(before)) as copy:
+            copy.write_arranged(_arranged_in_files(table, before, target_bytes))
+            after = _sizes(copy)
+            if rows != {day: size.rows for day, size in after.items()}:
+                raise RowCountError(f"The compacted copy lacks rows of {table.location}")
+        lake.publish_refined()
     report = CompactionReport(
         sum(rows.values()),
         sum(size.files for size in before.values()),
         sum(size.files for size in after.values()),
     )
-    log.info("Compacted %s into %s: %s", source.location, target.location, report)
+    log.info("Compacted %s: %s", table.location, report)
     return report
 
 
@@ -138,18 +131,32 @@ def vacuum_raw(source: Lake, target: Lake) -> VacuumReport:
 
     Every bar keeps every state it has had, so refining as of any date gives the same values.
     """
-    if target.raw.partitions():
-        raise ValueError(f"{target.raw.location} is not empty")
-    raw = source.raw.read()
-    kept = target.raw.replace_partitions(changed_versions(raw))
-    target.publish_raw()
-    for run_date in source.commits():
-        target.commit(run_date)
+    with target.writing(RAW_TABLE):
+        if target.raw.partitions():
+            raise ValueError(f"{target.raw.location} is not empty")
+        raw = source.raw.read()
+        kept = target.raw.replace_partitions(changed_versions(raw))
+        target.publish_raw()
+        for run_date in source.commits():
+            target.commit(run_date)
     report = VacuumReport(kept, raw.count() - kept)
     log.info("Vacuumed into %s: %s", target.raw.location, report)
     return report
 
 
+def _arranged_in_files(table: Table, sizes: dict[int, _DateSize], target_bytes: int) -> DataFrame:
+    counts = [math.ceil(size.bytes / target_bytes) for size in sizes.values()]
+    slots = local_rows(
+        table.spark,
+        declare(datatrade=INT, file_count=INT, first_file=INT),
+        zip(sizes, counts, accumulate(counts, initial=0)),
+    )
+    file_number = F.col("first_file") + F.pmod(F.xxhash64("ticker"), "file_count").cast(INT)
+    # One row per trade date is broadcast, and one task writes each file.
+    numbered = table.read().join(F.broadcast(slots), "datatrade")
+    return numbered.repartitionById(sum(counts), file_number).select(*table.schema.names)
+
+
 def _sizes(table: Table) -> dict[int, _DateSize]:
     if not table.partitions():
         return {}

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from barlake.functions.dates import run_date_or_today
 from barlake.operators.refinement import refine
 from barlake.schemas import BAR_KEY, INT, declare, local_rows
-from barlake.storage.lake import Lake
+from barlake.storage.lake import REFINED_TABLE, Lake
 
 log = logging.getLogger(__name__)
 
@@ -31,12 +31,12 @@ def run_transform(
 
     Stored rows of the same trade date and ticker are replaced and all others are kept, so a rerun
     leaves the same table and a bar that has left the raw table stays in the refined one.
+    Raises ``BusyError`` at once if another job is writing the refined table.
     """
     run_date = run_date_or_today(run_date)
-    raw = published_raw(lake)
-    if only is not None:
-        raw = raw.where(only)
-    return store_refined(lake, refine(raw, run_date))
+    with lake.writing(REFINED_TABLE):
+        raw = published_raw(lake)
+        return _transform(lake, raw if only is None else raw.where(only), run_date)
 
 
 def run_committed_transform(
@@ -46,16 +46,18 @@ def run_committed_transform(
 
     ``commits`` lists them in a ``dataproc`` column; by default the lake's own markers do.
     """
-    if commits is None:
-        commits = local_rows(lake.spark, declare(dataproc=INT), zip(lake.commits()))
-    stored = published_raw(lake).select("dataproc").distinct()
-    marked = commits.select("dataproc", F.lit(True).alias("committed")).distinct()
-    runs = sorted(stored.join(marked, "dataproc", "left").collect())
-    left_out = tuple(run.dataproc for run in runs if not run.committed)
-    if left_out:
-        log.warning("Leaving out %d uncommitted runs: %s", len(left_out), left_out)
-    committed = F.col("dataproc").isin([run.dataproc for run in runs if run.committed])
-    return replace(run_transform(lake, run_date, only=committed), runs_left_out=left_out)
+    run_date = run_date_or_today(run_date)
+    with lake.writing(REFINED_TABLE):
+        if commits is None:
+            commits = local_rows(lake.spark, declare(dataproc=INT), zip(lake.commits()))
+        raw = published_raw(lake)
+        marked = commits.select("dataproc", F.lit(True).alias("committed")).distinct()
+        runs = sorted(raw.select("dataproc").distinct().join(marked, "dataproc", "left").collect())
+        left_out = tuple(run.dataproc for run in runs if not run.committed)
+        if left_out:
+            log.warning("Leaving out %d uncommitted runs: %s", len(left_out), left_out)
+        committed = F.col("dataproc").isin([run.dataproc for run in runs if run.committed])
+        return replace(_transform(lake, raw.where(committed), run_date), runs_left_out=left_out)
 
 
 def published_raw(lake: Lake) -> DataFrame:
@@ -68,7 +70,19 @@ def published_raw(lake: Lake) -> DataFrame:
 
 def store_refined(lake: Lake, rows: DataFrame) -> TransformReport:
     """Upsert refined rows by trade date and ticker, then publish the table."""
-    report = TransformReport(rows.schema, lake.refined.upsert(rows, BAR_KEY))
+    with lake.writing(REFINED_TABLE):
+        return _published(lake, rows, lake.refined.upsert(rows, BAR_KEY))
+
+
+def _transform(lake: Lake, raw: DataFrame, run_date: int) -> TransformReport:
+    """Write the rows once, unless their dates hold bars that have left the raw table."""
+    refined, rows = lake.refined, refine(raw, run_date)
+    if refined.is_covered_by(raw.select(*BAR_KEY)):
+        return _published(lake, rows, refined.replace_partitions(rows))
+    return _published(lake, rows, refined.upsert(rows, BAR_KEY))
+
+
+def _published(lake: Lake, rows: DataFrame, count: int) -> TransformReport:
     lake.publish_refined()
-    log.info("Refined %d rows with schema %s", report.row_count, report.schema.simpleString())
-    return report
+    log.info("Refined %d rows with schema %s", count, rows.schema.simpleString())
+    return TransformReport(rows.schema, count)

@@ -10,7 +10,9 @@ from barlake.operators.indicators import RANGE_COLUMNS
 from barlake.operators.versions import current_bars
 from barlake.plans.daily import run_day
 from barlake.plans.incremental import run_increment
-from barlake.plans.transform import run_committed_transform, run_transform
+from barlake.plans.maintenance import import_history
+from barlake.plans.rollback import withdraw_runs
+from barlake.plans.transform import run_committed_transform, run_transform, store_refined
 from barlake.queries.common import (
     RUN_DATE,
     bars,
@@ -21,8 +23,9 @@ from barlake.queries.common import (
     raw_rows,
     read_input,
 )
-from barlake.schemas import BAR_KEY, RAW_STOCKS
+from barlake.schemas import RAW_STOCKS
 from barlake.sources.notifications import commit_events
+from barlake.storage.lake import Lake
 
 _DAY_AND_TICKER = ("datatrade", "ticker")
 
@@ -79,6 +82,17 @@ def refine_committed_runs(
     return lake.scan_refined()
 
 
+def raw_run_rollback(
+    spark: SparkSession, data_dir: str, runs: Sequence[int] = (20240312, 20240515, 20240701)
+) -> DataFrame:
+    """Load and refine the history, withdraw some of its runs, and return the repaired table."""
+    lake = Lake.scratch(spark)
+    import_history(lake, raw_rows(spark, data_dir), commit=True)
+    run_transform(lake, RUN_DATE)
+    withdraw_runs(lake, runs, RUN_DATE)
+    return lake.scan_refined().drop("dataproc")
+
+
 def refined_as_of(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = (20231231, 20240331, 20240630)
 ) -> DataFrame:
@@ -96,7 +110,7 @@ def refined_partition_write(
 ) -> DataFrame:
     """Write the refined rows by trade date and count each partition's rows in its files."""
     lake = lake_over_history(spark, data_dir)
-    lake.refined.upsert(refinement.refine(lake.raw.read(), run_date), BAR_KEY)
+    store_refined(lake, refinement.refine(lake.raw.read(), run_date))
     return lake.refined.read().groupBy("datatrade").agg(F.count("*").alias("row_count"))
 
 

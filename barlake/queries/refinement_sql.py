@@ -26,6 +26,10 @@ REFINE_INCREMENTAL = f"SELECT * EXCLUDE (dataproc) FROM {refined()}"
 REFINE_COMMITTED_RUNS = f"""
 SELECT * FROM {refined(raw_where(f"dataproc IN (SELECT dataproc FROM {COMMITS})"))}"""
 
+RAW_RUN_ROLLBACK = f"""
+SELECT * EXCLUDE (dataproc)
+FROM {refined(raw_where("dataproc NOT IN (20240312, 20240515, 20240701)"))}"""
+
 REFINED_AS_OF = " UNION ALL ".join(
     f"SELECT * FROM {refined(raw_where(f'dataproc <= {cutoff}'), cutoff)}"
     for cutoff in (20231231, 20240331, 20240630)

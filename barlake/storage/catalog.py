@@ -51,9 +51,9 @@ def declare_table(table: Table, name: str) -> None:
 
 
 def discover_partitions(table: Table, name: str) -> None:
-    """Register the stored partitions and forget cached file listings."""
-    if table.partition_by and table.partitions():
-        table.spark.catalog.recoverPartitions(name)
+    """Register the stored partitions, forget those that are gone, and drop cached listings."""
+    if table.partition_by and table.exists():
+        table.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
     table.spark.catalog.refreshTable(name)
 
 

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +46,36 @@ def flagged_children(spark: SparkSession, folder: str, flag: str) -> dict[str, i
     }
 
 
+def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The names in a folder, each with the time of its last change in epoch milliseconds."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    entries = file_system.listStatus(hadoop_path)
+    return {entry.getPath().getName(): entry.getModificationTime() for entry in entries}
+
+
+def move_children(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Move files or folders from one folder to another, in which they must not exist yet."""
+    file_system, source_path = _resolve(spark, source)
+    _, target_path = _resolve(spark, target)
+    for name in names:
+        old, new = source_path.suffix(f"/{name}"), target_path.suffix(f"/{name}")
+        file_system.mkdirs(target_path)
+        if file_system.exists(new) or not file_system.rename(old, new):
+            raise OSError(f"Could not move {name} from {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def escape_glob(path: str) -> str:
     return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in path)
 

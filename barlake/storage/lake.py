@@ -2,13 +2,14 @@
 
 import re
 import uuid
-from dataclasses import dataclass, replace
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
-from barlake.storage import catalog, files
+from barlake.storage import catalog, files, lease
 from barlake.storage.scratch import scratch_folder
 from barlake.storage.table import Table
 
@@ -19,10 +20,10 @@ REFINED_TABLE = "refined_stocks"
 RAW_FOLDER = "raw/stocks"
 REFINED_FOLDER = "refined/stocks"
 WAREHOUSE_FOLDER = "warehouse"
+RETIRED_FOLDER = "retired"
+LEASE_FOLDER = "leases"
 MARKER = "_SUCCESS"
 
-_LIVE = "_LIVE"
-
 
 def marker_key(run_date: int) -> str:
     """The path of a run's completion marker, relative to the lake root."""
@@ -35,7 +36,8 @@ class Lake:
 
     ``refined_partitions`` may be ``("datatrade", "ticker")``, for readers that expect a folder per
     bar; that layout writes one file per row. ``raw_history`` names existing Parquet rows to use in
-    place as a read-only raw table.
+    place as a read-only raw table. A killed job keeps others from writing its table for at most
+    ``lease_seconds``.
     """
 
     spark: SparkSession
@@ -43,6 +45,7 @@ class Lake:
     database: str = "stock_lake"
     refined_partitions: tuple[str, ...] = ("datatrade",)
     raw_history: str | None = None
+    lease_seconds: float = 60
 
     @classmethod
     def scratch(cls, spark: SparkSession, **settings) -> "Lake":
@@ -74,13 +77,10 @@ class Lake:
 
     @property
     def refined(self) -> Table:
-        """One row per current bar with its indicators, in the folder that is live now."""
-        folder = REFINED_FOLDER
-        if live := self._generations(live_only=True):
-            folder += f"_v{max(live)}"
+        """One row per current bar with its indicators."""
         return Table(
             self.spark,
-            self.path(folder),
+            self.path(REFINED_FOLDER),
             schemas.REFINED_STOCKS,
             self.refined_partitions,
             ("ticker",),
@@ -91,15 +91,13 @@ class Lake:
         """What became of every ticker that a run asked for."""
         return Table(self.spark, self.path("audit/fetch_log"), schemas.FETCH_LOG, ("dataproc",))
 
-    def next_refined(self) -> Table:
-        """An unused folder for a rewritten refined table. Readers ignore it until the switch."""
-        generation = max(self._generations(live_only=False), default=0) + 1
-        return replace(self.refined, location=self.path(f"{REFINED_FOLDER}_v{generation}"))
+    def writing(self, table: str) -> AbstractContextManager[None]:
+        """Be the table's only writer, or raise ``BusyError`` at once. Readers need no lease."""
+        return lease.exclusive(self.spark, self.path(f"{LEASE_FOLDER}/{table}"), self.lease_seconds)
 
-    def switch_refined(self, table: Table) -> None:
-        """Make a folder from ``next_refined`` the live one. The old folder stays where it is."""
-        files.touch(self.spark, f"{table.location}/{_LIVE}")
-        self.publish_refined()
+    def retirement(self) -> str:
+        """A new folder for partitions that a job replaces, which stay until you delete them."""
+        return self.new_folder(RETIRED_FOLDER)
 
     def table_name(self, name: str) -> str:
         return catalog.quoted(self.database, name)
@@ -148,11 +146,3 @@ class Lake:
         # The catalog lists partition and added columns last.
         rows = self.spark.table(self.table_name(name))
         return rows.select([column for column in column_order if column in rows.columns])
-
-    def _generations(self, live_only: bool) -> list[int]:
-        zone, stem = REFINED_FOLDER.split("/")
-        if live_only:
-            names = files.flagged_children(self.spark, self.path(zone), _LIVE)
-        else:
-            names = files.children(self.spark, self.path(zone))
-        return [int(match[1]) for name in names if (match := re.fullmatch(rf"{stem}_v(\d+)", name))]

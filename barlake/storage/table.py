@@ -1,8 +1,11 @@
 """A partitioned Parquet folder with a declared schema and repeatable writes."""
 
+import json
+import logging
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,10 @@ from pyspark.sql.types import StructType
 from barlake.schemas import conform, local_rows
 from barlake.storage import files
 
+log = logging.getLogger(__name__)
+
 _PENDING = "_pending"
+_PLAN = "_plan.json"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
@@ -105,6 +111,11 @@ class Table:
         )
         return written.get.get("rows", 0)
 
+    def move_partitions(self, values: Sequence[int], target: str) -> None:
+        """Take stored first-level partitions out of the table and keep them in ``target``."""
+        names = [f"{self.partition_by[0]}={value}" for value in values]
+        files.move_children(self.spark, names, self.location, target)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Replace the stored rows that share ``keys`` with ``rows``, keep all others.
 
@@ -117,27 +128,67 @@ class Table:
         self.recover()
         if not self.partitions():
             return self.replace_partitions(rows)
-
-        stage = f"{self.location}/{_PENDING}/{uuid.uuid4().hex}"
-        ready = f"{stage}/{_READY}"
-        try:
+        with self._new_stage() as stage:
             count = self._stage(rows, keys, stage)
             if count:
-                files.touch(self.spark, ready)
-                self._swap_in(stage)
-                files.remove(self.spark, ready)
+                self._apply(stage)
             return count
-        finally:
-            if not files.exists(self.spark, ready):
-                files.remove(self.spark, stage)
+
+    def is_covered_by(self, keys: DataFrame) -> bool:
+        """Whether rows with these key columns would replace every stored row of their partitions.
+
+        Such rows can be written directly, because a stop can lose nothing that a rerun lacks.
+        """
+        self.recover()
+        if not self.partitions():
+            return True
+        first = self.partition_by[0]
+        given, stored = keys.withColumn("given", F.lit(1)), self.read().select(*keys.columns)
+        sides = stored.withColumn("given", F.lit(0)).union(given)
+        marked = sides.groupBy(*keys.columns).agg(F.max("given").alias("given"))
+        mixed = marked.groupBy(first).agg((F.min("given") < F.max("given")).alias("is_mixed"))
+        return not any(row.is_mixed for row in mixed.collect())
+
+    @contextmanager
+    def staging(self, retired: str, values: Sequence[int]) -> Iterator["Table"]:
+        """Give an empty copy to fill and check, which then replaces the partitions ``values``.
+
+        The copy's folders are moved in, so its rows are written only once. The partitions that it
+        replaces or lacks are moved to ``retired``. An error in the block leaves the table as it
+        is, and ``recover`` finishes a swap that was stopped.
+        """
+        self.recover()
+        with self._new_stage() as stage:
+            copy = replace(self, location=f"{stage}/copy")
+            yield copy
+            emptied = sorted(set(values) - set(copy.partitions()))
+            plan = json.dumps({"retired": retired, "emptied": emptied})
+            files.write_text(self.spark, f"{stage}/{_PLAN}", plan)
+            self._apply(stage)
 
     def recover(self) -> None:
-        """Finish an upsert that was stopped while it swapped partitions."""
+        """Finish a swap of partitions that an earlier job did not."""
         pending = f"{self.location}/{_PENDING}"
         ready = files.flagged_children(self.spark, pending, _READY)
         for name in ready.keys() - files.flagged_children(self.spark, pending, _APPLIED).keys():
             self._swap_in(f"{pending}/{name}")
             files.touch(self.spark, f"{pending}/{name}/{_APPLIED}")
+            log.warning("Finished a stopped write; %s/%s can be deleted", pending, name)
+
+    @contextmanager
+    def _new_stage(self) -> Iterator[str]:
+        """A working folder that is removed again, unless a swap from it is unfinished."""
+        stage = f"{self.location}/{_PENDING}/{uuid.uuid4().hex}"
+        try:
+            yield stage
+        finally:
+            if not files.exists(self.spark, f"{stage}/{_READY}"):
+                files.remove(self.spark, stage)
+
+    def _apply(self, stage: str) -> None:
+        files.touch(self.spark, f"{stage}/{_READY}")
+        self._swap_in(stage)
+        files.remove(self.spark, f"{stage}/{_READY}")
 
     def _stage(self, rows: DataFrame, keys: Sequence[str], stage: str) -> int:
         """Write the given rows, and the stored rows that their partitions keep."""
@@ -150,8 +201,17 @@ class Table:
         return sum(touched.values())
 
     def _swap_in(self, stage: str) -> None:
-        parts = {"given", "kept"}.intersection(files.children(self.spark, stage))
-        self.replace_partitions(self._scan(*[f"{stage}/{part}" for part in parts]))
+        names = files.children(self.spark, stage)
+        if _PLAN not in names:
+            parts = {"given", "kept"}.intersection(names)
+            self.replace_partitions(self._scan(*[f"{stage}/{part}" for part in parts]))
+            return
+        plan = json.loads(files.read_text(self.spark, f"{stage}/{_PLAN}"))
+        copy, stored = replace(self, location=f"{stage}/copy"), set(self.partitions())
+        self.move_partitions(sorted(stored.intersection(plan["emptied"])), plan["retired"])
+        for value in copy.partitions():
+            self.move_partitions([value] if value in stored else [], plan["retired"])
+            copy.move_partitions([value], self.location)
 
     def _scan(self, *paths: str, **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).options(**options)

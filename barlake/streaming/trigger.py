@@ -2,6 +2,7 @@
 
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 from urllib.parse import quote
@@ -13,25 +14,43 @@ from barlake.schemas import STORAGE_EVENTS, local_rows
 from barlake.sources.inputs import Inputs
 from barlake.sources.notifications import CREATED, is_commit, parse_records
 from barlake.storage.lake import Lake, marker_key
+from barlake.storage.lease import BusyError
 from barlake.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
+_RETRY_SECONDS = 1
+
 
 def refresh_trigger(
-    lake: Lake, deliveries: DataFrame, refresh: Callable[[Lake], object] = run_transform
+    lake: Lake,
+    deliveries: DataFrame,
+    refresh: Callable[[Lake], object] = run_transform,
+    wait_seconds: float = 0,
 ) -> StreamJob:
     """Call ``refresh`` once for every batch of notifications that holds a commit.
 
     Batches run one after another, so refreshes never overlap, and a batch counts as done only when
     its refresh has finished. Pass ``run_increment`` to refresh incrementally. Leave the stream's
     batches unbounded, so that a backlog of commits costs one refresh.
+
+    A refresh is refused while another job writes the refined table. It is started again for up to
+    ``wait_seconds``; then the stream fails, and takes up the same commits when it is restarted.
     """
 
     def on_batch(commits: DataFrame, batch_id: int) -> None:
-        if not commits.isEmpty():
-            log.info("Batch %d holds a commit; refreshing", batch_id)
-            refresh(lake)
+        if commits.isEmpty():
+            return
+        log.info("Batch %d holds a commit; refreshing", batch_id)
+        deadline = time.monotonic() + wait_seconds
+        while True:
+            try:
+                refresh(lake)
+                return
+            except BusyError:
+                if time.monotonic() >= deadline:
+                    raise
+                time.sleep(_RETRY_SECONDS)
 
     def result() -> DataFrame:
         lake.publish_refined()

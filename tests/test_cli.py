@@ -1,8 +1,9 @@
 import json
+from datetime import date
 
 import pytest
 
-from barlake.cli import main
+from barlake.cli import main, parameter
 from barlake.queries import streams_sql
 from tests.builders import bar, frame, values
 from tests.compare import sql_result
@@ -42,8 +43,19 @@ def test_a_lake_from_import_to_sql(spark, lake, run, awkward_dir, tmp_path, caps
     run("vacuum", tmp_path / "thin", "--target-database", f"{lake.database}_thin")
     assert spark.table(f"{lake.database}_thin.raw_stocks").count() <= lake.scan_raw().count()
 
-    run("sql", "SELECT name FROM refined_stocks WHERE ticker = :t", "--param", "t=OLD3")
+    statement = "SELECT name FROM refined_stocks WHERE ticker = :t LIMIT :n"
+    run("sql", statement, "--param", "t=OLD3", "--param", "n=1")
     assert "OLD3 Inc" in capsys.readouterr().out
+    run("rollback", 20240105)
+    assert lake.scan_refined().where("ticker = 'OLD3'").isEmpty()
+
+
+def test_parameters_are_typed_but_codes_stay_text():
+    texts = ["a=12", "a=0012", "a:string=12", "a=-1.5", "a=true", "a:date=2024-01-05", "a=b=c"]
+    expected = [12, "0012", "12", -1.5, True, date(2024, 1, 5), "b=c"]
+    assert [repr(parameter(text)[1]) for text in texts] == list(map(repr, expected))
+    with pytest.raises(ValueError):
+        parameter("a:colour=red")
 
 
 def test_a_day_from_a_list_file_and_a_live_client(spark, lake, run, tmp_path):

@@ -78,6 +78,43 @@ def test_a_rerun_that_takes_a_correction_back_is_noticed(loaded):
     assert run_increment(loaded, run_date=RUN_DATE).applied_runs == ()
 
 
+def test_a_bar_that_a_rerun_lost_is_no_longer_history(spark, lake):
+    other = bar("B", 20240103, volume=300)
+    arrive(lake, 20240103, bar("A", 20240102))
+    arrive(lake, 20240104, bar("A", 20240103, 50.0), other)
+    run_increment(lake, run_date=RUN_DATE)
+    arrive(lake, 20240104, other)
+    run_increment(lake, run_date=RUN_DATE)
+    arrive(lake, 20240105, bar("A", 20240104), {**other, "is_repaired": True})
+    assert run_increment(lake, run_date=RUN_DATE).rewritten_dates == (20240103, 20240104)
+    assert values(lake.scan_refined(), "ticker", "tr", "total_sector_traded_volume") == [
+        ("A", pytest.approx(0.2), 100),
+        ("A", pytest.approx(0.2), 100),
+        ("B", pytest.approx(0.2), 300),
+    ]
+
+
+def test_a_late_marker_changes_nothing(loaded):
+    loaded.commit(20240421)
+    assert run_increment(loaded, run_date=RUN_DATE) == incremental.IncrementReport((), ())
+
+
+def test_only_the_dates_within_reach_are_read(loaded, monkeypatch):
+    read, scanned = Table.read_partitions, set()
+
+    def watched(table, days):
+        scanned.update(days if table.location == loaded.refined.location else ())
+        return read(table, days)
+
+    monkeypatch.setattr(Table, "read_partitions", watched)
+    arrive(loaded, 20240501, bar("NEW", 20240430), bar("C", DAYS[1], 11.0))
+    run_increment(loaded, run_date=RUN_DATE)
+    assert scanned == {*DAYS[:3], 20240430}
+    arrive(loaded, 20240502, bar("A", 20240501), bar("A", DAYS[0], 3.0), bar("NEW", 20240501))
+    run_increment(loaded, run_date=RUN_DATE)
+    assert_equals_a_full_transform(loaded)
+
+
 def test_an_increment_stopped_before_it_was_recorded_is_applied_again(loaded, monkeypatch):
     arrive(loaded, 20240501, bar("A", DAYS[-1], 99.0))
     arrive(loaded, 20240502, bar("B", 20240501))

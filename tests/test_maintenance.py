@@ -12,7 +12,7 @@ from barlake.schemas import RAW_STOCKS
 from barlake.sources.inputs import Inputs
 from barlake.storage.lake import Lake
 from barlake.storage.table import Table
-from tests.builders import bar, data_files, frame, values
+from tests.builders import bar, data_files, frame, settings, values
 from tests.compare import assert_same_rows
 
 TICKERS = ["0012", "a", "A ", *[f"T{n}" for n in range(9)]]
@@ -28,12 +28,13 @@ def fragmented(spark, lake) -> Lake:
 
 
 def test_compaction_changes_files_but_no_row(spark, fragmented):
-    old_location = fragmented.refined.location
+    location = fragmented.refined.location
     report = maintenance.compact_refined(fragmented)
     assert report == maintenance.CompactionReport(row_count=24, files_before=24, files_after=2)
     assert_same_rows(fragmented.scan_refined(), refine(frame(spark, BARS), 20240201))
     assert len(fragmented.scan_refined().inputFiles()) == 2
-    assert len(data_files(old_location)) == 24
+    assert len(data_files(location)) == 2
+    assert len(data_files(fragmented.path("retired"))) == 24
 
     run_transform(fragmented, 20240202)
     assert values(fragmented.scan_refined(), "dataproc") == [(20240202,)] * 24
@@ -56,6 +57,34 @@ def test_a_compaction_that_lost_rows_is_never_switched_to(fragmented, monkeypatc
     assert maintenance.compact_refined(fragmented).row_count == 24
 
 
+def test_a_compaction_stopped_between_two_moves_loses_no_row(fragmented, monkeypatch):
+    move = Table.move_partitions
+
+    def stop_once_a_date_is_gone(table, days, target):
+        move(table, days, target)
+        if days:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "move_partitions", stop_once_a_date_is_gone)
+        maintenance.compact_refined(fragmented)
+    assert maintenance.compact_refined(fragmented) == maintenance.CompactionReport(24, 2, 2)
+
+
+def test_a_repeated_transform_writes_its_rows_once_unless_bars_must_be_kept(
+    spark, lake, monkeypatch
+):
+    lake.raw.replace_partitions(frame(spark, BARS))
+    run_transform(lake, 20240201)
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "upsert")
+        run_transform(lake, 20240202)
+        run_transform(lake, 20240203, only=F.col("datatrade") == 20240105)
+    run_transform(lake, 20240204, only=F.col("ticker") == "a")
+    stamps = values(lake.scan_refined().groupBy("dataproc").count())
+    assert stamps == [(20240202, 11), (20240203, 11), (20240204, 2)]
+
+
 def test_importing_wider_rows_widens_the_table_and_keeps_the_old_files(spark, lake):
     maintenance.import_history(lake, frame(spark, [bar("0012", 20240104)]).drop("is_repaired"))
     assert "is_repaired" not in lake.scan_raw().columns
@@ -101,6 +130,15 @@ def test_sql_binds_values_and_stores_each_result_apart(spark, lake):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_an_ordered_result_of_several_files_reads_back_in_order(spark, lake):
+    lake.raw.replace_partitions(frame(spark, BARS))
+    statement = "SELECT id, repeat(md5(string(id)), id % 9) FROM range(3000) ORDER BY id DESC"
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        result = run_sql(lake, statement)
+    assert len(data_files(result.location)) > 3
+    assert [row.id for row in result.read().collect()] == list(reversed(range(3000)))
+
+
 def test_sql_takes_repeated_names_and_statements_without_a_result(spark, lake):
     lake.raw.replace_partitions(frame(spark, BARS))
     view = "CREATE VIEW early AS SELECT * FROM raw_stocks WHERE datatrade < 20240105"
