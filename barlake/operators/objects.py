@@ -127,15 +127,16 @@ def write_sessions(bursts: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     """Merge a zone's ``write_bursts`` that are at most the gap apart."""
     in_order = Window.partitionBy("zone").orderBy("period")
     deadline = F.timestamp_add("MINUTE", F.lit(gap_minutes), F.lag("ended_at").over(in_order))
-    return (
-        bursts.withColumn("after_pause", F.col("started_at") > deadline)
-        .withColumn("session", F.count_if("after_pause").over(in_order))
-        .groupBy("zone", "session")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("object_count").alias("object_count"),
-            F.sum("total_bytes").alias("total_bytes"),
-        )
-        .drop("session")
+    paused = bursts.withColumn("after_pause", F.col("started_at") > deadline)
+    numbered = paused.withColumn("session", F.count_if("after_pause").over(in_order))
+    return merged_bursts(numbered, "zone", "session").drop("session")
+
+
+def merged_bursts(bursts: DataFrame, *keys: str) -> DataFrame:
+    """One burst for all that share ``keys``."""
+    return bursts.groupBy(*keys).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("object_count").alias("object_count"),
+        F.sum("total_bytes").alias("total_bytes"),
     )

@@ -1,7 +1,14 @@
-"""Watch the lake itself, through the stream of storage notifications."""
+"""Watch the lake itself, through the stream of storage notifications.
 
-from pyspark.sql import DataFrame
+No monitor keeps state on the executors. A redelivery has the ``sent_at`` of its original, so the
+ids stored for that time are all it takes to recognise one, however late it comes.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.functions.dates import date_key, month_key
 from barlake.operators import objects
@@ -9,9 +16,9 @@ from barlake.operators.relational import distinct_dates, join_null_safe
 from barlake.schemas import BIGINT, BOOLEAN, INT, STRING, UTC_TIME, declare
 from barlake.sources.notifications import RECORD_KEY, object_changes
 from barlake.storage.lake import Lake
-from barlake.storage.scratch import checkpoint
+from barlake.storage.scratch import cached
 from barlake.storage.table import Table
-from barlake.streaming.runner import StreamJob, first_deliveries
+from barlake.streaming.runner import StreamJob
 
 LAKE_ACTIVITY = declare(
     hour_start=UTC_TIME,
@@ -27,6 +34,11 @@ WRITE_SESSIONS = declare(
     zone=STRING, started_at=UTC_TIME, ended_at=UTC_TIME, object_count=BIGINT, total_bytes=BIGINT
 )
 
+WRITE_BURSTS = declare(
+    period=BIGINT, **{field.name: field.dataType for field in WRITE_SESSIONS}, month=INT
+)
+SEEN_DELIVERIES = declare(delivery_id=BIGINT, sent_at=UTC_TIME, sent_month=INT, batch_id=BIGINT)
+
 _WRITE = dict(
     delivery_id=BIGINT, record_index=INT, dataproc=INT, object_key=STRING, written_at=UTC_TIME
 )
@@ -35,32 +47,42 @@ LATE_FILES = declare(**_WRITE, marker_at=UTC_TIME, run_month=INT)
 
 
 def lake_activity(lake: Lake, deliveries: DataFrame) -> StreamJob:
-    """Count writes, removals and commits per zone and hour. A batch upserts the changed hours."""
-    table = Table(lake.spark, lake.path("monitor/activity"), LAKE_ACTIVITY, ("month",))
-    hours = objects.hourly_activity(object_changes(first_deliveries(deliveries, "delivery_id")))
-    month = month_key(date_key(F.col("hour_start")))
+    """Count writes, removals and commits per zone and hour. A batch rewrites its hours' months."""
+    keys, counts = ("hour_start", "zone"), LAKE_ACTIVITY.names[2:-1]
 
-    def on_batch(changed: DataFrame, _: int) -> None:
-        table.upsert(changed.withColumn("month", month), ["hour_start", "zone"])
+    def tally(changes: DataFrame) -> DataFrame:
+        return objects.hourly_activity(changes).withColumn("month", _month("hour_start"))
 
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys, "month").agg(*(F.sum(name).alias(name) for name in counts))
+
+    table, on_batch = _running_totals(lake, "monitor/activity", LAKE_ACTIVITY, tally, merge)
     return StreamJob(
-        lake, "lake_activity", hours, on_batch, lambda: table.read().drop("month"), "update"
+        lake, "lake_activity", deliveries, on_batch, lambda: table.read().drop("month")
     )
 
 
 def write_sessions(lake: Lake, deliveries: DataFrame) -> StreamJob:
     """Reconstruct job runs as bursts of writes to each table.
 
-    The state is one row per zone and half hour with a write. Sessions are merged from it anew after
+    One row is kept per zone and half hour with a write. Sessions are merged from these anew after
     every batch, so a late record can join two of them.
     """
     table = Table(lake.spark, lake.path("monitor/sessions"), WRITE_SESSIONS, ("zone",))
-    bursts = objects.write_bursts(object_changes(first_deliveries(deliveries, "delivery_id")))
 
-    def on_batch(all_bursts: DataFrame, _: int) -> None:
-        table.replace_partitions(objects.write_sessions(all_bursts))
+    def tally(changes: DataFrame) -> DataFrame:
+        return objects.write_bursts(changes).withColumn("month", _month("started_at"))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return objects.merged_bursts(parts, "zone", "period", "month")
+
+    bursts, add_bursts = _running_totals(lake, "monitor/bursts", WRITE_BURSTS, tally, merge)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        add_bursts(batch, batch_id)
+        table.replace_partitions(objects.write_sessions(bursts.read()))
 
-    return StreamJob(lake, "write_sessions", bursts, on_batch, table.read, "complete")
+    return StreamJob(lake, "write_sessions", deliveries, on_batch, table.read)
 
 
 def late_file_alerts(lake: Lake, deliveries: DataFrame) -> StreamJob:
@@ -81,14 +103,56 @@ def late_file_alerts(lake: Lake, deliveries: DataFrame) -> StreamJob:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stamps = {"run_month": run_month, "batch_id": F.lit(batch_id)}
-        arrived = checkpoint(batch.distinct().withColumns(stamps))
-        writes.replace_partitions(arrived)
-        of_months = writes.read_partitions(distinct_dates(arrived, "run_month"))
-        runs = arrived.select("dataproc").distinct()
-        of_runs = join_null_safe(of_months, runs, ["dataproc"], "left_semi")
-        alerts.upsert(objects.late_files(of_runs).withColumn("run_month", run_month), RECORD_KEY)
+        with cached(batch.distinct().withColumns(stamps)) as arrived:
+            writes.replace_partitions(arrived)
+            of_months = writes.read_partitions(distinct_dates(arrived, "run_month"))
+            runs = arrived.select("dataproc").distinct()
+            late = objects.late_files(join_null_safe(of_months, runs, ["dataproc"], "left_semi"))
+            alerts.upsert(late.withColumn("run_month", run_month), RECORD_KEY)
 
     stream = objects.run_writes(object_changes(deliveries))
     return StreamJob(
         lake, "late_file_alerts", stream, on_batch, lambda: alerts.read().drop("run_month")
     )
+
+
+def _running_totals(
+    lake: Lake,
+    folder: str,
+    schema: StructType,
+    tally: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+) -> tuple[Table, Callable[[DataFrame, int], None]]:
+    """A table of totals by ``month``, and the function that adds a batch of deliveries to it.
+
+    A batch stores its ids and the ``tally`` of its new records in subfolders of its own, and the
+    totals of its months are merged from all tallies again, so repeating it changes nothing.
+    """
+    spark, location = lake.spark, lake.path(folder)
+    totals = Table(spark, location, schema, ("month",))
+    part_schema = StructType(list(schema)).add("batch_id", BIGINT)
+    parts = Table(spark, f"{location}_parts", part_schema, ("month", "batch_id"))
+    seen = Table(
+        spark, f"{location}_seen", SEEN_DELIVERIES, ("sent_month", "batch_id"), ("sent_at",)
+    )
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        own = F.lit(batch_id)
+        batch = batch.withColumns({"sent_month": _month("sent_at"), "batch_id": own})
+        with cached(batch.select(*SEEN_DELIVERIES.names).distinct()) as ids:
+            ends = (end("sent_at").cast(STRING) for end in (F.min, F.max))
+            first, last, months = ids.agg(*ends, F.collect_set("sent_month")).first()
+            seen.replace_partitions(ids)
+        in_span = F.col("sent_at").between(*(F.lit(time).cast(UTC_TIME) for time in (first, last)))
+        earlier = seen.read_partitions(months).where(in_span & (F.col("batch_id") < own))
+        new = batch.distinct().join(earlier, "delivery_id", "left_anti")
+        with cached(tally(object_changes(new))) as tallies:
+            parts.replace_partitions(tallies.withColumn("batch_id", own))
+            touched = distinct_dates(tallies, "month")
+        totals.replace_partitions(merge(parts.read_partitions(touched)))
+
+    return totals, on_batch
+
+
+def _month(time: str) -> Column:
+    return month_key(date_key(F.col(time)))

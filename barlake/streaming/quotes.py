@@ -1,6 +1,6 @@
 """Live tables fed by the provider's stream of bar updates."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,7 +21,9 @@ from barlake.schemas import (
 )
 from barlake.sources.feed import UPDATE_VALUES, exchange_updates, typed_updates
 from barlake.storage.lake import Lake
+from barlake.storage.scratch import cached
 from barlake.storage.table import Table
+from barlake.streaming.live_table import BUCKETS, LiveTable
 from barlake.streaming.runner import StreamJob
 
 LANDED_UPDATES = declare(
@@ -42,7 +44,6 @@ LATEST_QUOTES = declare(
     **PRICE_FIELDS,
     volume=BIGINT,
     published_at=UTC_TIME,
-    bucket=INT,
 )
 
 _RECENT_BAR = declare(
@@ -55,13 +56,8 @@ LIVE_ATR = declare(
     tr=DOUBLE,
     atr=DOUBLE,
     recent_bars=ArrayType(_RECENT_BAR),
-    bucket=INT,
 )
 
-# Tables keyed by symbol are cut into this many partitions, of which a batch rewrites only those
-# it touches. It cannot be changed for a table that already exists.
-SYMBOL_BUCKETS = 16
-
 
 def feed_landing(
     lake: Lake, feed: DataFrame, tickers: DataFrame, exchange: Exchange = EXCHANGE
@@ -96,50 +92,44 @@ def feed_landing(
     return StreamJob(lake, "feed_landing", updates, on_batch, lambda: table.read().drop("batch_id"))
 
 
-def latest_quotes(lake: Lake, feed: DataFrame, exchange: Exchange = EXCHANGE) -> StreamJob:
+def latest_quotes(
+    lake: Lake, feed: DataFrame, exchange: Exchange = EXCHANGE, buckets: int = BUCKETS
+) -> StreamJob:
     """Keep each symbol's newest bar. The state store holds one row per symbol."""
-    table = Table(lake.spark, lake.path("live/quotes"), LATEST_QUOTES, ("bucket",), ("symbol",))
+    table = LiveTable(lake.spark, lake.path("live/quotes"), LATEST_QUOTES, buckets)
     order = ("bar_ts", "published_at", "update_id", "datatrade", *PRICES, "volume")
     newest = greatest_row(typed_updates(feed, exchange), ["symbol"], order)
+    return StreamJob(lake, "latest_quotes", newest, table.apply, table.read, "update")
 
-    def on_batch(changed: DataFrame, _: int) -> None:
-        table.upsert(changed.withColumn("bucket", _bucket()), ["symbol"])
-
-    return StreamJob(
-        lake, "latest_quotes", newest, on_batch, lambda: table.read().drop("bucket"), "update"
-    )
 
-
-def live_atr(lake: Lake, feed: DataFrame, exchange: Exchange = EXCHANGE) -> StreamJob:
+def live_atr(
+    lake: Lake, feed: DataFrame, exchange: Exchange = EXCHANGE, buckets: int = BUCKETS
+) -> StreamJob:
     """Keep each symbol's current true range and its average, late bars and repairs included.
 
     A symbol's row carries its newest ``ATR_LENGTH + 1`` bars. Bars are only ever added or
     repaired, so older ones can never matter again and the state does not grow with time.
     """
-    table = Table(lake.spark, lake.path("live/atr"), LIVE_ATR, ("bucket",), ("symbol",))
-    newest_first = Window.partitionBy("symbol").orderBy(F.desc("datatrade"))
-
-    def on_batch(updates: DataFrame, _: int) -> None:
-        table.recover()
-        stored = table.read().join(updates.select("symbol").distinct(), "symbol", "left_semi")
-        known = updates.unionByName(stored.select("symbol", F.inline("recent_bars")))
-        bars = greatest_row(known, ["symbol", "datatrade"], _RECENT_BAR.names[1:])
-        recent = bars.withColumn("age", F.row_number().over(newest_first)).where(
-            F.col("age") <= ATR_LENGTH + 1
-        )
-        current = greatest_row(
-            with_atr(recent, series=["symbol"]),
-            ["symbol"],
-            ["datatrade", "close_price", "tr", "atr"],
-            recent_bars=F.collect_list(F.struct(*_RECENT_BAR.names)),
-        )
-        table.upsert(current.withColumn("bucket", _bucket()), ["symbol"])
+    table = LiveTable(lake.spark, lake.path("live/atr"), LIVE_ATR, buckets)
+
+    def on_batch(updates: DataFrame, batch_id: int) -> None:
+        with cached(_newest_bars(updates).drop("age")) as arrived:
+            stored = table.look_up(arrived.select("symbol").distinct())
+            recent = _newest_bars(arrived.union(stored.select("symbol", F.inline("recent_bars"))))
+            current = greatest_row(
+                with_atr(recent, series=["symbol"]),
+                ["symbol"],
+                ["datatrade", "close_price", "tr", "atr"],
+                recent_bars=F.collect_list(F.struct(*_RECENT_BAR.names)),
+            )
+            table.apply(current, batch_id)
 
     updates = typed_updates(feed, exchange).select("symbol", *_RECENT_BAR.names)
-    return StreamJob(
-        lake, "live_atr", updates, on_batch, lambda: table.read().drop("recent_bars", "bucket")
-    )
+    return StreamJob(lake, "live_atr", updates, on_batch, lambda: table.read().drop("recent_bars"))
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS))
+def _newest_bars(updates: DataFrame) -> DataFrame:
+    """The last published state of each symbol's newest ``ATR_LENGTH + 1`` bars."""
+    bars = greatest_row(updates, ["symbol", "datatrade"], _RECENT_BAR.names[1:])
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("datatrade")))
+    return bars.withColumn("age", age).where(F.col("age") <= ATR_LENGTH + 1)

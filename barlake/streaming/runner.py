@@ -1,11 +1,8 @@
-"""What the streaming jobs share: how they start, and how they drop redeliveries."""
+"""How the streaming jobs start, and how they catch up with what has arrived."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,19 +35,3 @@ class StreamJob:
         """Process everything that has arrived since the last start and return the result."""
         self.start().awaitTermination()
         return self.result()
-
-
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """Pass on each id's row once, however late its copies come. The state holds only the ids.
-
-    A streaming ``dropDuplicates`` would shuffle all copies of a row to one task, so copies are
-    first thinned out where they are read.
-    """
-    thinned = stream.mapInArrow(partial(_thin_out, id_column), stream.schema)
-    return thinned.dropDuplicates([id_column])
-
-
-def _thin_out(id_column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, first_copies = np.unique(batch[id_column].to_numpy(), return_index=True)
-        yield batch.take(first_copies)

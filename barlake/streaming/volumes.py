@@ -14,7 +14,7 @@ from barlake.operators.sectors import SECTOR_DAY, TOTAL
 from barlake.operators.versions import VERSION_ORDER, current_bars
 from barlake.schemas import BAR_KEY, BIGINT, INT, RAW_STOCKS, STRING, declare
 from barlake.storage.lake import Lake
-from barlake.storage.scratch import checkpoint
+from barlake.storage.scratch import cached
 from barlake.storage.table import Table
 from barlake.streaming.runner import StreamJob
 
@@ -48,7 +48,10 @@ def sector_volume(lake: Lake, raw: DataFrame) -> StreamJob:
     trade_month = month_key(F.col("datatrade"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(current_bars(batch, *_VERSION))
+        with cached(current_bars(batch, *_VERSION)) as arrived:
+            book(arrived, batch_id)
+
+    def book(arrived: DataFrame, batch_id: int) -> None:
         days = distinct_dates(arrived, "datatrade")
 
         def booked() -> DataFrame:

@@ -7,15 +7,16 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from barlake.plans.transform import run_transform
 from barlake.queries import streams_sql
 from barlake.sources.inputs import Inputs
 from barlake.sources.ticker_lists import universe
-from barlake.streaming import monitors, quotes, volumes
+from barlake.streaming import live_table, monitors, quotes, volumes
 from barlake.streaming.runner import StreamJob
 from barlake.streaming.trigger import announce_commits, commit_log, refresh_trigger
-from tests.builders import add_input_file, bar, delivery, frame, record, update, values
+from tests.builders import add_input_file, bar, data_files, delivery, frame, record, update, values
 from tests.compare import assert_matches_sql
 
 JOBS = [
@@ -102,6 +103,45 @@ def test_a_file_with_an_old_date_is_not_skipped(spark, lake, arrivals, tmp_path)
     assert quotes.live_atr(lake, feed).catch_up().count() == 2
 
 
+def test_small_batches_write_little_of_a_large_live_table(spark, lake, monkeypatch):
+    monkeypatch.setattr(live_table, "SLOTS", 3)
+
+    def quoted(symbols: range, price: int):
+        numbers = spark.range(symbols.start, symbols.stop)
+        symbol = F.md5(F.col("id").cast("string")).alias("symbol")
+        return numbers.select(symbol, F.lit(price).alias("p"))
+
+    def stored_rows(files: set) -> int:
+        return sum(pq.read_metadata(path).num_rows for path in files)
+
+    table = live_table.LiveTable(spark, lake.path("live"), quoted(range(0), 0).schema, buckets=8)
+    table.apply(quoted(range(20_000), 0), 0)
+    for batch_id in (1, 2, 3, 3, 4, 5, 6):
+        before = data_files(table.location)
+        table.apply(quoted(range(batch_id, 100), batch_id), batch_id)
+        assert batch_id % 3 == 0 or stored_rows(data_files(table.location) - before) < 100
+        table = replace(table, buckets=5) if batch_id >= 3 else table
+
+    prices = values(table.read().groupBy("p").count())
+    assert prices == [(0, 19_901), *((price, 1) for price in range(1, 6)), (6, 94)]
+    found = table.look_up(quoted(range(2, 3), 0).select("symbol"))
+    assert values(found, "p") == [(2,)]
+    assert sum("/base/" in path for path in found.inputFiles()) == 1
+
+
+@pytest.mark.parametrize("build", [monitors.lake_activity, monitors.write_sessions])
+def test_monitors_drop_redeliveries_without_state_or_python(lake, arrivals, build):
+    copies = [delivery(1, record("raw/stocks/x", size=7))] * 500
+    for _ in range(2):
+        job = build(lake, arrivals("storage_events", copies))
+        query = job.start()
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+    assert job.stream.columns == ["delivery_id", "sent_at", "payload"]
+    [row] = job.result().collect()
+    assert 7 in row[-2:]
+
+
 def test_a_late_write_joins_two_sessions(lake, arrivals):
     def write(number: int, time: str) -> dict:
         return delivery(number, record("raw/stocks/x", f"2024-01-05T{time}Z"))
