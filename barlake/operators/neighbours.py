@@ -1,12 +1,11 @@
 """Approximate nearest neighbours by the cosine of daily returns, through an inverted file.
 
-K-means cuts the tickers into cells, and each ticker visits only the cells nearest to it. How many
-visits that takes depends on the data, so it is measured: a fixed number of tickers is searched
-exactly, and everyone then probes as many cells as these need to reach the wanted share of their
-true neighbours' similarity. Every similarity returned is the pair's true one.
+K-means over all tickers cuts them into cells, and each ticker is compared with the members of the
+few cells nearest to it. The steps are the same for a market of any size. With n tickers there are
+about sqrt(n) / 4 cells, so a ticker's vector is sent a fixed number of times and the compared pairs
+grow as n ** 1.5. Every similarity returned is the pair's true one.
 """
 
-import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,39 +19,33 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.operators.relational import distinct_dates
 from barlake.operators.series import as_matrix, return_series
-from barlake.schemas import INT
+from barlake.schemas import INT, local_rows
 from barlake.storage.scratch import checkpoint
 
-log = logging.getLogger(__name__)
-
 Batches = Iterator[pa.RecordBatch]
 
 _VECTORS = "ticker string, vector array<double>"
 _MATCHES = "ticker string, neighbour string, similarity double"
 _STRIP_ROWS = 1024
-_TRAINING_ROWS_PER_CELL = 128
-_AUDIT_TICKERS = 256
-_AUDIT_DEPTH = 100
 
 
 @dataclass(frozen=True)
 class SimilarTickers:
     """Finds ``count`` neighbours for every ticker with ``min_returns`` returns, not all zero.
 
-    ``quality`` is the share of the true neighbours' total similarity to aim for. A task compares
-    about ``block_size`` tickers with as many others; a market that small needs no index and is
-    searched exactly. ``max_cells`` bounds the broadcast centres: beyond it, the cells grow instead.
+    ``probes`` is the number of cells that a ticker visits and so sets the recall: the default
+    finds over 90% of the best total similarity among tens of thousands of unrelated series, and
+    more where returns have structure. A task compares ``block_size`` tickers with as many others.
     """
 
     count: int = 5
     min_returns: int = 60
-    quality: float = 0.96
-    cell_size: int = 512
+    probes: int = 10
     block_size: int = 2048
-    max_cells: int = 8192
 
     def search(self, bars: DataFrame) -> DataFrame:
         """``ticker``, ``place``, ``neighbour`` and ``similarity``; missing days count as 0."""
@@ -60,66 +53,35 @@ class SimilarTickers:
         series = return_series(bars).where((F.size("returns") >= self.min_returns) & moves)
         series = checkpoint(series.select("ticker", "returns"))
         days = distinct_dates(series.select(F.inline("returns")), "datatrade")
-        vectors = series.mapInArrow(partial(_unit_vectors, np.array(days)), _VECTORS)
-        size = series.count()
-        search = self._search_all if size <= self.block_size else self._search_index
-        matches = _best(search(vectors, size), self.count)
-        return matches.select("ticker", "place", "neighbour", "similarity")
-
-    def _search_all(self, vectors: DataFrame, size: int) -> DataFrame:
-        blocks = F.lit(max(1, math.ceil(size / self.cell_size)))
-        one_cell = {"cell": F.lit(0), "is_member": F.lit(True)}
-        sizes = {"visitor_blocks": blocks, "member_blocks": blocks}
-        return self._compare_in_tiles(vectors.withColumns(one_cell | sizes))
-
-    def _search_index(self, vectors: DataFrame, size: int) -> DataFrame:
-        centres = vectors.sparkSession.sparkContext.broadcast(self._centres(vectors, size))
-        sample = vectors.orderBy(F.xxhash64("ticker"), "ticker").limit(_AUDIT_TICKERS).toArrow()
-        probes = self._probes_needed(vectors, sample, centres)
-        log.info("Probing %d of %d cells for %d tickers", probes, len(centres.value), size)
-        visits = vectors.mapInArrow(
-            partial(_route, centres, probes), f"{_VECTORS}, cell int, is_member boolean"
-        )
+        vectors = checkpoint(series.mapInArrow(partial(_unit_vectors, np.array(days)), _VECTORS))
+        matches = local_rows(bars.sparkSession, StructType.fromDDL(_MATCHES))
+        if days:
+            matches = self._compare_in_tiles(self._visits(vectors))
+        return _best(matches, self.count).select("ticker", "place", "neighbour", "similarity")
+
+    def _visits(self, vectors: DataFrame) -> DataFrame:
+        """Each ticker once for every cell that it visits, with the cell's numbers of blocks."""
+        kmeans = KMeans(k=max(2, math.isqrt(vectors.count()) // 4), initMode="random", seed=1)
+        features = vectors.select(array_to_vector("vector").alias("features"))
+        centres = np.array(kmeans.setMaxIter(5).fit(features).clusterCenters())
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+        # A billion tickers have under 8,000 centres.
+        shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+        def routed(probes: int, sizes: np.ndarray) -> DataFrame:
+            route = partial(_route, shared, probes, sizes, self.count)
+            return vectors.mapInArrow(route, f"{_VECTORS}, cell int, is_member boolean")
 
         def blocks(tickers: Column) -> Column:
             return F.ceil(tickers / self.block_size).cast(INT)
 
+        homes = dict(routed(1, np.full(len(centres), np.inf)).groupBy("cell").count().collect())
+        visits = routed(self.probes, np.array([homes.get(n, 0) for n in range(len(centres))]))
         cells = visits.groupBy("cell").agg(
             blocks(F.count("*")).alias("visitor_blocks"),
             blocks(F.count_if("is_member")).alias("member_blocks"),
         )
-        cells = F.broadcast(cells.where(F.col("member_blocks") > 0))
-        # A few fixed candidates complete the answer of a ticker whose cells are nearly empty.
-        fillers = partial(_compare_with, sample.slice(0, self.count + 1), self.count)
-        return (
-            self._compare_in_tiles(visits.join(cells, "cell"))
-            .unionByName(vectors.mapInArrow(fillers, _MATCHES))
-            .groupBy("ticker", "neighbour")
-            .agg(F.max("similarity").alias("similarity"))
-        )
-
-    def _centres(self, vectors: DataFrame, size: int) -> np.ndarray:
-        cells = max(2, min(math.ceil(size / self.cell_size), self.max_cells))
-        stride = max(1, size // (cells * _TRAINING_ROWS_PER_CELL))
-        training = vectors.where(F.pmod(F.xxhash64("ticker"), F.lit(stride)) == 0)
-        kmeans = KMeans(k=cells, initMode="random", maxIter=5, seed=1)
-        model = kmeans.fit(training.select(array_to_vector("vector").alias("features")))
-        centres = np.array(model.clusterCenters())
-        return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-
-    def _probes_needed(self, vectors: DataFrame, sample: pa.Table, centres: Broadcast) -> int:
-        """The fewest cells per ticker with which the sample reaches ``quality``."""
-        depth = max(_AUDIT_DEPTH, self.count)
-        audit = vectors.mapInArrow(
-            partial(_audit, sample, centres, depth), f"{_MATCHES}, probes int"
-        )
-        exact = _best(audit, depth).toPandas().sort_values("place")
-        wanted = self.quality * exact.similarity[exact.place <= self.count].sum()
-        for probes in sorted(exact.probes.unique()):
-            found = exact[exact.probes <= probes].groupby("ticker").head(self.count)
-            if found.similarity.sum() >= wanted:
-                return int(probes)
-        return len(centres.value)
+        return visits.join(F.broadcast(cells.where(F.col("member_blocks") > 0)), "cell")
 
     def _compare_in_tiles(self, visits: DataFrame) -> DataFrame:
         """Compare every block of a cell's visitors with every block of its members."""
@@ -163,10 +125,6 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
 
 
-def _cells_by_distance(rows: pa.Table | pa.RecordBatch, centres: Broadcast) -> np.ndarray:
-    return np.argsort(-(_matrix(rows) @ centres.value.T), axis=1, kind="stable").astype(np.int32)
-
-
 def _unit_vectors(days: np.ndarray, batches: Batches) -> Batches:
     for batch in _strips(batches):
         matrix = as_matrix(batch["returns"], days, missing=0.0)
@@ -176,29 +134,20 @@ def _unit_vectors(days: np.ndarray, batches: Batches) -> Batches:
         yield pa.record_batch([batch["ticker"], vectors], ["ticker", "vector"])
 
 
-def _route(centres: Broadcast, probes: int, batches: Batches) -> Batches:
-    """Send each ticker to its nearest cells; it is a member of the very nearest."""
-    for batch in _strips(batches):
-        for probe, cells in enumerate(_cells_by_distance(batch, centres).T[:probes]):
-            is_member = pa.array(np.full(len(batch), probe == 0))
-            yield batch.append_column("cell", pa.array(cells)).append_column("is_member", is_member)
-
+def _route(
+    centres: Broadcast, probes: int, sizes: np.ndarray, count: int, batches: Batches
+) -> Batches:
+    """Send each ticker to its nearest cells, and on until they hold ``count`` other members.
 
-def _compare_with(candidates: pa.Table, count: int, batches: Batches) -> Batches:
-    for batch in batches:
-        yield from _top_matches(pa.table(batch), candidates, count).to_batches()
-
-
-def _audit(sample: pa.Table, centres: Broadcast, depth: int, batches: Batches) -> Batches:
-    """The sample's best matches in each batch, with the number of probes that would find them."""
-    probes_to_reach = np.argsort(_cells_by_distance(sample, centres), axis=1).astype(np.int32) + 1
+    It is a member of the very nearest.
+    """
     for batch in _strips(batches):
-        matches = _top_matches(sample, pa.table(batch), depth)
-        asker = pc.index_in(matches["ticker"], sample["ticker"]).to_numpy()
-        found = pc.index_in(matches["neighbour"], batch["ticker"]).to_numpy()
-        home = _cells_by_distance(batch, centres)[found, 0]
-        probes = pa.array(probes_to_reach[asker, home])
-        yield from matches.append_column("probes", probes).to_batches()
+        cells = np.argsort(-(_matrix(batch) @ centres.value.T), axis=1, kind="stable")
+        visited = np.tile(np.arange(len(sizes)) < probes, (len(batch), 1))
+        visited[:, 1:] |= np.cumsum(sizes[cells], axis=1)[:, :-1] <= count
+        rows, places = np.nonzero(visited)
+        visits = batch.take(rows).append_column("cell", pa.array(cells[rows, places], pa.int32()))
+        yield visits.append_column("is_member", pa.array(places == 0))
 
 
 def _top_matches(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from barlake.operators.components import merge_labels, smallest_connected
@@ -108,10 +109,28 @@ def test_the_indexed_search_meets_its_quality_with_or_without_structure(spark, s
     paths += [paths[0]] * 200 + [np.zeros(64), paths[1][:59]]
     rows = [row for n, path in enumerate(paths) for row in price_path(f"T{n}", path)]
     bars = current_bars(frame(spark, rows), "close_price")
-    found = SimilarTickers(cell_size=20, block_size=64).search(bars).toPandas()
+    found = SimilarTickers(probes=3, block_size=64).search(bars).toPandas()
     assert share_of_best_similarity(bars, found) >= 0.9
 
 
+def test_the_defaults_meet_the_quality_on_thousands_of_unrelated_tickers(spark):
+    tickers, days = 9000, 61
+    closes = 100 * np.exp(np.random.default_rng(3).normal(0, 0.01, (tickers, days)).cumsum(axis=1))
+    columns = {
+        "ticker": np.repeat(np.arange(tickers).astype(str), days),
+        "datatrade": np.tile(np.arange(days, dtype=np.int32), tickers),
+        "close_price": closes.ravel(),
+    }
+    bars = spark.createDataFrame(pa.table(columns))
+    found = SimilarTickers().search(bars).toPandas()
+
+    returns = closes[:, 1:] / closes[:, :-1] - 1
+    unit = returns / np.linalg.norm(returns, axis=1, keepdims=True)
+    best = sum(np.sort(part @ unit.T)[:, -6:-1].sum() for part in np.array_split(unit, 20))
+    assert len(found) == 5 * tickers
+    assert 0.9 <= found.similarity.sum() / best < 1
+
+
 def test_with_few_tickers_all_others_are_neighbours(spark):
     chance = np.random.default_rng(4)
     rows = [row for ticker in "ABC" for row in price_path(ticker, chance.normal(0, 0.01, 60))]
