@@ -2,8 +2,9 @@
 
 A real move or a split lasts, whereas a bad quote is undone by the next one. So a bar is described
 by how far its close and open stand out from the prices on *both* sides, and by its range and
-volume, each relative to what is usual for its ticker. A Gaussian fitted to the unremarkable bars of
-all tickers learns how these go together, and a bar's score is its Mahalanobis distance from it.
+volume, each relative to what is usual for its ticker. The fewer bars a ticker has, the more the
+whole market decides what is usual. A Gaussian fitted to the unremarkable bars of all tickers learns
+how the features go together, and a bar's score is its Mahalanobis distance from it.
 """
 
 from dataclasses import dataclass
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from barlake.operators.indicators import in_trade_order
 from barlake.operators.order_statistics import with_ranks
-from barlake.operators.quality import with_fault_reasons
+from barlake.operators.quality import with_fault_reasons, with_unit_repair
 from barlake.schemas import BAR_KEY
 from barlake.storage.scratch import checkpoint
 
 FEATURES = ("close_spike", "open_spike", "range", "volume")
 
-_MIN_BARS = 20
+# The market's habits weigh as much as this many of a ticker's own bars.
+_MARKET_BARS = 5
 # Bars further than this many typical deviations out on any feature are left out of the fit.
 _FIT_LIMIT = 6.0
 # Floors that keep a ticker which hardly ever moves from making every tick an anomaly.
@@ -65,56 +67,51 @@ class NormalBars:
 
 
 def bar_features(bars: DataFrame) -> DataFrame:
-    """The features of the fault-free bars of every ticker that has enough to show its habits."""
+    """The features of every bar that neither the fault rules nor the unit rule report.
+
+    Reported bars are left out first, so they do not distort their neighbours either.
+    """
     ticker = Window.partitionBy("ticker")
-    close, before = F.log("close_price"), F.col("log_before")
+    close = F.log("close_price")
     levels = {
         "range": F.log(F.log("high_price") - F.log("low_price") + _SMALLEST_MOVE),
         "volume": F.log1p("volume"),
     }
-
-    def typical_size(value: Column, floor: float) -> Column:
-        return F.greatest(F.median(F.abs(value)).over(ticker), F.lit(floor))
-
-    def standardised(offset: Column) -> Column:
-        return offset / typical_size(offset, _SMALLEST_SPREAD)
+    before, after = (step(close).over(in_trade_order()) for step in (F.lag, F.lead))
 
     def spike(value: Column, left: Column, right: Column) -> Column:
         """How far a value lies beyond the neighbours that it has; 0 if it lies between them."""
         above, below = value - F.greatest(left, right), F.least(left, right) - value
-        return F.greatest(above, below, F.lit(0.0)) / F.col("usual_move")
-
-    offsets = {name: level - F.median(level).over(ticker) for name, level in levels.items()}
-    return (
-        with_fault_reasons(bars)
-        .where(F.col("reasons") == "")
-        .withColumns(
-            {
-                **offsets,
-                "bar_count": F.count("*").over(ticker),
-                "log_before": F.lag(close).over(in_trade_order()),
-                "log_after": F.lead(close).over(in_trade_order()),
-            }
-        )
-        .withColumns(
-            {
-                **{name: standardised(F.col(name)) for name in levels},
-                "usual_move": typical_size(close - before, _SMALLEST_MOVE),
-            }
-        )
-        .where(F.col("bar_count") >= _MIN_BARS)
-        .select(
-            *BAR_KEY,
-            spike(close, before, F.col("log_after")).alias("close_spike"),
-            spike(F.log("open_price"), before, close).alias("open_spike"),
-            *levels,
-        )
+        return F.greatest(above, below, F.lit(0.0))
+
+    passing = with_fault_reasons(with_unit_repair(bars)).where(
+        (F.col("reasons") == "") & F.col("repaired_close").isNull()
+    )
+    measured = passing.select(
+        *BAR_KEY,
+        (close - before).alias("move"),
+        spike(close, before, after).alias("close_spike"),
+        spike(F.log("open_price"), before, close).alias("open_spike"),
+        *((level - F.median(level).over(ticker)).alias(name) for name, level in levels.items()),
+    )
+    floors = {"move": _SMALLEST_MOVE, **dict.fromkeys(levels, _SMALLEST_SPREAD)}
+    own = {f"own_{name}": F.median(F.abs(name)).over(ticker) for name in floors}
+    measured = checkpoint(measured.withColumns({**own, "moves": F.count("move").over(ticker)}))
+    market = measured.agg(*(F.percentile_approx(F.abs(name), 0.5) for name in floors)).first()
+
+    weight = F.col("moves") / (F.col("moves") + _MARKET_BARS)
+    usual = {}
+    for (name, floor), pooled in zip(floors.items(), market):
+        own_size = F.greatest(F.col(f"own_{name}"), F.lit(floor))
+        usual[name] = F.pow(own_size, weight) * F.pow(F.lit(max(pooled or 0, floor)), 1 - weight)
+    return measured.select(
+        *BAR_KEY, *((F.col(name) / usual.get(name, usual["move"])).alias(name) for name in FEATURES)
     )
 
 
 def score_bars(bars: DataFrame) -> DataFrame:
     """Each bar of ``bar_features`` with its ``score``, ``anomaly_rank`` and oddest feature."""
-    features = checkpoint(bar_features(bars))
+    features = bar_features(bars)
     normal = NormalBars.fit(features)
     scored = features.select(
         *BAR_KEY,

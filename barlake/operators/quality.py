@@ -72,6 +72,12 @@ def batch_health(raw: DataFrame) -> DataFrame:
 
 def unit_errors(bars: DataFrame) -> DataFrame:
     """Current bars whose close is about a hundred times, or a hundredth of, its neighbours'."""
+    found = with_unit_repair(bars).where(F.col("repaired_close").isNotNull())
+    return found.select(*BAR_KEY, "close_price", "typical_close", "repaired_close", "is_repaired")
+
+
+def with_unit_repair(bars: DataFrame) -> DataFrame:
+    """The bars with a positive close; ``repaired_close`` is null unless it is in the wrong unit."""
     close = F.col("close_price")
     around = in_trade_order().rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
     closes = F.col("closes")
@@ -84,8 +90,8 @@ def unit_errors(bars: DataFrame) -> DataFrame:
         bars.where(close > 0)
         .withColumn("closes", F.sort_array(F.collect_list(close).over(around)))
         .withColumn("typical_close", F.when(F.size(closes) >= _MIN_CLOSES, sum(middle_two) / 2))
-        .select(*BAR_KEY, close, "typical_close", repaired.alias("repaired_close"), "is_repaired")
-        .where(F.col("repaired_close").isNotNull())
+        .withColumn("repaired_close", repaired)
+        .drop("closes")
     )
 
 
