@@ -173,18 +173,24 @@ def total_return_index(bars: DataFrame, events: DataFrame, base: float = 100) ->
     ``events`` has at most one row per ticker and trade date, with ``stock_splits`` and
     ``dividends``. An event on a day without a usable bar counts towards the next one, and
     dividends are reinvested at that bar's close.
+
+    Splits are known only from a ticker's first event row to its last. ``is_covered`` marks the
+    bars in that time. Others have no return and no index, which starts at the first covered bar.
     """
     split, dividend = (positive(finite(F.col(name))) for name in ("stock_splits", "dividends"))
     actions = events.select(*BAR_KEY, split.alias("split"), dividend.alias("dividend"))
+    reported = F.when(F.col("close_price").isNull(), F.col("datatrade"))
+    span = (end(reported).over(Window.partitionBy("ticker")) for end in (F.min, F.max))
     timeline = (
         bars.where(F.col("close_price") > 0)
-        .unionByName(actions.dropna("all", subset=["split", "dividend"]), allowMissingColumns=True)
+        .unionByName(actions, allowMissingColumns=True)
         .select(*BAR_KEY, "close_price", "split", "dividend")
+        .withColumn("is_covered", F.col("datatrade").between(*span).eqNullSafe(True))
     )
     # These frames take in the whole of a day, so a bar sees that day's events.
     shares = F.coalesce(F.product("split").over(in_trade_order()), F.lit(1.0))
     cash = F.coalesce(F.sum(F.col("dividend") * F.col("shares")).over(in_trade_order()), F.lit(0.0))
-    value = F.col("close_price") * F.col("shares")
+    value = F.when(F.col("is_covered"), F.col("close_price") * F.col("shares"))
     income = F.col("cash") - F.lag("cash").over(in_trade_order())
     growth = F.coalesce(F.product(1 + F.col("total_return")).over(in_trade_order()), F.lit(1.0))
     return (
@@ -194,5 +200,6 @@ def total_return_index(bars: DataFrame, events: DataFrame, base: float = 100) ->
         .withColumn(
             "total_return", simple_return(value + income, F.lag(value).over(in_trade_order()))
         )
-        .select(*BAR_KEY, "total_return", (base * growth).alias("index_level"))
+        .withColumn("index_level", F.when(F.col("is_covered"), base * growth))
+        .select(*BAR_KEY, "is_covered", "total_return", "index_level")
     )

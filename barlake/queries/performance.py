@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.models import forecast, risk_clusters, sector_guess
-from barlake.operators import returns
+from barlake.operators import portfolios, returns
 from barlake.operators.correlation import Comovement
 from barlake.operators.indicators import RANGE_COLUMNS
 from barlake.operators.neighbours import SimilarTickers
-from barlake.queries.common import bars, read_input
+from barlake.operators.relational import distinct_dates
+from barlake.queries.common import bars, raw_rows, read_input
 from barlake.sources.feed import final_bars
 from barlake.storage.lake import Lake
 
@@ -49,6 +50,19 @@ def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.total_return_index(bars(spark, data_dir, "close_price"), events)
 
 
+def daily_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every ticker's last usable close on every market day, to value holdings on any day."""
+    market_days = distinct_dates(raw_rows(spark, data_dir), "datatrade")
+    panel = portfolios.price_panel(bars(spark, data_dir, "close_price", "volume"), market_days)
+    return Lake.scratch(spark).store("marts/price_panel", panel).read()
+
+
+def volatility_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five monthly portfolios by volatility, formed without hindsight, and what they earned."""
+    events = final_bars(read_input(spark, data_dir, "provider_bars"), "stock_splits")
+    return portfolios.volatility_portfolios(raw_rows(spark, data_dir), events)
+
+
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of tickers in one sector whose returns are highly correlated."""
     return Comovement().pairs(bars(spark, data_dir, "close_price", "sector"))

@@ -6,7 +6,9 @@ from barlake.queries.common_sql import (
     FINAL_BARS,
     PLAUSIBLE_RETURNS,
     RETURNS,
+    current_bars,
     last,
+    with_indicators,
 )
 
 ROLLING_RETURNS = f"""
@@ -84,10 +86,16 @@ WITH events AS (
            if(isfinite(stock_splits) AND stock_splits > 0, stock_splits, 1) AS split,
            if(isfinite(dividends) AND dividends > 0, dividends, 0) AS dividend
     FROM {FINAL_BARS}
+), marked AS (
+    SELECT *, coalesce(datatrade BETWEEN first_day AND last_day, false) AS is_covered
+    FROM {BARS} LEFT JOIN (
+        SELECT ticker, min(datatrade) AS first_day, max(datatrade) AS last_day
+        FROM events GROUP BY ticker) USING (ticker)
+    WHERE close_price > 0
 ), steps AS (
     SELECT ticker, datatrade, close_price, lag(datatrade) OVER {BY_TICKER} AS bought_on,
            lag(close_price) OVER {BY_TICKER} AS bought_at
-    FROM {BARS} WHERE close_price > 0
+    FROM marked WHERE is_covered
 ), held AS (
     SELECT s.*, split,
            dividend * product(split) OVER (PARTITION BY s.ticker, s.datatrade ORDER BY e.datatrade)
@@ -97,10 +105,61 @@ WITH events AS (
 )
 SELECT *, 100 * coalesce(product(1 + total_return) OVER {BY_TICKER}, 1) AS index_level
 FROM (
-    SELECT ticker, datatrade,
+    SELECT ticker, datatrade, true AS is_covered,
            (close_price * coalesce(product(split), 1) + coalesce(sum(cash), 0)) / bought_at - 1
                AS total_return
-    FROM held GROUP BY ticker, datatrade, close_price, bought_at)"""
+    FROM held GROUP BY ticker, datatrade, close_price, bought_at)
+UNION ALL SELECT ticker, datatrade, false, NULL, NULL FROM marked WHERE NOT is_covered"""
+
+DAILY_PRICE_PANEL = f"""
+WITH days AS (
+    SELECT datatrade, row_number() OVER (ORDER BY datatrade) AS day
+    FROM (SELECT DISTINCT datatrade FROM raw_stocks)
+), priced AS (
+    SELECT ticker, datatrade, close_price, day FROM {BARS} JOIN days USING (datatrade)
+    WHERE close_price > 0
+)
+SELECT g.ticker, g.datatrade, p.close_price, p.datatrade AS price_date,
+       CAST(g.day - p.day AS INTEGER) AS stale_days, b.ticker IS NOT NULL AS has_bar,
+       b.volume AS traded_volume
+FROM (SELECT * FROM (SELECT DISTINCT ticker FROM raw_stocks), days) g
+ASOF JOIN priced p ON p.ticker = g.ticker AND p.datatrade <= g.datatrade
+LEFT JOIN {BARS} b ON b.ticker = g.ticker AND b.datatrade = g.datatrade"""
+
+_KNOWN_AT_MONTH_START = """(
+    SELECT r.* REPLACE ({'month': trade_month, 'code': ticker} AS ticker)
+    FROM raw_stocks r
+    JOIN (SELECT DISTINCT datatrade // 100 AS trade_month FROM raw_stocks)
+        ON datatrade // 100 < trade_month AND dataproc <= trade_month * 100 + 1)"""
+
+VOLATILITY_BACKTEST = f"""
+WITH newest AS (
+    SELECT ticker.month AS trade_month, ticker.code AS code, datatrade, close_price, atr,
+           if(ticker.month % 100 = 1, ticker.month - 89, ticker.month - 1) AS month_before
+    FROM {with_indicators(current_bars(_KNOWN_AT_MONTH_START))}
+    QUALIFY datatrade = max(datatrade) OVER (PARTITION BY ticker)
+), members AS (
+    SELECT trade_month, month_before, code,
+           CAST(1 + 5 * (row_number() OVER (
+               PARTITION BY trade_month ORDER BY round(100 * atr / close_price, 6), code) - 1)
+               // count(*) OVER (PARTITION BY trade_month) AS INTEGER) AS portfolio
+    FROM newest WHERE datatrade // 100 = month_before AND close_price > 0 AND atr IS NOT NULL
+), earned AS (
+    SELECT trade_month, month_before, code, portfolio,
+           arg_max(adjusted_close, datatrade) FILTER (datatrade // 100 = trade_month)
+               / arg_max(adjusted_close, datatrade) FILTER (datatrade // 100 < trade_month) - 1
+               AS earned
+    FROM members LEFT JOIN ({SPLIT_ADJUSTED_PRICES}) ON ticker = code AND adjusted_close > 0
+    GROUP BY ALL
+)
+SELECT *, product(1 + mean_return) OVER (PARTITION BY portfolio ORDER BY trade_month) AS growth
+FROM (
+    SELECT e.trade_month, e.portfolio, count(*) AS member_count,
+           count(*) FILTER (m.code IS NULL) AS new_count,
+           avg(if(earned BETWEEN -0.9 AND 1, earned, 0)) AS mean_return
+    FROM earned e LEFT JOIN members m
+        ON m.code = e.code AND m.portfolio = e.portfolio AND m.trade_month = e.month_before
+    GROUP BY ALL)"""
 
 CORRELATED_PAIRS = f"""
 WITH members AS (
