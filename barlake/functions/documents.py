@@ -18,9 +18,9 @@ def json_object(text: Column, schema: T.StructType) -> Column:
 
     Declare the keys as ``VARIANT``: a value of an unexpected type then leaves the document
     readable, and an absent key (null) can be told from a JSON null. Of a repeated key the last
-    value counts; Spark has only a session setting for that, which this turns on.
+    value counts, in the active session.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    accept_repeated_keys(SparkSession.active())
     # Spark's parser ignores whatever follows the first value. So the text is read as the first of
     # two array elements, and the second holds its hash, which the text cannot supply itself.
     seal = F.xxhash64(text).cast("string")
@@ -34,6 +34,11 @@ def json_object(text: Column, schema: T.StructType) -> Column:
     return _once(F.from_json(wrapped, T.ArrayType(sealed), _STRICT_JSON), document)
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Spark rejects a variant with a repeated key, and has only a session setting against that."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def json_strings(value: Column) -> Column:
     """The strings in a JSON array, without its other elements; null if the value is no array."""
     elements = F.try_variant_get(value, "$", "array<variant>")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import parse_utc
-from barlake.functions.documents import VARIANT, json_object, url_decoded
+from barlake.functions.documents import VARIANT, accept_repeated_keys, json_object, url_decoded
 from barlake.schemas import INT, declare
 from barlake.storage.lake import MARKER, RAW_FOLDER
 
@@ -34,6 +34,8 @@ def parse_records(deliveries: DataFrame) -> DataFrame:
     A field that is absent or unreadable is null, except ``size``, which is then 0. Redeliveries
     are kept, so that callers can filter before they pay for dropping them.
     """
+    # A stream's batches belong to a session of their own.
+    accept_repeated_keys(deliveries.sparkSession)
     payload = json_object(F.col("payload"), PAYLOAD)
     # Decoded before the explode: after it, every later filter on a field would decode it again.
     records = F.transform(F.try_variant_get(payload["Records"], "$", RECORDS), _decode)

@@ -21,9 +21,9 @@ _BUCKETS_FLAG = "_BUCKETS_"
 class LiveTable:
     """A batch writes only its changed rows, into the next of ``SLOTS`` slots that are reused.
 
-    Before the first slot comes round again, all are folded into a base that is partitioned by a
-    hash of the symbol. Readers take each symbol's row of the latest batch. ``buckets`` is the
-    number of those partitions for a new table; an existing one keeps the number it was made with.
+    Once the last slot is written, all are folded into a base that is partitioned by a hash of the
+    symbol. Readers take each symbol's row of the latest batch. ``buckets`` is the number of those
+    partitions for a new table; an existing one keeps the number that it was made with.
     """
 
     spark: SparkSession
@@ -44,11 +44,11 @@ class LiveTable:
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch's new rows. Batches are numbered from 0 without gaps and may repeat."""
-        if batch_id and batch_id % SLOTS == 0:
-            folded = self._latest(self._changes.read()).withColumn("bucket", self._bucket())
-            self._base.upsert(folded, ["symbol"])
         stamps = {"batch_id": F.lit(batch_id), "slot": F.lit(batch_id % SLOTS)}
         self._changes.replace_partitions(conform(changed, self.schema).withColumns(stamps))
+        if batch_id % SLOTS == SLOTS - 1:
+            folded = self._latest(self._changes.read()).withColumn("bucket", self._bucket())
+            self._base.upsert(folded, ["symbol"])
 
     @property
     def _base(self) -> Table:

@@ -57,8 +57,9 @@ def arrivals(spark, tmp_path):
     ("build", "table", "statement"), JOBS, ids=[build.__name__ for build, _, _ in JOBS]
 )
 def test_table_is_right_after_every_batch_and_restart(
-    spark, lake, awkward_dir, tmp_path, arrivals, build, table, statement
+    spark, lake, awkward_dir, tmp_path, arrivals, monkeypatch, build, table, statement
 ):
+    monkeypatch.setattr(live_table, "SLOTS", 1 if build is quotes.live_atr else 2)
     source = Inputs(spark, awkward_dir)
     if build is quotes.feed_landing:
         build = partial(build, tickers=universe(source.read("ticker_lists")))
@@ -93,6 +94,14 @@ def test_a_repair_of_an_older_bar_changes_the_average_but_not_the_quote(lake, ar
         assert values(quotes.latest_quotes(lake, feed).catch_up(), "update_id") == [(2,)]
 
 
+def test_a_payload_with_a_repeated_key_is_counted(spark, lake, arrivals):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    sent = delivery(1, record("raw/stocks/x", size=7))
+    sent["payload"] = sent["payload"].replace('"size"', '"size": 1, "size"')
+    hours = monitors.lake_activity(lake, arrivals("storage_events", [sent])).catch_up()
+    assert values(hours, "created_bytes") == [(7,)]
+
+
 def test_a_file_with_an_old_date_is_not_skipped(spark, lake, arrivals, tmp_path):
     def quote(number: int) -> dict:
         return update(number, f"S{number}.SA", "2024-01-02T03:00", "2024-01-02T21:00")
@@ -116,10 +125,10 @@ def test_small_batches_write_little_of_a_large_live_table(spark, lake, monkeypat
 
     table = live_table.LiveTable(spark, lake.path("live"), quoted(range(0), 0).schema, buckets=8)
     table.apply(quoted(range(20_000), 0), 0)
-    for batch_id in (1, 2, 3, 3, 4, 5, 6):
+    for batch_id in (1, 2, 2, 3, 4, 5, 6):
         before = data_files(table.location)
         table.apply(quoted(range(batch_id, 100), batch_id), batch_id)
-        assert batch_id % 3 == 0 or stored_rows(data_files(table.location) - before) < 100
+        assert batch_id % 3 == 2 or stored_rows(data_files(table.location) - before) < 100
         table = replace(table, buckets=5) if batch_id >= 3 else table
 
     prices = values(table.read().groupBy("p").count())
