@@ -66,7 +66,7 @@ def run_increment(
 
     Everything is refined the first time, after an increment that stopped midway, and when an
     applied run was repeated or removed, since that can take versions away. Bars that the raw table
-    no longer has then leave the refined one too, and the table as it was is kept below
+    no longer has then leave the refined one too, and a trade date without any is moved to
     ``retired/``. A marker alone changes nothing.
     """
     run_date = run_date_or_today(run_date)
@@ -79,11 +79,11 @@ def run_increment(
         stored = _run_checksums(lake, raw)
         pending = [day for day in stored if day not in applied and day <= (through or day)]
         redone = [day for day, checksum in applied.items() if stored.get(day) != checksum]
-        if not pending and not redone:
-            return IncrementReport((), ())
-
         started = f"{ledger.location}/_STARTED_{increment}"
         interrupted = files.exists(lake.spark, started)
+        if not (pending or redone or interrupted):
+            return IncrementReport((), ())
+
         files.touch(lake.spark, started)
         lake.refined.recover()
         raw = raw.where(F.col("dataproc").isin([*applied, *pending]))
@@ -99,7 +99,7 @@ def run_increment(
         entries = [(day, stored.get(day), increment) for day in runs]
         ledger.replace_partitions(local_rows(lake.spark, APPLIED_RUNS, entries))
         files.remove(lake.spark, started)
-        log.info("Applied %d runs up to %d", len(runs), runs[-1])
+        log.info("Applied %d runs", len(runs))
         return IncrementReport(runs, rewritten)
 
 
@@ -116,11 +116,15 @@ def _run_checksums(lake: Lake, raw: DataFrame) -> dict[int, int]:
 
 def _rebuild(lake: Lake, raw: DataFrame, increment: int, run_date: int) -> None:
     refined, rows = lake.refined, refine(raw, run_date)
-    if before := refined.partitions():
+    before = refined.partitions()
+    if before and len(refined.partition_by) > 1:
+        # With a folder per bar, a plain write would leave the folders of lost bars in place.
         with refined.staging(lake.retirement(), before) as copy:
             copy.replace_partitions(rows)
     else:
         refined.replace_partitions(rows)
+        emptied = set(before).difference(distinct_dates(raw, "datatrade") if before else ())
+        refined.move_partitions(sorted(emptied), lake.retirement())
     _store_dates(lake, _dates_by_ticker(raw), increment)
 
 
