@@ -1,6 +1,6 @@
 """Run numpy and Arrow code inside tasks, on slices whose size does not depend on the session."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,19 @@ def convert_column(column: Column, returns: str, prepare: Callable[[], Converter
     return F.arrow_udf(convert, returns)(column)
 
 
+def in_groups(items: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:
+    """Consecutive items, as few at a time as reach ``size`` together."""
+    group, held = [], 0
+    for item in items:
+        group.append(item)
+        held += size_of(item)
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -10,18 +10,25 @@ Documents are independent: nothing is shuffled, and only the tokenizer file is b
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barlake.llm.batches import Converter, convert_column, lists_of, offsets_of
+from barlake.llm.batches import Converter, convert_column, in_groups, lists_of, offsets_of
 from barlake.llm.frames import whole_text, with_fields
-from barlake.llm.tokenizer_files import CachedEncoder, is_wordwise, read_tokenizer
+from barlake.llm.tokenizer_files import (
+    GROUP_BYTES,
+    PieceEncoder,
+    encode_by_pieces,
+    is_wordwise,
+    read_tokenizer,
+)
 
 _GAP = -1
 _NO_MERGE = 2**62
@@ -41,8 +48,12 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Rows are encoded one by one, repeated ones too. A null or empty text has no ids. The string of
     a special token inside a text becomes that token.
     """
-    ids = _converted(docs, tokenizer_file, whole_text(), "array<int>", _encoder)
-    return docs.withColumn("ids", ids)
+    shared = _share(docs, tokenizer_file)
+
+    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _encoded(json.loads(shared.value), batches)
+
+    return docs.withColumn("ids", F.arrow_udf(to_ids, "array<int>")(whole_text()))
 
 
 def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -51,24 +62,22 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     Null and unknown ids are skipped, and a null list gives the empty text. If the file names no
     decoder, the tokens are joined by spaces.
     """
-    decoded = _converted(rows, tokenizer_file, F.col("ids"), "string", _decoder)
+    shared = _share(rows, tokenizer_file)
+    decoded = convert_column(F.col("ids"), "string", lambda: _decoder(json.loads(shared.value)))
     return rows.withColumn("decoded", decoded)
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encode`` and then ``decode``, in one visit to Python."""
+    shared = _share(docs, tokenizer_file)
 
-    def prepare(spec: dict) -> Converter:
-        to_ids, to_text = _encoder(spec), _decoder(spec)
-
-        def both(texts: pa.Array) -> pa.Array:
-            ids = to_ids(texts)
-            return pa.StructArray.from_arrays([ids, to_text(ids)], ["ids", "decoded"])
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spec = json.loads(shared.value)
+        to_text = _decoder(spec)
+        for ids in _encoded(spec, batches):
+            yield pa.StructArray.from_arrays([ids, to_text(ids)], ["ids", "decoded"])
 
-        return both
-
-    returns = "struct<ids: array<int>, decoded: string>"
-    both = _converted(docs, tokenizer_file, whole_text(), returns, prepare)
+    both = F.arrow_udf(there_and_back, "struct<ids: array<int>, decoded: string>")(whole_text())
     return with_fields(docs, both, "ids", "decoded")
 
 
@@ -115,7 +124,7 @@ class Merges:
             below = tree[:, 2 << level : 4 << level]
             tree[:, 1 << level : 2 << level] = np.minimum(below[:, ::2], below[:, 1::2])
 
-        rows = np.arange(count)
+        rows, levels = np.arange(count), np.arange(height + 1)[:, None]
         while len(rows := rows[tree[rows, 1] < _NO_MERGE]):
             rank, at = np.divmod(tree[rows, 1], 2**32)
             before, absorbed = preceding[rows, at], following[rows, at]
@@ -124,12 +133,12 @@ class Merges:
             following[rows, at], preceding[rows, after] = after, at
 
             left, right = np.array([before, at, absorbed]), np.array([at, after, after])
-            nodes = left + width
-            tree[rows, nodes] = self._leaves(symbols[rows, left], symbols[rows, right], left)
-            for _ in range(height):
-                smaller = np.minimum(tree[rows, nodes], tree[rows, nodes ^ 1])
-                nodes >>= 1
-                tree[rows, nodes] = smaller
+            leaves = self._leaves(symbols[rows, left], symbols[rows, right], left)
+            for position, leaf in zip(left, leaves):
+                # Each node above a leaf is the least of that leaf and the siblings on the way up.
+                path = (position + width) >> levels
+                climbed = np.concatenate([leaf[None], tree[rows, path[:-1] ^ 1]])
+                tree[rows, path] = np.minimum.accumulate(climbed)
         return symbols
 
     def _leaves(self, left: np.ndarray, right: np.ndarray, position: np.ndarray) -> np.ndarray:
@@ -139,13 +148,10 @@ class Merges:
         return np.where(self._pairs[found] == pair, self._ranks[found] << 32 | position, _NO_MERGE)
 
 
-def _converted(
-    rows: DataFrame, path: str, column: Column, returns: str, prepare: Callable[[dict], Converter]
-) -> Column:
-    spec = read_tokenizer(path)
+def _share(rows: DataFrame, tokenizer_file: str) -> Broadcast:
+    spec = read_tokenizer(tokenizer_file)
     _require_supported(spec)
-    shared = rows.sparkSession.sparkContext.broadcast(json.dumps(spec).encode())
-    return convert_column(column, returns, lambda: prepare(json.loads(shared.value)))
+    return rows.sparkSession.sparkContext.broadcast(json.dumps(spec).encode())
 
 
 def _require_supported(spec: dict) -> None:
@@ -159,7 +165,13 @@ def _require_supported(spec: dict) -> None:
         raise ValueError(f"The tokenizer uses what is not supported: {', '.join(options)}")
 
 
-def _encoder(spec: dict) -> CachedEncoder:
+def _encoded(spec: dict, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+    encode_pieces, wordwise = _piece_encoder(spec), is_wordwise(spec)
+    for group in in_groups(batches, lambda batch: batch.nbytes, GROUP_BYTES):
+        yield from encode_by_pieces(pa.chunked_array(group), encode_pieces, wordwise)
+
+
+def _piece_encoder(spec: dict) -> PieceEncoder:
     merges = Merges(spec["model"])
     no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
     front = Tokenizer.from_str(json.dumps(spec | no_model))
@@ -168,29 +180,27 @@ def _encoder(spec: dict) -> CachedEncoder:
     longest_first = sorted(special, key=len, reverse=True)
     marker = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def encode_plain(texts: list[str]) -> list[bytes]:
-        words, ends = [], [0]
-        for text in map(normalizer.normalize_str, texts) if normalizer else texts:
-            parts = splitter.pre_tokenize_str(text) if splitter else [(text, None)]
-            words += [word for word, _ in parts if word]
+    def words_of(text: str) -> list[str]:
+        text = normalizer.normalize_str(text) if normalizer else text
+        parts = splitter.pre_tokenize_str(text) if splitter else [(text, None)]
+        return [word for word, _ in parts if word]
+
+    def encode_pieces(pieces: pa.StringArray) -> pa.ListArray:
+        words, ends, marks = [], [0], []
+        for piece in pieces.to_pylist():
+            # Splitting on a group leaves plain text at even places and special tokens at odd ones.
+            first, *rest = marker.split(piece)
+            words += words_of(first)
+            for token, text in zip(rest[::2], rest[1::2]):
+                marks.append((len(ends), len(words), special[token]))
+                words += words_of(text)
             ends.append(len(words))
         ids, offsets = merges.apply(words)
-        data, cuts = ids.astype(np.int32).tobytes(), (4 * offsets[ends]).tolist()
-        return [data[start:stop] for start, stop in zip(cuts, cuts[1:])]
-
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
-        # Splitting on a group leaves plain text at even places and special tokens at odd ones.
-        split = [marker.split(piece) for piece in pieces]
-        plain = iter(encode_plain([text for parts in split for text in parts[::2]]))
-        encoded = []
-        for parts in split:
-            ids = next(plain)
-            for token in parts[1::2]:
-                ids += np.int32(special[token]).tobytes() + next(plain)
-            encoded.append(ids)
-        return encoded
-
-    return CachedEncoder(encode_pieces, is_wordwise(spec))
+        owners, before_words, tokens = np.array(marks, np.int64).reshape(-1, 3).T
+        ids = np.insert(ids, offsets[before_words], tokens).astype(np.int32)
+        return lists_of(ids, offsets[ends] + np.cumsum(np.bincount(owners, minlength=len(ends))))
+
+    return encode_pieces
 
 
 def _decoder(spec: dict) -> Converter:

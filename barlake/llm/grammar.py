@@ -24,7 +24,7 @@ class Grammar:
 
     @cached_property
     def _starts(self) -> np.ndarray:
-        return offsets_of(self.lengths[self.sequence])
+        return offsets_of(self.lengths.take(self.sequence))
 
     def tokens(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. Only symbols that overlap them are expanded."""
@@ -33,14 +33,18 @@ class Grammar:
         first = np.searchsorted(self._starts, start, "right") - 1
         last = np.searchsorted(self._starts, stop)
         symbols, places = self.sequence[first:last], self._starts[first:last] - start
+        partial = start > 0 or stop < self._starts[-1]
         while len(symbols):
-            wanted = (places < len(found)) & (places + self.lengths[symbols] > 0)
+            if partial:
+                wanted = (places < len(found)) & (places + self.lengths[symbols] > 0)
+                symbols, places = symbols[wanted], places[wanted]
             is_token = symbols < len(self.alphabet)
-            done, deeper = np.flatnonzero(wanted & is_token), np.flatnonzero(wanted & ~is_token)
-            found[places[done]] = self.alphabet[symbols[done]]
-            left, right = self.rules[symbols[deeper].astype(np.int64) - len(self.alphabet)].T
+            found[places.compress(is_token)] = self.alphabet.take(symbols.compress(is_token))
+            deeper = symbols.compress(~is_token).astype(np.int64) - len(self.alphabet)
+            left, right = self.rules.take(deeper, axis=0).T
+            places = places.compress(~is_token)
+            places = np.concatenate([places, places + self.lengths.take(left)])
             symbols = np.concatenate([left, right])
-            places = np.concatenate([places[deeper], places[deeper] + self.lengths[left]])
         return found
 
 
@@ -52,37 +56,58 @@ def compress(ids: np.ndarray, min_count: int = 6, min_saving: float = 0.02) -> G
     The rounds end when one shortens the sequence by no more than the share ``min_saving``.
     """
     present = np.bincount(ids) > 0
-    alphabet, sequence = np.flatnonzero(present), (np.cumsum(present) - 1)[ids]
+    alphabet, sequence = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1).take(ids)
     rules, lengths = np.empty((0, 2), np.int64), np.ones(len(alphabet), np.int64)
-    while len(sequence) > 1:
-        pairs = pc.dictionary_encode(pa.array(sequence[:-1] << 32 | sequence[1:]))
-        pair_at, distinct = pairs.indices.to_numpy(), pairs.dictionary.to_numpy()
-        places = _winning_places(pair_at, len(distinct), min_count)
-        useful = np.bincount(pair_at[places], minlength=len(distinct)) >= min_count
-        places = places[useful[pair_at[places]]]
-
-        sequence[places] = (np.cumsum(useful) - 1 + len(lengths))[pair_at[places]]
-        sequence = np.delete(sequence, places + 1)
-        added = np.column_stack(np.divmod(distinct[useful], 2**32))
-        rules = np.concatenate([rules, added])
-        lengths = np.concatenate([lengths, lengths[added].sum(axis=1)])
-        if len(places) <= min_saving * len(pair_at):
+    # A rare pair stays rare, so a round counts only the frequent pairs and those of new symbols.
+    hopeful = np.ones(len(sequence), bool)
+    while len(places := np.flatnonzero(hopeful[:-1])):
+        places, pair_at, pairs = _frequent_pairs(sequence, places, min_count)
+        wins = _outranks_neighbours(places, pair_at)
+        winners = pair_at.compress(wins)
+        useful = np.bincount(winners, minlength=len(pairs)) >= min_count
+        used = useful.take(winners)
+        replaced = places.compress(wins).compress(used)
+
+        sequence[replaced] = (np.cumsum(useful) - 1 + len(lengths)).take(winners.compress(used))
+        hopeful, stays = np.zeros(len(sequence), bool), np.ones(len(sequence), bool)
+        hopeful[places] = hopeful[replaced - 1] = True
+        stays[replaced + 1] = False
+        sequence, hopeful = sequence.compress(stays), hopeful.compress(stays)
+        rules = np.concatenate([rules, pairs[useful]])
+        lengths = np.concatenate([lengths, lengths[pairs[useful]].sum(axis=1)])
+        if len(replaced) <= min_saving * len(stays):
             break
     return Grammar(alphabet, rules, lengths, sequence)
 
 
-def _winning_places(pair_at: np.ndarray, distinct: int, min_count: int) -> np.ndarray:
-    """The places whose pair is frequent and outranks its neighbours. No two of them overlap."""
-    # In a run such as "aaaa", every second pair overlaps the one before it and cannot count.
-    repeats = np.flatnonzero(pair_at[1:] == pair_at[:-1]) + 1
+def _frequent_pairs(
+    sequence: np.ndarray, places: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places that start a frequent pair, the number of each one's pair, and those pairs.
+
+    The pairs are numbered by rising frequency.
+    """
+    symbols = np.column_stack([sequence[:-1], sequence[1:]])
+    found = pc.dictionary_encode(pa.array(symbols.view(np.int64).take(places)))
+    pair_at = found.indices.to_numpy()
+    counts = np.bincount(pair_at)
+    frequent = np.flatnonzero(counts >= min_count)
+    frequent = frequent[np.argsort(counts[frequent], kind="stable")]
+    numbers = np.full(len(counts), -1, np.int32)
+    numbers[frequent] = np.arange(len(frequent))
+    pair_at = numbers.take(pair_at)
+    pairs = found.dictionary.to_numpy()[frequent].view(np.int32).reshape(-1, 2)
+    return places.compress(pair_at >= 0), pair_at.compress(pair_at >= 0), pairs
+
+
+def _outranks_neighbours(places: np.ndarray, pair_at: np.ndarray) -> np.ndarray:
+    """Mark the places that no more frequent pair overlaps. No two marked ones overlap."""
+    overlap, rise = np.diff(places) == 1, np.diff(pair_at)
+    wins = np.ones(len(places), bool)
+    wins[1:] &= ~overlap | (rise >= 0)
+    wins[:-1] &= ~overlap | (rise <= 0)
+    # In a run such as "aaaa", every second pair gives way to the one before it.
+    repeats = np.flatnonzero(overlap & (rise == 0)) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
-    overlapped = repeats[(repeats - run_starts) % 2 == 0]
-
-    counts = np.bincount(pair_at, minlength=distinct)
-    np.subtract.at(counts, pair_at[overlapped], 1)
-    rank = np.where(counts >= min_count, counts * distinct + np.arange(distinct), 0)[pair_at]
-    rank[overlapped] = 0
-    wins = rank > 0
-    wins[1:] &= rank[1:] > rank[:-1]
-    wins[:-1] &= rank[:-1] > rank[1:]
-    return np.flatnonzero(wins)
+    wins[repeats[(repeats - run_starts) % 2 == 0]] = False
+    return wins

@@ -11,20 +11,26 @@ Spark's writer commits both tables, so a repeated task leaves no partial or doub
 """
 
 import json
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barlake.llm.batches import list_parts, lists_of, offsets_of, slice_bounds
+from barlake.llm.batches import in_groups, list_parts, lists_of, offsets_of
 from barlake.llm.frames import whole_text
 from barlake.llm.grammar import Grammar, compress
-from barlake.llm.tokenizer_files import CachedEncoder, is_wordwise, read_tokenizer
+from barlake.llm.tokenizer_files import (
+    GROUP_BYTES,
+    PieceEncoder,
+    encode_by_pieces,
+    is_wordwise,
+    read_tokenizer,
+)
 from barlake.operators.relational import broadcast_if_small
 
 _SHARDS = (
@@ -32,7 +38,11 @@ _SHARDS = (
     "alphabet binary, rules binary, lengths binary, sequence binary"
 )
 _MANIFEST = "shard long, start long, n_tokens long"
-_PIECES_PER_CALL = 4096
+
+# A blank and then letters and visible ASCII: such pieces keep their ids in any sequence.
+_WORD = r"^[ \n][\pL!-~]+$"
+_WORDS = 256
+_GROUPS_PER_TASK = 16
 
 
 def write_tokens(
@@ -51,13 +61,15 @@ def write_tokens(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_shard = TaskContext.get().partitionId() << 32
-        encoded = _encoded(batches, _library_encoder(shared.value, wordwise))
-        for shard, documents in enumerate(_runs(encoded, shard_tokens), first_shard):
+        encoded = _encoded(batches, _library_encoder(shared.value, wordwise), wordwise)
+        runs = in_groups(encoded, lambda document: len(document[1]) + 1, shard_tokens)
+        for shard, documents in enumerate(runs, first_shard):
             yield _shard_row(shard, documents, end_id)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     order = ("doc_id", F.xxhash64("text"))
-    shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, _SHARDS)
+    ranges = texts.repartitionByRange(_task_count(texts), *order)
+    shards = ranges.sortWithinPartitions(*order).mapInArrow(pack, _SHARDS)
     (
         shards.write.option("parquet.block.size", 16 * 2**20)
         .option("parquet.page.size.row.check.min", 1)
@@ -111,41 +123,48 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
     return shards.join(touched, "shard").mapInArrow(expand, "start long, ids array<int>")
 
 
-def _library_encoder(spec: str, wordwise: bool) -> CachedEncoder:
+def _task_count(texts: DataFrame) -> int:
+    """A task for every group of texts, but no idle cores and no more tasks than a shuffle needs."""
+    spark = texts.sparkSession
+    groups = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 1
+    usual = min(groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(usual, groups // _GROUPS_PER_TASK, spark.sparkContext.defaultParallelism)
+
+
+def _library_encoder(spec: str, wordwise: bool) -> PieceEncoder:
     tokenizer = Tokenizer.from_str(spec)
+    tokenizer.post_processor = None
 
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
-        return [
-            array("i", encoding.ids).tobytes()
-            for start in range(0, len(pieces), _PIECES_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(
-                pieces[start : start + _PIECES_PER_CALL], add_special_tokens=False
-            )
-        ]
+    def encode_pieces(pieces: pa.StringArray) -> pa.ListArray:
+        # A call costs more than a word, so words are put together again and parted by position.
+        is_word = pc.match_substring_regex(pieces, _WORD).to_numpy(zero_copy_only=False) & wordwise
+        starts_call = ~is_word | np.roll(~is_word, 1) | (np.arange(len(pieces)) % _WORDS == 0)
+        calls = np.append(np.flatnonzero(starts_call), len(pieces))
+        texts = pc.binary_join(lists_of(pieces, calls), "").to_pylist()
+        bounds = offsets_of(pc.utf8_length(pieces).to_numpy())
+
+        ids, places, sizes = [], [], []
+        for text in texts:
+            encoding = tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            places += [start for start, _ in encoding.offsets]
+            sizes.append(len(encoding))
+        places = np.array(places, np.int64) + np.repeat(bounds[calls[:-1]], sizes)
+        return lists_of(np.array(ids, np.int32), np.searchsorted(places, bounds))
 
-    return CachedEncoder(encode_pieces, wordwise)
+    return encode_pieces
 
 
 def _encoded(
-    batches: Iterator[pa.RecordBatch], encoder: CachedEncoder
+    batches: Iterator[pa.RecordBatch], encode_pieces: PieceEncoder, wordwise: bool
 ) -> Iterator[tuple[int | None, np.ndarray]]:
-    for batch in batches:
-        for start, stop in slice_bounds(batch["text"]):
-            ids, lengths = list_parts(encoder(batch["text"][start:stop]))
-            doc_ids = batch["doc_id"][start:stop].to_pylist()
-            yield from zip(doc_ids, np.split(ids, np.cumsum(lengths)[:-1]))
-
-
-def _runs(documents: Iterator[tuple], shard_tokens: int) -> Iterator[list[tuple]]:
-    run, size = [], 0
-    for doc_id, ids in documents:
-        run.append((doc_id, ids))
-        size += len(ids) + 1
-        if size >= shard_tokens:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
+    for group in in_groups(batches, lambda batch: batch.nbytes, GROUP_BYTES):
+        docs = pa.Table.from_batches(group)
+        doc_ids = iter(docs["doc_id"].to_pylist())
+        for lists in encode_by_pieces(docs["text"], encode_pieces, wordwise):
+            ids, lengths = list_parts(lists)
+            for part in np.split(ids, np.cumsum(lengths)[:-1]):
+                yield next(doc_ids), part
 
 
 def _shard_row(shard: int, documents: list[tuple], end_id: int) -> pa.RecordBatch:

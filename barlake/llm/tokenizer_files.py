@@ -1,7 +1,8 @@
-"""Read a ``tokenizer.json`` file, and encode each distinct word of a task's texts only once."""
+"""Read a ``tokenizer.json`` file, and encode each distinct word of many texts only once."""
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -9,13 +10,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barlake.llm.batches import byte_parts, lists_of
+from barlake.llm.batches import byte_parts, lists_of, offsets_of, slice_bounds
 
-CACHE_BYTES = 96 * 2**20
-_ENTRY_BYTES = 140
+PieceEncoder = Callable[[pa.StringArray], pa.ListArray]
 
-# Patterns of common tokenizers that never match a visible character together with a following
-# blank: a run of white space, and contractions, letters, single digits or punctuation.
+# Texts are encoded in groups of about this size. The larger a group, the more its words repeat.
+GROUP_BYTES = 48 * 2**20
+_PIECE_BYTES_AT_ONCE = 2**18
+
+# Patterns of common tokenizers that never match across the end of a word: a run of white space,
+# and contractions, letters, single digits or punctuation.
 _WORDWISE_PATTERNS = (r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
@@ -35,57 +39,66 @@ def is_wordwise(spec: dict) -> bool:
     splits = any(step["type"] == "Split" or step.get("use_regex") for step in splitters)
     local = all(map(_is_local, [*_steps(spec["normalizer"]), *splitters]))
     plain = not any(
-        token["lstrip"] or token["rstrip"] or len(token["content"].split()) != 1
+        token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
         for token in spec["added_tokens"]
     )
     return splits and local and plain
 
 
-class CachedEncoder:
-    """Encodes texts piece by piece, remembering the ids of recent pieces in bounded memory.
+def encode_by_pieces(
+    texts: pa.Array | pa.ChunkedArray, encode_pieces: PieceEncoder, wordwise: bool
+) -> Iterator[pa.ListArray]:
+    """The ids of the texts, a slice at a time, from one encoding of each distinct piece.
 
-    ``encode_pieces`` returns each piece's ids as 32-bit integers in bytes. A piece is a word with
-    the blanks before it or, unless ``wordwise``, a whole text.
+    A piece is a word with the blanks before it or, unless ``wordwise``, a whole text.
+    ``encode_pieces`` gets a bounded number of them and returns a list of ids for each.
     """
+    arrays = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
+    slices = [part[start:stop] for part in arrays for start, stop in slice_bounds(part)]
+    if not slices:
+        return
+    pieces, firsts = zip(*(_cut(part, wordwise) for part in slices))
+    numbered = pc.dictionary_encode(pa.chunked_array(pieces)).combine_chunks()
+    sizes = [len(part) for part in pieces]
+    del pieces
+
+    distinct = numbered.dictionary
+    bounds = slice_bounds(distinct, _PIECE_BYTES_AT_ONCE)
+    encoded = [encode_pieces(distinct[start:stop]) for start, stop in bounds]
+    encoded = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded])
+    # Taken as strings of bytes, the ids of a piece are copied in one move.
+    table = pa.BinaryArray.from_buffers(
+        pa.binary(),
+        len(encoded),
+        [None, pa.py_buffer(4 * encoded.offsets.to_numpy()), encoded.values.buffers()[1]],
+    )
+    for first, start, size in zip(firsts, offsets_of(sizes), sizes):
+        ids, offsets = byte_parts(table.take(numbered.indices.slice(start, size)))
+        yield lists_of(ids.view(np.int32), offsets[first] // 4)
+
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], wordwise: bool):
-        self._encode_pieces = encode_pieces
-        self._wordwise = wordwise
-        self._known: dict[str, bytes] = {}
-        self._held = 0
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        data, bounds = byte_parts(texts)
-        is_cut = _word_ends(data) if self._wordwise else np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = pc.dictionary_encode(
-            pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        )
-        encoded = pa.array(self._look_up(pieces.dictionary.to_pylist()), pa.large_binary())
-        ids, offsets = byte_parts(encoded.take(pieces.indices))
-        return lists_of(ids.view(np.int32), offsets[np.searchsorted(cuts, bounds)] // 4)
-
-    def _look_up(self, pieces: list[str]) -> list[bytes]:
-        if self._held > CACHE_BYTES:
-            self._known, self._held = {}, 0
-        known = self._known
-        missing = [piece for piece in pieces if piece not in known]
-        encoded = self._encode_pieces(missing)
-        known.update(zip(missing, encoded))
-        self._held += sum(map(len, missing)) + sum(map(len, encoded)) + _ENTRY_BYTES * len(missing)
-        return [known[piece] for piece in pieces]
+def _cut(texts: pa.Array, wordwise: bool) -> tuple[pa.StringArray, np.ndarray]:
+    """The pieces of all texts, sharing their memory, and the number of each text's first piece."""
+    data, bounds = byte_parts(texts)
+    is_cut = _word_ends(data) if wordwise else np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, bounds)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Mark spaces and line feeds that follow a character which is surely no white space.
+    """Mark the blanks after a visible character, and the full stops and commas after a letter.
 
-    Those are visible ASCII and the two-byte characters from U+00C0 on.
+    Only ASCII and the two-byte characters from U+00C0 on are looked at, of which none is blank.
     """
+    before, here = data[:-1], data[1:]
+    visible = (before > 0x20) & (before < 0x7F)
+    visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    letter = (before >= ord("a")) & (before <= ord("z"))
+    blank, mark = (here == ord(" ")) | (here == ord("\n")), (here == ord(".")) | (here == ord(","))
     ends = np.zeros(len(data) + 1, bool)
-    ends[1:-1] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    ends[2:-1] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    ends[:-1] &= (data == 0x20) | (data == 0x0A)
+    ends[1:-1] = (visible & blank) | (letter & mark)
     return ends
 
 
