@@ -62,9 +62,8 @@ def fit_domains(
     words = labelled.select(number.alias("domain"), F.posexplode(_words()).alias("place", "word"))
     words = words.where(F.col("domain") >= 0).withColumn("feature", _feature())
     tallies = words.groupBy("domain", "feature")
-    counts = checkpoint(
-        tallies.agg(F.count("feature").alias("words"), F.count_if(F.col("place") == 0).alias("texts"))
-    )
+    texts = F.count_if(F.col("place") == 0).alias("texts")
+    counts = checkpoint(tallies.agg(F.count("feature").alias("words"), texts))
     sizes = {row[0]: row[1:] for row in counts.groupBy("domain").sum("words", "texts").collect()}
     words_in, texts_in = zip(*(sizes.get(n, (0, 0)) for n in range(len(domains))))
 
@@ -76,7 +75,7 @@ def fit_domains(
 
     features = counts.where(F.col("feature").isNotNull()).groupBy("feature")
     weights = checkpoint(features.agg(*map(log_likelihood, range(len(domains)))))
-    log_priors = tuple(math.log(texts) if texts else -1e3 for texts in texts_in)
+    log_priors = tuple(math.log(count) if count else -1e3 for count in texts_in)
     return DomainClassifier(tuple(domains), log_priors, weights)
 
 

@@ -57,7 +57,8 @@ def test_no_link_is_lost_in_crowded_entries_or_long_chains(spark, distance, bloc
     draw.shuffle(prints)
     rows = spark.createDataFrame(enumerate(map(signed, prints)), "doc_id long, fingerprint long")
     found = fingerprint_classes(rows, distance, block_size)
-    assert values(found, "doc_id", "component_id") == list(enumerate(plain_classes(prints, distance)))
+    expected = plain_classes(prints, distance)
+    assert values(found, "doc_id", "component_id") == list(enumerate(expected))
 
 
 def test_repeated_and_null_ids(spark):

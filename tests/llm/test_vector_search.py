@@ -24,7 +24,8 @@ def clustered(count: int, width: int, seed: int = 0) -> np.ndarray:
 
 def exact(rows, folder, k: int, queries=None, **settings) -> list[tuple]:
     exact_search.write_index(rows, str(folder / "index"), **settings)
-    return values(exact_search.top_k(rows if queries is None else queries, str(folder / "index"), k))
+    asked = rows if queries is None else queries
+    return values(exact_search.top_k(asked, str(folder / "index"), k))
 
 
 def approximate(rows, k: int) -> list[tuple]:
