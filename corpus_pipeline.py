@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder,
 which holds the ``labels`` table. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +60,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written to the shared folder and read again."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each written below ``folder`` and read again.
+
+    By default that is a new folder in the session's shared one.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), folder or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder, which gets a table for each stage")
+    paths = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), paths.data, paths.output)
