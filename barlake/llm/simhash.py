@@ -26,6 +26,7 @@ from barlake.storage.scratch import checkpoint
 
 _SEED = 42
 _PAIRS_AT_ONCE = 2**20
+_SMALL_TILE = 2**10
 _ENTRY = ("segment", "value")
 
 
@@ -132,6 +133,13 @@ def _near_edges(firsts: DataFrame, max_distance: int, block_size: int) -> DataFr
     matches = matches.where((F.col("flip") != 0) | (F.col("own_block") >= F.col("block")))
     tiles = matches.select("left", F.col("members").alias("right"))
 
+    def is_near(one: Column, other: Column) -> Column:
+        return F.bit_count(one.fingerprint.bitwiseXOR(other.fingerprint)).between(1, max_distance)
+
+    # In a large corpus most matches are small and by chance. They end here, before the shuffle.
+    has_link = F.exists("left", lambda one: F.exists("right", lambda other: is_near(one, other)))
+    tiles = tiles.where((F.size("left") * F.size("right") > _SMALL_TILE) | has_link)
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_edges(batch, max_distance) for batch in batches)
 
