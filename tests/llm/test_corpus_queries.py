@@ -1,6 +1,7 @@
 """The ready-made queries and the pipeline, on the sample tables and on empty ones."""
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 
@@ -11,11 +12,11 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from barlake.llm import queries, queries_sql, recipe
+from barlake.llm import queries, queries_sql, recipe, sharding
 from barlake.llm.tokenizer_files import tokenizer_path
 from tests.builders import values
 from tests.compare import assert_same_table
-from tests.llm.corpus import brute_force, with_clashes
+from tests.llm.corpus import brute_force, made_up_words, prose, with_clashes
 from tests.llm.test_simhash import plain_classes, plain_fingerprint
 
 TABLES = ("documents", "embeddings", "labels")
@@ -105,10 +106,30 @@ def test_every_document_gets_a_row(spark, sample_dir, query):
     assert values(query(spark, sample_dir), "doc_id") == list(zip(doc_ids))
 
 
+def test_lines_shards_and_mixes_need_no_python_and_pair_no_rows(spark, sample_dir, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    docs = recipe.read_table(spark, sample_dir, "documents").limit(100)
+    watched(sharding.assign_shards(docs, 50_000))
+    for stage in (corpus_pipeline.drop_boilerplate, corpus_pipeline.mix):
+        watched(stage(spark, docs, sample_dir))
+    assert len(plans) > 6
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+
+
 def test_every_stage_takes_effect(spark, sample_dir, tmp_path, library):
     docs = recipe.read_table(spark, sample_dir, "documents")
     odd = "(-1, NULL, NULL, NULL, NULL), (-2, '', 'en', 'x', 0), (NULL, 'no id', 'en', 'x', 5)"
     docs = docs.union(spark.sql(f"VALUES {odd}")).union(docs.where("doc_id < 20"))
+    long_text = prose(made_up_words(2000), 8000, 0)
+    near_copies = [(-4, long_text, "en", "x", 0), (-3, f"{long_text} more", "en", "x", 0)]
+    docs = docs.union(spark.createDataFrame(near_copies, docs.schema))
     docs, kept = with_clashes(docs, "score", "n_lines", "fingerprint", "copies", "toxic"), {}
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, sample_dir).write.parquet(str(tmp_path / name))
@@ -125,6 +146,7 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path, library):
     assert any(row != kept["toxicity"][doc_id] for doc_id, row in kept["line_dedup"].items())
     distinct = kept["simhash_near_dedup"]
     assert {row.text for row in distinct.values()} < {r.text for r in kept["line_dedup"].values()}
+    assert -4 in distinct and -3 not in distinct
     assert len({row.text for row in distinct.values()}) == len(distinct)
     assert kept["bpe"].keys() == kept["mixing"].keys() < distinct.keys()
     for doc_id, row in kept["bpe"].items():
