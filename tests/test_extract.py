@@ -13,7 +13,7 @@ from barlake.plans.daily import run_day
 from barlake.plans.transform import run_committed_transform
 from barlake.sources.providers import FeedProvider, PacedProvider, Request
 from barlake.sources.ticker_lists import read_list_files, report_unreadable, universe
-from barlake.storage.lake import Lake
+from barlake.storage.lake import LEASE_FOLDER, RAW_TABLE, Lake
 from tests.builders import bar, data_files, frame, ticker_list, update, values
 
 RUN = 20240116
@@ -62,7 +62,7 @@ def test_a_run_stores_publishes_and_commits_what_it_fetched(lake, provider, list
 def test_an_empty_batch_fails_before_anything_is_written(lake, provider, lists):
     with pytest.raises(extract.EmptyBatchError):
         extract.run_extract(lake, provider, lists, 20240101)
-    assert not Path(lake.root).exists()
+    assert [path.name for path in Path(lake.root).rglob("*")] == [LEASE_FOLDER, RAW_TABLE]
 
 
 def test_the_marker_comes_last_and_its_failure_fails_the_day(lake, provider, lists, monkeypatch):
