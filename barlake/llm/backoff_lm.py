@@ -9,8 +9,8 @@ The work is a chain of groupings and joins, and no part of the model is broadcas
 
 A slab sends each distinct n-gram once, so a word or phrase that fills a third of the corpus loads
 no partition more than a rare one. The n-grams that share a slab and a partition travel as one row
-of compressed arrays, which takes about a fifth of the bytes of a row each. Those rows get shorter
-as the corpus grows; raise ``slab_bytes`` with it, as far as tasks have 25 times as much memory.
+of compressed arrays, at about six bytes each. Those rows get shorter as the corpus grows; raise
+``slab_bytes`` with it, as far as a task has 25 times as much memory.
 """
 
 import math
@@ -27,7 +27,7 @@ from xxhash import xxh64_intdigest
 from zstandard import COMPRESSOBJ_FLUSH_BLOCK as FLUSH_BLOCK
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from barlake.llm.batches import Converter, convert_column
+from barlake.llm.batches import Converter, convert_column, offsets_of, slice_bounds
 from barlake.llm.frames import whole_text
 
 SLAB_BYTES = 8 * 2**20
@@ -102,7 +102,7 @@ def _slabs(docs: DataFrame, slab_bytes: int) -> tuple[DataFrame, int]:
         return lambda texts: pa.array(map(compress, texts.to_pylist()), pa.binary())
 
     packed = convert_column(whole_text().cast("binary"), "binary", compressor).alias("text")
-    slab = F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("slab")
+    slab = F.pmod(F.xxhash64("doc_id", whole_text()), F.lit(count)).alias("slab")
     return docs.select(slab, F.col("doc_id").cast("long").alias("doc_id"), packed), count
 
 
@@ -156,25 +156,18 @@ def _document_scores(
 ) -> pa.Table:
     words, owners, places = _words(docs)
     answers = answers.sort_by("bucket")
-    scores, misses, shorter = np.zeros(len(words)), np.zeros(len(words), np.int64), None
+    scores, misses, shorter = np.zeros(len(words)), np.zeros(len(words), bool), None
     for n, (hashes, complete) in enumerate(_ngram_hashes(words, places, order)):
-        # The answers follow the slab's distinct hashes in rising order, as they were asked.
-        ranks = np.unique(hashes[complete], return_inverse=True)[1]
-        packed = answers.filter(pc.field("n") == n)["counts"].to_pylist()
+        totals = _joined(answers.filter(pc.field("n") == n)["counts"].to_pylist())
         counts = np.zeros(len(words), np.int64)
-        counts[complete] = _joined(packed)[ranks]
-        if leave_out:
-            within = ranks * len(docs) + owners[complete]
-            _, groups, own = np.unique(within, return_inverse=True, return_counts=True)
-            counts[complete] -= own[groups]
-
+        counts[complete] = _counts_at(hashes[complete], owners[complete], totals, leave_out)
         if n == 1:
             scores = np.log(np.maximum(counts, 1) / np.maximum(shorter, 1))
         elif n > 1:
             seen = np.flatnonzero(counts)
             scores[complete] += math.log(backoff)
             misses |= complete
-            scores[seen], misses[seen] = np.log(counts[seen] / shorter[seen - 1]), 0
+            scores[seen], misses[seen] = np.log(counts[seen] / shorter[seen - 1]), False
         shorter = counts
 
     def per_document(values: np.ndarray | None, kind: type) -> np.ndarray:
@@ -190,17 +183,54 @@ def _document_scores(
     )
 
 
+def _counts_at(
+    hashes: np.ndarray, owners: np.ndarray, totals: np.ndarray, leave_out: bool
+) -> np.ndarray:
+    """Each n-gram's count, from ``totals`` that follow the distinct hashes in rising order."""
+    order = np.argsort(hashes)
+    ranks = np.cumsum(_run_starts(hashes[order]), dtype=np.int32) - 1
+    counts = np.empty(len(hashes), np.int64)
+    counts[order] = totals[ranks]
+    if leave_out:
+        # Sorted by rank and then by place, one document's uses of an n-gram lie side by side.
+        order |= ranks.astype(np.int64) << 32
+        order.sort()
+        order &= 2**32 - 1
+        starts = np.flatnonzero(_run_starts(ranks) | _run_starts(owners[order]))
+        own = np.diff(starts, append=len(order)).astype(np.int32)
+        counts[order] -= np.repeat(own, own)
+    return counts
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    return starts
+
+
 def _words(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash of every word of a slab, the row that it is in, and its place there."""
-    texts = pa.array(map(ZstdDecompressor().decompress, docs["text"].to_pylist()), pa.large_utf8())
+    decompress = ZstdDecompressor().decompress
+    texts = pa.array((decompress(text.as_buffer()) for text in docs["text"]), pa.large_utf8())
+    parts = [_word_hashes(texts[start:stop]) for start, stop in slice_bounds(texts)]
+    words, lengths = (np.concatenate(arrays) for arrays in zip(*parts))
+    del texts, parts
+    pa.default_memory_pool().release_unused()
+    owners = np.repeat(np.arange(len(docs), dtype=np.int32), lengths)
+    firsts = offsets_of(lengths).astype(np.int32)
+    return words, owners, np.arange(len(owners), dtype=np.int32) - firsts[owners]
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all texts in turn, and how many each text has."""
     split = pc.ascii_split_whitespace(texts)
     spellings = pc.dictionary_encode(split.flatten())
-    forms = pc.utf8_lower(pc.ascii_trim(spellings.dictionary, string.punctuation)).to_pylist()
-    hashes = np.array([xxh64_intdigest(form.encode()) if form else 0 for form in forms], np.uint64)
+    forms = pc.utf8_lower(pc.ascii_trim(spellings.dictionary, string.punctuation))
+    forms = forms.cast(pa.large_binary()).to_pylist()
+    hashes = np.array([xxh64_intdigest(form) if form else 0 for form in forms], np.uint64)
     words = hashes[spellings.indices.to_numpy()]
     owners = pc.list_parent_indices(split).to_numpy()[words > 0]
-    lengths = np.bincount(owners, minlength=len(docs))
-    return words[words > 0], owners, np.arange(len(owners)) - (np.cumsum(lengths) - lengths)[owners]
+    return words[words > 0], np.bincount(owners, minlength=len(texts))
 
 
 def _ngram_hashes(
@@ -214,19 +244,22 @@ def _ngram_hashes(
     yield hashes, places >= 0
     for n in range(1, order + 1):
         # The multipliers and shifts are those of the SplitMix64 finaliser.
-        hashes = np.roll(hashes, 1) + words
-        hashes = (hashes ^ hashes >> 30) * 0xBF58476D1CE4E5B9
-        hashes = (hashes ^ hashes >> 27) * 0x94D049BB133111EB
-        hashes ^= hashes >> 31
+        hashes = np.roll(hashes, 1)
+        hashes += words
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            hashes ^= hashes >> shift
+            hashes *= multiplier
         yield hashes, places >= n - 1
 
 
 def _count_table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """One partition's distinct hashes in rising order, and the total count of each."""
-    hashes = [np.cumsum(_unpack(packed)) for packed in rows["hashes"].to_pylist()]
+    hashes = [np.cumsum(_unpack(packed.as_buffer())) for packed in rows["hashes"]]
     hashes = np.concatenate([np.empty(0, np.uint64), *hashes])
-    distinct, groups = np.unique(hashes, return_inverse=True)
-    return distinct, np.bincount(groups, _joined(rows["counts"].to_pylist())).astype(np.int64)
+    order = np.argsort(hashes)
+    hashes, counts = hashes[order], _joined(rows["counts"].to_pylist())[order]
+    starts = np.flatnonzero(_run_starts(hashes))
+    return hashes[starts], np.add.reduceat(counts, starts)
 
 
 def _table_of(rows: pa.Table) -> list[int]:
@@ -251,7 +284,7 @@ def _pack(values: np.ndarray) -> bytes:
     return b"".join(blocks) + stream.flush()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def _unpack(packed: bytes | pa.Buffer) -> np.ndarray:
     planes = np.frombuffer(ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
     return planes.T.copy().view("<u8").ravel()
 
