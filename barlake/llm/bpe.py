@@ -3,7 +3,8 @@
 Every word has a segment tree whose leaves hold the rank and position of each adjacent pair, so its
 root names the leftmost lowest-rank merge. A merge changes three leaves and their paths to the
 root, which encodes a word of n characters in O(n log n). The trees of all words of similar length
-are rows of one array and advance together. The tokenizers library only normalises and splits text.
+are rows of one array and advance together, and the last few finish one by one. The tokenizers
+library only normalises and splits text.
 
 Documents are independent: nothing is shuffled, and only the tokenizer file is broadcast.
 """
@@ -32,6 +33,7 @@ from barlake.llm.tokenizer_files import (
 
 _GAP = -1
 _NO_MERGE = 2**62
+_FEW_ROWS = 16
 _MODEL_OPTIONS = (
     "dropout",
     "unk_token",
@@ -88,6 +90,7 @@ class Merges:
         vocab, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         ranks = {vocab[left] << 32 | vocab[right]: rank for rank, (left, right) in enumerate(pairs)}
+        self._rank_of = ranks
         self._pairs = np.array([*sorted(ranks), np.iinfo(np.int64).max])
         self._ranks = np.array([ranks.get(pair, 0) for pair in self._pairs.tolist()])
         self._merged = np.array([vocab[left + right] for left, right in pairs], np.int64)
@@ -125,7 +128,7 @@ class Merges:
             tree[:, 1 << level : 2 << level] = np.minimum(below[:, ::2], below[:, 1::2])
 
         rows, levels = np.arange(count), np.arange(height + 1)[:, None]
-        while len(rows := rows[tree[rows, 1] < _NO_MERGE]):
+        while len(rows := rows[tree[rows, 1] < _NO_MERGE]) > _FEW_ROWS:
             rank, at = np.divmod(tree[rows, 1], 2**32)
             before, absorbed = preceding[rows, at], following[rows, at]
             after = following[rows, absorbed]
@@ -139,8 +142,29 @@ class Merges:
                 path = (position + width) >> levels
                 climbed = np.concatenate([leaf[None], tree[rows, path[:-1] ^ 1]])
                 tree[rows, path] = np.minimum.accumulate(climbed)
+        for row in rows:
+            self._merge_row(*(part[row].data for part in (symbols, following, preceding, tree)))
         return symbols
 
+    def _merge_row(
+        self, symbols: memoryview, following: memoryview, preceding: memoryview, tree: memoryview
+    ) -> None:
+        """The same steps for one word, where calling numpy would cost far more than a merge."""
+        width, merged = len(symbols), self._merged.data
+        while tree[1] < _NO_MERGE:
+            rank, at = divmod(tree[1], 2**32)
+            before, absorbed = preceding[at], following[at]
+            after = following[absorbed]
+            symbols[at], symbols[absorbed] = merged[rank], _GAP
+            following[at], preceding[after] = after, at
+
+            for left, right in ((absorbed, after), (before, at), (at, after)):
+                rank = self._rank_of.get(symbols[left] << 32 | symbols[right])
+                node, least = left + width, _NO_MERGE if rank is None else rank << 32 | left
+                while node and tree[node] != least:
+                    tree[node] = least
+                    node, least = node >> 1, min(least, tree[node ^ 1])
+
     def _leaves(self, left: np.ndarray, right: np.ndarray, position: np.ndarray) -> np.ndarray:
         """Numbers that order pairs by rank and then by position. A pair with a gap is negative."""
         pair = left << 32 | right
