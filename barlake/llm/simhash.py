@@ -8,7 +8,8 @@ Copies collapse into one fingerprint before the search. A crowded table entry is
 bounded size that are compared in separate tasks, and these emit spanning edges, not all pairs.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -28,6 +29,8 @@ _SEED = 42
 _PAIRS_AT_ONCE = 2**20
 _SMALL_TILE = 2**10
 _ENTRY = ("segment", "value")
+# A stretch of a long text that ends with a whole word.
+_WINDOW = re.compile(rb"(?s).{1,65536}\S*")
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -39,12 +42,13 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """
 
     def of_text(text: bytes) -> int:
-        words = text.lower().split()
-        shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-        hashes = b"".join(map(xxh64_digest, map(b" ".join, shingles), repeat(_SEED)))
-        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
-        majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-        return int.from_bytes(np.packbits(majority).tobytes(), signed=True)
+        ones, count = np.zeros(64, np.int64), 0
+        for shingles in _shingles(text, shingle_words):
+            hashes = b"".join(map(xxh64_digest, map(b" ".join, shingles), repeat(_SEED)))
+            bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
+            ones += bits.sum(axis=0, dtype=np.uint32)
+            count += len(bits)
+        return int.from_bytes(np.packbits(ones > count // 2).tobytes(), signed=True)
 
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.array(map(of_text, texts.cast(pa.large_binary()).to_pylist()), pa.int64())
@@ -107,6 +111,18 @@ def drop_near_duplicates(
     return kept.union(rows_with(repeated).groupBy("doc_id").agg(lowest).select("row.*"))
 
 
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles of a text, a window at a time, so that a long text is never a list of words."""
+    words, is_short = [], True
+    for window in _WINDOW.finditer(text):
+        words = words[max(len(words) - size + 1, 0) :] + window[0].lower().split()
+        if len(words) >= size:
+            is_short = False
+            yield zip(*(words[start:] for start in range(size)))
+    if is_short and words:
+        yield [words]
+
+
 def _near_edges(firsts: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     """Edges between ``node`` values that connect the same as all links between fingerprints."""
     # With this many segments, two linked fingerprints differ by at most one bit in some segment.

@@ -4,7 +4,12 @@ import re
 import pytest
 import xxhash
 
-from barlake.llm.simhash import drop_near_duplicates, fingerprint_classes, near_duplicate_classes
+from barlake.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint,
+    fingerprint_classes,
+    near_duplicate_classes,
+)
 from tests.builders import values
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, numbered, prose, with_clashes
 
@@ -41,6 +46,15 @@ def test_fingerprints_and_classes_equal_brute_force(spark):
     assert values(near_duplicate_classes(docs)) == expected
 
 
+def test_shingles_span_very_long_words_and_gaps(spark):
+    words = ["One", "two", "é" * 70_000, "four", "five", "six"]
+    gaps = [" " * 65_531, "\n" * 32_000, "\t" * 140_000]
+    texts = [gap.join(words[:count]) + gap for gap in gaps for count in range(len(words) + 1)]
+    docs = numbered(spark, texts)
+    found = values(docs.select("doc_id", fingerprint(docs.text).alias("fingerprint")))
+    assert found == [(n, signed(plain_fingerprint(text))) for n, text in enumerate(texts)]
+
+
 @pytest.mark.parametrize("distance, block_size", [(0, 512), (3, 8), (6, 512)])
 def test_no_link_is_lost_in_crowded_entries_or_long_chains(spark, distance, block_size):
     draw = random.Random(distance)
