@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from barlake.llm.frames import bounded_sample, whole_text, with_fields
 from barlake.storage.scratch import checkpoint
 
 _WORD = re.compile(r"\w+")
+# A stretch of a long text that ends with a whole word.
+_WINDOW = re.compile(r"(?s).{1,65536}\w*")
 _STEM_LENGTHS = (4, 5, 6)
 _WHOLE_WORD = "$"
 _MIN_DOCUMENTS = 2
@@ -143,7 +146,8 @@ def _scanner(model: ToxicityModel) -> Callable[[str], dict]:
         return min(known)[1] if known else model.other_words
 
     def scan(text: str) -> dict:
-        scores = np.array(list(map(log_odds, _WORD.findall(text))))
+        words = chain.from_iterable(_WORD.findall(window[0]) for window in _WINDOW.finditer(text))
+        scores = np.fromiter(map(log_odds, words), float)
         segments = maximal_segments(scores)
         surprises = [_surprise(total, model.segment_rate * len(scores)) for *_, total in segments]
         significant = [
@@ -151,7 +155,9 @@ def _scanner(model: ToxicityModel) -> Callable[[str], dict]:
             for segment, surprise in zip(segments, surprises)
             if math.exp(-surprise) <= model.significance
         ]
-        spans = [match.span() for match in _WORD.finditer(text)] if significant else []
+        ends = {place for start, stop, *_ in significant for place in (start, stop - 1)}
+        matches = zip(range(max(ends, default=-1) + 1), _WORD.finditer(text))
+        spans = {place: match.span() for place, match in matches if place in ends}
         passages = [
             (spans[start][0], spans[stop - 1][1], total, math.exp(-surprise))
             for start, stop, total, surprise in significant

@@ -75,6 +75,14 @@ def test_passages_are_found_anywhere_in_a_very_long_text(spark, model):
     assert harmless.passages == []
 
 
+def test_padding_moves_a_passage_but_does_not_change_it(spark, model):
+    pads = [0, *range(65_526, 65_538)]
+    docs = documents(spark, [(pad, f"{' ' * pad}zork qux") for pad in pads])
+    rows = sorted(score_toxicity(docs, model).collect())
+    assert [[found[:2] for found in row.passages] for row in rows] == [[(n, n + 8)] for n in pads]
+    assert len({row.score for row in rows}) == 1
+
+
 def test_odd_rows_are_clean(spark, model):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]
     docs = with_clashes(documents(spark, rows), "score", "evidence", "passages")
