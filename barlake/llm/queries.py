@@ -9,14 +9,17 @@ from barlake.llm import (
     exact_search,
     learned_search,
     line_dedup,
+    minhash,
     recipe,
     sharding,
     simhash,
     token_files,
     toxicity,
+    vector_codes,
 )
 from barlake.llm.recipe import read_table
 from barlake.llm.tokenizer_files import tokenizer_path
+from barlake.operators.relational import join_null_safe
 from barlake.storage.scratch import scratch_folder
 
 
@@ -110,5 +113,26 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code and squared error, its label's total error, and the codebooks' digest."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    compression = vector_codes.compress_vectors(vectors, **recipe.VECTOR_CODES)
+    by_label = compression.codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_null_safe(compression.codes, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(compression.codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class by the Jaccard similarity of word pairs, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    classes = minhash.near_duplicate_classes(docs, recipe.MINHASH_WORDS, recipe.MIN_SIMILARITY)
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def _queries(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id") % recipe.QUERY_EVERY == 0)

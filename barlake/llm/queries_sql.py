@@ -35,3 +35,32 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (common) AS n_dropped,
 FROM marked
 GROUP BY doc_id
 """
+
+MINHASH_CLASSES = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, next_word) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(words[2:]) AS next_word
+          FROM split)
+    WHERE next_word IS NOT NULL OR n = 1
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+          FROM shingles a JOIN shingles b USING (shingle) GROUP BY one, other)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n_shingles + b.n_shingles - shared)
+), reached AS (
+    SELECT doc_id, doc_id AS reaches FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links ON reaches = one
+)
+SELECT doc_id, n_shingles, min(reaches) AS component_id, doc_id = min(reaches) AS kept
+FROM reached JOIN sizes USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""

@@ -14,6 +14,9 @@ NEIGHBOURS = 20
 QUERY_EVERY = 20
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+MINHASH_WORDS = 2
+MIN_SIMILARITY = 0.8
+VECTOR_CODES = {"parts": 8, "entries": 16, "rounds": 6, "scale": 4096}
 BOILERPLATE_DOCUMENTS = 10
 SHARD_BYTES = 16 * 2**20
 

@@ -18,6 +18,7 @@ from tests.builders import values
 from tests.compare import assert_same_table
 from tests.llm.corpus import brute_force, made_up_words, prose, with_clashes
 from tests.llm.test_simhash import plain_classes, plain_fingerprint
+from tests.llm.test_vector_codes import plain_codes
 
 TABLES = ("documents", "embeddings", "labels")
 
@@ -43,7 +44,7 @@ def sample_ids(sample_dir, library) -> dict[int, list[int]]:
     return {doc_id: encoding.ids for doc_id, encoding in zip(texts, encoded)}
 
 
-@pytest.mark.parametrize("name", ["exact_top_k", "common_lines_dropped"])
+@pytest.mark.parametrize("name", ["exact_top_k", "common_lines_dropped", "minhash_classes"])
 def test_matches_sql(spark, sample_dir, name):
     with duckdb.connect() as connection:
         for table in TABLES:
@@ -74,6 +75,18 @@ def test_simhash_classes(spark, sample_dir):
     ]
 
 
+def test_vector_codes(spark, sample_dir):
+    vectors, labels = (column(sample_dir, "embeddings", name) for name in ("embedding", "label"))
+    codes, errors, books = plain_codes(list(vectors.values()), 8, 16, 6, 4096)
+    totals, digest = Counter(), sha256(",".join(map(str, books.ravel().tolist())))
+    for label, error in zip(labels.values(), errors):
+        totals[label] += error
+    assert values(queries.compressed_vectors(spark, sample_dir)) == [
+        (vec_id, code.hex(), error, totals[labels[vec_id]], digest)
+        for vec_id, code, error in zip(vectors, codes, errors)
+    ]
+
+
 def test_neighbours_reach_the_recall(spark, sample_dir):
     vectors = {n: np.array(v) for n, v in column(sample_dir, "embeddings", "embedding").items()}
     truth = brute_force(vectors, [n for n in vectors if n % 20 == 0], 20)
