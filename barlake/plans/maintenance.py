@@ -59,7 +59,7 @@ def import_history(lake: Lake, rows: DataFrame, commit: bool = False) -> int:
     """
     rows = rows.withColumnsRenamed(_FROM_CLIENT_NAMES)
     given = StructType([field for field in RAW_STOCKS if field.name in rows.columns])
-    with lake.writing(RAW_TABLE):
+    with lake.writing(RAW_TABLE) as lake:
         earlier = lake.raw.partitions()
         count = replace(lake.raw, schema=given).replace_partitions(rows)
         # Only rows that lack a column make it necessary to look at the files of earlier imports.
@@ -104,9 +104,8 @@ def compact_refined(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> Compac
     The copy's partitions are moved into the table's folder only after their row counts have been
     checked, and the table stays in the catalog throughout. The old files go below ``retired/``.
     """
-    with lake.writing(REFINED_TABLE):
+    with lake.writing(REFINED_TABLE) as lake:
         table = lake.refined
-        table.recover()
         before = _sizes(table)
         if not before:
             return CompactionReport(0, 0, 0)
@@ -131,7 +130,7 @@ def vacuum_raw(source: Lake, target: Lake) -> VacuumReport:
 
     Every bar keeps every state it has had, so refining as of any date gives the same values.
     """
-    with target.writing(RAW_TABLE):
+    with target.writing(RAW_TABLE) as target:
         if target.raw.partitions():
             raise ValueError(f"{target.raw.location} is not empty")
         raw = source.raw.read()

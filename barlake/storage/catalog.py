@@ -1,16 +1,29 @@
-"""Make Parquet tables queryable by name, as external tables in Spark's catalog."""
+"""Make Parquet tables queryable by name, as external tables in Spark's catalog.
+
+A name that has been published stays readable: definitions and locations are altered in place.
+"""
 
 import logging
+import threading
+import uuid
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField
 
 from barlake.storage import files
+from barlake.storage.catalog_entry import CatalogEntry
 from barlake.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+# The table property that is set while partitions may point to the stage of a swap.
+_SWAPPING = "barlake.swapping"
+
+# Threads that publish take turns, so that none acts on a listing that another has made obsolete.
+_publishing = threading.RLock()
+
 
 def quoted(*parts: str) -> str:
     """A dotted name that is safe to put into SQL."""
@@ -23,54 +36,122 @@ def create_database(spark: SparkSession, database: str, parent: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {folder}")
 
 
-def declare_table(table: Table, name: str) -> None:
+def publish_table(table: Table, name: str, touched: Sequence[int] | None = None) -> None:
+    """Declare the table and register its partitions. Publishing twice changes nothing.
+
+    Only a catalog that is new to the table searches all of it. A writer names the first-level
+    partitions that it has ``touched``; otherwise all folder names are compared with the catalog.
+    """
+    with _publishing:
+        if declare_table(table, name):
+            discover_partitions(table, name)
+        else:
+            register_partitions(table, name, touched)
+
+
+def declare_table(table: Table, name: str) -> bool:
     """Create the external table, or bring its definition up to date. No data file is touched.
 
-    New columns are added in place. Any other change replaces the definition, after which the
-    partitions have to be discovered again.
+    Returns whether it was created, in which case its partitions are not registered yet.
     """
-    spark = table.spark
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; replacing it would delete its data")
-        added = _added_columns(table, name)
-        if added is not None:
-            if added:
-                log.info("Adding %s to %s", [field.name for field in added], name)
-                spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(added)})")
-            return
+    spark, entry = table.spark, CatalogEntry(table.spark, name)
+    if not entry.exists():
+        _create(table, name)
+        return True
+    declared = entry.definition()
+    if not declared.is_external:
+        raise ValueError(f"{name} is not an external table; replacing it would delete its data")
+
+    wanted = {column.name: column.dataType.simpleString() for column in table.schema}
+    if (
+        declared.location != files.qualified(spark, table.location)
+        or declared.partition_by != table.partition_by
+        or not declared.columns.items() <= wanted.items()
+    ):
         log.info("Replacing the definition of %s", name)
-        spark.sql(f"DROP TABLE {name}")
+        _replace(table, entry)
+    elif added := [column for column in table.schema if column.name not in declared.columns]:
+        log.info("Adding %s to %s", [column.name for column in added], name)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(added)})")
+    return False
 
+
+def discover_partitions(table: Table, name: str) -> None:
+    """Search the whole table for partitions, as a catalog that does not know it yet has to."""
+    if table.partition_by and table.exists():
+        table.spark.sql(f"REPAIR TABLE {name}")
+    register_partitions(table, name)
+
+
+def register_partitions(table: Table, name: str, touched: Sequence[int] | None = None) -> None:
+    """Add, drop and redirect just the partitions in which catalog and folders differ."""
+    spark, entry = table.spark, CatalogEntry(table.spark, name)
+    if table.partition_by:
+        parents, known = table.locations(touched), entry.partition_names()
+        if touched is not None:
+            within = set(map(table.partition_name, touched))
+            known = {folder for folder in known if folder.partition("/")[0] in within}
+        is_swapping = any(parent != table.location for parent in parents.values())
+        was_swapping = entry.has_property(_SWAPPING)
+        if is_swapping and not was_swapping:
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_SWAPPING}' = 'true')")
+
+        locations = _qualified(spark, parents)
+        if is_swapping or was_swapping:
+            entry.relocate_partitions(locations)
+        if added := sorted(locations.keys() - known):
+            clauses = (f"{_partition(new)} LOCATION {_literal(locations[new])}" for new in added)
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        if gone := sorted(known - locations.keys()):
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition, gone))}")
+        if was_swapping and not is_swapping and touched is None:
+            spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ('{_SWAPPING}')")
+    spark.catalog.refreshTable(name)
+
+
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or change a view. ``CREATE OR REPLACE`` would drop it for a moment."""
+    with _publishing:
+        verb = "ALTER" if CatalogEntry(spark, name).exists() else "CREATE"
+        spark.sql(f"{verb} VIEW {name} AS {query}")
+
+
+def _create(table: Table, name: str) -> None:
     partition_columns = ", ".join(quoted(column) for column in table.partition_by)
-    spark.sql(
+    table.spark.sql(
         f"CREATE TABLE {name} ({_column_list(table.schema.fields)}) USING parquet "
         + (f"PARTITIONED BY ({partition_columns}) " if partition_columns else "")
-        + f"LOCATION {_literal(files.qualified(spark, table.location))}"
+        + f"LOCATION {_literal(files.qualified(table.spark, table.location))}"
     )
 
 
-def discover_partitions(table: Table, name: str) -> None:
-    """Register the stored partitions, forget those that are gone, and drop cached listings."""
-    if table.partition_by and table.exists():
-        table.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-    table.spark.catalog.refreshTable(name)
-
-
-def _added_columns(table: Table, name: str) -> list[StructField] | None:
-    """The columns that the catalog's definition lacks; None if it differs in any other way."""
+def _replace(table: Table, entry: CatalogEntry) -> None:
+    """Build the whole new table under another name, so that a faulty one leaves the old in use."""
     spark = table.spark
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    location = [row.data_type for row in details if row.col_name == "Location"][-1]
-    columns = spark.catalog.listColumns(name)
-    wanted = {field.name: field.dataType.simpleString() for field in table.schema}
-    unchanged = (
-        files.qualified(spark, unquote(location)) == files.qualified(spark, table.location)
-        and tuple(column.name for column in columns if column.isPartition) == table.partition_by
-        and all(wanted.get(column.name) == column.dataType for column in columns)
-    )
-    known = {column.name for column in columns}
-    return [field for field in table.schema if field.name not in known] if unchanged else None
+    draft = CatalogEntry(spark, quoted(entry.database, f"{entry.table}_{uuid.uuid4().hex}"))
+    _create(table, draft.name)
+    try:
+        discover_partitions(table, draft.name)
+        if entry.can_become(draft):
+            entry.become(draft)
+        else:
+            log.warning("The metastore cannot alter partition columns; %s is made anew", entry.name)
+            spark.sql(f"DROP TABLE {entry.name}")
+            spark.sql(f"ALTER TABLE {draft.name} RENAME TO {entry.name}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {draft.name}")
+
+
+def _qualified(spark: SparkSession, parents: Mapping[str, str]) -> dict[str, str]:
+    absolute = {parent: files.qualified(spark, parent) for parent in set(parents.values())}
+    return {folder: f"{absolute[parent]}/{folder}" for folder, parent in parents.items()}
+
+
+def _partition(folder: str) -> str:
+    """The SQL for the partition that lies in a folder such as ``datatrade=20240105/ticker=A``."""
+    levels = (level.split("=", 1) for level in folder.split("/"))
+    values = (f"{quoted(column)} = {_literal(unquote(value))}" for column, value in levels)
+    return f"PARTITION ({', '.join(values)})"
 
 
 def _column_list(fields: list[StructField]) -> str:

@@ -1,13 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Iterable
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from barlake.storage.jvm import java_class
+
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(settings), hadoop_path
 
@@ -18,6 +20,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def from_uri(spark: SparkSession, uri: JavaObject) -> str:
+    """The path that a location of Spark's catalog or parser stands for."""
+    return java_class(spark, "org.apache.hadoop.fs.Path")(uri).toString()
+
+
+def to_uri(spark: SparkSession, path: str) -> JavaObject:
+    return java_class(spark, "org.apache.hadoop.fs.Path")(path).toUri()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)
@@ -46,6 +57,14 @@ def flagged_children(spark: SparkSession, folder: str, flag: str) -> dict[str, i
     }
 
 
+def modification_time(spark: SparkSession, path: str) -> int | None:
+    """When a file last changed, in epoch milliseconds; None if it does not exist."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    return file_system.getFileStatus(hadoop_path).getModificationTime()
+
+
 def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:
     """The names in a folder, each with the time of its last change in epoch milliseconds."""
     file_system, hadoop_path = _resolve(spark, folder)
@@ -53,15 +72,12 @@ def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:
     return {entry.getPath().getName(): entry.getModificationTime() for entry in entries}
 
 
-def move_children(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
-    """Move files or folders from one folder to another, in which they must not exist yet."""
-    file_system, source_path = _resolve(spark, source)
-    _, target_path = _resolve(spark, target)
-    for name in names:
-        old, new = source_path.suffix(f"/{name}"), target_path.suffix(f"/{name}")
-        file_system.mkdirs(target_path)
-        if file_system.exists(new) or not file_system.rename(old, new):
-            raise OSError(f"Could not move {name} from {source} to {target}")
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must not exist yet."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

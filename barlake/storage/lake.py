@@ -1,15 +1,20 @@
 """The layout of a lake: its tables, their catalog names and the markers of finished runs."""
 
 import re
+import time
 import uuid
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barlake import schemas
-from barlake.storage import catalog, files, lease
+from barlake.storage import catalog, fencing, files, lease
+from barlake.storage.catalog_entry import CatalogEntry
 from barlake.storage.scratch import scratch_folder
 from barlake.storage.table import Table
 
@@ -38,6 +43,13 @@ class Lake:
     bar; that layout writes one file per row. ``raw_history`` names existing Parquet rows to use in
     place as a read-only raw table. A killed job keeps others from writing its table for at most
     ``lease_seconds``.
+
+    Tables can be queried by name while partitions are replaced. The writer leaves the files that a
+    query has begun to read in place for ``reader_seconds``. None says that nobody reads during
+    writes, which saves writing replaced partitions twice.
+
+    Rows are sorted by ticker, so a query for one reads a page of each row group. With
+    ``ticker_filters``, new files get Bloom filters that also skip the row groups that lack it.
     """
 
     spark: SparkSession
@@ -46,10 +58,16 @@ class Lake:
     refined_partitions: tuple[str, ...] = ("datatrade",)
     raw_history: str | None = None
     lease_seconds: float = 60
+    reader_seconds: float | None = 5
+    ticker_filters: bool = False
+    # Set by ``writing`` and ``limited``, on the copy that they give to a job.
+    leased: tuple[str, ...] = ()
+    fences: tuple[fencing.Fence, ...] = ()
 
     @classmethod
     def scratch(cls, spark: SparkSession, **settings) -> "Lake":
-        """A new lake in the session's shared folder, with a database of its own."""
+        """A new lake in the session's shared folder, with a database that nobody else reads."""
+        settings = {"reader_seconds": None, **settings}
         return cls(spark, scratch_folder(spark, "lake"), f"lake_{uuid.uuid4().hex}", **settings)
 
     def path(self, folder: str) -> str:
@@ -71,29 +89,55 @@ class Lake:
         """Every fetched version of every bar, partitioned by run date."""
         if self.raw_history:
             return Table(self.spark, self.raw_history, schemas.RAW_STOCKS)
-        return Table(
-            self.spark, self.path(RAW_FOLDER), schemas.RAW_STOCKS, ("dataproc",), schemas.BAR_KEY
-        )
+        return self._table(RAW_TABLE, RAW_FOLDER, schemas.RAW_STOCKS, ("dataproc",))
 
     @property
     def refined(self) -> Table:
         """One row per current bar with its indicators."""
-        return Table(
-            self.spark,
-            self.path(REFINED_FOLDER),
-            schemas.REFINED_STOCKS,
-            self.refined_partitions,
-            ("ticker",),
-        )
+        layout = self.refined_partitions
+        return self._table(REFINED_TABLE, REFINED_FOLDER, schemas.REFINED_STOCKS, layout)
+
+    @property
+    def tables(self) -> dict[str, Table]:
+        """The tables that have one writer at a time, by name."""
+        return {RAW_TABLE: self.raw, REFINED_TABLE: self.refined}
 
     @property
     def fetch_log(self) -> Table:
         """What became of every ticker that a run asked for."""
-        return Table(self.spark, self.path("audit/fetch_log"), schemas.FETCH_LOG, ("dataproc",))
-
-    def writing(self, table: str) -> AbstractContextManager[None]:
-        """Be the table's only writer, or raise ``BusyError`` at once. Readers need no lease."""
-        return lease.exclusive(self.spark, self.path(f"{LEASE_FOLDER}/{table}"), self.lease_seconds)
+        location = self.path("audit/fetch_log")
+        return Table(self.spark, location, schemas.FETCH_LOG, ("dataproc",), fences=self.fences)
+
+    @contextmanager
+    def writing(self, *names: str) -> Iterator["Lake"]:
+        """Be the only writer of these tables, or raise ``BusyError`` at once.
+
+        Write through the lake that this gives: it stops with ``LeaseLostError`` if a lease runs
+        out, and jobs that are given it share its leases. Readers need no lease.
+        """
+        names = tuple(name for name in names if name not in self.leased)
+        with ExitStack() as held:
+            folders = (self.path(f"{LEASE_FOLDER}/{name}") for name in names)
+            leases = (lease.exclusive(self.spark, folder, self.lease_seconds) for folder in folders)
+            fences = tuple(map(held.enter_context, leases))
+            writer = replace(self, leased=self.leased + names, fences=self.fences + fences)
+            for name in names:
+                writer.tables[name].recover()
+            yield writer
+
+    @contextmanager
+    def limited(self, seconds: float | None) -> Iterator["Lake"]:
+        """Give a lake whose jobs stop with ``TimeLimitError`` after ``seconds``, if not None."""
+        if seconds is None:
+            yield self
+            return
+        with fencing.time_limit(self.spark, seconds) as fence:
+            yield replace(self, fences=(*self.fences, fence))
+
+    def check_fences(self) -> None:
+        """Raise if the job has lost a lease or run out of time."""
+        for fence in self.fences:
+            fence()
 
     def retirement(self) -> str:
         """A new folder for partitions that a job replaces, which stay until you delete them."""
@@ -107,16 +151,16 @@ class Lake:
         catalog.create_database(self.spark, self.database, self.path(WAREHOUSE_FOLDER))
         catalog.declare_table(table, self.table_name(name))
 
-    def publish(self, name: str, table: Table) -> None:
-        """Declare a table and register its partitions. Publishing twice changes nothing."""
-        self.declare(name, table)
-        catalog.discover_partitions(table, self.table_name(name))
+    def publish(self, name: str, table: Table, touched: Sequence[int] | None = None) -> None:
+        """Declare a table and register its partitions, or just the ``touched`` ones."""
+        catalog.create_database(self.spark, self.database, self.path(WAREHOUSE_FOLDER))
+        catalog.publish_table(table, self.table_name(name), touched)
 
-    def publish_raw(self) -> None:
-        self.publish(RAW_TABLE, self.raw)
+    def publish_raw(self, run_dates: Sequence[int] | None = None) -> None:
+        self.publish(RAW_TABLE, self.raw, run_dates)
 
-    def publish_refined(self) -> None:
-        self.publish(REFINED_TABLE, self.refined)
+    def publish_refined(self, trade_dates: Sequence[int] | None = None) -> None:
+        self.publish(REFINED_TABLE, self.refined, trade_dates)
 
     def scan_raw(self) -> DataFrame:
         """The published raw table, read by its catalog name."""
@@ -128,6 +172,7 @@ class Lake:
 
     def commit(self, run_date: int) -> None:
         """Mark a run's raw partition as complete. Replacing the partition removes the marker."""
+        self.check_fences()
         files.touch(self.spark, self.path(marker_key(run_date)))
 
     def is_committed(self, run_date: int) -> bool:
@@ -142,6 +187,28 @@ class Lake:
             if (match := re.fullmatch(r"dataproc=(\d{8})", name))
         }
 
+    def _table(self, name: str, folder: str, schema: StructType, layout: tuple[str, ...]) -> Table:
+        return Table(
+            self.spark,
+            self.path(folder),
+            schema,
+            layout,
+            sort_by=tuple(column for column in schemas.BAR_KEY if column not in layout),
+            bloom_filters=("ticker",) if self.ticker_filters else (),
+            fences=self.fences,
+            redirect=None if self.reader_seconds is None else partial(self._redirect, name),
+        )
+
+    def _redirect(self, name: str, table: Table) -> None:
+        """Send this catalog's readers to where the partitions are, and let running queries end."""
+        is_published = CatalogEntry(self.spark, self.table_name(name)).exists()
+        if is_published:
+            self.publish(name, table)
+        time.sleep(self.reader_seconds)
+        if is_published and self.reader_seconds:
+            # A reader in another process may have published what it saw before the change.
+            self.publish(name, table)
+
     def _scan(self, name: str, column_order: list[str]) -> DataFrame:
         # The catalog lists partition and added columns last.
         rows = self.spark.table(self.table_name(name))

@@ -3,11 +3,16 @@
 A writer announces itself with a file of its own and then looks for other announcements. Of two
 that start together at least one sees the other, so no atomic create is needed and object stores
 work too. The holder renews its file, and that of a killed process stops counting once it is old.
-Ages are differences between the store's own timestamps, so the machines' clocks do not matter.
+Ages are differences between the store's own timestamps, so the machines' clocks need not agree.
+
+A holder that was paused or cut off may have been replaced meanwhile. Others can start only while
+its file is old, so it looks at that age whenever it renews, and is fenced off for good if the lease
+has ever run out.
 """
 
-import logging
+import re
 import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,43 +20,67 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from barlake.storage import files
-
-log = logging.getLogger(__name__)
+from barlake.storage.fencing import Fence, StoppedError, watched
 
 _RENEWALS_PER_LEASE = 6
+# A holder that cannot reach the store gives up after this share of its lease, before others start.
+_PATIENCE = 2 / 3
 
 
 class BusyError(RuntimeError):
     """Another job is writing the table. This one has changed nothing."""
 
 
+class LeaseLostError(StoppedError):
+    """A job's lease ran out, so that another job may have written the table since."""
+
+
 @contextmanager
-def exclusive(spark: SparkSession, folder: str, seconds: float) -> Iterator[None]:
+def exclusive(spark: SparkSession, folder: str, seconds: float) -> Iterator[Fence]:
     """Run as the only holder of the lease in ``folder``, or raise ``BusyError`` at once.
 
-    A killed holder blocks the others for at most ``seconds``. A living one must not be cut off
-    from the file system for that long.
+    A killed holder blocks the others for at most its own ``seconds``. The block gets a fence that
+    renews the lease for that long, or raises ``LeaseLostError``.
     """
-    name = uuid.uuid4().hex
-    own, ended = f"{folder}/{name}", threading.Event()
-
-    def renew() -> None:
-        while not ended.wait(seconds / _RENEWALS_PER_LEASE):
-            try:
-                files.touch(spark, own)
-            except Exception:
-                log.exception("Could not renew %s; trying again", own)
-
-    renewer = threading.Thread(target=renew, name="barlake-lease", daemon=True)
-    files.touch(spark, own)
-    renewer.start()
+    name = f"{uuid.uuid4().hex}-{round(1000 * seconds)}ms"
+    lease = _Lease(spark, f"{folder}/{name}", seconds)
+    files.touch(spark, lease.path)
     try:
         written = files.modification_times(spark, folder)
         now = written.pop(name)
-        if holders := [other for other, time in written.items() if now - time < 1000 * seconds]:
-            raise BusyError(f"Another job is writing; it holds {folder}/{holders[0]}")
-        yield
+        for other, renewed in written.items():
+            promised = re.search(r"-(\d+)ms$", other)
+            if now - renewed < (int(promised[1]) if promised else 1000 * seconds):
+                raise BusyError(f"Another job is writing; it holds {folder}/{other}")
+        with watched(spark, lease.renew, seconds / _RENEWALS_PER_LEASE) as fence:
+            yield fence
     finally:
-        ended.set()
-        renewer.join()
-        files.remove(spark, own)
+        files.remove(spark, lease.path)
+
+
+class _Lease:
+    def __init__(self, spark: SparkSession, path: str, seconds: float) -> None:
+        self.spark, self.path, self.seconds = spark, path, seconds
+        self._renewed, self._lost, self._lock = time.monotonic(), False, threading.Lock()
+
+    def renew(self) -> None:
+        with self._lock:
+            try:
+                self._lost = self._lost or not self._touch_in_time()
+            except Exception:
+                if time.monotonic() - self._renewed < _PATIENCE * self.seconds:
+                    raise
+                self._lost = True
+            if self._lost:
+                raise LeaseLostError(f"{self.path} has run out; another job may be writing")
+
+    def _touch_in_time(self) -> bool:
+        started, before = time.monotonic(), files.modification_time(self.spark, self.path)
+        if before is None:
+            return False
+        files.touch(self.spark, self.path)
+        if files.modification_time(self.spark, self.path) - before >= 1000 * self.seconds:
+            files.remove(self.spark, self.path)
+            return False
+        self._renewed = started
+        return True

@@ -1,11 +1,17 @@
-"""A partitioned Parquet folder with a declared schema and repeatable writes."""
+"""A partitioned Parquet folder with a declared schema and repeatable writes.
+
+A file system cannot replace a folder in one step. So partitions that must not be lost or missed
+are *swapped*: their new content is staged, readers are sent to that stage while the table's own
+folders change, and are then sent back. A swap that was stopped is finished from its stage. Between
+writes, the table is plain folders that any Parquet reader understands.
+"""
 
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +19,15 @@ from pyspark.sql.types import StructType
 
 from barlake.schemas import conform, local_rows
 from barlake.storage import files
+from barlake.storage.fencing import Fence
 
 log = logging.getLogger(__name__)
 
 _PENDING = "_pending"
+# What a stage holds: the new content, which stays until the end; folders to move into the table;
+# the plan; and the flags of a swap that has begun and of one that a later job has finished.
+_NEW = "new"
+_MOVED = "moved"
 _PLAN = "_plan.json"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
@@ -26,12 +37,26 @@ class SchemaMismatchError(ValueError):
     """A table's files hold columns that its declared schema cannot read."""
 
 
+@dataclass(frozen=True)
+class _Plan:
+    """The partitions that a swap changes. They are moved to ``retired``, or else overwritten."""
+
+    values: Sequence[int]
+    retired: str | None = None
+    emptied: Sequence[int] = ()
+    merge_files: bool = False
+
+
 @dataclass(frozen=True)
 class Table:
     """Snappy Parquet files under ``location``, written by one job at a time.
 
     To be listed or upserted, a table needs a first partition column that is an integer with a
     bounded number of values, such as a date key. One without partition columns can only be read.
+
+    ``fences`` are called before every change that readers can see. ``redirect`` is given for a
+    table that is read while it is written. It is called when the ``locations`` have changed, and
+    returns when no reader uses the former ones any more.
     """
 
     spark: SparkSession
@@ -39,6 +64,9 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    bloom_filters: tuple[str, ...] = ()
+    fences: tuple[Fence, ...] = field(default=(), compare=False)
+    redirect: Callable[["Table"], None] | None = field(default=None, compare=False)
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.location)
@@ -62,13 +90,29 @@ class Table:
 
     def partitions(self) -> list[int]:
         """The stored values of the first partition column."""
-        prefix = f"{self.partition_by[0]}="
-        names = files.children(self.spark, self.location)
-        values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        values = [name.partition("=")[2] for name in self._folders(levels=1)]
         return sorted(int(value) for value in values if value.lstrip("-").isdigit())
 
+    def partition_name(self, value: int) -> str:
+        return f"{self.partition_by[0]}={value}"
+
     def partition_folder(self, value: int) -> str:
-        return f"{self.location}/{self.partition_by[0]}={value}"
+        return f"{self.location}/{self.partition_name(value)}"
+
+    def locations(self, values: Sequence[int] | None = None) -> dict[str, str]:
+        """The partitions' folder names, each with the folder in which readers find it right now.
+
+        That is the table's own, or during a swap its stage. No data file is listed.
+        """
+        swaps = self._unfinished_swaps()
+        found = dict.fromkeys(self._folders(values), self.location)
+        for stage in swaps:
+            new, plan = self._part(stage, _NEW), self._plan(stage)
+            leaving = plan.values if plan.retired and new.exists() else plan.emptied
+            for name in self._folders(leaving):
+                found.pop(name, None)
+            found |= dict.fromkeys(new._folders(values), new.location)
+        return found
 
     def check_files(self) -> StructType:
         """Raise unless every stored column is declared, with the type it has in the files.
@@ -78,66 +122,73 @@ class Table:
         if self.partition_by and not self.partitions():
             return self.schema
         stored = self.spark.read.option("mergeSchema", True).parquet(self.location).schema
-        declared = {field.name: field.dataType for field in self.schema}
+        declared = {column.name: column.dataType for column in self.schema}
         wrong = [
-            field.simpleString()
-            for field in stored
-            if field.name not in self.partition_by and declared.get(field.name) != field.dataType
+            column.simpleString()
+            for column in stored
+            if column.name not in self.partition_by and declared.get(column.name) != column.dataType
         ]
         if wrong:
             raise SchemaMismatchError(f"{self.location} holds undeclared columns: {wrong}")
-        return StructType([field for field in self.schema if field.name in stored.names])
+        return StructType([column for column in self.schema if column.name in stored.names])
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` fall into, keep all others, and count the rows."""
-        rows = conform(rows, self.schema)
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-            # Unlike a repartition, this splits a large partition over many writing tasks.
-            return self.write_arranged(rows.hint("rebalance", *self.partition_by))
-        return self.write_arranged(rows.repartition(*self.partition_by))
+        return self.write_arranged(self._arranged(rows))
 
     def write_arranged(self, rows: DataFrame) -> int:
-        """Like ``replace_partitions``, for rows that the caller has already spread over tasks."""
+        """Like ``replace_partitions``, for rows that the caller has already spread over tasks.
+
+        With a ``redirect``, rows that replace stored ones are written a second time, unshuffled.
+        """
         if not self.partition_by:
             raise ValueError(f"{self.location} has no partition columns and is read-only")
-        written = Observation()
-        (
-            rows.observe(written, F.count(F.lit(1)).alias("rows"))
-            .sortWithinPartitions(*self.partition_by, *self.sort_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-            .parquet(self.location, partitionBy=list(self.partition_by), compression="snappy")
-        )
-        return written.get.get("rows", 0)
+        if self.redirect is None:
+            return self._write(rows)
+        with self._new_stage() as stage:
+            new = self._part(stage, _NEW)
+            count = new._write(rows)
+            names = new._folders(levels=1)
+            if set(names).isdisjoint(self._folders(levels=1)):
+                new._move(names, self.location)
+            else:
+                self._swap(stage, _Plan(new.partitions()))
+            return count
 
     def move_partitions(self, values: Sequence[int], target: str) -> None:
         """Take stored first-level partitions out of the table and keep them in ``target``."""
-        names = [f"{self.partition_by[0]}={value}" for value in values]
-        files.move_children(self.spark, names, self.location, target)
+        self._move([self.partition_name(value) for value in values], target)
+
+    def retire_partitions(self, values: Sequence[int], target: str) -> None:
+        """Like ``move_partitions``, once readers have been told. A later job finishes a stop."""
+        if values:
+            with self._new_stage() as stage:
+                self._swap(stage, _Plan(values, target, emptied=values))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Replace the stored rows that share ``keys`` with ``rows``, keep all others.
 
         Returns the number of rows given. Keys must not be null and must determine the partition.
-        ``rows`` may be derived from this table.
-
-        Swapping several Parquet partitions is not atomic, so their new content is staged first. If
-        the job stops during the swap, ``recover`` finishes it from that copy.
+        ``rows`` may be derived from this table. A stop at any point loses no stored row.
         """
         self.recover()
         if not self.partitions():
             return self.replace_partitions(rows)
         with self._new_stage() as stage:
-            count = self._stage(rows, keys, stage)
+            new = self._part(stage, _NEW)
+            count = new._write(self._arranged(rows))
             if count:
-                self._apply(stage)
+                values = new.partitions()
+                if not set(keys) <= set(self.partition_by):
+                    kept = self.read_partitions(values).join(new.read(), list(keys), "left_anti")
+                    new._write(self._arranged(kept), "append")
+                self._swap(stage, _Plan(values, merge_files=True))
             return count
 
     def is_covered_by(self, keys: DataFrame) -> bool:
         """Whether rows with these key columns would replace every stored row of their partitions.
 
-        Such rows can be written directly, because a stop can lose nothing that a rerun lacks.
+        Such rows need not be merged with the stored ones, and a stop loses nothing of a rerun's.
         """
         self.recover()
         if not self.partitions():
@@ -153,31 +204,34 @@ class Table:
     def staging(self, retired: str, values: Sequence[int]) -> Iterator["Table"]:
         """Give an empty copy to fill and check, which then replaces the partitions ``values``.
 
-        The copy's folders are moved in, so its rows are written only once. The partitions that it
-        replaces or lacks are moved to ``retired``. An error in the block leaves the table as it
-        is, and ``recover`` finishes a swap that was stopped.
+        The copy's very files are moved in. The partitions that it replaces or lacks are moved to
+        ``retired``. An error in the block leaves the table as it is.
         """
-        self.recover()
         with self._new_stage() as stage:
-            copy = replace(self, location=f"{stage}/copy")
+            copy = self._part(stage, _MOVED)
             yield copy
-            emptied = sorted(set(values) - set(copy.partitions()))
-            plan = json.dumps({"retired": retired, "emptied": emptied})
-            files.write_text(self.spark, f"{stage}/{_PLAN}", plan)
-            self._apply(stage)
+            if self.redirect:
+                self._part(stage, _NEW)._write(copy.read())
+            filled = copy.partitions()
+            emptied = sorted(set(values).difference(filled))
+            self._swap(stage, _Plan([*filled, *emptied], retired, emptied))
 
     def recover(self) -> None:
         """Finish a swap of partitions that an earlier job did not."""
+        for stage in self._unfinished_swaps():
+            self._finish(stage, self._plan(stage))
+            log.warning("Finished a stopped write; %s can be deleted", stage)
+
+    def _unfinished_swaps(self) -> list[str]:
         pending = f"{self.location}/{_PENDING}"
-        ready = files.flagged_children(self.spark, pending, _READY)
-        for name in ready.keys() - files.flagged_children(self.spark, pending, _APPLIED).keys():
-            self._swap_in(f"{pending}/{name}")
-            files.touch(self.spark, f"{pending}/{name}/{_APPLIED}")
-            log.warning("Finished a stopped write; %s/%s can be deleted", pending, name)
+        begun = files.flagged_children(self.spark, pending, _READY) if self.partition_by else {}
+        finished = files.flagged_children(self.spark, pending, _APPLIED) if begun else {}
+        return [f"{pending}/{name}" for name in begun if name not in finished]
 
     @contextmanager
     def _new_stage(self) -> Iterator[str]:
         """A working folder that is removed again, unless a swap from it is unfinished."""
+        self.recover()
         stage = f"{self.location}/{_PENDING}/{uuid.uuid4().hex}"
         try:
             yield stage
@@ -185,34 +239,91 @@ class Table:
             if not files.exists(self.spark, f"{stage}/{_READY}"):
                 files.remove(self.spark, stage)
 
-    def _apply(self, stage: str) -> None:
+    def _part(self, stage: str, name: str) -> "Table":
+        return replace(self, location=f"{stage}/{name}", redirect=None)
+
+    def _plan(self, stage: str) -> _Plan:
+        return _Plan(**json.loads(files.read_text(self.spark, f"{stage}/{_PLAN}")))
+
+    def _swap(self, stage: str, plan: _Plan) -> None:
+        files.write_text(self.spark, f"{stage}/{_PLAN}", json.dumps(asdict(plan)))
+        self._check_fences()
         files.touch(self.spark, f"{stage}/{_READY}")
-        self._swap_in(stage)
+        self._finish(stage, plan)
         files.remove(self.spark, f"{stage}/{_READY}")
 
-    def _stage(self, rows: DataFrame, keys: Sequence[str], stage: str) -> int:
-        """Write the given rows, and the stored rows that their partitions keep."""
-        conform(rows, self.schema).write.parquet(f"{stage}/given")
-        given = self._scan(f"{stage}/given")
-        touched = dict(given.groupBy(self.partition_by[0]).count().collect())
-        if touched and not set(keys) <= set(self.partition_by):
-            kept = self.read_partitions(list(touched)).join(given, list(keys), "left_anti")
-            kept.write.parquet(f"{stage}/kept")
-        return sum(touched.values())
-
-    def _swap_in(self, stage: str) -> None:
-        names = files.children(self.spark, stage)
-        if _PLAN not in names:
-            parts = {"given", "kept"}.intersection(names)
-            self.replace_partitions(self._scan(*[f"{stage}/{part}" for part in parts]))
+    def _finish(self, stage: str, plan: _Plan) -> None:
+        """If this fails on the way, readers stay with the stage, which has all their rows."""
+        if self.redirect:
+            self.redirect(self)
+        self._change_folders(stage, plan)
+        files.touch(self.spark, f"{stage}/{_APPLIED}")
+        if self.redirect:
+            self.redirect(self)
+
+    def _change_folders(self, stage: str, plan: _Plan) -> None:
+        if not plan.retired:
+            own, rows = replace(self, redirect=None), self._part(stage, _NEW).read()
+            write = own.replace_partitions if plan.merge_files else own.write_arranged
+            write(rows)
             return
-        plan = json.loads(files.read_text(self.spark, f"{stage}/{_PLAN}"))
-        copy, stored = replace(self, location=f"{stage}/copy"), set(self.partitions())
-        self.move_partitions(sorted(stored.intersection(plan["emptied"])), plan["retired"])
+        copy, stored = self._part(stage, _MOVED), set(self.partitions())
+        self.move_partitions(sorted(stored.intersection(plan.emptied)), plan.retired)
         for value in copy.partitions():
-            self.move_partitions([value] if value in stored else [], plan["retired"])
+            self.move_partitions([value] if value in stored else [], plan.retired)
             copy.move_partitions([value], self.location)
 
+    def _check_fences(self) -> None:
+        for fence in self.fences:
+            fence()
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = conform(rows, self.schema)
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            # Unlike a repartition, this splits a large partition over many writing tasks.
+            return rows.hint("rebalance", *self.partition_by)
+        return rows.repartition(*self.partition_by)
+
+    def _write(self, rows: DataFrame, mode: str = "overwrite") -> int:
+        self._check_fences()
+        written = Observation()
+        (
+            rows.observe(written, F.count(F.lit(1)).alias("rows"))
+            .sortWithinPartitions(*self.partition_by, *self.sort_by)
+            .write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            .options(**self._bloom_options())
+            .parquet(self.location, partitionBy=list(self.partition_by), compression="snappy")
+        )
+        return written.get.get("rows", 0)
+
+    def _bloom_options(self) -> dict[str, object]:
+        """Parquet keeps the least of twelve sizes that suffices, so small files stay small."""
+        options = {"adaptive.enabled": True}
+        for column in self.bloom_filters:
+            options |= {f"enabled#{column}": True, f"candidates.number#{column}": 12}
+        return {f"parquet.bloom.filter.{name}": value for name, value in options.items()}
+
+    def _move(self, names: Sequence[str], target: str) -> None:
+        for name in names:
+            self._check_fences()
+            files.move(self.spark, f"{self.location}/{name}", f"{target}/{name}")
+
+    def _folders(self, values: Sequence[int] | None = None, levels: int | None = None) -> list[str]:
+        """Relative paths of the partitions, for all or some first-level ``values``."""
+
+        def within(folder: str, column: str) -> list[str]:
+            names = files.children(self.spark, f"{self.location}/{folder}")
+            return [folder + name for name in names if name.startswith(f"{column}=")]
+
+        found = within("", self.partition_by[0])
+        if values is not None:
+            found = sorted(set(found).intersection(map(self.partition_name, values)))
+        for column in self.partition_by[1:levels]:
+            found = [name for folder in found for name in within(f"{folder}/", column)]
+        return found
+
     def _scan(self, *paths: str, **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).options(**options)
         rows = reader.parquet(*paths)

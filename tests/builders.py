@@ -116,6 +116,12 @@ def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def all_files(location: str) -> dict[Path, int]:
+    """Every file but the leases, with the time of its last change."""
+    found = (path for path in Path(location).rglob("*") if "leases" not in path.parts)
+    return {path: path.stat().st_mtime_ns for path in found if path.is_file()}
+
+
 def data_files(location: str) -> set[Path]:
     """The Parquet files that a reader of the folder would see."""
     root = Path(location)

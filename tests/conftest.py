@@ -44,5 +44,5 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    """An empty lake, at a path with characters that need quoting."""
-    return Lake(spark, str(tmp_path / "it's a lake"), f"test_{uuid.uuid4().hex}")
+    """An empty lake, at a path with characters that need quoting. Writers wait for no reader."""
+    return Lake(spark, str(tmp_path / "it's a lake"), f"test_{uuid.uuid4().hex}", reader_seconds=0)

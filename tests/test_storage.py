@@ -44,6 +44,22 @@ def test_a_large_partition_is_written_by_many_tasks(spark, lake):
     assert len(data_files(table.location)) > 3
 
 
+def test_ticker_filters_skip_the_row_groups_that_lack_a_ticker(spark, lake):
+    # Every file spans all tickers but holds a quarter of them, so min and max are of no use.
+    rows = frame(spark, [bar(f"T{n:04}", 20240101 + n % 4) for n in range(4000)])
+    scanned, sizes = [], []
+    for wanted in (False, True):
+        replace(lake, ticker_filters=wanted).raw.replace_partitions(rows)
+        lake.publish_raw()
+        found = lake.scan_raw().where("ticker = 'T2000'")
+        assert len(found.collect()) == 1
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        sizes.append(sum(path.stat().st_size for path in data_files(lake.raw.location)))
+    assert scanned == [4000, 1000]
+    assert sizes[1] - sizes[0] < 3 * 4000
+
+
 def test_history_read_in_place_cannot_be_overwritten(spark, lake):
     frame(spark, TWO_RUNS).write.parquet(lake.path("history"))
     borrowed = replace(lake, raw_history=lake.path("history"))
