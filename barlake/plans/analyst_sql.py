@@ -2,17 +2,18 @@
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlake.plans.statements import Parameters, overlap, written_folders
 from barlake.plans.transform import published_raw
 from barlake.schemas import CLIENT_NAMES, RAW_STOCKS, REFINED_STOCKS
-from barlake.storage.catalog import create_database, quoted
+from barlake.storage import files
+from barlake.storage.catalog import create_database, publish_view, quoted
 from barlake.storage.lake import RAW_TABLE, REFINED_TABLE, WAREHOUSE_FOLDER, Lake
 from barlake.storage.table import Table
 
@@ -23,6 +24,10 @@ RESULTS_FOLDER = "results"
 _ORDERS_ROWS = re.compile(r"\bORDER\b", re.IGNORECASE)
 
 
+class ReadOnlyError(PermissionError):
+    """A statement could write, and was to be run only if it reads. Nothing has been changed."""
+
+
 @dataclass(frozen=True)
 class Result:
     """A stored answer. Its rows lie in order within each file, and the files by their names."""
@@ -51,45 +56,67 @@ class Result:
 def run_sql(
     lake: Lake,
     statement: str,
-    parameters: Mapping[str, Any] | Sequence[Any] | None = None,
+    parameters: Parameters = None,
     client_names: bool = False,
+    read_only: bool = False,
 ) -> Result | None:
     """Answer a statement and store its result, if it has one, in a new folder below ``results/``.
 
     The statement can name ``raw_stocks`` and ``refined_stocks``. Spark binds ``:name`` or ``?``
     parameters as values, so they are never read as SQL. With ``client_names``, the tables' columns
     go by names such as ``Close`` and ``tradedVolume``.
+
+    A statement that can change one of the two tables is a writer like any job: it takes that
+    table's lease, or raises ``BusyError``. One that only reads is never refused. With
+    ``read_only``, a statement that can write anywhere raises ``ReadOnlyError``.
     """
     published_raw(lake)
     lake.publish_refined()
     database = publish_client_views(lake) if client_names else lake.database
-    catalog = lake.spark.catalog
-    own_database = catalog.currentDatabase()
-    catalog.setCurrentDatabase(quoted(database))
-    try:
-        answer = lake.spark.sql(statement, args=parameters)
-    finally:
-        catalog.setCurrentDatabase(quoted(own_database))
-    if not answer.columns:
-        return None
-    table = lake.store(RESULTS_FOLDER, answer.toDF(*_distinct_names(answer.columns)))
+    written = written_folders(lake.spark, statement, parameters, database)
+    if written and read_only:
+        raise ReadOnlyError("The statement can write, and only reading is allowed")
+
+    with lake.writing(*tables_within(lake, written)):
+        answer = _in_database(lake.spark, database, statement, parameters)
+        if not answer.columns:
+            return None
+        table = lake.store(RESULTS_FOLDER, answer.toDF(*_distinct_names(answer.columns)))
     log.info("Stored the result in %s", table.location)
     return Result(table, bool(_ORDERS_ROWS.search(statement)))
 
 
+def tables_within(lake: Lake, folders: set[str]) -> list[str]:
+    """The lake's tables that a change of these folders can affect."""
+    return [
+        name
+        for name, table in lake.tables.items()
+        if any(overlap(folder, files.qualified(lake.spark, table.location)) for folder in folders)
+    ]
+
+
 def publish_client_views(lake: Lake) -> str:
     """Show both published tables under ``CLIENT_NAMES`` in a second database; return its name."""
     database = f"{lake.database}_client"
     create_database(lake.spark, database, lake.path(WAREHOUSE_FOLDER))
     for name, schema in ((RAW_TABLE, RAW_STOCKS), (REFINED_TABLE, REFINED_STOCKS)):
         columns = ", ".join(f"{own} AS {CLIENT_NAMES.get(own, own)}" for own in schema.names)
-        lake.spark.sql(
-            f"CREATE OR REPLACE VIEW {quoted(database, name)} AS "
-            f"SELECT {columns} FROM {lake.table_name(name)}"
-        )
+        query = f"SELECT {columns} FROM {lake.table_name(name)}"
+        publish_view(lake.spark, quoted(database, name), query)
     return database
 
 
+def _in_database(
+    spark: SparkSession, database: str, statement: str, parameters: Parameters
+) -> DataFrame:
+    own_database = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(quoted(database))
+    try:
+        return spark.sql(statement, args=parameters)
+    finally:
+        spark.catalog.setCurrentDatabase(quoted(own_database))
+
+
 def _distinct_names(names: Sequence[str]) -> list[str]:
     """A result may repeat a column name, but a Parquet file may not."""
     distinct: dict[str, str] = {}
