@@ -1,42 +1,29 @@
 """Bring the refined table up to date from new raw partitions, without refining all history again.
 
-A changed bar alters its own indicators, those of the next ``ATR_LENGTH`` bars of its ticker, and
-the totals of its old and new sector that day. A small table lists each ticker's trade dates, so
-only the dates within that reach are read, however old a correction or however new a ticker is.
-The dates that change are written once, and the result equals refining the raw table from scratch.
+A small table lists each ticker's trade dates, so only the dates that the new bars can reach are
+read, however old a correction or however new a ticker is. Only the dates that change are written,
+and the result equals refining the raw table from scratch.
 """
 
 import logging
-import re
-import zlib
-from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from barlake.functions.dates import run_date_or_today
-from barlake.operators.indicators import ATR_LENGTH, last_bars, with_atr
-from barlake.operators.refinement import as_bars, as_refined, refine
-from barlake.operators.relational import broadcast_if_small, distinct_dates
-from barlake.operators.sectors import has_few_sectors, with_sector_share
+from barlake.operators.refinement import refine
+from barlake.operators.relational import distinct_dates
 from barlake.operators.versions import BAR_VALUES, current_bars
+from barlake.plans import ledger
+from barlake.plans.ledger import Increment
+from barlake.plans.patching import dates_by_ticker, differing, patched_dates, stored_bars
 from barlake.plans.transform import published_raw
-from barlake.schemas import BAR_KEY, BIGINT, INT, STRING, declare, local_rows
-from barlake.storage import files
 from barlake.storage.lake import REFINED_TABLE, Lake
 from barlake.storage.scratch import cached, checkpoint
-from barlake.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-APPLIED_RUNS = declare(dataproc=INT, files_crc=BIGINT, increment=INT)
-TRADE_DATES = declare(ticker=STRING, days=ArrayType(INT), slot=INT)
-
-_KEY = list(BAR_KEY)
-_INDICATORS = ("tr", "atr")
-
 
 @dataclass(frozen=True)
 class IncrementReport:
@@ -46,19 +33,6 @@ class IncrementReport:
     rewritten_dates: tuple[int, ...] | None
 
 
-def applied_runs(lake: Lake) -> Table:
-    """The run dates that the refined table reflects, each with a checksum of its files' names.
-
-    A run that has left the raw table is recorded once more, without a checksum.
-    """
-    return Table(lake.spark, lake.path("audit/applied_runs"), APPLIED_RUNS, ("increment",))
-
-
-def trade_dates(lake: Lake) -> Table:
-    """Each ticker's sorted trade dates. Increments write two slots in turn."""
-    return Table(lake.spark, lake.path("audit/trade_dates"), TRADE_DATES, ("slot",), ("ticker",))
-
-
 def run_increment(
     lake: Lake, through: int | None = None, run_date: int | None = None
 ) -> IncrementReport:
@@ -70,51 +44,35 @@ def run_increment(
     ``retired/``. A marker alone changes nothing.
     """
     run_date = run_date_or_today(run_date)
-    with lake.writing(REFINED_TABLE):
-        raw, ledger = published_raw(lake), applied_runs(lake)
-        recorded = sorted(ledger.read().collect(), key=lambda row: row.increment)
-        increment = recorded[-1].increment + 1 if recorded else 0
-        applied = {row.dataproc: row.files_crc for row in recorded if lake.refined.exists()}
-        applied = {day: checksum for day, checksum in applied.items() if checksum is not None}
-        stored = _run_checksums(lake, raw)
+    with lake.writing(REFINED_TABLE) as lake:
+        raw, increment = published_raw(lake), Increment.next(lake)
+        applied, stored = increment.applied, ledger.run_checksums(lake, raw)
         pending = [day for day in stored if day not in applied and day <= (through or day)]
         redone = [day for day, checksum in applied.items() if stored.get(day) != checksum]
-        started = f"{ledger.location}/_STARTED_{increment}"
-        interrupted = files.exists(lake.spark, started)
+        interrupted = increment.was_interrupted()
         if not (pending or redone or interrupted):
             return IncrementReport((), ())
 
-        files.touch(lake.spark, started)
-        lake.refined.recover()
-        raw = raw.where(F.col("dataproc").isin([*applied, *pending]))
+        increment.begin()
+        used = {day: stored[day] for day in [*applied, *pending] if day in stored}
+        raw = raw.where(F.col("dataproc").isin(list(used)))
         if redone or interrupted or not applied:
             rewritten = _rebuild(lake, raw, increment, run_date)
         else:
             # Older runs cannot outrank the new ones. Later ones can, if a run was backfilled.
             new_raw = raw.where(F.col("dataproc") >= pending[0])
             rewritten = _patch(lake, new_raw, increment, run_date)
-        lake.publish_refined()
+            used = (ledger.reflected_runs(lake) or {}) | used
+        lake.publish_refined(rewritten)
 
         runs = tuple(sorted([*pending, *redone]))
-        entries = [(day, stored.get(day), increment) for day in runs]
-        ledger.replace_partitions(local_rows(lake.spark, APPLIED_RUNS, entries))
-        files.remove(lake.spark, started)
+        ledger.record_reflected_runs(lake, used)
+        increment.finish({day: stored.get(day) for day in runs or used})
         log.info("Applied %d runs", len(runs))
         return IncrementReport(runs, rewritten)
 
 
-def _run_checksums(lake: Lake, raw: DataFrame) -> dict[int, int]:
-    """By run date, a number that changes when the run is written again: every write renames."""
-    if not lake.raw.partition_by:
-        return dict.fromkeys(distinct_dates(raw, "dataproc"), 0)
-    checksums = defaultdict(int)
-    for path in raw.inputFiles():
-        day, name = re.search(r"/dataproc=(\d+)/([^/]+)$", path).groups()
-        checksums[int(day)] ^= zlib.crc32(name.encode())
-    return dict(sorted(checksums.items()))
-
-
-def _rebuild(lake: Lake, raw: DataFrame, increment: int, run_date: int) -> None:
+def _rebuild(lake: Lake, raw: DataFrame, increment: Increment, run_date: int) -> None:
     refined, rows = lake.refined, refine(raw, run_date)
     before = refined.partitions()
     if before and len(refined.partition_by) > 1:
@@ -124,79 +82,23 @@ def _rebuild(lake: Lake, raw: DataFrame, increment: int, run_date: int) -> None:
     else:
         refined.replace_partitions(rows)
         emptied = set(before).difference(distinct_dates(raw, "datatrade") if before else ())
-        refined.move_partitions(sorted(emptied), lake.retirement())
-    _store_dates(lake, _dates_by_ticker(raw), increment)
+        refined.retire_partitions(sorted(emptied), lake.retirement())
+    increment.store_dates(dates_by_ticker(raw))
 
 
-def _patch(lake: Lake, new_raw: DataFrame, increment: int, run_date: int) -> tuple[int, ...]:
+def _patch(lake: Lake, new_raw: DataFrame, increment: Increment, run_date: int) -> tuple[int, ...]:
     """Rewrite the trade dates that these raw rows affect, and return them."""
     refined = lake.refined
     with cached(current_bars(new_raw, *BAR_VALUES)) as arrived:
-        known = trade_dates(lake).read_partitions([(increment - 1) % 2]).select("ticker", "days")
-        both = known.join(_dates_by_ticker(arrived).toDF("ticker", "new_days"), "ticker", "full")
-        days = F.array_union(*(F.coalesce(name, F.array()) for name in ("days", "new_days")))
-        _store_dates(lake, both.select("ticker", F.sort_array(days).alias("days")), increment)
-
-        def packed(bars: DataFrame) -> DataFrame:
-            return bars.select(*_KEY, F.struct(*BAR_VALUES).alias("values"))
-
-        stored = _stored_bars(refined, distinct_dates(arrived, "datatrade"))
-        changed = packed(arrived).join(packed(stored), [*_KEY, "values"], "left_anti")
-        changed = checkpoint(changed.select(*_KEY, "values.*"))
-
-    context = _context(refined, changed, trade_dates(lake).read_partitions([increment % 2]))
-    patches = checkpoint(_recomputed(changed, context))
-    dates = distinct_dates(patches, "datatrade")
+        new_days = dates_by_ticker(arrived).toDF("ticker", "new_days")
+        both = increment.dates_before().join(new_days, "ticker", "full")
+        merged = F.array_union(*(F.coalesce(name, F.array()) for name in ("days", "new_days")))
+        days = increment.store_dates(both.select("ticker", F.sort_array(merged).alias("days")))
+        stored = stored_bars(refined, distinct_dates(arrived, "datatrade"))
+        changed = checkpoint(differing(arrived, stored))
+
+    dates, rows = patched_dates(refined, days, run_date, changed)
     if dates:
-        stored = _stored_bars(refined, dates)
-        untouched = stored.join(broadcast_if_small(patches.select(*_KEY)), _KEY, "left_anti")
-        few_sectors = has_few_sectors(stored.unionByName(patches))
-        bars = with_sector_share(untouched.unionByName(patches), few_sectors=few_sectors)
-        refined.replace_partitions(as_refined(bars, run_date))
+        refined.replace_partitions(rows)
     log.info("Rewrote %d trade dates", len(dates))
     return tuple(dates)
-
-
-def _dates_by_ticker(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("ticker").agg(F.sort_array(F.collect_set("datatrade")).alias("days"))
-
-
-def _store_dates(lake: Lake, dates: DataFrame, increment: int) -> None:
-    trade_dates(lake).write_arranged(dates.withColumn("slot", F.lit(increment % 2)))
-
-
-def _context(refined: Table, changed: DataFrame, dates: DataFrame) -> DataFrame:
-    """The stored bars from ``ATR_LENGTH`` bars before each changed one to as many after it."""
-    changes = changed.groupBy("ticker").agg(F.collect_list("datatrade").alias("changes"))
-
-    def around(day: Column) -> Column:
-        place = F.array_position("days", day)
-        first = F.greatest(place - ATR_LENGTH, F.lit(1))
-        return F.slice("days", first.cast(INT), (place + ATR_LENGTH - first + 1).cast(INT))
-
-    reach = F.array_distinct(F.flatten(F.transform("changes", around)))
-    wanted = changes.join(dates, "ticker").select("ticker", F.explode(reach).alias("datatrade"))
-    wanted = checkpoint(wanted)
-    stored = _stored_bars(refined, distinct_dates(wanted, "datatrade"))
-    return stored.join(broadcast_if_small(wanted), _KEY, "left_semi")
-
-
-def _recomputed(changed: DataFrame, context: DataFrame) -> DataFrame:
-    """The changed bars and those after them whose indicators change, with the new indicators."""
-    is_changed = F.col("is_changed")
-    unchanged = context.join(changed, _KEY, "left_anti").withColumns(
-        {"is_changed": F.lit(False), "stored": F.struct(*_INDICATORS)}
-    )
-    bars = changed.withColumn("is_changed", F.lit(True)).unionByName(
-        unchanged.drop(*_INDICATORS), allowMissingColumns=True
-    )
-    return (
-        with_atr(bars)
-        .withColumn("in_reach", F.max(is_changed).over(last_bars(ATR_LENGTH + 1)))
-        .where(F.col("in_reach") & ~F.struct(*_INDICATORS).eqNullSafe(F.col("stored")))
-        .select(*_KEY, *BAR_VALUES, *_INDICATORS)
-    )
-
-
-def _stored_bars(refined: Table, dates: list[int]) -> DataFrame:
-    return as_bars(refined.read_partitions(dates)).select(*_KEY, *BAR_VALUES, *_INDICATORS)

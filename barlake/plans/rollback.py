@@ -2,6 +2,10 @@
 
 A withdrawn run's partition, with its marker, is moved below ``withdrawn/`` rather than deleted. It
 can be inspected there, and it tells a repeated or restarted rollback which bars the run held.
+
+Only those bars are settled again, from the runs that the refined table was made from, so a rollback
+never publishes a run that a transform left out. Whole rows are read only within their reach. Where
+increments keep the table, the rollback is one of them; elsewhere it has to scan the refined keys.
 """
 
 import logging
@@ -12,9 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import run_date_or_today
-from barlake.operators.refinement import refine
+from barlake.operators.relational import broadcast_if_small, distinct_dates
+from barlake.operators.versions import BAR_VALUES, current_bars
+from barlake.plans import ledger
+from barlake.plans.ledger import Increment
+from barlake.plans.patching import dates_by_ticker, differing, patched_dates, stored_bars
 from barlake.plans.transform import published_raw
-from barlake.schemas import BAR_KEY, RAW_STOCKS, REFINED_STOCKS, local_rows
+from barlake.schemas import BAR_KEY, RAW_STOCKS, REFINED_STOCKS
 from barlake.storage import files
 from barlake.storage.lake import RAW_TABLE, REFINED_TABLE, Lake
 from barlake.storage.scratch import checkpoint
@@ -32,8 +40,8 @@ class RollbackReport:
     """The runs that this start moved out of the raw table, and what it did to refined rows."""
 
     withdrawn_runs: tuple[int, ...]
-    rows_deleted: int
-    rows_changed: int
+    rows_deleted: int = 0
+    rows_changed: int = 0
 
 
 def withdraw_runs(
@@ -49,52 +57,96 @@ def withdraw_runs(
     run_date = run_date_or_today(run_date)
     if not lake.raw.partition_by:
         raise ValueError(f"{lake.raw.location} is read in place and cannot lose runs")
-    with lake.writing(RAW_TABLE), lake.writing(REFINED_TABLE):
-        runs = tuple(sorted(set(run_dates) & set(lake.raw.partitions())))
-        lake.raw.move_partitions(runs, lake.new_folder(WITHDRAWN_FOLDER))
-        fresh = refine(published_raw(lake), run_date)
-        report = RollbackReport(runs, *_repair(lake, fresh, _withdrawn_rows(lake, run_dates)))
+    with lake.writing(RAW_TABLE, REFINED_TABLE) as lake:
+        runs = sorted(set(run_dates) & set(lake.raw.partitions()))
+        lake.raw.retire_partitions(runs, lake.new_folder(WITHDRAWN_FOLDER))
+        raw, folders = published_raw(lake), _withdrawn_folders(lake, run_dates)
+        counts = ()
+        if folders and lake.refined.exists():
+            withdrawn = lake.spark.read.schema(RAW_STOCKS).parquet(*folders)
+            counts = _repair(lake, raw, withdrawn, run_dates, run_date)
         lake.publish_refined()
+    report = RollbackReport(tuple(runs), *counts)
     log.info("Rolled back: %s", report)
     return report
 
 
-def _withdrawn_rows(lake: Lake, run_dates: Sequence[int]) -> DataFrame:
-    spark, parent = lake.spark, lake.path(WITHDRAWN_FOLDER)
-    folders = [
+def _withdrawn_folders(lake: Lake, run_dates: Sequence[int]) -> list[str]:
+    parent = lake.path(WITHDRAWN_FOLDER)
+    return [
         files.escape_glob(f"{parent}/{rollback}/dataproc={day}")
         for day in set(run_dates)
-        for rollback in files.flagged_children(spark, parent, f"dataproc={day}")
+        for rollback in files.flagged_children(lake.spark, parent, f"dataproc={day}")
     ]
-    if not folders:
-        return local_rows(spark, RAW_STOCKS)
-    return spark.read.schema(RAW_STOCKS).parquet(*folders)
 
 
-def _repair(lake: Lake, fresh: DataFrame, withdrawn: DataFrame) -> tuple[int, int]:
-    """Make the stored rows equal the fresh ones. Returns how many were deleted and changed."""
+def _repair(
+    lake: Lake, raw: DataFrame, withdrawn: DataFrame, run_dates: Sequence[int], run_date: int
+) -> tuple[int, int]:
+    """Settle the withdrawn rows' bars again. Returns how many rows were deleted and changed."""
+    refined, reflected = lake.refined, ledger.reflected_runs(lake)
+    usable = F.col("dataproc").isin(_usable_runs(lake, raw, reflected))
+    changed, deleted = _settled_again(lake, raw.where(usable), withdrawn)
+
+    increment = Increment.next(lake)
+    undone = increment.applied.keys() & set(run_dates)
+    is_increment = undone and increment.applied == reflected and not increment.was_interrupted()
+    if is_increment:
+        increment.begin()
+        days = increment.store_dates(_without(increment.dates_before(), deleted))
+    else:
+        tickers = broadcast_if_small(changed.select("ticker").union(deleted.select("ticker")))
+        keys = refined.read().select(*_KEY).join(tickers, "ticker", "left_semi")
+        days = checkpoint(_without(dates_by_ticker(keys), deleted))
+
+    counts = _store_edits(lake, *patched_dates(refined, days, run_date, changed, deleted))
+    if reflected and reflected.keys() & set(run_dates):
+        remaining = {day: checksum for day, checksum in reflected.items() if day not in run_dates}
+        ledger.record_reflected_runs(lake, remaining)
+    if is_increment:
+        increment.finish(dict.fromkeys(undone))
+    return counts
+
+
+def _usable_runs(lake: Lake, raw: DataFrame, reflected: dict[int, int] | None) -> list[int]:
+    """The refined runs, unless an unfinished one has replaced them. Failing that, the committed."""
+    committed = lake.commits()
+    if reflected is None:
+        return list(committed)
+    stored = ledger.run_checksums(lake, raw)
+    return [day for day in reflected if stored.get(day) == reflected[day] or day in committed]
+
+
+def _settled_again(lake: Lake, raw: DataFrame, withdrawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Among the refined bars that were withdrawn: those with other values now, and those gone."""
+    keys = checkpoint(withdrawn.select(*_KEY).distinct())
+    dates, keys = distinct_dates(keys, "datatrade"), broadcast_if_small(keys)
+    stored = checkpoint(stored_bars(lake.refined, dates).join(keys, _KEY, "left_semi"))
+    versions = raw.where(F.col("datatrade").isin(dates)).join(keys, _KEY, "left_semi")
+    remaining = checkpoint(current_bars(versions, *BAR_VALUES).join(stored, _KEY, "left_semi"))
+    deleted = stored.select(*_KEY).join(remaining, _KEY, "left_anti")
+    return checkpoint(differing(remaining, stored)), checkpoint(deleted)
+
+
+def _without(days: DataFrame, deleted: DataFrame) -> DataFrame:
+    gone = dates_by_ticker(deleted).toDF("ticker", "gone")
+    remaining = F.array_except("days", F.coalesce("gone", F.array()))
+    return days.join(gone, "ticker", "left").select("ticker", remaining.alias("days"))
+
+
+def _store_edits(lake: Lake, dates: list[int], fresh: DataFrame) -> tuple[int, int]:
+    """Make these dates' rows equal the fresh ones. Rows that already do keep their stamp."""
     refined = lake.refined
-    refined.recover()
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        stamp = F.col("dataproc").alias(f"{name}_run")
-        return rows.select(*_KEY, F.struct(*_VALUES).alias(name), stamp)
-
-    suspects = withdrawn.select(*_KEY, F.lit(True).alias("was_withdrawn")).distinct()
-    compared = packed(refined.read(), "old").join(packed(fresh, "new"), _KEY, "full")
-    # A bar that left the raw table in any other way stays, as it does in the transform.
-    deleted = F.col("new").isNull() & F.col("was_withdrawn").isNotNull()
-    changed = F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))
-    edits = compared.join(suspects, _KEY, "left").where(deleted | changed)
-    edits = checkpoint(edits.select(*_KEY, "new", "new_run"))
+    old = refined.read_partitions(dates).select(*_KEY, F.struct(*_VALUES).alias("old"))
+    new = fresh.select(*_KEY, F.struct(*_VALUES).alias("new"), "dataproc")
+    edits = old.join(new, _KEY, "left").where(~F.col("new").eqNullSafe(F.col("old")))
+    edits = checkpoint(edits.drop("old"))
 
     tallies = edits.groupBy("datatrade").agg(F.count("*"), F.count("new")).collect()
-    corrected = edits.where(F.col("new").isNotNull())
-    corrected = corrected.select(*_KEY, "new.*", F.col("new_run").alias("dataproc"))
-    kept = refined.read_partitions([day for day, *_ in tallies]).join(edits, _KEY, "left_anti")
-    if tallies:
-        rows = kept.unionByName(corrected)
-        with refined.staging(lake.retirement(), [day for day, *_ in tallies]) as copy:
-            copy.replace_partitions(rows)
+    if edited := [day for day, *_ in tallies]:
+        corrected = edits.where(F.col("new").isNotNull()).select(*_KEY, "new.*", "dataproc")
+        kept = refined.read_partitions(edited).join(edits, _KEY, "left_anti")
+        with refined.staging(lake.retirement(), edited) as copy:
+            copy.replace_partitions(kept.unionByName(corrected))
     rows_changed = sum(count for *_, count in tallies)
     return sum(count for _, count, _ in tallies) - rows_changed, rows_changed

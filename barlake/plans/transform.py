@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from barlake.functions.dates import run_date_or_today
 from barlake.operators.refinement import refine
+from barlake.plans import ledger
 from barlake.schemas import BAR_KEY, INT, declare, local_rows
 from barlake.storage.lake import REFINED_TABLE, Lake
 
@@ -34,9 +35,11 @@ def run_transform(
     Raises ``BusyError`` at once if another job is writing the refined table.
     """
     run_date = run_date_or_today(run_date)
-    with lake.writing(REFINED_TABLE):
+    with lake.writing(REFINED_TABLE) as lake:
         raw = published_raw(lake)
-        return _transform(lake, raw if only is None else raw.where(only), run_date)
+        if only is None:
+            return _transform(lake, raw, run_date)
+        return _transform(lake, raw.where(only), run_date, ledger.reflected_runs(lake))
 
 
 def run_committed_transform(
@@ -47,7 +50,7 @@ def run_committed_transform(
     ``commits`` lists them in a ``dataproc`` column; by default the lake's own markers do.
     """
     run_date = run_date_or_today(run_date)
-    with lake.writing(REFINED_TABLE):
+    with lake.writing(REFINED_TABLE) as lake:
         if commits is None:
             commits = local_rows(lake.spark, declare(dataproc=INT), zip(lake.commits()))
         raw = published_raw(lake)
@@ -70,16 +73,23 @@ def published_raw(lake: Lake) -> DataFrame:
 
 def store_refined(lake: Lake, rows: DataFrame) -> TransformReport:
     """Upsert refined rows by trade date and ticker, then publish the table."""
-    with lake.writing(REFINED_TABLE):
+    with lake.writing(REFINED_TABLE) as lake:
         return _published(lake, rows, lake.refined.upsert(rows, BAR_KEY))
 
 
-def _transform(lake: Lake, raw: DataFrame, run_date: int) -> TransformReport:
-    """Write the rows once, unless their dates hold bars that have left the raw table."""
+def _transform(
+    lake: Lake, raw: DataFrame, run_date: int, other_runs: dict[int, int] | None = None
+) -> TransformReport:
+    """Merge the rows with stored ones only if their dates hold bars that ``raw`` lacks."""
     refined, rows = lake.refined, refine(raw, run_date)
+    runs = ledger.run_checksums(lake, raw) if lake.raw.partition_by else None
     if refined.is_covered_by(raw.select(*BAR_KEY)):
-        return _published(lake, rows, refined.replace_partitions(rows))
-    return _published(lake, rows, refined.upsert(rows, BAR_KEY))
+        count = refined.replace_partitions(rows)
+    else:
+        count = refined.upsert(rows, BAR_KEY)
+    if runs is not None:
+        ledger.record_reflected_runs(lake, (other_runs or {}) | runs)
+    return _published(lake, rows, count)
 
 
 def _published(lake: Lake, rows: DataFrame, count: int) -> TransformReport:

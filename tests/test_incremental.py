@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import keys_between
 from barlake.operators.refinement import refine
-from barlake.plans import incremental
+from barlake.plans import incremental, ledger
 from barlake.plans.incremental import run_increment
 from barlake.storage.table import Table
 from tests.builders import bar, data_files, frame, values
@@ -59,7 +59,7 @@ def test_unchanged_refetches_and_repeats_rewrite_nothing(loaded):
     assert run_increment(loaded, run_date=RUN_DATE).rewritten_dates == ()
     assert run_increment(loaded, run_date=RUN_DATE).applied_runs == ()
     assert data_files(loaded.refined.location) == stored
-    assert values(incremental.applied_runs(loaded).read(), "dataproc") == [(20240421,), (20240501,)]
+    assert values(ledger.applied_runs(loaded).read(), "dataproc") == [(20240421,), (20240501,)]
 
 
 def test_a_backfilled_run_does_not_outrank_later_ones(loaded):
@@ -121,7 +121,7 @@ def test_an_increment_stopped_before_it_was_recorded_is_applied_again(loaded, mo
     write = Table.replace_partitions
 
     def stop_at_the_record(table, rows):
-        if table.schema == incremental.APPLIED_RUNS:
+        if table.schema == ledger.APPLIED_RUNS:
             raise InterruptedError
         return write(table, rows)
 

@@ -2,13 +2,14 @@ from dataclasses import replace
 
 import pytest
 
-from barlake.operators.refinement import refine
+from barlake.functions.dates import keys_between
+from barlake.operators.refinement import refine, stamp
 from barlake.plans import maintenance
 from barlake.plans.incremental import run_increment
 from barlake.plans.rollback import RollbackReport, withdraw_runs
-from barlake.plans.transform import run_transform
+from barlake.plans.transform import run_committed_transform, run_transform
 from barlake.storage.table import Table
-from tests.builders import bar, data_files, frame, values
+from tests.builders import all_files, bar, data_files, frame, values
 from tests.compare import assert_same_rows
 
 RUN_DATE, BAD_RUN = 20240201, 20240110
@@ -73,3 +74,50 @@ def test_withdrawing_every_run_empties_the_lake_and_increments_go_on(spark, load
     maintenance.import_history(loaded, frame(spark, GOOD), commit=True)
     run_increment(loaded, run_date=RUN_DATE)
     assert_is_rolled_back(loaded)
+
+
+def test_a_run_that_the_transform_left_out_is_never_published(spark, loaded):
+    unfinished = [bar("A", 20240104, 999.0), bar("A", 20240109, 999.0), bar("NEW", 20240104)]
+    loaded.raw.replace_partitions(stamp(frame(spark, unfinished), 20240120))
+    run_committed_transform(loaded, RUN_DATE)
+    before = all_files(loaded.root)
+    assert withdraw_runs(loaded, [20200101], RUN_DATE) == RollbackReport((), 0, 0)
+    assert all_files(loaded.root) == before
+
+    loaded.commit(20240120)
+    withdraw_runs(loaded, [BAD_RUN], RUN_DATE)
+    assert_same_rows(loaded.scan_refined(), refine(frame(spark, GOOD), RUN_DATE))
+    assert withdraw_runs(loaded, [20240120], RUN_DATE) == RollbackReport((20240120,), 0, 0)
+
+
+def test_a_refined_run_that_an_unfinished_one_has_replaced_is_not_used(spark, loaded):
+    run_committed_transform(loaded, RUN_DATE)
+    loaded.raw.replace_partitions(frame(spark, [bar("A", 20240104, 999.0)]))
+    withdraw_runs(loaded, [BAD_RUN], RUN_DATE)
+    assert max(values(loaded.scan_refined(), "close_price")) == (12.0,)
+
+
+def test_only_dates_within_reach_are_read_and_the_next_increment_goes_on(spark, lake, monkeypatch):
+    days = keys_between(20230101, 20230310)
+    series = [bar("A", day, 10.0 + n * n % 7, dataproc=20240101) for n, day in enumerate(days)]
+    good = [row for n, row in enumerate(series) if n not in (30, 31, 35)]
+    good += [bar("B", day, dataproc=20240101) for day in days]
+    bad = [bar("A", days[n], 50.0, dataproc=BAD_RUN) for n in (25, 30, 31, 35)]
+    maintenance.import_history(lake, frame(spark, good + bad), commit=True)
+    run_increment(lake, run_date=RUN_DATE)
+
+    read, scanned = Table._scan, set()
+
+    def watched(table, *paths, **options):
+        scanned.update(paths if table.location == lake.refined.location else ())
+        return read(table, *paths, **options)
+
+    monkeypatch.setattr(Table, "_scan", watched)
+    assert withdraw_runs(lake, [BAD_RUN], RUN_DATE).rows_deleted == 3
+    assert scanned == set(map(lake.refined.partition_folder, days[11:51]))
+    assert_same_rows(lake.scan_refined(), refine(frame(spark, good), RUN_DATE))
+
+    late = bar("A", days[31], 20.0, dataproc=20240111)
+    maintenance.import_history(lake, frame(spark, [late]), commit=True)
+    assert run_increment(lake, run_date=RUN_DATE).rewritten_dates[0] == days[31]
+    assert_same_rows(lake.scan_refined(), refine(frame(spark, [*good, late]), RUN_DATE))
