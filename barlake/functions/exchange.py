@@ -11,10 +11,19 @@ from barlake.functions.dates import date_key
 
 @dataclass(frozen=True)
 class Exchange:
-    """The provider's symbol suffix and the UTC offset of an exchange; São Paulo by default."""
+    """The provider's symbol suffix and the time zone of an exchange; São Paulo's by default.
+
+    A ``zone`` such as ``America/Santiago`` takes the place of the fixed ``utc_offset``. It follows
+    daylight saving as it was at each time, so name one also for history from years that had it.
+    """
 
     suffix: str = ".SA"
     utc_offset: timedelta = timedelta(hours=-3)
+    zone: str | None = None
+
+    @property
+    def code(self) -> str:
+        return self.suffix.removeprefix(".")
 
     def symbol(self, ticker: Column) -> Column:
         """The name under which the provider knows a ticker."""
@@ -28,9 +37,19 @@ class Exchange:
         """A symbol of this exchange without its final suffix."""
         return F.left(symbol, F.length(symbol) - len(self.suffix))
 
+    def local_time(self, utc_time: Column) -> Column:
+        """What the exchange's clocks showed at a UTC time. The session's zone plays no part."""
+        if self.zone is None:
+            return utc_time + F.lit(self.utc_offset)
+        return F.convert_timezone(F.lit("UTC"), F.lit(self.zone), utc_time)
+
     def trade_date(self, utc_time: Column) -> Column:
         """The local date of a UTC time, as a date key."""
-        return date_key(utc_time + F.lit(self.utc_offset))
+        return date_key(self.local_time(utc_time))
+
+    def utc_offset_seconds(self, utc_time: Column) -> Column:
+        """Local time minus UTC, at a UTC time."""
+        return (self.local_time(utc_time) - utc_time).cast("int")
 
 
 EXCHANGE = Exchange()

@@ -1,15 +1,16 @@
 """One whole day of the lake, for a scheduler that starts a single job."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from barlake.functions.dates import run_date_or_today
-from barlake.plans.extract import ExtractReport, run_extract
+from barlake.plans.extract import TIME_LIMIT_SECONDS, ExtractReport, run_extract
 from barlake.plans.transform import TransformReport, run_transform
 from barlake.sources.providers import Provider
-from barlake.storage.lake import Lake
+from barlake.storage.lake import RAW_TABLE, REFINED_TABLE, Lake
 
 log = logging.getLogger(__name__)
 
@@ -21,14 +22,26 @@ class DayReport:
 
 
 def run_day(
-    lake: Lake, provider: Provider, lists: DataFrame, run_date: int | None = None
+    lake: Lake,
+    provider: Provider,
+    lists: DataFrame,
+    run_date: int | None = None,
+    time_limit: float | None = TIME_LIMIT_SECONDS,
+    on_commit: Callable[[ExtractReport], None] | None = None,
 ) -> DayReport:
-    """Run the extract and, once its marker exists, the transform."""
+    """Run the extract and, once its marker exists, the transform.
+
+    Both tables' leases are taken first, so a day that is refused has changed nothing.
+    ``time_limit`` is the extract's. ``on_commit`` hears of the new run even if the transform fails.
+    """
     run_date = run_date_or_today(run_date)
-    extract = run_extract(lake, provider, lists, run_date)
-    if not lake.is_committed(run_date):
-        raise RuntimeError(f"Run {run_date} has no completion marker; not starting the transform")
-    transform = run_transform(lake, run_date)
+    with lake.writing(RAW_TABLE, REFINED_TABLE) as lake:
+        extract = run_extract(lake, provider, lists, run_date, time_limit)
+        if not lake.is_committed(run_date):
+            raise RuntimeError(f"Run {run_date} has no completion marker; not transforming it")
+        if on_commit:
+            on_commit(extract)
+        transform = run_transform(lake, run_date)
     log.info(
         "Day %d: %d raw rows, %d refined rows",
         run_date,

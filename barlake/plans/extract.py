@@ -3,6 +3,9 @@
 The order is always data, table, partitions, marker. A run that stops on the way leaves no marker,
 and running it again replaces whatever it left behind. An extract that starts while another job is
 writing the raw table raises ``BusyError`` at once.
+
+A run that reaches its time limit has its Spark jobs cancelled and raises ``TimeLimitError``. It is
+not started again, writes no marker afterwards, and leaves the lease to the next extract.
 """
 
 import logging
@@ -22,6 +25,8 @@ from barlake.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+TIME_LIMIT_SECONDS = 30 * 60
+
 _LOGGED_EXAMPLES = 10
 
 
@@ -31,15 +36,23 @@ class EmptyBatchError(RuntimeError):
 
 @dataclass(frozen=True)
 class ExtractReport:
-    """``row_counts`` has the run dates that fetched a bar; ``missing`` the tickers left without."""
+    """``row_counts`` has the run dates that fetched a bar; ``missing`` the tickers left without.
+
+    ``timed_out_calls`` counts by run date the calls that missed their deadline, retries included.
+    """
 
     schema: StructType
     row_counts: dict[int, int]
     missing: DataFrame
+    timed_out_calls: dict[int, int]
 
 
 def run_extract(
-    lake: Lake, provider: Provider, lists: DataFrame, run_date: int | None = None
+    lake: Lake,
+    provider: Provider,
+    lists: DataFrame,
+    run_date: int | None = None,
+    time_limit: float | None = TIME_LIMIT_SECONDS,
 ) -> ExtractReport:
     """Fetch, store, publish and commit one run; today's unless ``run_date`` says otherwise.
 
@@ -47,34 +60,53 @@ def run_extract(
     than replace it with nothing.
     """
     run_date = run_date_or_today(run_date)
-    report = extract_runs(lake, provider, lists, [run_date])
+    report = extract_runs(lake, provider, lists, [run_date], time_limit)
     if not report.row_counts:
         raise EmptyBatchError(f"Run {run_date} fetched no bar")
     return report
 
 
 def resume(
-    lake: Lake, provider: Provider, lists: DataFrame, run_dates: Sequence[int]
+    lake: Lake,
+    provider: Provider,
+    lists: DataFrame,
+    run_dates: Sequence[int],
+    time_limit: float | None = TIME_LIMIT_SECONDS,
 ) -> ExtractReport:
     """Skip the run dates that are committed and do the others from the start."""
-    committed = lake.commits()
-    return extract_runs(lake, provider, lists, [day for day in run_dates if day not in committed])
+    with lake.writing(RAW_TABLE) as lake:
+        unfinished = [day for day in run_dates if not lake.is_committed(day)]
+        return extract_runs(lake, provider, lists, unfinished, time_limit)
 
 
 def backfill(
-    lake: Lake, provider: Provider, lists: DataFrame, first: int, last: int
+    lake: Lake,
+    provider: Provider,
+    lists: DataFrame,
+    first: int,
+    last: int,
+    time_limit: float | None = TIME_LIMIT_SECONDS,
 ) -> ExtractReport:
     """Make up for every calendar date in the range that has no raw partition."""
-    stored = set(lake.raw.partitions())
-    missed = [day for day in keys_between(first, last) if day not in stored]
-    return extract_runs(lake, provider, lists, missed)
+    with lake.writing(RAW_TABLE) as lake:
+        stored = set(lake.raw.partitions())
+        missed = [day for day in keys_between(first, last) if day not in stored]
+        return extract_runs(lake, provider, lists, missed, time_limit)
 
 
 def extract_runs(
-    lake: Lake, provider: Provider, lists: DataFrame, run_dates: Sequence[int]
+    lake: Lake,
+    provider: Provider,
+    lists: DataFrame,
+    run_dates: Sequence[int],
+    time_limit: float | None = TIME_LIMIT_SECONDS,
 ) -> ExtractReport:
-    """Do several runs in one pass. A date that fetches nothing gets no partition and no marker."""
-    with lake.writing(RAW_TABLE):
+    """Do several runs in one pass, which may take ``time_limit`` seconds for each of them.
+
+    A date that fetches nothing gets no partition and no marker.
+    """
+    seconds = None if time_limit is None else time_limit * max(len(run_dates), 1)
+    with lake.writing(RAW_TABLE) as writer, writer.limited(seconds) as lake:
         report = store_runs(lake, provider, lists, run_dates)
         commit_runs(lake, list(report.row_counts))
     return report
@@ -85,7 +117,7 @@ def store_runs(
 ) -> ExtractReport:
     """The first half of an extract: fetch the runs and write their data."""
     if not run_dates:
-        return ExtractReport(RAW_STOCKS, {}, local_rows(lake.spark, FETCH_LOG))
+        return ExtractReport(RAW_STOCKS, {}, local_rows(lake.spark, FETCH_LOG), {})
     report_unreadable(lists)
     answers = checkpoint(provider.fetch(universe(lists), run_dates))
     report = _report(answers)
@@ -98,7 +130,7 @@ def store_runs(
 def commit_runs(lake: Lake, run_dates: Sequence[int]) -> None:
     """The second half of an extract: publish the raw table, then write the runs' markers."""
     if run_dates:
-        lake.publish_raw()
+        lake.publish_raw(run_dates)
     for run_date in run_dates:
         lake.commit(run_date)
         log.info("Committed run %d", run_date)
@@ -124,13 +156,16 @@ def _report(answers: DataFrame) -> ExtractReport:
     runs = answers.groupBy("dataproc").agg(
         F.count_if(delivered).alias("rows"),
         F.count_if(~delivered).alias("missing"),
+        F.sum("timeouts" if "timeouts" in answers.columns else F.lit(0)).alias("timeouts"),
     )
     runs = sorted(runs.collect())
     missing = conform(answers.where(~delivered), FETCH_LOG)
     log.info("Raw batch schema: %s", RAW_STOCKS.simpleString())
     for run in runs:
-        log.info("Run %d fetched %d rows; %d tickers are missing", *run)
+        log.info("Run %d fetched %d rows; %d tickers are missing; %d calls timed out", *run)
     if any(run.missing for run in runs):
         examples = [row.ticker for row in missing.take(_LOGGED_EXAMPLES)]
         log.warning("Tickers are still missing after the retry, among them %s", examples)
-    return ExtractReport(RAW_STOCKS, {run.dataproc: run.rows for run in runs if run.rows}, missing)
+    row_counts = {run.dataproc: run.rows for run in runs if run.rows}
+    timeouts = {run.dataproc: run.timeouts for run in runs}
+    return ExtractReport(RAW_STOCKS, row_counts, missing, timeouts)

@@ -5,9 +5,10 @@ an ``outcome``. One ticker's failure never affects another.
 """
 
 import random
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from functools import partial
@@ -17,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barlake import schemas
-from barlake.functions.dates import date_key, to_date, utc_midnight
+from barlake.functions.dates import date_key, to_date, to_key, utc_midnight
 from barlake.functions.exchange import EXCHANGE, Exchange
 from barlake.operators.as_of import greatest_row_as_of
 from barlake.schemas import BIGINT, BOOLEAN, INT, PRICE_FIELDS, STRING, UTC_TIME, declare
@@ -90,11 +92,23 @@ class FeedProvider:
         order = ("valid_from", "profile_id", "info")
         return feed.parse_profiles(self._as_seen_by(run_dates, self.profiles, "valid_from", order))
 
+    def history(self, tickers: DataFrame, run_date: int) -> DataFrame:
+        """Every bar of the distinct ``tickers`` in the last state that a run sees, as raw rows."""
+        published = self.updates.where(F.col("published_at") <= self.cutoff(run_date))
+        bars = feed.final_bars(published, *feed.UPDATE_VALUES, exchange=self.exchange)
+        requests = _requests(tickers, [run_date], self.exchange)
+        named = requests.join(self.valid_profiles([run_date]), ["symbol", "dataproc"], "left")
+        return schemas.conform(bars.join(feed.default_profile(named), "ticker"), schemas.RAW_STOCKS)
+
+    def cutoff(self, run_date: int) -> Column:
+        """The last moment whose publications a run sees."""
+        return utc_midnight(to_date(run_date)) + F.lit(self.run_time)
+
     def _as_seen_by(
         self, run_dates: Sequence[int], rows: DataFrame, visible_from: str, order: Sequence[str]
     ) -> DataFrame:
         visible = F.col(visible_from)
-        last_start = utc_midnight(to_date(max(run_dates))) + F.lit(self.run_time)
+        last_start = self.cutoff(max(run_dates))
         # Moved on by this much, a time falls on the date of the first run that can see it.
         to_next_run = timedelta(days=1, microseconds=-1) - self.run_time
         first_run = date_key(visible + F.lit(to_next_run))
@@ -105,42 +119,43 @@ class FeedProvider:
 
 
 class Request(NamedTuple):
-    """One call to a live provider."""
+    """One call to a live provider. ``details`` is the ticker's row in the table that was asked."""
 
     symbol: str
     run_date: int
     attempt: int
+    details: Mapping[str, Any] | None = None
 
 
 Lookup = Callable[[Request], Mapping[str, Any] | None]
 
 _ANSWER = declare(
     bar_ts=UTC_TIME,
+    own_date=INT,
     **PRICE_FIELDS,
     volume=BIGINT,
     repaired=BOOLEAN,
     long_name=STRING,
     sector=STRING,
 )
-_CALL = declare(
-    ticker=STRING,
-    symbol=STRING,
-    dataproc=INT,
-    attempt=INT,
-    error=STRING,
-    **{field.name: field.dataType for field in _ANSWER},
-)
+_CALL = StructType([*declare(attempt=INT, timeouts=INT, error=STRING), *_ANSWER])
+_ASKED = ["ticker", "symbol", "dataproc", "details"]
 
 
 @dataclass(frozen=True)
 class PacedProvider:
     """Calls a market-data client on the executors, pausing after every call.
 
-    ``lookup`` takes a ``Request`` and returns the newest bar as a mapping with ``bar_ts`` (UTC,
-    unless it has a zone), the four prices, ``volume``, ``repaired`` and optionally ``long_name``
-    and ``sector``. It returns None if there is no bar; any exception counts as a failed attempt.
+    ``lookup`` takes a ``Request`` and returns the newest bar as a mapping with ``bar_ts``, the four
+    prices, ``volume``, ``repaired`` and optionally ``long_name`` and ``sector``. It returns None if
+    there is no bar; any exception counts as a failed attempt. A ``bar_ts`` in a local time zone is
+    dated in that zone. One in UTC, or without a zone, is dated in the exchange's.
 
-    At most ``tasks * threads`` calls are under way at once, each followed by a random pause within
+    A call that has not returned after ``deadline_seconds`` is a failed attempt too, and the answers
+    count these in ``timeouts``. A thread cannot be killed, so the call is left behind until it or
+    its Python worker ends, and whatever it returns then is ignored.
+
+    At most ``tasks * threads`` calls are awaited at once, each followed by a random pause within
     ``pause_seconds``, so these three settings cap the request rate. Each pass is checkpointed, so
     that only the calls of a lost task are ever repeated.
     """
@@ -150,23 +165,26 @@ class PacedProvider:
     threads: int = 1
     pause_seconds: tuple[float, float] = (0.5, 1.0)
     exchange: Exchange = EXCHANGE
+    deadline_seconds: float | None = 30
 
     def fetch(self, tickers: DataFrame, run_dates: Sequence[int]) -> DataFrame:
         failed = F.col("error").isNotNull()
-        first = self._call_all(_requests(tickers, run_dates, self.exchange), attempt=1)
+        extras = F.struct("*").alias("details"), F.lit(0).alias("timeouts")
+        first = self._call_all(_requests(tickers, run_dates, self.exchange, *extras), attempt=1)
         retry = self._call_all(first.where(failed), attempt=2)
         answers = feed.typed_updates(first.where(~failed).unionByName(retry), self.exchange)
         return _outcomes(
-            answers,
+            answers.withColumn("datatrade", F.coalesce("own_date", "datatrade")),
             retried=F.col("attempt") == 2,
             failed=failed,
             has_bar=F.col("bar_ts").isNotNull(),
-            extra=["error"],
+            extra=["error", "timeouts"],
         )
 
     def _call_all(self, requests: DataFrame, attempt: int) -> DataFrame:
-        spread = requests.select("ticker", "symbol", "dataproc").repartition(self.tasks, "symbol")
-        return checkpoint(spread.mapInArrow(partial(self._call_partition, attempt), _CALL))
+        spread = requests.select(*_ASKED, "timeouts").repartition(self.tasks, "symbol")
+        schema = StructType([*requests.select(*_ASKED).schema, *_CALL])
+        return checkpoint(spread.mapInArrow(partial(self._call_partition, attempt), schema))
 
     def _call_partition(
         self, attempt: int, batches: Iterator[pa.RecordBatch]
@@ -175,12 +193,19 @@ class PacedProvider:
         with ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:
                 calls = pool.map(partial(self._call, attempt, layout), batch.to_pylist())
-                yield pa.RecordBatch.from_pylist(list(calls), layout)
+                answers = pa.RecordBatch.from_pylist(list(calls), layout)
+                columns = batch.select(_ASKED).columns + answers.columns
+                yield pa.record_batch(columns, [*_ASKED, *layout.names])
 
-    def _call(self, attempt: int, layout: pa.Schema, request: dict) -> dict:
-        call = {**request, "attempt": attempt}
+    def _call(self, attempt: int, layout: pa.Schema, asked: dict) -> dict:
+        call = {"attempt": attempt, "timeouts": asked["timeouts"]}
+        request = Request(asked["symbol"], asked["dataproc"], attempt, asked["details"])
         try:
-            bar = self.lookup(Request(request["symbol"], request["dataproc"], attempt))
+            answer = _in_background(partial(self.lookup, request))
+            if not wait([answer], self.deadline_seconds).done:
+                call["timeouts"] += 1
+                raise TimeoutError(f"No answer within {self.deadline_seconds:g} seconds")
+            bar = answer.result()
             return call if bar is None else {**call, **_checked_answer(bar, layout)}
         except Exception as error:
             return {**call, "error": repr(error)}
@@ -201,9 +226,12 @@ def delivered_bars(answers: DataFrame) -> DataFrame:
     return schemas.conform(answers.where(F.col("outcome").isin(*DELIVERED)), schemas.RAW_STOCKS)
 
 
-def _requests(tickers: DataFrame, run_dates: Sequence[int], exchange: Exchange) -> DataFrame:
+def _requests(
+    tickers: DataFrame, run_dates: Sequence[int], exchange: Exchange, *others: Column
+) -> DataFrame:
     return tickers.select(
         "ticker",
+        *others,
         exchange.symbol(F.col("ticker")).alias("symbol"),
         F.explode(F.lit(sorted(set(run_dates)))).alias("dataproc"),
     )
@@ -226,12 +254,28 @@ def _outcomes(
     )
 
 
+def _in_background(call: Callable[[], Any]) -> Future:
+    """Unlike a pool's, this thread keeps neither later calls nor its process waiting."""
+    answer = Future()
+
+    def run() -> None:
+        try:
+            answer.set_result(call())
+        except Exception as error:
+            answer.set_exception(error)
+
+    threading.Thread(target=run, name="barlake-lookup", daemon=True).start()
+    return answer
+
+
 def _checked_answer(bar: Mapping[str, Any], layout: pa.Schema) -> dict:
     """The bar's values in the declared types; raises on a bad one, failing only this call."""
     taken_at: datetime = bar["bar_ts"]
+    own_date = None
     if taken_at.tzinfo is not None:
+        own_date = None if taken_at.tzname() == "UTC" else to_key(taken_at)
         taken_at = taken_at.astimezone(timezone.utc).replace(tzinfo=None)
-    values = {"long_name": "", "sector": "", **bar, "bar_ts": taken_at}
+    values = {"long_name": "", "sector": "", **bar, "bar_ts": taken_at, "own_date": own_date}
     return {
         name: pa.scalar(values.get(name), layout.field(name).type, from_pandas=True).as_py()
         for name in _ANSWER.names
