@@ -12,15 +12,18 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.functions.dates import keys_between
+from barlake.functions.exchange import Exchange
 from barlake.plans import extract, maintenance
 from barlake.plans.analyst_sql import run_sql
 from barlake.plans.daily import run_day
+from barlake.plans.exchange_history import load_history
+from barlake.plans.feed_repair import repair_from_feed
 from barlake.plans.incremental import run_increment
 from barlake.plans.rollback import withdraw_runs
 from barlake.plans.transform import run_committed_transform, run_transform
 from barlake.queries import ingest, market, performance, quality, refinement, streams, tables
 from barlake.sources.inputs import Inputs
-from barlake.sources.providers import FeedProvider, PacedProvider, Provider
+from barlake.sources.providers import FeedProvider, PacedProvider
 from barlake.sources.ticker_lists import read_list_files, universe
 from barlake.storage.lake import Lake
 from barlake.streaming import monitors, quotes, trigger, volumes
@@ -91,7 +94,15 @@ def build_parser() -> argparse.ArgumentParser:
         ranged = command(name, run, _lake_options, _fetch_options)
         ranged.add_argument("first", type=int, help="first run date, yyyyMMdd")
         ranged.add_argument("last", type=int, help="last run date, yyyyMMdd")
-    command("transform", _transform, _lake_options, _run_date_option, _mode_option)
+    transform = command("transform", _transform, _lake_options, _run_date_option, _mode_option)
+    transform.add_argument("--time-limit", type=seconds, help="stop after this many seconds")
+    repair = command("repair", _repair, _lake_options, _run_date_option, _mode_option)
+    repair.add_argument("--inputs", required=True, help="folder of input tables")
+    _exchange_options(repair)
+    history = command("history", _history)
+    history.add_argument("table", help="folder of the table to write")
+    history.add_argument("zones", nargs="+", metavar="SUFFIX=ZONE", help="as .SA=America/Sao_Paulo")
+    history.add_argument("--inputs", required=True, help="folder with provider_bars")
 
     watch = command("watch", _watch, _lake_options, _mode_option, _interval_option)
     watch.add_argument("--inputs", help="folder with storage_events; default: the commit log")
@@ -111,6 +122,7 @@ def build_parser() -> argparse.ArgumentParser:
         help=f"TYPE is one of {', '.join(PARAMETER_TYPES)}; default: what the value looks like",
     )
     sql.add_argument("--client-names", action="store_true", help="call columns Close, ATR, ...")
+    sql.add_argument("--read-only", action="store_true", help="refuse a statement that can write")
     command("import", _import, _lake_options).add_argument("history", help="Parquet raw rows")
     compact = command("compact", _compact, _lake_options)
     compact.add_argument("--target-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
@@ -138,10 +150,27 @@ def parameter(text: str) -> tuple[str, object]:
         raise ValueError(f"{unknown} is not known") from None
 
 
+def seconds(text: str) -> float | None:
+    """A number of seconds, or ``off``."""
+    return None if text == "off" else float(text)
+
+
 def _lake_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="root folder of the lake")
     parser.add_argument("--database", default=Lake.database, help="catalog database")
     parser.add_argument("--folder-per-bar", action="store_true", help="partition by ticker too")
+    parser.add_argument("--ticker-filters", action="store_true", help="write Bloom filters")
+    parser.add_argument(
+        "--reader-seconds",
+        type=seconds,
+        default=Lake.reader_seconds,
+        help="how long replaced files stay for running queries; off if nobody reads during writes",
+    )
+
+
+def _exchange_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--suffix", default=Exchange.suffix, help="ends the exchange's symbols")
+    parser.add_argument("--zone", help="the exchange's time zone by name; default: UTC-03:00")
 
 
 def _fetch_options(parser: argparse.ArgumentParser) -> None:
@@ -151,6 +180,12 @@ def _fetch_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lists", help="path or pattern of JSON ticker lists")
     parser.add_argument("--tasks", type=int, default=PacedProvider.tasks)
     parser.add_argument("--threads", type=int, default=PacedProvider.threads)
+    for option, default, meaning in (
+        ("--deadline", PacedProvider.deadline_seconds, "a call counts as failed"),
+        ("--time-limit", extract.TIME_LIMIT_SECONDS, "a run is stopped"),
+    ):
+        parser.add_argument(option, type=seconds, default=default, help=f"seconds until {meaning}")
+    _exchange_options(parser)
     parser.add_argument("--announce", action="store_true", help="add the commits to the commit log")
 
 
@@ -168,31 +203,46 @@ def _interval_option(parser: argparse.ArgumentParser) -> None:
 
 def _extract(spark: SparkSession, arguments: Arguments) -> None:
     """Fetch each listed ticker's newest bar into one committed raw partition."""
-    report = extract.run_extract(*_fetch_setup(spark, arguments), arguments.run_date)
+    report = _fetching(extract.run_extract, spark, arguments)(arguments.run_date)
     _announce(spark, arguments, report)
 
 
 def _day(spark: SparkSession, arguments: Arguments) -> None:
     """Run the extract and then the transform."""
-    report = run_day(*_fetch_setup(spark, arguments), arguments.run_date)
-    _announce(spark, arguments, report.extract)
+    announce = partial(_announce, spark, arguments)
+    _fetching(run_day, spark, arguments)(arguments.run_date, on_commit=announce)
 
 
 def _resume(spark: SparkSession, arguments: Arguments) -> None:
     """Redo the runs of a range of dates that have no completion marker."""
     run_dates = keys_between(arguments.first, arguments.last)
-    _announce(spark, arguments, extract.resume(*_fetch_setup(spark, arguments), run_dates))
+    _announce(spark, arguments, _fetching(extract.resume, spark, arguments)(run_dates))
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Make up for the runs of a range of dates that have no raw partition."""
-    report = extract.backfill(*_fetch_setup(spark, arguments), arguments.first, arguments.last)
+    report = _fetching(extract.backfill, spark, arguments)(arguments.first, arguments.last)
     _announce(spark, arguments, report)
 
 
 def _transform(spark: SparkSession, arguments: Arguments) -> None:
     """Refine the raw table and publish the result."""
-    TRANSFORMS[arguments.mode](_lake(spark, arguments), run_date=arguments.run_date)
+    with _lake(spark, arguments).limited(arguments.time_limit) as lake:
+        TRANSFORMS[arguments.mode](lake, run_date=arguments.run_date)
+
+
+def _repair(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the missed and repaired bars of the provider's history, then run the transform."""
+    inputs, lake = Inputs(spark, arguments.inputs), _lake(spark, arguments)
+    provider = FeedProvider.from_inputs(inputs, exchange=_exchange(arguments))
+    refresh = TRANSFORMS[arguments.mode]
+    repair_from_feed(lake, provider, inputs.read("ticker_lists"), arguments.run_date, refresh)
+
+
+def _history(spark: SparkSession, arguments: Arguments) -> None:
+    """Load the final bars of several exchanges, each dated in its own time zone."""
+    zones = dict(pair.rsplit("=", 1) for pair in arguments.zones)
+    load_history(Inputs(spark, arguments.inputs).read("provider_bars"), arguments.table, zones)
 
 
 def _watch(spark: SparkSession, arguments: Arguments) -> None:
@@ -216,8 +266,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Answer a statement over raw_stocks and refined_stocks, and store the result."""
-    lake = _lake(spark, arguments)
-    if result := run_sql(lake, arguments.statement, dict(arguments.param), arguments.client_names):
+    options = dict(arguments.param), arguments.client_names, arguments.read_only
+    if result := run_sql(_lake(spark, arguments), arguments.statement, *options):
         result.read().show(truncate=False)
 
 
@@ -254,21 +304,34 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 def _lake(spark: SparkSession, arguments: Arguments) -> Lake:
     layout = ("datatrade", "ticker") if arguments.folder_per_bar else Lake.refined_partitions
-    return Lake(spark, arguments.lake, arguments.database, layout)
+    settings = {name: getattr(arguments, name) for name in ("reader_seconds", "ticker_filters")}
+    return Lake(spark, arguments.lake, arguments.database, layout, **settings)
+
+
+def _exchange(arguments: Arguments) -> Exchange:
+    return Exchange(arguments.suffix, zone=arguments.zone)
 
 
-def _fetch_setup(spark: SparkSession, arguments: Arguments) -> tuple[Lake, Provider, DataFrame]:
+def _fetching(job: Callable, spark: SparkSession, arguments: Arguments) -> Callable:
+    """A job that fetches, given its lake, provider, ticker lists and time limit."""
+    exchange = _exchange(arguments)
     if arguments.lookup:
         if not arguments.lists:
             raise SystemExit("--lookup needs --lists")
-        provider = PacedProvider(resolve_name(arguments.lookup), arguments.tasks, arguments.threads)
+        provider = PacedProvider(
+            resolve_name(arguments.lookup),
+            arguments.tasks,
+            arguments.threads,
+            exchange=exchange,
+            deadline_seconds=arguments.deadline,
+        )
     else:
-        provider = FeedProvider.from_inputs(Inputs(spark, arguments.inputs))
+        provider = FeedProvider.from_inputs(Inputs(spark, arguments.inputs), exchange=exchange)
     if arguments.lists:
         lists = read_list_files(spark, arguments.lists)
     else:
         lists = Inputs(spark, arguments.inputs).read("ticker_lists")
-    return _lake(spark, arguments), provider, lists
+    return partial(job, _lake(spark, arguments), provider, lists, time_limit=arguments.time_limit)
 
 
 def _announce(spark: SparkSession, arguments: Arguments, report: extract.ExtractReport) -> None:

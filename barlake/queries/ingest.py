@@ -1,6 +1,7 @@
 """Getting bars from the provider into the raw table."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,16 @@ from pyspark.sql import functions as F
 from barlake.functions.exchange import EXCHANGE
 from barlake.operators.coverage import retry_statistics
 from barlake.plans import extract
+from barlake.plans.exchange_history import load_history
+from barlake.plans.feed_repair import repair_from_feed
+from barlake.plans.maintenance import import_history
 from barlake.queries.common import (
     RUN_DATE,
     lake_with_history,
     listed_tickers,
     lists,
     provider,
+    raw_rows,
     read_input,
 )
 from barlake.schemas import RAW_STOCKS
@@ -23,6 +28,9 @@ from barlake.storage.lake import Lake
 
 log = logging.getLogger(__name__)
 
+# The time zone of each exchange whose history is loaded, by the suffix of its symbols.
+EXCHANGE_ZONES = {".SA": "America/Sao_Paulo", ".XQ": "America/Santiago"}
+
 
 def daily_ingest(spark: SparkSession, data_dir: str, run_date: int = RUN_DATE) -> DataFrame:
     """Run the extract for one day and return the partition that it committed."""
@@ -58,6 +66,22 @@ def batch_commit(spark: SparkSession, data_dir: str, run_date: int = RUN_DATE) -
     return extract.committed_runs(lake)
 
 
+def feed_repair_run(spark: SparkSession, data_dir: str, run_date: int = RUN_DATE) -> DataFrame:
+    """Heal the earlier runs from the provider's history; return the added rows with reasons."""
+    lake, earlier = Lake.scratch(spark), F.col("dataproc") < run_date
+    import_history(lake, raw_rows(spark, data_dir).where(earlier), commit=True)
+    source = provider(spark, data_dir)
+    return repair_from_feed(lake, source, lists(spark, data_dir), run_date).stored
+
+
+def exchange_history_load(
+    spark: SparkSession, data_dir: str, zones: Mapping[str, str] = EXCHANGE_ZONES
+) -> DataFrame:
+    """Store the final bars of several exchanges, each dated in its own time zone, and read them."""
+    updates = read_input(spark, data_dir, "provider_bars")
+    return load_history(updates, Lake.scratch(spark).path("history/bars"), zones).table.read()
+
+
 def universe_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that the lists name, warning of lists that cannot be read."""
     documents = lists(spark, data_dir)

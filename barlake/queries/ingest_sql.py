@@ -1,17 +1,20 @@
 """The results of ``ingest``, in DuckDB's SQL."""
 
 from barlake.queries.common_sql import (
+    FINITE_PRICES,
     LIST_ENTRIES,
     RAW_COLUMNS,
     UNIVERSE,
     UPDATES,
     answers,
     committed_batches,
+    current_bars,
     date_of,
     extracted,
     key_of,
     profile_field,
     raw_after_extract,
+    raw_where,
     run_dates,
 )
 
@@ -28,6 +31,40 @@ INGEST_BACKFILL = f"SELECT * FROM {extracted(_MISSED_RUNS)}"
 
 BATCH_COMMIT = committed_batches(20240702)
 
+FEED_REPAIR_RUN = f"""
+WITH feed AS (
+    SELECT * FROM {UPDATES} JOIN {UNIVERSE} ON symbol = ticker || '.SA'
+    WHERE published_at <= TIMESTAMP '2024-07-02 05:00'
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, datatrade ORDER BY published_at DESC, update_id DESC) = 1
+), profiles AS (
+    SELECT * FROM company_profiles WHERE valid_from <= TIMESTAMP '2024-07-02 05:00'
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY valid_from DESC, profile_id DESC) = 1
+)
+SELECT datatrade, ticker, {profile_field("longName")} AS long_name,
+       {profile_field("sector")} AS sector, f.open_price, f.high_price, f.low_price, f.close_price,
+       f.volume, f.is_repaired, 20240702 AS dataproc,
+       if(s.dataproc IS NULL, 'missing', 'differs') AS reason
+FROM feed f
+LEFT JOIN profiles USING (symbol)
+LEFT JOIN {current_bars(raw_where("dataproc < 20240702"))} s USING (ticker, datatrade)
+WHERE f.low_price > 0 AND f.open_price BETWEEN f.low_price AND f.high_price
+  AND f.close_price BETWEEN f.low_price AND f.high_price AND f.volume >= 0 AND datatrade <= 20240702
+  AND (f.open_price, f.high_price, f.low_price, f.close_price, f.volume)
+      IS DISTINCT FROM (s.open_price, s.high_price, s.low_price, s.close_price, s.volume)"""
+
+EXCHANGE_HISTORY_LOAD = f"""
+SELECT exchange, symbol[:-4] AS ticker, {key_of("local_ts")} AS datatrade,
+       CAST(date_diff('second', bar_ts, local_ts) AS INTEGER) AS utc_offset_seconds,
+       {FINITE_PRICES}, volume, repaired AS is_repaired
+FROM (
+    SELECT *, timezone(zone_name, timezone('UTC', bar_ts)) AS local_ts
+    FROM provider_bars
+    JOIN (VALUES ('SA', 'America/Sao_Paulo'), ('XQ', 'America/Santiago')) zones(exchange, zone_name)
+        ON ends_with(symbol, '.' || exchange))
+QUALIFY row_number() OVER (
+    PARTITION BY symbol, datatrade ORDER BY published_at DESC, update_id DESC) = 1"""
+
 UNIVERSE_SCAN = f"""
 SELECT ticker, ticker || '.SA' AS symbol, count(DISTINCT list_id) AS list_count,
        count(*) AS entry_count, min(list_id) AS first_list_id

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.models import forecast, risk_clusters, sector_guess
-from barlake.operators import portfolios, returns
+from barlake.operators import portfolios, returns, risk
 from barlake.operators.correlation import Comovement
 from barlake.operators.indicators import RANGE_COLUMNS
 from barlake.operators.neighbours import SimilarTickers
 from barlake.operators.relational import distinct_dates
-from barlake.queries.common import bars, raw_rows, read_input
+from barlake.queries.common import bars, lists, raw_rows, read_input
 from barlake.sources.feed import final_bars
+from barlake.sources.ticker_lists import list_members
 from barlake.storage.lake import Lake
 
 
@@ -63,6 +64,14 @@ def volatility_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.volatility_portfolios(raw_rows(spark, data_dir), events)
 
 
+def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each list's daily 95 percent value at risk as a portfolio, and the days that lost more."""
+    events = final_bars(read_input(spark, data_dir, "provider_bars"), "stock_splits")
+    earned = risk.adjusted_returns(bars(spark, data_dir, "close_price", "volume"), events)
+    members = list_members(lists(spark, data_dir))
+    return risk.value_at_risk(risk.equal_weight_returns(members, earned))
+
+
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of tickers in one sector whose returns are highly correlated."""
     return Comovement().pairs(bars(spark, data_dir, "close_price", "sector"))

@@ -4,6 +4,7 @@ from barlake.queries.common_sql import (
     BARS,
     BY_TICKER,
     FINAL_BARS,
+    LIST_ENTRIES,
     PLAUSIBLE_RETURNS,
     RETURNS,
     current_bars,
@@ -80,6 +81,25 @@ FROM (
         ON s.ticker = b.ticker AND s.datatrade > b.datatrade
     GROUP BY b.ticker, b.datatrade, b.close_price, b.volume)"""
 
+WATCHLIST_VALUE_AT_RISK = f"""
+WITH moves AS (
+    SELECT ticker, datatrade, adjusted_close / lag(adjusted_close) OVER {BY_TICKER} - 1 AS earned
+    FROM ({SPLIT_ADJUSTED_PRICES})
+    QUALIFY adjusted_close > 0 AND lag(adjusted_close) OVER {BY_TICKER} > 0
+), days AS (
+    SELECT list_id, datatrade, count(*) AS priced_count, avg(earned) AS portfolio_return
+    FROM (SELECT DISTINCT list_id, ticker FROM {LIST_ENTRIES}) JOIN moves USING (ticker)
+    WHERE earned BETWEEN -0.9 AND 1
+    GROUP BY list_id, datatrade
+), windows AS (
+    SELECT *, list_sort(list(portfolio_return) OVER (
+        PARTITION BY list_id ORDER BY datatrade ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING)) AS past
+    FROM days
+)
+SELECT * EXCLUDE (past), -past[5] AS value_at_risk, -list_avg(past[:5]) AS expected_shortfall,
+       past[5] - portfolio_return > 1e-9 AS breached
+FROM windows WHERE len(past) = 100"""
+
 TOTAL_RETURNS = f"""
 WITH events AS (
     SELECT ticker, datatrade,

@@ -24,6 +24,7 @@ EVENT_NAMES = ["ObjectCreated:Put"] * 5 + ["ObjectRemoved:Delete", "objectcreate
 MICROSECOND = timedelta(microseconds=1)
 
 _WEEKDAYS = [day for day in keys_between(20240318, 20240628) if to_date(day).weekday() < 5]
+_HALF_A_YEAR = keys_between(20240101, 20240628)
 TRADE_DAYS = [20230630, 20230701, 20231228, 20231229, 20240102, *_WEEKDAYS]
 
 
@@ -67,6 +68,7 @@ def _raw_stocks(chance: random.Random) -> list[dict]:
                 rows.append(_spoil(chance, again, 0.04))
     rows += [bar("FLAT3", day, 5.0, high_price=5.0, low_price=5.0, volume=0) for day in _WEEKDAYS]
     rows += [bar("NULL3", day, None, volume=None, sector="Void") for day in _WEEKDAYS[:25]]
+    rows += [bar("LONG3", day, 9.0 + n * n % 11 / 8) for n, day in enumerate(_HALF_A_YEAR)]
     rows += [bar("IDLE3", day, volume=0, sector="Idle") for day in _WEEKDAYS[3:9:2]]
     rows += [bar("ONCE3", 20240402, dataproc=20240319), *chance.sample(rows, 30)]
     chance.shuffle(rows)
@@ -75,6 +77,7 @@ def _raw_stocks(chance: random.Random) -> list[dict]:
 
 def _provider_bars(chance: random.Random) -> list[dict]:
     symbols = [f"{ticker}.SA" for ticker in TICKERS] + ["AAA3", "AAA3.sa", "NEW3.SA", "OUT3.SA"]
+    symbols += ["AAA3.XQ", "AAA3.XQ ", "B.SA.XQ"]
     rows = []
     for symbol in symbols:
         for day in _WEEKDAYS[-24:] + keys_between(20240701, 20240705):
@@ -104,6 +107,7 @@ def _provider_failures(chance: random.Random) -> list[dict]:
         for attempt in (1, 2, 3)
         if chance.random() < 0.4
     ]
+    rows += [{**row, "message": "Read timed out. (30 s)"} for row in rows[::3]]
     return rows + rows[::7] + [{"symbol": "OUT3.SA", "run_date": 20240601, "attempt": 1}]
 
 
@@ -149,6 +153,7 @@ def _ticker_lists() -> list[dict]:
         ticker_list(1, *TICKERS, HOT, None, 12, ["AAA3"], {"ticker": "X"}, True),
         ticker_list(2, HOT, "AAA3", "NEW3", "GONE3", "AAA3"),
         ticker_list(3),
+        ticker_list(4, "LONG3", HOT, "FLAT3", "LONG3"),
         *[{**ticker_list(10 + number), "body": body} for number, body in enumerate(bodies)],
     ]
 

@@ -4,7 +4,9 @@ from datetime import date
 import pytest
 
 from barlake.cli import main, parameter
+from barlake.plans.analyst_sql import ReadOnlyError
 from barlake.queries import streams_sql
+from barlake.storage.fencing import TimeLimitError
 from tests.builders import bar, frame, values
 from tests.compare import sql_result
 
@@ -20,7 +22,8 @@ def newest_bar(request):
 @pytest.fixture
 def run(spark, lake):
     def run_command(command: str, *arguments: object) -> None:
-        main([command, "--lake", lake.root, "--database", lake.database, *map(str, arguments)])
+        options = "--lake", lake.root, "--database", lake.database, "--reader-seconds", 0
+        main(list(map(str, (command, *options, *arguments))))
 
     return run_command
 
@@ -50,6 +53,21 @@ def test_a_lake_from_import_to_sql(spark, lake, run, awkward_dir, tmp_path, caps
     assert lake.scan_refined().where("ticker = 'OLD3'").isEmpty()
 
 
+def test_repairs_histories_and_limits(spark, lake, run, awkward_dir, tmp_path):
+    run("repair", "--inputs", awkward_dir, "--run-date", 20240702, "--zone", "America/Sao_Paulo")
+    assert lake.scan_refined().count() == lake.scan_raw().count() > 0
+    with pytest.raises(ReadOnlyError):
+        run("sql", "DROP TABLE raw_stocks", "--read-only")
+    for command in (["transform"], ["extract", "--inputs", awkward_dir]):
+        with pytest.raises(TimeLimitError):
+            run(*command, "--time-limit", 0, "--run-date", 20240703)
+    assert list(lake.commits()) == [20240702]
+
+    main(["history", str(tmp_path / "bars"), ".XQ=America/Santiago", "--inputs", awkward_dir])
+    bars = spark.read.parquet(str(tmp_path / "bars"))
+    assert set(values(bars, "exchange", "utc_offset_seconds")) == {("XQ", -4 * 3600)}
+
+
 def test_parameters_are_typed_but_codes_stay_text():
     texts = ["a=12", "a=0012", "a:string=12", "a=-1.5", "a=true", "a:date=2024-01-05", "a=b=c"]
     expected = [12, "0012", "12", -1.5, True, date(2024, 1, 5), "b=c"]

@@ -11,9 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from barlake.plans import extract, maintenance
 from barlake.plans.analyst_sql import run_sql
+from barlake.plans.daily import run_day
+from barlake.plans.feed_repair import repair_from_feed
 from barlake.plans.incremental import run_increment
 from barlake.plans.rollback import withdraw_runs
 from barlake.plans.transform import run_committed_transform, run_transform
+from barlake.sources.inputs import Inputs
+from barlake.sources.providers import FeedProvider
 from barlake.storage.lake import LEASE_FOLDER, RAW_TABLE, REFINED_TABLE
 from barlake.storage.lease import BusyError
 from barlake.streaming.trigger import announce_commits, commit_log, refresh_trigger
@@ -26,13 +30,13 @@ def loaded(spark, lake):
     return lake
 
 
-def all_files(lake) -> set[Path]:
+def file_names(lake) -> set[Path]:
     return {path for path in Path(lake.root).rglob("*") if path.is_file()}
 
 
 def test_every_writer_is_refused_and_readers_are_not(spark, loaded):
     with loaded.writing(REFINED_TABLE), loaded.writing(RAW_TABLE):
-        before = all_files(loaded)
+        before = file_names(loaded)
         for job in (
             run_transform,
             run_committed_transform,
@@ -41,14 +45,26 @@ def test_every_writer_is_refused_and_readers_are_not(spark, loaded):
             lambda lake: withdraw_runs(lake, [20240105]),
             lambda lake: extract.run_extract(lake, None, None, 20240106),
             lambda lake: maintenance.import_history(lake, frame(spark, [])),
+            lambda lake: run_sql(lake, "INSERT INTO refined_stocks TABLE refined_stocks"),
         ):
             with pytest.raises(BusyError):
                 job(loaded)
-        assert all_files(loaded) == before
+        assert file_names(loaded) == before
         assert values(run_sql(loaded, "SELECT ticker FROM raw_stocks").read()) == [("A",)]
     assert run_transform(loaded).row_count == 1
 
 
+@pytest.mark.parametrize("table", [RAW_TABLE, REFINED_TABLE])
+@pytest.mark.parametrize("job", [run_day, repair_from_feed])
+def test_a_job_on_both_tables_is_refused_before_it_writes_either(loaded, awkward_dir, job, table):
+    inputs = Inputs(loaded.spark, awkward_dir)
+    with loaded.writing(table):
+        before = file_names(loaded)
+        with pytest.raises(BusyError):
+            job(loaded, FeedProvider.from_inputs(inputs), inputs.read("ticker_lists"), 20240702)
+        assert file_names(loaded) == before
+
+
 def test_another_process_blocks_until_its_lease_has_run_out(loaded):
     foreign = Path(loaded.path(f"{LEASE_FOLDER}/{REFINED_TABLE}/another-process"))
     foreign.parent.mkdir(parents=True)
