@@ -46,7 +46,7 @@ def nested_loops(draw: random.Random, depth: int) -> list[str]:
     for _ in range(depth):
         words = (words * 7)[: round(len(words) * draw.uniform(1, 6))]
         words.insert(draw.randint(0, len(words)), draw.choice("abc"))
-    return (words * 5)[: round(len(words) * draw.uniform(3.8, 5))]
+    return (words * 6)[: round(len(words) * draw.uniform(3.8, 5.6))]
 
 
 def assert_finds_all_runs(spark, texts: list[str | None], *limits: int) -> list[tuple]:
