@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ABSURD_BYTES = 2**128
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -33,8 +35,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and keep them in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    execution = stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < _ABSURD_BYTES:
+        return stored
+    # A checkpoint keeps its plan's size estimate, and joins multiply those. In a loop the number
+    # doubles its digits with every pass, until planning takes hours. So it is dropped in time.
+    session, schema, is_stream = spark._jsparkSession, stored._jdf.schema(), False
+    return DataFrame(session.internalCreateDataFrame(execution.toRdd(), schema, is_stream), spark)
 
 
 @contextmanager

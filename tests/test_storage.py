@@ -164,6 +164,14 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert set(Path(shared).rglob("rdd-*")) > before
 
 
+def test_a_long_loop_of_joins_and_checkpoints_stays_quick_to_plan(spark):
+    rows = spark.range(3)
+    for _ in range(12):
+        rows = scratch.checkpoint(rows.join(rows.distinct(), "id"))
+    assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**128
+    assert values(rows) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
