@@ -1,21 +1,29 @@
 """From raw documents to token ids: filter, clean, deduplicate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder,
-which holds the ``labels`` table. All but the last return the columns that they were given.
+which holds the ``labels`` table. All but the last return the columns that they were given. An empty
+table stays empty in every stage.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import bpe, line_dedup, mixing, recipe, simhash, toxicity
+from barlake.llm.frames import unused_name
 from barlake.llm.recipe import read_table
 from barlake.llm.tokenizer_files import tokenizer_path
+from barlake.storage import files
 from barlake.storage.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
+FINISHED = "_FINISHED"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove the documents that are more likely toxic than not. Null and empty texts stay."""
@@ -40,15 +48,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw the documents so that sources and domains get their target shares of the tokens."""
+    """Draw the documents so that sources and domains get their target shares of the tokens.
+
+    Documents with a null source get the target 0, unless all have one. Null and empty texts are
+    drawn like others, and rows that share id and source stay or go together.
+    """
     return mixing.resample(docs, recipe.mixture(docs, read_table(spark, data_dir, "labels")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its ``ids``, their number and a digest of what they decode to."""
+    """Replace each text by its ``ids``, their number and a digest of what they decode to.
+
+    Every row stays, and a null or empty text has no ids. All other columns are kept.
+    """
+    held = unused_name()
+    docs = docs.withColumnRenamed("decoded", held)
     encoded = bpe.round_trip(docs, tokenizer_path(recipe.TOKENIZER))
     facts = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
-    return encoded.withColumns(facts).drop("text", "decoded")
+    return encoded.withColumns(facts).drop("text", "decoded").withColumnRenamed(held, "decoded")
 
 
 STAGES = [
@@ -63,19 +80,37 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each written below ``folder`` and read again.
 
-    By default that is a new folder in the session's shared one.
+    By default that is a new folder in the session's shared one. Given the folder of a run that
+    stopped, it resumes at the first unfinished stage. What that stage left is not touched; it is
+    written again as ``<stage>-2``, and so on.
     """
     docs, folder = read_table(spark, sf_dir, "documents"), folder or scratch_folder(spark, "corpus")
+    resuming = True
     for name, stage in STAGES:
+        *attempts, unused = _attempts(spark, f"{folder}/{name}")
+        resuming = resuming and attempts and files.exists(spark, f"{attempts[-1]}/{FINISHED}")
+        if resuming:
+            log.info("Keeping the finished stage in %s", attempts[-1])
+            docs = spark.read.parquet(attempts[-1])
+            continue
         result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        result.write.parquet(unused)
+        files.touch(spark, f"{unused}/{FINISHED}")
+        docs = spark.read.schema(result.schema).parquet(unused)
     return docs
 
 
+def _attempts(spark: SparkSession, first: str) -> list[str]:
+    """The folders of a stage's attempts so far, and that of the next one."""
+    folders = [first]
+    while files.exists(spark, folders[-1]):
+        folders.append(f"{first}-{len(folders) + 1}")
+    return folders
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder, which gets a table for each stage")
+    parser.add_argument("output", help="gets a table for each stage; name it again to resume")
     paths = parser.parse_args()
     run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), paths.data, paths.output)
