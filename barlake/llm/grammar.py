@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from barlake.llm.batches import offsets_of
+from barlake.llm.words import paired
 
 
 @dataclass(frozen=True)
@@ -48,66 +49,73 @@ class Grammar:
         return found
 
 
-def compress(ids: np.ndarray, min_count: int = 6, min_saving: float = 0.02) -> Grammar:
-    """Replace frequent pairs by new symbols, round after round.
+def compress(ids: np.ndarray, min_count: int = 6) -> Grammar:
+    """Replace frequent pairs by new symbols, until no pair occurs ``min_count`` times.
 
-    A round replaces every pair that is more frequent than the two that overlap it, so it does
-    many of Re-Pair's steps at once. A rule must be used ``min_count`` times to pay for its storage.
-    The rounds end when one shortens the sequence by no more than the share ``min_saving``.
+    A rule must be used that often to pay for its storage. A round replaces every pair that is more
+    frequent than the two that overlap it, so it does many of Re-Pair's steps at once.
     """
     present = np.bincount(ids) > 0
     alphabet, sequence = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1).take(ids)
-    rules, lengths = np.empty((0, 2), np.int64), np.ones(len(alphabet), np.int64)
-    # A rare pair stays rare, so a round counts only the frequent pairs and those of new symbols.
-    hopeful = np.ones(len(sequence), bool)
-    while len(places := np.flatnonzero(hopeful[:-1])):
-        places, pair_at, pairs = _frequent_pairs(sequence, places, min_count)
-        wins = _outranks_neighbours(places, pair_at)
-        winners = pair_at.compress(wins)
-        useful = np.bincount(winners, minlength=len(pairs)) >= min_count
-        used = useful.take(winners)
-        replaced = places.compress(wins).compress(used)
-
-        sequence[replaced] = (np.cumsum(useful) - 1 + len(lengths)).take(winners.compress(used))
-        hopeful, stays = np.zeros(len(sequence), bool), np.ones(len(sequence), bool)
-        hopeful[places] = hopeful[replaced - 1] = True
-        stays[replaced + 1] = False
-        sequence, hopeful = sequence.compress(stays), hopeful.compress(stays)
-        rules = np.concatenate([rules, pairs[useful]])
-        lengths = np.concatenate([lengths, lengths[pairs[useful]].sum(axis=1)])
-        if len(replaced) <= min_saving * len(stays):
-            break
-    return Grammar(alphabet, rules, lengths, sequence)
+    rules, lengths = [np.empty((0, 2), np.int64)], np.ones(len(alphabet), np.int64)
+    # Symbols keep their places and are linked to their neighbours. A rare pair stays rare, so a
+    # round touches only the places of the frequent pairs and those before new symbols.
+    after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids))
+    places, stays = np.arange(len(ids) - 1), np.ones(len(ids), bool)
+    while len(places):
+        places, pair_at, counted, pairs = _frequent_pairs(sequence, places, after, min_count)
+        wins = np.flatnonzero(counted & _outranks_neighbours(places, after, pair_at))
+        useful = np.bincount(pair_at[wins], minlength=len(pairs)) >= min_count
+        wins = wins[useful[pair_at[wins]]]
+
+        replaced = places[wins]
+        sequence[replaced] = (np.cumsum(useful) - 1 + len(lengths))[pair_at[wins]]
+        stays[after[replaced]] = False
+        after[replaced] = after[after[replaced]]
+        before[after[replaced]] = replaced
+        rules.append(pairs[useful])
+        lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1)])
+
+        places = places.compress(stays.take(places))
+        places = np.sort(np.concatenate([places, before[replaced]]), kind="stable")
+        places = places.compress((np.diff(places, prepend=-1) > 0) & (after[places] < len(ids)))
+    return Grammar(alphabet, np.concatenate(rules), lengths, sequence.compress(stays))
 
 
 def _frequent_pairs(
-    sequence: np.ndarray, places: np.ndarray, min_count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places that start a frequent pair, the number of each one's pair, and those pairs.
+    sequence: np.ndarray, places: np.ndarray, after: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The places that start a frequent pair, each one's pair and whether it counts, and the pairs.
 
     The pairs are numbered by rising frequency.
     """
-    symbols = np.column_stack([sequence[:-1], sequence[1:]])
-    found = pc.dictionary_encode(pa.array(symbols.view(np.int64).take(places)))
+    seconds = after.take(places)
+    symbols = np.column_stack([sequence.take(places), sequence.take(seconds)])
+    found = pc.dictionary_encode(pa.array(symbols.view(np.int64).ravel()))
     pair_at = found.indices.to_numpy()
-    counts = np.bincount(pair_at)
+    # In a run such as "aaaa", every second pair gives way to the one before it.
+    repeats = np.flatnonzero((pair_at[1:] == pair_at[:-1]) & (seconds[:-1] == places[1:])) + 1
+    run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
+    counted = np.ones(len(places), bool)
+    counted[repeats[(repeats - run_starts) % 2 == 0]] = False
+
+    counts = np.bincount(pair_at[counted])
     frequent = np.flatnonzero(counts >= min_count)
-    frequent = frequent[np.argsort(counts[frequent], kind="stable")]
+    # Ties are shuffled. In the order of the text, a repeated passage would lose one pair a round.
+    shuffled = (paired(frequent.astype(np.uint64), len(places)) >> 32).astype(np.int64)
+    frequent = frequent[np.argsort(counts[frequent] << 32 | shuffled)]
     numbers = np.full(len(counts), -1, np.int32)
     numbers[frequent] = np.arange(len(frequent))
     pair_at = numbers.take(pair_at)
+    kept = np.flatnonzero(pair_at >= 0)
     pairs = found.dictionary.to_numpy()[frequent].view(np.int32).reshape(-1, 2)
-    return places.compress(pair_at >= 0), pair_at.compress(pair_at >= 0), pairs
+    return places.take(kept), pair_at.take(kept), counted.take(kept), pairs
 
 
-def _outranks_neighbours(places: np.ndarray, pair_at: np.ndarray) -> np.ndarray:
-    """Mark the places that no more frequent pair overlaps. No two marked ones overlap."""
-    overlap, rise = np.diff(places) == 1, np.diff(pair_at)
+def _outranks_neighbours(places: np.ndarray, after: np.ndarray, pair_at: np.ndarray) -> np.ndarray:
+    """Mark the places that no more frequent pair overlaps."""
+    overlap, rise = after.take(places[:-1]) == places[1:], np.diff(pair_at)
     wins = np.ones(len(places), bool)
     wins[1:] &= ~overlap | (rise >= 0)
     wins[:-1] &= ~overlap | (rise <= 0)
-    # In a run such as "aaaa", every second pair gives way to the one before it.
-    repeats = np.flatnonzero(overlap & (rise == 0)) + 1
-    run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
-    wins[repeats[(repeats - run_starts) % 2 == 0]] = False
     return wins
