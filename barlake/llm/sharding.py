@@ -4,8 +4,8 @@ A shard holds the rows whose hash starts with its bit prefix. A bucket splits on
 while it is too large, so when the corpus grows, the shards that still fit keep their rows.
 
 The first half of the hash comes from the key and the second from the whole row. A key therefore
-stays in one shard unless its own rows overflow it, and then they split further. Identical rows,
-which no bit can part, fill numbered pages. The directory is a table and is never collected.
+stays in one shard unless its own rows overflow it, and then they split further. Rows that no bit
+can part, such as copies, fill numbered pages. The directory is a table and is never collected.
 """
 
 from functools import reduce
@@ -25,7 +25,7 @@ def build_directory(rows: DataFrame, max_bytes: int, key: str = "doc_id") -> Dat
     """The buckets that hold rows: ``depth``, ``prefix``, ``n_rows`` and ``n_bytes``.
 
     A row's size is that of its line of JSON in UTF-8. A bucket exceeds ``max_bytes`` only if all
-    its rows are identical. One pass over the hashes and sizes settles eight more bits.
+    its rows hash alike. One pass over the hashes and sizes settles eight more bits.
     """
     record = _record()
     sized = rows.select(_hash(record, key).alias("hash"), _size(record).alias("size"))
@@ -46,8 +46,8 @@ def assign_shards(rows: DataFrame, max_bytes: int, key: str = "doc_id") -> DataF
     """Add ``shard``, named ``h`` and its prefix bits, and ``n_bytes``, the row's size.
 
     Every row is returned, and no shard exceeds ``max_bytes`` unless it is a single larger row.
-    A null key is a key like any other. Identical rows that overflow a shard go to pages, named with
-    ``-`` and a number. An empty table has no shards.
+    A null key is a key like any other. Rows that hash alike and overflow a shard go to pages, named
+    with ``-`` and a number. An empty table has no shards.
     """
     rows = rows.drop("shard", "n_bytes")
     directory = build_directory(rows, max_bytes, key)
@@ -69,8 +69,8 @@ def assign_shards(rows: DataFrame, max_bytes: int, key: str = "doc_id") -> DataF
     if not any_overflow:
         return placed.drop(bucket, hashed)
     paged = F.col(f"{bucket}.overflows")
-    fitting, copies = (placed.where(test).drop(bucket, hashed) for test in (~paged, paged))
-    return fitting.union(_paged(copies, max_bytes))
+    fitting, alike = (placed.where(test).drop(bucket, hashed) for test in (~paged, paged))
+    return fitting.union(_paged(alike, max_bytes))
 
 
 def write_shards(rows: DataFrame, folder: str, max_bytes: int, key: str = "doc_id") -> None:
@@ -120,18 +120,21 @@ def _buckets(sized: DataFrame, depths: range, max_bytes: int) -> DataFrame:
     return marked.where(F.col("exists")).select("depth", "prefix", "n_rows", "n_bytes", "splits")
 
 
-def _paged(copies: DataFrame, max_bytes: int) -> DataFrame:
-    """Count each bucket's identical rows, then deal as many out again, a page to a task."""
-    counted = copies.groupBy("shard").agg(
-        F.first(F.struct("*")).alias("row"),
-        F.count("*").alias("n_rows"),
-        F.greatest(F.floor(max_bytes / F.max("n_bytes")), F.lit(1)).alias("per_page"),
-    )
-    last_page = F.ceil(F.col("n_rows") / F.col("per_page")) - 1
-    pages = counted.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
-    on_page = F.least("per_page", F.col("n_rows") - F.col("page") * F.col("per_page"))
-    dealt = pages.repartition("shard", "page").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), on_page))
+def _paged(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Number each bucket's rows and cut them into pages. Each task's rows are numbered apart."""
+    boxed = rows.select(F.struct("*").alias("row"), "shard", "n_bytes")
+    origin = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    boxed = checkpoint(boxed.withColumns(origin))
+
+    bucket, parts = Window.partitionBy("shard"), boxed.groupBy("shard", "task")
+    parts = parts.agg(F.count("*").alias("n"), F.max("n_bytes").alias("top")).select(
+        "shard",
+        "task",
+        (F.sum("n").over(bucket.orderBy("task")) - F.col("n")).alias("earlier"),
+        F.greatest(F.floor(max_bytes / F.max("top").over(bucket)), F.lit(1)).alias("per_page"),
     )
+    place = F.row_number().over(Window.partitionBy("shard", "task").orderBy("serial")) - 1
+    page = F.floor((F.col("earlier") + place) / F.col("per_page"))
+    paged = boxed.join(parts, ["shard", "task"]).withColumn("page", page)
     named = F.col("row").withField("shard", F.concat_ws("-", "shard", "page"))
-    return dealt.select(named.alias("row")).select("row.*")
+    return paged.select(named.alias("row")).select("row.*")

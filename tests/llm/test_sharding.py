@@ -19,11 +19,11 @@ def sizes_by_shard(rows) -> dict[str, list[int]]:
     return sizes
 
 
-def plain_split(rows: list[tuple[int, str, int]], prefix: str = "") -> list[tuple[int, str]]:
-    if sum(size for *_, size in rows) <= LIMIT or len(rows) == 1:
+def plain_split(rows: list[tuple[int, str, int]], limit: int = LIMIT, prefix: str = "") -> list:
+    if sum(size for *_, size in rows) <= limit or len(rows) == 1:
         return [(doc_id, f"h{prefix}") for doc_id, *_ in rows]
-    halves = {bit: [row for row in rows if row[1][len(prefix)] == bit] for bit in "01"}
-    return [placed for bit, half in halves.items() for placed in plain_split(half, prefix + bit)]
+    halves = {prefix + bit: [row for row in rows if row[1][len(prefix)] == bit] for bit in "01"}
+    return [placed for bits, half in halves.items() for placed in plain_split(half, limit, bits)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [relational.BROADCAST_BYTES, 0])
@@ -55,6 +55,24 @@ def test_a_hot_key_and_identical_rows_still_fit(spark):
     assert set(values(placed, "hash", "depth", "prefix", "row", "page")) == {("mine",) * 5}
 
 
+def test_distinct_rows_that_hash_alike_are_all_kept(spark):
+    rows = spark.range(400_000).select(F.col("id").alias("doc_id"), F.lit("hot").alias("source"))
+    hashed = rows.withColumn("hash", sharding._hash(sharding._record(), "source"))
+    alike = hashed.groupBy("hash").agg(F.collect_list("doc_id").alias("ids")).where("size(ids) > 1")
+    pairs = rows.where(F.col("doc_id").isin([n for row in alike.collect() for n in row.ids]))
+    placed = sharding.assign_shards(pairs, 40, key="source").checkpoint()
+    assert values(placed, *rows.columns) == values(pairs)
+    assert {shard[-2:] for shard in sizes_by_shard(placed)} == {"-0", "-1"}
+
+
+def test_rows_that_differ_only_in_what_json_drops_are_all_kept(spark):
+    seen = F.timestamp_micros("id").alias("seen")
+    rows = spark.range(50).select(F.lit(1).alias("doc_id"), seen, F.expr("map(1, 2) AS tags"))
+    placed = sharding.assign_shards(rows, LIMIT).checkpoint()
+    assert values(placed, *rows.columns) == values(rows)
+    assert max(map(sum, sizes_by_shard(placed).values())) <= LIMIT
+
+
 def test_each_shard_is_one_file(spark, tmp_path):
     folder = str(tmp_path / "shards")
     sharding.write_shards(numbered(spark, TEXTS), folder, 20_000)
