@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.frames import BLANKS, whole_text
+from barlake.operators.relational import broadcast_if_small
 from barlake.storage.scratch import checkpoint
 
-# Words are hashed into this many features, which bounds the broadcast table of weights.
+# Words are hashed into this many features, which bounds the rows of the table of weights.
 FEATURES = 2**16
-MAX_DOMAINS = 64
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,7 @@ class DomainClassifier:
         """
         numbers = range(len(self.domains))
         words = docs.select("doc_id", *carried, F.explode(_words()).alias("word"))
-        weighed = words.withColumn("feature", _feature()).join(
-            F.broadcast(self.weights), "feature", "left"
-        )
+        weighed = words.withColumn("feature", _feature()).join(self.weights, "feature", "left")
         sums = weighed.groupBy("doc_id", *carried).agg(
             F.count("feature").alias("n_tokens"), *(F.sum(f"w{n}").alias(f"w{n}") for n in numbers)
         )
@@ -56,8 +54,8 @@ def fit_domains(
 
     A domain without examples is all but never predicted. Without any, all are equally likely.
     """
-    if not 0 < len(domains) <= MAX_DOMAINS:
-        raise ValueError(f"A classifier has 1 to {MAX_DOMAINS} domains, not {len(domains)}")
+    if not domains:
+        raise ValueError("A classifier needs a domain")
     number = F.array_position(F.lit(list(domains)), F.col("domain").cast("string")) - 1
     words = labelled.select(number.alias("domain"), F.posexplode(_words()).alias("place", "word"))
     words = words.where(F.col("domain") >= 0).withColumn("feature", _feature())
@@ -76,7 +74,7 @@ def fit_domains(
     features = counts.where(F.col("feature").isNotNull()).groupBy("feature")
     weights = checkpoint(features.agg(*map(log_likelihood, range(len(domains)))))
     log_priors = tuple(math.log(count) if count else -1e3 for count in texts_in)
-    return DomainClassifier(tuple(domains), log_priors, weights)
+    return DomainClassifier(tuple(domains), log_priors, broadcast_if_small(weights))
 
 
 def _words() -> Column:

@@ -4,96 +4,116 @@ A document belongs to its source wholly and to each domain by a classifier's pos
 is how often it is expected in the mix, so the expected tokens of every group are linear in the
 rates. The rates are fitted to the groups' targets by least squares with projected gradient steps.
 
-A step is one partial aggregation over a narrow table, which returns a number per group; a hot
-source makes no task larger. Rates are never stored between steps or collected: a document's rate
-is its start value taken through all steps so far.
+Residuals are weighted by the inverse overlap of the groups, which makes 1 a safe step size. Sources
+do not overlap each other, so they can be eliminated from that system one by one. They stay in a
+table, however many there are, and only sums by domain are collected. A step is one partial
+aggregation over a narrow table, in which a hot source makes no task larger.
 """
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.domains import DomainClassifier
 from barlake.llm.frames import attach, uniform, unused_name
+from barlake.operators.relational import fits_broadcast, join_null_safe
 from barlake.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-MAX_SOURCES = 1000
+# A target is unmet if it is missed by more than this share.
+ALLOWED_MISS = 0.01
+
 _RIDGE = 1e-3
+_STEPS_PER_CHECKPOINT = 8
 
 
 @dataclass(frozen=True)
 class Mixture:
     """``rates`` has ``doc_id``, ``source``, ``n_tokens``, ``posteriors``, ``rate`` and ``copies``.
 
-    ``targets`` and ``expected`` give tokens by group, under keys such as ``("source", "web")``.
+    ``groups`` has the ``kind`` and ``name`` of each domain and constrained source, its ``target``
+    and ``expected`` tokens, and ``miss``: their difference as a share of the target, or of the mean
+    target of its kind if that is more.
     """
 
     rates: DataFrame
-    targets: dict[tuple[str, str], float]
-    expected: dict[tuple[str, str], float]
+    groups: DataFrame
+    unmet_targets: int
+    worst_miss: float
+    steps: int
 
 
 def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str, float] | None = None,
+    source_weights: DataFrame | Mapping[str, float] | None = None,
     budget: float = 1.0,
     max_rate: float = float("inf"),
     tolerance: float = 1e-3,
-    max_steps: int = 40,
     seed: int = 0,
 ) -> Mixture:
     """Fit rates between 0 and ``max_rate`` for a mix of ``budget`` times the corpus's tokens.
 
-    Weights are relative. A domain or source that they do not name has the target 0, as has a null
-    source; without ``source_weights`` sources are not constrained. Weights of groups that have no
-    tokens go to the others. Where targets cannot all be met, the least-squares compromise is
-    returned. The steps end once one changes no group by ``tolerance`` of the mix's mean group.
+    Weights are relative; those of sources may be a table of ``source`` and ``weight``. A domain or
+    source that they do not name has the target 0, as has a null source; without ``source_weights``
+    sources are not constrained. Weights of groups that have no tokens go to the others. The steps
+    go on until they change no group's ``miss`` by more than ``tolerance``. Where targets cannot all
+    be met, the least-squares compromise is returned, with a warning.
 
     ``copies`` rounds each rate up or down by a hash of the id, so that it is right on average.
     Null and empty texts have no tokens but get a rate like others. Rows that share id and source
-    get one rate. An empty table gives no rates.
+    get one rate. An empty table gives no rates. A task holds the words of one whole text at a time,
+    in about ten times its size.
     """
-    sources = list(source_weights or ())
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"At most {MAX_SOURCES} sources can have weights, not {len(sources)}")
-    groups = [("domain", name) for name in classifier.domains]
-    groups += [("source", name) for name in [*sources, None] if sources]
+    if not tolerance > 0 or not 0 <= budget < float("inf"):
+        raise ValueError("The tolerance has to be positive, and the budget finite and not negative")
+    spark, domains = docs.sparkSession, classifier.domains
+    size, start = len(domains), float(min(budget, max_rate))
     facts = classifier.posteriors(docs.select("doc_id", "source", "text"), "source")
-    facts = checkpoint(facts.withColumn("shares", _shares(len(classifier.domains), sources)))
-
-    overlap = _overlap(facts, len(groups))
-    supply = overlap[:, : len(classifier.domains)].sum(axis=1)
-    tokens = supply[: len(classifier.domains)].sum()
-    weights = {"domain": domain_weights, "source": source_weights}
-    targets = budget * tokens * _normalised(groups, weights, supply > 1e-9 * tokens)
-    # Residuals are weighted by the inverse overlap of the groups, which makes 1 a safe step size.
-    metric = np.linalg.pinv(overlap + _RIDGE * np.diag(supply), hermitian=True)
-
-    start, steps = float(min(budget, max_rate)), []
-    expected = start * supply
-    for _ in range(max_steps):
-        steps.append((metric @ (targets - expected)).tolist())
-        before, expected = expected, _totals(facts, _rate(start, steps, max_rate), len(groups))
-        if np.abs(expected - before).max() <= tolerance * targets.mean():
+    facts = checkpoint(facts.withColumn("rate", F.lit(start)))
+
+    overlap = _gram(facts, F.col("n_tokens"), "posteriors", size)
+    supply, tokens = overlap.sum(axis=1), float(overlap.sum())
+    weights = np.array([domain_weights.get(name, 0.0) for name in domains], float)
+    _check_weights(weights.min(), weights.sum())
+    weights *= supply > 1e-9 * tokens
+    targets = budget * tokens * weights / (weights.sum() or 1.0)
+    scales = np.maximum(targets, targets.mean() or 1.0)
+
+    sources = _source_table(facts, source_weights, budget * tokens, start, size)
+    few_sources = fits_broadcast(sources.select("source"), _STEPS_PER_CHECKPOINT)
+    taken_by_sources = _gram(sources, F.col("inverse"), "overlap", size)
+    metric = np.linalg.pinv(overlap + _RIDGE * np.diag(supply) - taken_by_sources, hermitian=True)
+
+    (expected, pull, _), moves = _summary(sources, size), []
+    for steps in count(1):
+        moves.append((metric @ (targets - expected - pull)).tolist())
+        sources = sources.withColumn("moves", F.array_append("moves", _source_move(moves[-1])))
+        rates = _descend(facts, sources, few_sources, moves, max_rate)
+        if len(moves) == _STEPS_PER_CHECKPOINT:
+            facts = rates = checkpoint(rates)
+            sources, moves = sources.withColumn("moves", F.slice("moves", 1, 0)), []
+        sources = checkpoint(_with_totals(sources, rates, size))
+        before, (expected, pull, change) = expected, _summary(sources, size)
+        if max(change, *np.abs(expected - before) / scales) <= tolerance:
             break
-    log.info("After %d steps, %s tokens stand against %s", len(steps), expected, targets)
 
-    rates = facts.withColumn("rate", _rate(start, steps, max_rate)).drop("shares")
+    by_domain = zip(domains, targets.tolist(), expected.tolist(), scales.tolist())
+    groups = _groups(spark, list(by_domain), None if source_weights is None else sources)
+    misses = F.count_if(F.abs("miss") > ALLOWED_MISS), F.max(F.struct(F.abs("miss"), "name"))
+    unmet, worst = groups.agg(*misses).first()
+    if unmet:
+        log.warning("%d targets cannot be met; the worst miss is %.2f, of %s", unmet, *worst)
     copies = F.floor(F.col("rate") + uniform(F.col("doc_id"), seed))
-    return Mixture(
-        rates.withColumn("copies", copies),
-        dict(zip(groups, targets.tolist())),
-        dict(zip(groups, expected.tolist())),
-    )
+    return Mixture(rates.withColumn("copies", copies), groups, unmet, worst[0], steps)
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -105,62 +125,132 @@ def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return kept.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(copies)
 
 
-def equal_source_weights(docs: DataFrame) -> dict[str, float]:
-    """The same weight for every source that is not null. Refuses more than ``MAX_SOURCES``."""
-    names = docs.select("source").where(F.col("source").isNotNull()).distinct()
-    found = sorted(row.source for row in names.take(MAX_SOURCES + 1))
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"There are over {MAX_SOURCES} sources; group them before mixing")
-    return dict.fromkeys(found, 1.0)
+def equal_source_weights(docs: DataFrame) -> DataFrame | None:
+    """The same ``weight`` for every ``source`` that is not null; None if there is no such one."""
+    named = docs.select("source").dropna()
+    return None if named.isEmpty() else named.distinct().withColumn("weight", F.lit(1.0))
+
+
+def _check_weights(least: float, total: float) -> None:
+    if not (least >= 0 and np.isfinite(total)):
+        raise ValueError("Weights have to be finite and cannot be negative")
+
+
+def _source_table(
+    facts: DataFrame,
+    weights: DataFrame | Mapping[str, float] | None,
+    tokens: float,
+    rate: float,
+    size: int,
+) -> DataFrame:
+    """Per source: its ``target``, its ``overlap`` with each domain, and its totals at one ``rate``.
+
+    ``inverse`` is its entry in the inverse overlap. It is 0 for a source that is not steered.
+    """
+    steered = weights is not None
+    if not isinstance(weights, DataFrame):
+        weights = _table(facts.sparkSession, (weights or {}).items(), "source", "weight")
+    weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
+    by_domain = _sums(F.col("n_tokens"), "posteriors", size).alias("overlap")
+    supplies = facts.groupBy("source").agg(F.sum("n_tokens").alias("supply"), by_domain)
+    sources = checkpoint(supplies.join(weights, "source", "left"))
+
+    supply = F.col("supply")
+    weight = F.when(supply > 0, F.zeroifnull("weight")).otherwise(0.0)
+    total, least, number = sources.agg(F.sum(weight), F.min(weight), F.count("*")).first()
+    _check_weights(least or 0, total or 0)
+    target = weight * (tokens / (total or 1.0))
+    return sources.select(
+        "source",
+        "overlap",
+        target.alias("target"),
+        F.greatest(target, F.lit(tokens / max(number, 1) or 1.0)).alias("scale"),
+        F.when(supply > 0, steered / (1 + _RIDGE) / supply).otherwise(0.0).alias("inverse"),
+        F.array().cast("array<double>").alias("moves"),
+        (rate * supply).alias("expected"),
+        F.transform("overlap", lambda part: rate * part).alias("by_domain"),
+        F.lit(0.0).alias("gain"),
+    )
+
+
+def _summary(sources: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Tokens by domain: those expected, and those that meeting the sources' targets would add.
+
+    Also the largest change of a steered source in the last step.
+    """
+    lacking = F.col("inverse") * (F.col("target") - F.col("expected"))
+    change = F.zeroifnull(F.max(F.when(F.col("inverse") > 0, F.abs("gain") / F.col("scale"))))
+    sums = _sums(F.lit(1), "by_domain", size), _sums(lacking, "overlap", size)
+    expected, pull, largest = sources.agg(*sums, change).first()
+    return np.array(expected), np.array(pull), largest
+
+
+def _source_move(domain_moves: list[float]) -> Column:
+    """What a source adds to its documents' rates, given what a step adds for each domain."""
+    given = _dot(F.col("overlap"), _constant(domain_moves, "array<double>"))
+    return F.col("inverse") * (F.col("target") - F.col("expected") - given)
+
+
+def _descend(
+    facts: DataFrame, sources: DataFrame, few: bool, moves: list[list[float]], max_rate: float
+) -> DataFrame:
+    """Take the stored rates through the steps since, projecting on the allowed range after each."""
+
+    def move(own: Column, by_domain: Column) -> Column:
+        return own + _dot(F.col("posteriors"), by_domain)
+
+    def project(rate: Column, step: Column) -> Column:
+        return F.least(F.greatest(rate + step, F.lit(0.0)), F.lit(float(max_rate)))
+
+    own = sources.select("source", "moves")
+    steps = F.zip_with("moves", _constant(moves, "array<array<double>>"), move)
+    joined = join_null_safe(facts, F.broadcast(own) if few else own, ["source"])
+    return joined.withColumn("rate", F.aggregate(steps, F.col("rate"), project)).drop("moves")
 
 
-def _shares(domains: int, sources: list[str]) -> Column:
-    """A document's groups by number, each with the share of the document that belongs to it."""
+def _with_totals(sources: DataFrame, rates: DataFrame, size: int) -> DataFrame:
+    drawn = rates.withColumn("tokens", F.col("rate") * F.col("n_tokens")).groupBy("source")
+    by_domain = _sums(F.col("tokens"), "posteriors", size).alias("by_domain")
+    totals = drawn.agg(F.sum("tokens").alias("tokens"), by_domain)
+    gain = F.col("tokens") - F.col("expected")
+    joined = join_null_safe(sources.drop("by_domain"), totals, ["source"])
+    return joined.withColumns({"gain": gain, "expected": F.col("tokens")}).drop("tokens")
 
-    def member(group: Column, share: Column) -> Column:
-        return F.struct(group.cast("int").alias("group"), share.alias("share"))
 
-    shares = F.transform("posteriors", lambda share, group: member(group, share))
-    if not sources:
-        return shares
-    listed = F.nullif(F.array_position(F.lit(sources), F.col("source")), F.lit(0))
-    source = F.coalesce(listed - 1, F.lit(len(sources)))
-    return F.array_append(shares, member(domains + source, F.lit(1.0)))
+def _groups(spark: SparkSession, by_domain: list[tuple], sources: DataFrame | None) -> DataFrame:
+    amounts = ("target", "expected", "scale")
+    groups = _table(spark, by_domain, "name", *amounts).select(F.lit("domain").alias("kind"), "*")
+    if sources is not None:
+        named = sources.select(F.lit("source"), F.col("source").cast("string"), *amounts)
+        groups = groups.union(named)
+    miss = (F.col("expected") - F.col("target")) / F.col("scale")
+    return groups.withColumn("miss", miss).drop("scale")
 
 
-def _normalised(groups: list[tuple], weights: dict, present: np.ndarray) -> np.ndarray:
-    """Each group's weight, scaled to add up to 1 over the present groups of its kind."""
-    wanted = np.array([weights[kind].get(name, 0.0) for kind, name in groups]) * present
-    if (wanted < 0).any():
-        raise ValueError("Weights cannot be negative")
-    kinds = np.array([kind for kind, _ in groups])
-    return wanted / np.array([wanted[kinds == kind].sum() or 1.0 for kind in kinds])
+def _gram(rows: DataFrame, weight: Column, vector: str, size: int) -> np.ndarray:
+    """The weighted sum of each row's ``vector`` times its transpose."""
+    parts = rows.select("*", F.posexplode(vector).alias("place", "part")).groupBy("place")
+    matrix = np.zeros((size, size))
+    for place, sums in parts.agg(_sums(weight * F.col("part"), vector, size)).collect():
+        matrix[place] = sums
+    return matrix
 
 
-def _overlap(facts: DataFrame, groups: int) -> np.ndarray:
-    """For two groups, the tokens weighted by the shares in both: the Gram matrix of the fit."""
-    pairs = facts.withColumn("one", F.explode("shares")).withColumn("other", F.explode("shares"))
-    tokens = F.sum(F.col("n_tokens") * F.col("one.share") * F.col("other.share"))
-    overlap = np.zeros((groups, groups))
-    for one, other, total in pairs.groupBy("one.group", "other.group").agg(tokens).collect():
-        overlap[one, other] = total
-    return overlap
+def _sums(weight: Column, vector: str, size: int) -> Column:
+    return F.array(*(F.zeroifnull(F.sum(weight * F.col(vector)[n])) for n in range(size)))
 
 
-def _totals(facts: DataFrame, rate: Column, groups: int) -> np.ndarray:
-    """The tokens that each group can expect at these rates."""
-    drawn = facts.select((rate * F.col("n_tokens")).alias("tokens"), "shares")
-    shares = drawn.select("tokens", F.inline("shares"))
-    found = dict(shares.groupBy("group").agg(F.sum(F.col("tokens") * F.col("share"))).collect())
-    return np.array([found.get(group, 0.0) for group in range(groups)])
+def _dot(one: Column, other: Column) -> Column:
+    products = F.zip_with(one, other, lambda left, right: left * right)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
 
-def _rate(start: float, steps: list[list[float]], max_rate: float) -> Column:
-    """Take a document through the gradient steps, projecting on the allowed rates after each."""
+def _constant(value: list, kind: str) -> Column:
+    """One literal, however many numbers it has, so that the steps share their generated code."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
-    def descend(rate: Column, step: Column) -> Column:
-        moved = F.aggregate("shares", rate, lambda so_far, of: so_far + of.share * step[of.group])
-        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
 
-    history = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
-    return F.aggregate(history, F.lit(start), descend)
+def _table(spark: SparkSession, rows: Iterable[tuple], key: str, *numbers: str) -> DataFrame:
+    fields = ", ".join([f"{key}: string", *(f"{name}: double" for name in numbers)])
+    listed = [dict(zip((key, *numbers), row)) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(_constant(listed, f"array<struct<{fields}>>")))

@@ -84,12 +84,16 @@ def common_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's domain posteriors, and its rate and copies in the target mix."""
+    """Each document's domain posteriors, and its rate and copies in the target mix.
+
+    Every row also says how many targets the mix misses, and by what share it misses the worst.
+    """
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    rates = recipe.mixture(docs, labels).rates
+    mixture = recipe.mixture(docs, labels)
     domains = enumerate(recipe.DOMAIN_WEIGHTS)
     posteriors = {f"p_{name}": F.col("posteriors")[n] for n, name in domains}
-    return rates.withColumns(posteriors).drop("posteriors")
+    outcome = {name: F.lit(getattr(mixture, name)) for name in ("unmet_targets", "worst_miss")}
+    return mixture.rates.withColumns(posteriors | outcome).drop("posteriors")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,16 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from barlake.llm.domains import fit_domains
+from barlake.llm.domains import FEATURES, fit_domains
 from barlake.llm.mixing import equal_source_weights, fit_mixture, resample
+from barlake.operators import relational
 from tests.builders import values
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, prose, with_clashes
 
 DOMAINS = ("law", "code", "news")
+SOURCES = ("hot", "small0", "small1")
 WORDS = {name: made_up_words(150, seed) for seed, name in enumerate(DOMAINS)}
 
 
@@ -44,6 +47,65 @@ def shares(rows: list, weight: str) -> tuple[np.ndarray, dict[str, float]]:
     return tokens @ np.array([row.posteriors for row in rows]) / tokens.sum(), dict(sources)
 
 
+def by_group(mixture, amount: str) -> dict[tuple, float]:
+    return {(row.kind, row.name): row[amount] for row in mixture.groups.collect()}
+
+
+def test_posteriors_equal_those_of_a_plain_classifier(classifier, docs):
+    def features(text: str) -> list[int]:
+        return [xxh64_intdigest(word.encode(), 42) % FEATURES for word in text.split()]
+
+    counts, texts = np.zeros((3, FEATURES)), np.array([1.0, 0, 0])
+    for _, text, _, domain in (row for row in corpus_rows(200, 5000) if row[0] % 10):
+        np.add.at(counts[DOMAINS.index(domain)], features(text), 1)
+        texts[DOMAINS.index(domain)] += 1
+    sizes = counts.sum(axis=1, keepdims=True)
+    pseudo = 0.1 * 3 * (sizes + 1) / (sizes.sum() + 3)
+    weights = np.log((counts + pseudo) / (sizes + pseudo * FEATURES)) * counts.any(axis=0)
+
+    found = dict(values(classifier.posteriors(docs), "doc_id", "posteriors"))
+    for doc_id, text, *_ in corpus_rows(2100):
+        evidence = weights[:, features(text)]
+        odds = texts * np.exp(evidence.sum(axis=1) * min(30 / evidence.shape[1], 1))
+        assert found[doc_id] == pytest.approx(odds / odds.sum())
+
+
+@pytest.mark.parametrize("broadcast_bytes", [relational.BROADCAST_BYTES, 0])
+def test_impossible_targets_get_a_dense_solvers_compromise_and_a_warning(
+    classifier, docs, caplog, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", broadcast_bytes)
+    weights = {"law": 1, "code": 2, "news": 1}, dict.fromkeys(SOURCES, 1)
+    mixture = fit_mixture(docs, classifier, *weights, budget=0.6, max_rate=1)
+    rows = mixture.rates.collect()
+    tokens = np.array([row.n_tokens for row in rows])
+    members = np.array([[*row.posteriors, *(row.source == s for s in SOURCES)] for row in rows]).T
+    targets = 0.6 * tokens.sum() * np.array([1 / 4, 1 / 2, 1 / 4, 1 / 3, 1 / 3, 1 / 3])
+    metric = np.linalg.inv(members * tokens @ members.T + 1e-3 * np.diag(members @ tokens))
+
+    rates = np.full(len(rows), 0.6)
+    for step in range(1, 5000):
+        rates = np.clip(rates + members.T @ (metric @ (targets - members @ (tokens * rates))), 0, 1)
+        if step == mixture.steps:
+            assert [row.rate for row in rows] == pytest.approx(rates, abs=1e-6)
+    expected = [amount for _, amount in sorted(by_group(mixture, "expected").items())]
+    assert expected == pytest.approx((members @ (tokens * rates))[[1, 0, 2, 3, 4, 5]], rel=0.02)
+    assert mixture.steps > 8
+    assert mixture.unmet_targets >= 3 and mixture.worst_miss > 0.2
+    assert "cannot be met" in caplog.text
+
+
+def test_five_thousand_sources_and_a_hot_one(spark, classifier):
+    rows = [(n, text, f"site{n // 3}" if n % 3 else "hot") for n, text, *_ in corpus_rows(15_000)]
+    docs = documents(spark, rows, "source")
+    weights = {"law": 2, "code": 1, "news": 1}
+    mixture = fit_mixture(docs, classifier, weights, equal_source_weights(docs), budget=0.5)
+    by_domain, by_source = shares(mixture.rates.collect(), "rate")
+    assert by_domain == pytest.approx([0.5, 0.25, 0.25], abs=0.003)
+    assert list(by_source.values()) == pytest.approx([1 / 5001] * 5001, rel=0.01)
+    assert mixture.unmet_targets == 0
+
+
 def test_held_out_texts_get_their_domain_and_mixed_ones_are_soft(classifier, docs):
     rows = classifier.posteriors(docs, "domain").collect()
     assert all(sum(row.posteriors) == pytest.approx(1) for row in rows)
@@ -58,8 +120,9 @@ def test_expected_tokens_meet_the_targets_of_domains_and_sources(classifier, doc
     rows = mixture.rates.collect()
     by_domain, by_source = shares(rows, "rate")
     assert by_domain == pytest.approx([0.25, 0.5, 0.25], abs=0.003)
-    assert by_source == pytest.approx(dict.fromkeys(sources, 1 / 3), abs=0.003)
-    assert mixture.expected == pytest.approx(mixture.targets, rel=0.01)
+    assert by_source == pytest.approx(dict.fromkeys(SOURCES, 1 / 3), abs=0.003)
+    assert by_group(mixture, "expected") == pytest.approx(by_group(mixture, "target"), rel=0.01)
+    assert mixture.unmet_targets == 0
     assert min(row.rate for row in rows) == 0
     assert shares(rows, "copies")[0] == pytest.approx(by_domain, abs=0.02)
 
@@ -83,7 +146,9 @@ def test_odd_rows(spark, classifier):
     rates = {row.doc_id: row for row in mixture.rates.collect()}
     assert [rates[doc_id].n_tokens for doc_id in (0, 1, 2, 3, 10)] == [0, 0, 0, 2, 200_000]
     assert rates[0].posteriors[0] == max(rates[0].posteriors)
-    assert mixture.targets["source", "absent"] == mixture.targets["source", None] == 0
+    targets = by_group(mixture, "target")
+    assert targets["source", None] == 0
+    assert targets["source", "web"] == pytest.approx(sum(row.n_tokens for row in rates.values()))
     assert resample(docs, mixture).count() == sum(rates[row[0]].copies for row in rows)
 
 
