@@ -1,95 +1,117 @@
 """Find toxic passages as maximal-scoring segments of word log-odds, and score whole documents.
 
-Labelled documents give each word a log-odds of toxic against clean text, from two multinomials
-with Dirichlet priors. A linear-time scan (Ruzzo and Tompa, 1999) finds every maximal segment of a
-text. By the extreme-value law of such scores (Karlin and Altschul, 1990), a clean text of n words
-has about ``K * n * exp(-score)`` segments that high, which turns scores into p-values that are
-fair to long texts. A document's evidence adds up its significant passages.
+A ``Lexicon`` gives every word its log-odds of toxic against clean text. A linear-time scan (Ruzzo
+and Tompa, 1999) finds every maximal segment of a text. By the extreme-value law of such scores
+(Karlin and Altschul, 1990), a clean text of n words has about ``K * n * exp(-lambda * score)``
+segments that high. K and lambda are fitted to the peaks of the clean examples, which turns scores
+into p-values that are fair to long texts. A document's evidence adds up its significant passages.
 
-Scoring is one pass without a shuffle. Only the lexicon is broadcast, and ``max_terms`` bounds it.
+Scoring is one pass without a shuffle. Only the lexicon, whose size is fixed, is broadcast.
 """
 
 import math
-import re
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import lru_cache
-from itertools import chain
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from barlake.llm.batches import Converter, convert_column
+from barlake.llm.batches import convert_column
 from barlake.llm.frames import bounded_sample, whole_text, with_fields
+from barlake.llm.lexicon import WORD, Lexicon, fit_lexicon, lower_words
 from barlake.storage.scratch import checkpoint
 
-_WORD = re.compile(r"\w+")
-# A stretch of a long text that ends with a whole word.
-_WINDOW = re.compile(r"(?s).{1,65536}\w*")
-_STEM_LENGTHS = (4, 5, 6)
-_WHOLE_WORD = "$"
-_MIN_DOCUMENTS = 2
-_MIN_FORMS = 3
-_CACHED_WORDS = 2**18
+# The law holds for high scores only. A segment is a *peak* from this score on.
+PEAK = 1.0
 
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "stop": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
 )
 _FINDINGS = pa.struct({"passages": pa.list_(_PASSAGE), "evidence": pa.float64()})
-_FINDINGS_DDL = (
-    "struct<passages: array<struct<start: long, stop: long, log_odds: double, p_value: double>>, "
-    "evidence: double>"
-)
+_HEIGHTS = pa.struct({"n_words": pa.int64(), "heights": pa.list_(pa.float64())})
 
+Segment = tuple[int, int, float]
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """``lexicon`` maps words and stems to their log-odds, the most telling first.
 
-    All other words score ``other_words``. ``segment_rate`` is the K of the extreme-value law, and
-    ``intercept`` and ``slope`` turn evidence into a probability.
-    """
+@dataclass(frozen=True)
+class ExtremeValueLaw:
+    """Clean text has ``peak_rate`` peaks a word, whose excess falls off at the rate ``decay``."""
 
-    lexicon: dict[str, float]
-    other_words: float
-    segment_rate: float
+    peak_rate: float
+    decay: float
     significance: float
-    intercept: float = 0.0
-    slope: float = 0.0
+
+    @classmethod
+    def fit(cls, n_words: int, heights: np.ndarray, significance: float) -> "ExtremeValueLaw":
+        """Fit to the peaks in clean words, and one more that exceeds ``PEAK`` by 1, as in theory.
+
+        Heights bunch at the scores of a few words, so an average rate would be too low just there.
+        The rate is the least at which the law covers all heights but the top tenth, the outliers.
+        """
+        excess = np.sort(np.append(heights[heights >= PEAK] - PEAK, 1.0))[::-1]
+        covered = np.arange(len(excess) // 10, len(excess))
+        peaks = np.max((covered + 1) * np.exp(excess[covered] / excess.mean()))
+        return cls(float(peaks / (n_words + 1)), float(1 / excess.mean()), significance)
+
+    def surprise(self, height: float, n_words: int) -> float:
+        """Minus the log of the Gumbel probability that a clean text has a segment this high.
+
+        Below ``PEAK`` it falls evenly to 0.
+        """
+        log_expected = math.log(self.peak_rate * n_words) - self.decay * max(height - PEAK, 0)
+        if log_expected < -30:
+            return -log_expected
+        return -math.log(-math.expm1(-math.exp(log_expected))) * min(height / PEAK, 1)
+
+    def is_significant(self, height: float, n_words: int) -> bool:
+        return height >= PEAK and self.surprise(height, n_words) >= -math.log(self.significance)
+
+    def evidence(self, heights: list[float], n_words: int) -> float:
+        """The surprise of all significant segments, or without any that of the highest."""
+        counted = [height for height in heights if self.is_significant(height, n_words)]
+        return sum(self.surprise(height, n_words) for height in counted or sorted(heights)[-1:])
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """``intercept`` and ``slope`` turn evidence into a probability."""
+
+    lexicon: Lexicon
+    law: ExtremeValueLaw
+    intercept: float
+    slope: float
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 10_000,
-    max_terms: int = 100_000,
-    prior: float = 1.0,
-    min_odds: float = 16.0,
     significance: float = 0.05,
+    **lexicon_settings: float,
 ) -> ToxicityModel:
     """Learn from at most ``max_labelled`` documents for which ``labels`` has ``toxic`` 0 or 1.
 
-    A term is a lower-case word, or the first letters of a family of words. It enters the lexicon
-    if it is ``min_odds`` times as frequent in toxic text and chance cannot explain that. ``prior``
-    is each term's Dirichlet weight, which the classes share by their sizes.
-
     Null labels and ids are ignored, and an id with conflicting labels is toxic. Without examples
-    of both classes the lexicon is empty and every text gets the same score.
+    of both classes every text gets the same score. Further settings go to ``fit_lexicon``.
     """
     sample = checkpoint(_labelled_sample(docs, labels, max_labelled))
-    uses = checkpoint(_word_uses(sample))
-    toxic, clean = uses.agg(F.sum("toxic"), F.sum("clean")).first()
-    model = ToxicityModel({}, 0.0, 0.0, significance)
-    if toxic and clean:
-        terms = _telling_terms(uses, toxic, clean, prior, min_odds).limit(max_terms)
-        model = _with_lexicon(model, uses, terms, np.array([toxic, clean]), prior)
+    lexicon = fit_lexicon(sample, **lexicon_settings)
+
+    def heights(scores: np.ndarray, text: pa.Scalar) -> tuple:
+        return len(scores), [height for *_, height in _high_segments(scores)]
+
+    scanned = sample.select("toxic", _scan(sample, lexicon, heights, _HEIGHTS).alias("found"))
+    examples = sorted(scanned.select("toxic", "found.*").collect())
+    clean = [row for row in examples if not row.toxic]
+    peaks = np.array([height for row in clean for height in row.heights])
+    law = ExtremeValueLaw.fit(sum(row.n_words for row in clean), peaks, significance)
 
-    found = _findings(sample, model)["evidence"]
-    examples = sample.select(found.alias("evidence"), "toxic").toArrow()
-    intercept, slope = _logistic(np.log1p(examples["evidence"]), examples["toxic"].to_numpy())
-    return replace(model, intercept=intercept, slope=slope)
+    evidence = np.array([law.evidence(row.heights, row.n_words) for row in examples])
+    outcomes = np.array([row.toxic for row in examples])
+    return ToxicityModel(lexicon, law, *_logistic(np.log1p(evidence), outcomes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,7 +119,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``passages`` lists every significant one by its code points from ``start`` up to ``stop``. Only
     the text decides, so repeated rows get equal results. Null and empty texts have no passage and
-    the lowest score.
+    the lowest score. An empty table gives no rows. A task holds a whole text, at about 100 bytes a
+    word.
     """
     scored = with_fields(docs, _findings(docs, model), "passages", "evidence")
     return scored.withColumn("score", _probability(F.col("evidence"), model))
@@ -108,7 +131,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(_probability(_findings(docs, model)["evidence"], model) < threshold)
 
 
-def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
+def maximal_segments(scores: np.ndarray) -> list[Segment]:
     """The start, stop and sum of every maximal-scoring segment, from left to right."""
     totals = np.concatenate([[0.0], np.cumsum(scores)])
     # Each segment links to the nearest one before it that starts from a lower running total.
@@ -127,69 +150,55 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, stop, float(totals[stop] - totals[start])) for start, stop, _ in segments]
 
 
-def _findings(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+def _high_segments(scores: np.ndarray) -> list[Segment]:
+    """A text's peaks, or without any its highest segment. Only texts with peaks need the scan."""
+    totals = np.cumulative_sum(scores, include_initial=True)
+    rises = totals - np.minimum.accumulate(totals)
+    stop = int(rises.argmax())
+    if rises[stop] >= PEAK:
+        return [segment for segment in maximal_segments(scores) if segment[2] >= PEAK]
+    return [(int(totals[:stop].argmin()), stop, float(rises[stop]))] if stop else []
 
-    def prepare() -> Converter:
-        scan = _scanner(ToxicityModel(**shared.value))
-        return lambda texts: pa.array([scan(text) for text in texts.to_pylist()], _FINDINGS)
 
-    return convert_column(whole_text(), _FINDINGS_DDL, prepare)
+def _scan(
+    docs: DataFrame,
+    lexicon: Lexicon,
+    report: Callable[[np.ndarray, pa.Scalar], tuple],
+    returns: pa.DataType,
+) -> Column:
+    """What ``report`` makes of each text and the log-odds of its words."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(lexicon))
 
+    def scan(texts: pa.Array) -> pa.Array:
+        numbers, offsets, spellings = lower_words(texts)
+        scores = Lexicon(**shared.value).log_odds(spellings)[numbers]
+        return pa.array(map(report, np.split(scores, offsets[1:-1]), texts), returns)
 
-def _scanner(model: ToxicityModel) -> Callable[[str], dict]:
-    ranked = {term: (rank, odds) for rank, (term, odds) in enumerate(model.lexicon.items())}
+    return convert_column(whole_text(), from_arrow_type(returns).simpleString(), lambda: scan)
 
-    @lru_cache(_CACHED_WORDS)
-    def log_odds(word: str) -> float:
-        known = [ranked[term] for term in _terms(word.lower()) if term in ranked]
-        return min(known)[1] if known else model.other_words
 
-    def scan(text: str) -> dict:
-        words = chain.from_iterable(_WORD.findall(window[0]) for window in _WINDOW.finditer(text))
-        scores = np.fromiter(map(log_odds, words), float)
-        segments = maximal_segments(scores)
-        surprises = [_surprise(total, model.segment_rate * len(scores)) for *_, total in segments]
-        significant = [
-            (*segment, surprise)
-            for segment, surprise in zip(segments, surprises)
-            if math.exp(-surprise) <= model.significance
-        ]
-        ends = {place for start, stop, *_ in significant for place in (start, stop - 1)}
-        matches = zip(range(max(ends, default=-1) + 1), _WORD.finditer(text))
+def _findings(docs: DataFrame, model: ToxicityModel) -> Column:
+    law = model.law
+
+    def findings(scores: np.ndarray, text: pa.Scalar) -> tuple:
+        segments, n_words = _high_segments(scores), len(scores)
+        significant = [segment for segment in segments if law.is_significant(segment[2], n_words)]
+        ends = {place for start, stop, _ in significant for place in (start, stop - 1)}
+        matches = zip(range(max(ends) + 1), WORD.finditer(text.as_py())) if ends else ()
         spans = {place: match.span() for place, match in matches if place in ends}
         passages = [
-            (spans[start][0], spans[stop - 1][1], total, math.exp(-surprise))
-            for start, stop, total, surprise in significant
+            (spans[start][0], spans[stop - 1][1], height, math.exp(-law.surprise(height, n_words)))
+            for start, stop, height in significant
         ]
-        evidence = sum(surprise for *_, surprise in significant) or max(surprises, default=0.0)
-        return {"passages": passages, "evidence": evidence}
+        return passages, law.evidence([height for *_, height in segments], n_words)
 
-    return scan
-
-
-def _surprise(score: float, chances: float) -> float:
-    """Minus the log of the Gumbel probability that a clean text has a segment this high."""
-    log_expected = math.log(chances) - score
-    return -log_expected if log_expected < -30 else -math.log(-math.expm1(-math.exp(log_expected)))
+    return _scan(docs, model.lexicon, findings, _FINDINGS)
 
 
 def _probability(evidence: Column, model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-model.intercept - model.slope * F.log1p(evidence)))
 
 
-def _terms(word: str) -> list[str]:
-    return [word + _WHOLE_WORD, *(word[:size] for size in _STEM_LENGTHS if len(word) >= size)]
-
-
-def _exploded_terms() -> Column:
-    """``_terms`` of the column ``word``, one row each."""
-    word = F.col("word")
-    stems = [F.when(F.length(word) >= size, F.substring(word, 1, size)) for size in _STEM_LENGTHS]
-    terms = F.array_compact(F.array(F.concat(word, F.lit(_WHOLE_WORD)), *stems))
-    return F.explode(terms).alias("term")
-
-
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -199,80 +208,6 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     return texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
 
-def _word_uses(sample: DataFrame) -> DataFrame:
-    """Per word, its ``toxic`` and ``clean`` uses, and some ``documents`` that hold toxic ones.
-
-    A use is a distinct pair of neighbouring words, so copies and shared passages count once.
-    """
-
-    def split(texts: pa.Array) -> pa.Array:
-        words = [[word.lower() for word in _WORD.findall(text)] for text in texts.to_pylist()]
-        return pa.array(words, pa.list_(pa.string()))
-
-    words = convert_column(F.col("text"), "array<string>", lambda: split)
-    listed = sample.select("doc_id", "toxic", words.alias("words"))
-    before, after = (F.get("words", F.col("place") + step) for step in (-1, 1))
-    placed = listed.select("*", F.posexplode("words").alias("place", "word"))
-    uses = placed.groupBy("word", "toxic", F.xxhash64(before, after)).agg(
-        F.min("doc_id").alias("doc_id")
-    )
-    toxic_id = F.when(F.col("toxic") == 1, F.col("doc_id"))
-    return uses.groupBy("word").agg(
-        F.sum("toxic").alias("toxic"),
-        F.sum(1 - F.col("toxic")).alias("clean"),
-        F.slice(F.sort_array(F.collect_set(toxic_id)), 1, _MIN_DOCUMENTS).alias("documents"),
-    )
-
-
-def _telling_terms(
-    uses: DataFrame, toxic: int, clean: int, prior: float, min_odds: float
-) -> DataFrame:
-    """The terms that mark toxic text, by falling ``odds``."""
-    terms = uses.select("*", _exploded_terms()).groupBy("term")
-    tallies = terms.agg(
-        F.sum("toxic").alias("toxic"),
-        F.sum("clean").alias("clean"),
-        F.count_if(F.col("toxic") > 0).alias("forms"),
-        (F.min(F.array_min("documents")) != F.max(F.array_max("documents"))).alias("spread"),
-    )
-    share = toxic / (toxic + clean)
-    hits, misses = F.col("toxic"), F.col("clean")
-    odds = ((hits + prior * share) / toxic) / ((misses + prior * (1 - share)) / clean)
-    # The log-likelihood ratio against an even spread must beat the number of terms tried.
-    ratio = sum(
-        count * F.log(F.greatest(count, F.lit(1)) / ((hits + misses) * expected))
-        for count, expected in ((hits, share), (misses, 1 - share))
-    )
-    is_family = F.col("term").endswith(_WHOLE_WORD) | (F.col("forms") >= _MIN_FORMS)
-    telling = F.col("spread") & is_family & (odds >= min_odds) & (ratio >= math.log(uses.count()))
-    return tallies.where(telling).select("term", odds.alias("odds")).orderBy(F.desc("odds"), "term")
-
-
-def _with_lexicon(
-    model: ToxicityModel, uses: DataFrame, terms: DataFrame, totals: np.ndarray, prior: float
-) -> ToxicityModel:
-    """Count every word under its most telling term alone, and take the log-odds of those counts.
-
-    The scores are then a true log-likelihood ratio, whose extreme values fall off as exp(-score),
-    and the lexicon's share of toxic text is an upper bound of K.
-    """
-    matched = uses.select("*", _exploded_terms()).join(F.broadcast(terms), "term")
-    best = F.min(F.struct((-F.col("odds")).alias("order"), "term")).alias("best")
-    owned = matched.groupBy("word", "toxic", "clean").agg(best)
-    rows = sorted(owned.groupBy("best").agg(F.sum("toxic"), F.sum("clean")).collect())
-
-    counts = np.array([row[1:] for row in rows], float).reshape(-1, 2)
-    smoothed = np.vstack([counts, totals - counts.sum(axis=0)]) + prior * totals / totals.sum()
-    shares = smoothed / smoothed.sum(axis=0)
-    *odds, other_words = np.log(shares[:, 0] / shares[:, 1]).tolist()
-    return replace(
-        model,
-        lexicon={row.best.term: value for row, value in zip(rows, odds)},
-        other_words=other_words,
-        segment_rate=float(shares[shares[:, 0] > shares[:, 1], 0].sum()),
-    )
-
-
 def _logistic(values: np.ndarray, outcomes: np.ndarray) -> tuple[float, float]:
     """Intercept and slope by Newton's method, with a weak pull towards "clean, whatever else"."""
     features = np.column_stack([np.ones(len(values)), values])

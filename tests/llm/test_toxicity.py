@@ -1,8 +1,12 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from barlake.llm.lexicon import fit_lexicon
 from barlake.llm.toxicity import drop_toxic, fit_toxicity, maximal_segments, score_toxicity
 from tests.builders import values
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, numbered, prose, with_clashes
@@ -44,6 +48,19 @@ def model(spark):
     return fit_toxicity(docs, labels_of(spark, [*labels, *odd_labels, (700, 0)]))
 
 
+def quoting_text(n: int, length: int) -> str:
+    """Clean text that happens to quote an insult once in 3,000 words."""
+    draw, words = random.Random(f"quotes {n}"), prose(WORDS, length, n).split()
+    return " ".join("zork" if draw.random() < 1 / 3000 else word for word in words)
+
+
+@pytest.fixture(scope="module")
+def wary_model(spark):
+    rows = [(n, quoting_text(n, 300) if n % 8 else text_of(n, True)) for n in range(500)]
+    labels = labels_of(spark, [(n, int(n % 8 == 0)) for n in range(500)])
+    return fit_toxicity(documents(spark, rows), labels)
+
+
 def test_the_scan_finds_every_maximal_segment():
     draw = random.Random(3)
     for length in [*range(25)] * 12:
@@ -52,9 +69,71 @@ def test_the_scan_finds_every_maximal_segment():
 
 
 def test_copies_of_one_toxic_text_teach_no_harmless_words(model):
-    assert {"zork$", "qux$"} < model.lexicon.keys()
-    assert all(term.startswith(("zork", "qux", "wyzz")) for term in model.lexicon)
-    assert model.other_words < 0
+    assert model.lexicon.log_odds(pa.array(["zork", "qux", "wyzzunseen"])).min() > 3
+    harmless = model.lexicon.log_odds(pa.array([*WORDS, "unseen"]))
+    assert harmless.max() < 0.2
+    assert harmless[-1] < 0 and np.median(harmless) < 0
+    assert len(set(harmless)) > 100
+
+
+def test_log_odds_equal_those_of_plain_dirichlet_means(spark):
+    endings = ["zork", "thanks", "thanks", "thanks"] * 100
+    rows = [(n, f"{prose(WORDS[:60], 40, n)} {e} {n}", e == "zork") for n, e in enumerate(endings)]
+    uses = [Counter(), Counter()]
+    for label, counts in zip((True, False), uses):
+        texts = [[None, *text.split(), None] for _, text, toxic in rows if toxic == label]
+        contexts = {tuple(words[n : n + 3]) for words in texts for n in range(len(words) - 2)}
+        counts.update(word for _, word, _ in contexts)
+    ordinary = sorted({*uses[0], *uses[1]} - {"zork", "thanks"})
+
+    def plain(counts: list[list[int]], weights: list[float]) -> np.ndarray:
+        sizes = [sum(one) for one in counts]
+        means = [np.array(one) + np.array(weights) * sum(one) / sum(sizes) for one in counts]
+        return np.log(means[0] / means[0].sum()) - np.log(means[1] / means[1].sum())
+
+    within = [[counts[word] for word in ordinary] for counts in uses]
+    kinds = plain([[c["zork"], c["thanks"], sum(rest)] for c, rest in zip(uses, within)], [1] * 3)
+    expected = [*kinds[:2], *kinds[2] + plain(within, 64 * (np.sum(within, axis=0) + 1))]
+
+    examples = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
+    examples = examples.withColumn("toxic", examples.toxic.cast("int"))
+    words = pa.array(["zork", "thanks", *ordinary])
+    assert fit_lexicon(examples, slots=2**22).log_odds(words) == pytest.approx(expected, abs=1e-5)
+    assert expected[0] > 3 and expected[1] < -3
+    # In a single slot one of the two is pooled with the ordinary words, and its counts still tell.
+    crowded = fit_lexicon(examples, slots=1).log_odds(words)
+    assert crowded[1] == pytest.approx(expected[1], abs=0.01) and crowded[0] > 0
+
+
+@pytest.mark.parametrize("length", [20, 150, 300, 1000, 5000])
+def test_few_clean_texts_of_any_length_have_a_significant_passage(spark, wary_model, length):
+    docs = documents(spark, [(n, quoting_text(n, length)) for n in range(2000, 2400)])
+    found = [bool(row.passages) for row in score_toxicity(docs, wary_model).collect()]
+    assert np.mean(found) <= 0.05
+
+
+def test_the_law_and_the_scores_equal_a_plain_computation(spark, wary_model):
+    def peaks(text: str) -> list[float]:
+        scores = wary_model.lexicon.log_odds(pa.array(text.lower().split()))
+        return [height for *_, height in maximal_segments(scores) if height >= 1]
+
+    clean = [quoting_text(n, 300) for n in range(500) if n % 8]
+    excess = [1, *(height - 1 for text in clean for height in peaks(text))]
+    decay, usual = len(excess) / sum(excess), sorted(excess)[: len(excess) - len(excess) // 10]
+    rate = max(sum(other >= one for other in excess) * math.exp(decay * one) for one in usual)
+    rate /= 300 * len(clean) + 1
+    assert len(excess) > 20
+    assert (wary_model.law.peak_rate, wary_model.law.decay) == pytest.approx((rate, decay))
+
+    docs = numbered(spark, [text_of(n, True) for n in range(3000, 3040)])
+    for row in score_toxicity(docs, wary_model).collect():
+        chances = rate * len(row.text.split()) * np.exp(-decay * (np.array(peaks(row.text)) - 1))
+        p_values = -np.expm1(-chances)
+        significant = [p for p in p_values if p <= 0.05]
+        assert [found.p_value for found in row.passages] == pytest.approx(significant)
+        evidence = -np.log(significant or p_values.min()).sum()
+        odds = math.exp(wary_model.intercept) * (1 + evidence) ** wary_model.slope
+        assert row.score == pytest.approx(odds / (1 + odds))
 
 
 def test_held_out_documents(spark, model):
