@@ -1,293 +1,192 @@
 """Score documents with a stupid-backoff n-gram model of a whole corpus (Brants et al., 2007).
 
-The work is a chain of groupings and joins, and no part of the model is broadcast or collected:
+The work is relational, and no part of the model is collected:
 
-1. Documents are dealt into slabs of a few megabytes, and each slab is exploded into n-grams.
-2. The n-grams are partitioned by their 64-bit hash, and summed there into count tables.
-3. Each partition's count table is joined to the n-grams that the slabs ask for.
-4. The counts are joined back to their slab, and the words' scores are summed per document.
+1. Each distinct text is exploded into its distinct n-grams, with the places at which they end.
+2. Summing those by their 64-bit hash gives the count table.
+3. The count table is joined to the exploded n-grams by that hash.
+4. Each place takes its longest known n-gram, and the places' scores are summed per text.
 
-A slab sends each distinct n-gram once, so a word or phrase that fills a third of the corpus loads
-no partition more than a rare one. The n-grams that share a slab and a partition travel as one row
-of compressed arrays, at about six bytes each. Those rows get shorter as the corpus grows; raise
-``slab_bytes`` with it, as far as a task has 25 times as much memory.
+Counts are added up within each task first, and a text asks for an n-gram once. What is left of a
+hot n-gram is a skewed join key, which adaptive execution splits. Copies of a text are scored once.
+Every step moves a fixed number of bytes per word, whatever the size of the corpus.
 """
 
 import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
-from zstandard import COMPRESSOBJ_FLUSH_BLOCK as FLUSH_BLOCK
-from zstandard import ZstdCompressor, ZstdDecompressor
 
-from barlake.llm.batches import Converter, convert_column, offsets_of, slice_bounds
+from barlake.llm import packed_ngrams
+from barlake.llm.batches import convert_column, lists_of, offsets_of, slice_bounds
 from barlake.llm.frames import whole_text
+from barlake.llm.words import bare_words, hashes_of, paired
+from barlake.operators.relational import join_null_safe
+from barlake.storage.scratch import checkpoint
 
 SLAB_BYTES = 8 * 2**20
 
-_TABLE = ("n", "bucket")
-_NGRAMS = "n long, bucket long, slab long, hashes binary, counts binary"
-_ANSWERS = "n long, bucket long, slab long, counts binary"
-_SCORES = "doc_id long, n_words long, n_backoffs long, log_score double"
+_NGRAMS = "text_key long, n int, hash long, uses long, places array<int>"
+_SLICE_BYTES = 2**19
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """Count tables of the n-grams up to ``order``, in ``buckets`` hash partitions for each n.
+    """``counts`` has ``n``, ``hash`` and ``count`` of each n-gram up to ``order`` words.
 
-    ``counts`` may be written and read again. An n-gram can have several rows, which add up.
+    It is an ordinary table that may be queried, written and read again.
     """
 
     counts: DataFrame
     order: int
-    buckets: int
+    total_words: int
 
 
-def count_ngrams(corpus: DataFrame, order: int = 3, slab_bytes: int = SLAB_BYTES) -> BackoffModel:
+def count_ngrams(corpus: DataFrame, order: int = 3) -> BackoffModel:
     """Count every n-gram of every whole text. N-grams do not cross documents.
 
     Words end at ASCII blanks, lose the ASCII punctuation at their ends, and are lower-cased.
+    Repeated rows count each time, and an empty table gives an empty model.
     """
-    slabs, buckets = _slabs(corpus, slab_bytes)
+    ngrams = _ngrams(corpus, order).groupBy("n", "hash")
+    counts = checkpoint(ngrams.agg(F.sum("uses").alias("count")))
+    total = counts.where(F.col("n") == 1).agg(F.sum("count")).first()[0]
+    return BackoffModel(counts, order, total or 0)
 
-    def total(rows: pa.Table) -> pa.Table:
-        hashes, counts = _count_table(rows)
-        return _ngram_rows([(*_table_of(rows), 0, _pack(_gaps(hashes)), _pack(counts))])
 
-    tables = _explode(slabs, order, buckets).groupBy(*_TABLE).applyInArrow(total, _NGRAMS)
-    return BackoffModel(tables, order, buckets)
+def ngram_hash(phrase: str) -> int:
+    """The ``hash`` under which a count table lists a phrase."""
+    words, hashed = bare_words(pa.array([phrase])), np.zeros(1, np.uint64)
+    for word in hashes_of(words.spellings)[words.numbers]:
+        hashed = paired(hashed, word)
+    return hashed.view(np.int64).item()
 
 
-def score_documents(
-    docs: DataFrame, model: BackoffModel, backoff: float = 0.4, slab_bytes: int = SLAB_BYTES
-) -> DataFrame:
+def score_documents(docs: DataFrame, model: BackoffModel, backoff: float = 0.4) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_backoffs``, ``log_score`` and ``perplexity``.
 
     A word scores the relative frequency of its longest known n-gram, times ``backoff`` for each
     longer one that is unknown. An unknown word counts as seen once. ``log_score`` is the sum of
-    natural logarithms, and ``n_backoffs`` the number of words that backed off. Every row is
-    scored, repeated ones too. A text without words, null included, has 0 and no perplexity.
+    natural logarithms, and ``n_backoffs`` the number of words that backed off.
+
+    Every row is scored, repeated ones and null ids too. A text without words, null included, has 0
+    and no perplexity. An empty table gives no rows. A task holds a whole text, at about 150 bytes a
+    word. Texts, like n-grams, are told apart by 64-bit hashes.
     """
-    slabs, _ = _slabs(docs, slab_bytes)
-    asked = _explode(slabs, model.order, model.buckets)
-    return _score(slabs, asked, model, backoff, leave_out=False)
+    known = _joined(_ngrams(docs, model.order), model.counts)
+    return _scores(_lengths(docs), known, F.lit(model.total_words), model.order, backoff)
 
 
 def score_corpus(
-    docs: DataFrame, order: int = 3, backoff: float = 0.4, slab_bytes: int = SLAB_BYTES
+    docs: DataFrame, order: int = 3, backoff: float = 0.4, slab_bytes: int | None = SLAB_BYTES
 ) -> DataFrame:
     """Like ``score_documents``, with each row scored by the counts of all the other rows.
 
     Leaving a document's own n-grams out keeps it from predicting itself; its copies still do.
-    """
-    slabs, buckets = _slabs(docs, slab_bytes)
-    ngrams = _explode(slabs, order, buckets)
-    return _score(slabs, ngrams, BackoffModel(ngrams, order, buckets), backoff, leave_out=True)
-
-
-def _slabs(docs: DataFrame, slab_bytes: int) -> tuple[DataFrame, int]:
-    """The compressed texts with their slabs, and how many slabs there are."""
-    size = docs.agg(F.sum(F.octet_length(whole_text()) + 16)).first()[0] or 1
-    count = math.ceil(size / slab_bytes)
-
-    def compressor() -> Converter:
-        compress = ZstdCompressor().compress
-        return lambda texts: pa.array(map(compress, texts.to_pylist()), pa.binary())
-
-    packed = convert_column(whole_text().cast("binary"), "binary", compressor).alias("text")
-    slab = F.pmod(F.xxhash64("doc_id", whole_text()), F.lit(count)).alias("slab")
-    return docs.select(slab, F.col("doc_id").cast("long").alias("doc_id"), packed), count
 
+    Up to ``MAX_SLABS`` times ``slab_bytes`` of text, the n-grams are packed many to a row, which
+    gives the same scores for about a tenth of the work. A task then needs 25 times ``slab_bytes``
+    of memory. None never packs them.
+    """
+    slabs = packed_ngrams.slab_count(docs, slab_bytes) if slab_bytes else math.inf
+    if slabs <= packed_ngrams.MAX_SLABS:
+        return _with_perplexity(packed_ngrams.score_in_slabs(docs, slabs, order, backoff))
 
-def _explode(slabs: DataFrame, order: int, buckets: int) -> DataFrame:
-    """Each slab's distinct n-grams with their counts, by hash partition."""
+    ngrams, lengths, own = _ngrams(docs, order), _lengths(docs), F.size("places")
+    counts = ngrams.groupBy("n", "hash").agg(F.sum("uses").alias("count"), F.max(own).alias("most"))
+    # Most n-grams occur in one row only. They count 0 for it, so they need not be joined.
+    shared = counts.where(F.col("count") > F.col("most")).drop("most")
+    known = _joined(ngrams, shared).withColumn("count", F.col("count") - own)
+    total = lengths.agg(F.sum("n_words")).first()[0] or 0
+    return _scores(lengths, known, total - F.col("n_words"), order, backoff)
 
-    def explode(docs: pa.Table) -> pa.Table:
-        slab, cells = docs["slab"][0].as_py(), []
-        words, _, places = _words(docs)
-        for n, (hashes, complete) in enumerate(_ngram_hashes(words, places, order)):
-            distinct, counts = np.unique(hashes[complete], return_counts=True)
-            owners, starts = np.unique((distinct >> 32) * buckets >> 32, return_index=True)
-            parts = zip(np.split(distinct, starts[1:]), np.split(counts, starts[1:]))
-            for bucket, (keys, tallies) in zip(owners.tolist(), parts):
-                cells.append((n, bucket, slab, _pack(_gaps(keys)), _pack(tallies)))
-        return _ngram_rows(cells)
 
-    return slabs.groupBy("slab").applyInArrow(explode, _NGRAMS)
+def _joined(ngrams: DataFrame, counts: DataFrame) -> DataFrame:
+    asked = ngrams.select("text_key", "hash", "places")
+    return join_null_safe(asked, counts.hint("merge"), ["hash"]).drop("hash")
 
 
-def _score(
-    slabs: DataFrame, asked: DataFrame, model: BackoffModel, backoff: float, leave_out: bool
+def _scores(
+    lengths: DataFrame, known: DataFrame, total_words: Column, order: int, backoff: float
 ) -> DataFrame:
-    order = model.order
-
-    def look_up(counted: pa.Table, asking: pa.Table) -> pa.Table:
-        hashes, counts = _count_table(counted)
-        counts, answers = np.append(counts, 0), []
-        for packed in asking["hashes"].to_pylist():
-            wanted = np.cumsum(_unpack(packed))
-            places = np.searchsorted(hashes, wanted)
-            known = hashes.take(places, mode="clip") == wanted if len(hashes) else False
-            answers.append(_pack(np.where(known, counts[places], 0)))
-        return asking.select([*_TABLE, "slab"]).append_column(
-            "counts", pa.array(answers, pa.binary())
-        )
-
-    def sum_scores(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        return _document_scores(docs, answers, order, backoff, leave_out)
-
-    # Renaming tells the two sides apart when they are one table, whose shuffle they then share.
-    tables, asking = (side.toDF(*side.columns).groupBy(*_TABLE) for side in (model.counts, asked))
-    answers = tables.cogroup(asking).applyInArrow(look_up, _ANSWERS)
-    answered = slabs.groupBy("slab").cogroup(answers.groupBy("slab"))
-    scores = answered.applyInArrow(sum_scores, _SCORES)
-    return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
-
-
-def _document_scores(
-    docs: pa.Table, answers: pa.Table, order: int, backoff: float, leave_out: bool
-) -> pa.Table:
-    words, owners, places = _words(docs)
-    answers = answers.sort_by("bucket")
-    scores, misses, shorter = np.zeros(len(words)), np.zeros(len(words), bool), None
-    for n, (hashes, complete) in enumerate(_ngram_hashes(words, places, order)):
-        totals = _joined(answers.filter(pc.field("n") == n)["counts"].to_pylist())
-        counts = np.zeros(len(words), np.int64)
-        counts[complete] = _counts_at(hashes[complete], owners[complete], totals, leave_out)
-        if n == 1:
-            scores = np.log(np.maximum(counts, 1) / np.maximum(shorter, 1))
-        elif n > 1:
-            seen = np.flatnonzero(counts)
-            scores[complete] += math.log(backoff)
-            misses |= complete
-            scores[seen], misses[seen] = np.log(counts[seen] / shorter[seen - 1]), False
-        shorter = counts
-
-    def per_document(values: np.ndarray | None, kind: type) -> np.ndarray:
-        return np.bincount(owners, values, len(docs)).astype(kind)
-
-    return pa.table(
-        {
-            "doc_id": docs["doc_id"],
-            "n_words": per_document(None, np.int64),
-            "n_backoffs": per_document(misses, np.int64),
-            "log_score": per_document(scores, np.float64),
-        }
+    """Score every word as unknown, then add what its longest known n-gram gains over that."""
+    sizes, log_total = range(1, order + 1), F.log(F.greatest(total_words, F.lit(1)))
+    # One shuffle by text serves the grouping by place, the window and the sum.
+    placed = known.repartition("text_key").withColumn("place", F.explode("places"))
+    counts = F.array(*(F.max(F.when(F.col("n") == n, F.col("count"))) for n in sizes))
+    words = placed.groupBy("text_key", "place").agg(F.max("n").alias("n"), counts.alias("counts"))
+    before = F.lag("counts").over(Window.partitionBy("text_key").orderBy("place"))
+
+    context = F.col("n") - 1
+    frequency = F.get("counts", context) / F.coalesce(F.get("before", context - 1), F.lit(1))
+    is_longest = (context > 0) & (context == F.least("place", F.lit(order - 1)))
+    gains = words.withColumn("before", before).groupBy("text_key")
+    gains = gains.agg(
+        F.sum(F.log(frequency) - context * math.log(backoff)).alias("gain"),
+        F.count_if(context > 0).alias("in_context"),
+        F.count_if(is_longest).alias("longest"),
     )
 
-
-def _counts_at(
-    hashes: np.ndarray, owners: np.ndarray, totals: np.ndarray, leave_out: bool
-) -> np.ndarray:
-    """Each n-gram's count, from ``totals`` that follow the distinct hashes in rising order."""
-    order = np.argsort(hashes)
-    ranks = np.cumsum(_run_starts(hashes[order]), dtype=np.int32) - 1
-    counts = np.empty(len(hashes), np.int64)
-    counts[order] = totals[ranks]
-    if leave_out:
-        # Sorted by rank and then by place, one document's uses of an n-gram lie side by side.
-        order |= ranks.astype(np.int64) << 32
-        order.sort()
-        order &= 2**32 - 1
-        starts = np.flatnonzero(_run_starts(ranks) | _run_starts(owners[order]))
-        own = np.diff(starts, append=len(order)).astype(np.int32)
-        counts[order] -= np.repeat(own, own)
-    return counts
-
-
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    starts = np.ones(len(values), bool)
-    starts[1:] = values[1:] != values[:-1]
-    return starts
-
-
-def _words(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every word of a slab, the row that it is in, and its place there."""
-    decompress = ZstdDecompressor().decompress
-    texts = pa.array((decompress(text.as_buffer()) for text in docs["text"]), pa.large_utf8())
-    parts = [_word_hashes(texts[start:stop]) for start, stop in slice_bounds(texts)]
-    words, lengths = (np.concatenate(arrays) for arrays in zip(*parts))
-    del texts, parts
-    pa.default_memory_pool().release_unused()
-    owners = np.repeat(np.arange(len(docs), dtype=np.int32), lengths)
-    firsts = offsets_of(lengths).astype(np.int32)
-    return words, owners, np.arange(len(owners), dtype=np.int32) - firsts[owners]
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words of all texts in turn, and how many each text has."""
-    split = pc.ascii_split_whitespace(texts)
-    spellings = pc.dictionary_encode(split.flatten())
-    forms = pc.utf8_lower(pc.ascii_trim(spellings.dictionary, string.punctuation))
-    forms = forms.cast(pa.large_binary()).to_pylist()
-    hashes = np.array([xxh64_intdigest(form) if form else 0 for form in forms], np.uint64)
-    words = hashes[spellings.indices.to_numpy()]
-    owners = pc.list_parent_indices(split).to_numpy()[words > 0]
-    return words[words > 0], np.bincount(owners, minlength=len(texts))
-
-
-def _ngram_hashes(
-    words: np.ndarray, places: np.ndarray, order: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For n from 0 up: the hash of the n-gram that ends at each word, and whether there is one.
-
-    The count of the empty n-gram is the number of all words.
-    """
-    hashes = np.zeros(len(words), np.uint64)
-    yield hashes, places >= 0
-    for n in range(1, order + 1):
-        # The multipliers and shifts are those of the SplitMix64 finaliser.
-        hashes = np.roll(hashes, 1)
-        hashes += words
-        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
-            hashes ^= hashes >> shift
-            hashes *= multiplier
-        yield hashes, places >= n - 1
-
-
-def _count_table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """One partition's distinct hashes in rising order, and the total count of each."""
-    hashes = [np.cumsum(_unpack(packed.as_buffer())) for packed in rows["hashes"]]
-    hashes = np.concatenate([np.empty(0, np.uint64), *hashes])
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], _joined(rows["counts"].to_pylist())[order]
-    starts = np.flatnonzero(_run_starts(hashes))
-    return hashes[starts], np.add.reduceat(counts, starts)
+    scored = join_null_safe(lengths, gains, ["text_key"], "left").fillna(0, gains.columns)
+    with_context = [F.greatest(F.col("n_words") - n, F.lit(0)) for n in sizes[:-1]]
+    penalties = sum(with_context, F.lit(0)) * math.log(backoff)
+    log_score = F.col("gain") + penalties - (F.col("n_words") - F.col("in_context")) * log_total
+    backoffs = (sum(with_context[:1]) - F.col("longest")).alias("n_backoffs")
+    scores = scored.select("doc_id", "n_words", backoffs, log_score.alias("log_score"))
+    return _with_perplexity(scores)
 
 
-def _table_of(rows: pa.Table) -> list[int]:
-    return [rows[name][0].as_py() for name in _TABLE]
-
+def _with_perplexity(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
-def _ngram_rows(cells: list[tuple]) -> pa.Table:
-    kinds = dict.fromkeys([*_TABLE, "slab"], pa.int64())
-    kinds |= dict.fromkeys(["hashes", "counts"], pa.binary())
-    return pa.Table.from_pylist([dict(zip(kinds, cell)) for cell in cells], pa.schema(kinds))
 
+def _lengths(docs: DataFrame) -> DataFrame:
+    def count_words(texts: pa.Array) -> pa.Array:
+        return pa.array(np.diff(bare_words(texts).offsets))
 
-def _gaps(hashes: np.ndarray) -> np.ndarray:
-    return np.diff(hashes, prepend=np.uint64(0))
+    return checkpoint(
+        docs.select(
+            F.col("doc_id").cast("long").alias("doc_id"),
+            F.xxhash64(whole_text()).alias("text_key"),
+            convert_column(whole_text(), "long", lambda: count_words).alias("n_words"),
+        )
+    )
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Small numbers compress well once the bytes of each significance form a block."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    stream = ZstdCompressor(level=1).compressobj(planes.size)
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(FLUSH_BLOCK) for plane in planes]
-    return b"".join(blocks) + stream.flush()
+def _ngrams(docs: DataFrame, order: int) -> DataFrame:
+    """A row per distinct text and n-gram, with its ``places`` and its ``uses`` in all copies."""
 
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in slice_bounds(batch["text"], _SLICE_BYTES):
+                yield from _ngram_rows(batch[start:stop], order)
 
-def _unpack(packed: bytes | pa.Buffer) -> np.ndarray:
-    planes = np.frombuffer(ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<u8").ravel()
+    texts = docs.groupBy(whole_text().alias("text")).agg(F.count("*").alias("copies"))
+    return texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(explode, _NGRAMS)
 
 
-def _joined(packed: list[bytes]) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.uint64), *map(_unpack, packed)]).astype(np.int64)
+def _ngram_rows(texts: pa.RecordBatch, order: int) -> Iterator[pa.RecordBatch]:
+    numbers, offsets, spellings = bare_words(texts["text"])
+    words = hashes_of(spellings)[numbers]
+    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    places, hashes = np.arange(len(words)) - offsets[owners], np.zeros(len(words), np.uint64)
+    for n in range(1, order + 1):
+        hashes = paired(np.roll(hashes, 1), words)
+        ends = np.flatnonzero(places >= n - 1)
+        ends = ends[np.argsort(hashes[ends], kind="stable")]
+        is_new = np.ones(len(ends), bool)
+        is_new[1:] = (np.diff(hashes[ends]) != 0) | (np.diff(owners[ends]) != 0)
+        firsts, bounds = ends[is_new], np.append(np.flatnonzero(is_new), len(ends))
+        yield pa.record_batch(
+            {
+                "text_key": texts["text_key"].take(owners[firsts]),
+                "n": np.full(len(firsts), n, np.int32),
+                "hash": hashes[firsts].view(np.int64),
+                "uses": np.diff(bounds) * texts["copies"].to_numpy()[owners[firsts]],
+                "places": lists_of(places[ends].astype(np.int32), bounds),
+            }
+        )

@@ -1,5 +1,6 @@
 """The words of many texts at once, as numbers and as hashes, for code that runs inside tasks."""
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,14 @@ def split_words(texts: pa.Array) -> Words:
     return Words(found.indices.to_numpy()[is_word], offsets, found.dictionary)
 
 
+def bare_words(texts: pa.Array) -> Words:
+    """The words in lower case and without ASCII punctuation at their ends; spellings may repeat."""
+    numbers, offsets, spellings = split_words(texts)
+    forms = pc.utf8_lower(pc.ascii_trim(spellings, string.punctuation))
+    is_word = (pc.binary_length(forms).to_numpy() > 0)[numbers]
+    return Words(numbers[is_word], offsets_of(is_word)[offsets], forms)
+
+
 def hashes_of(spellings: pa.Array) -> np.ndarray:
     """XXH64 of each spelling, which is the same in every task."""
     encoded = spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

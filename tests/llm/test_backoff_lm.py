@@ -6,9 +6,10 @@ from dataclasses import replace
 
 import pytest
 
-from barlake.llm.backoff_lm import count_ngrams, score_corpus, score_documents
-from tests.builders import values
+from barlake.llm.backoff_lm import count_ngrams, ngram_hash, score_corpus, score_documents
+from tests.builders import settings, values
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, numbered, prose, with_clashes
+from tests.test_plans import NO_BROADCAST, SENSITIVE_TO_SKEW, final_plan
 
 COLUMNS = ("doc_id", "n_words", "n_backoffs", "log_score")
 
@@ -45,18 +46,18 @@ def texts() -> list[str | None]:
     return [*ODD_TEXTS, *common, common[0], prose(words, 30_000, 99)]
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_each_document_is_scored_by_all_the_others(spark, texts, order):
+@pytest.mark.parametrize("order, slab_bytes", [(1, 20_000), (3, 20_000), (1, None), (3, 1)])
+def test_each_document_is_scored_by_all_the_others(spark, texts, order, slab_bytes):
     docs = with_clashes(numbered(spark, texts), "slab", "n", "n_words", "log_score")
     counts = counts_of(texts, order)
-    assert values(score_corpus(docs, order, slab_bytes=20_000), *COLUMNS) == [
+    assert values(score_corpus(docs, order, slab_bytes=slab_bytes), *COLUMNS) == [
         (n, *plain_score(text, counts - counts_of([text], order), order))
         for n, text in enumerate(texts)
     ]
 
 
 def test_a_stored_model_scores_other_documents(spark, texts, tmp_path):
-    model = count_ngrams(numbered(spark, texts[::2]), order=4, slab_bytes=2000)
+    model = count_ngrams(numbered(spark, texts[::2]), order=4)
     model.counts.write.parquet(str(tmp_path / "counts"))
     model = replace(model, counts=spark.read.parquet(str(tmp_path / "counts")))
     counts = counts_of(texts[::2], 4)
@@ -68,6 +69,8 @@ def test_a_stored_model_scores_other_documents(spark, texts, tmp_path):
 def test_a_case_worked_by_hand(spark):
     model = count_ngrams(numbered(spark, ["a b c", "a b d"]))
     docs = documents(spark, [(1, "a b c"), (1, "a b c"), (None, "c b d"), (2, None)])
+    counts = dict(values(model.counts, "hash", "count"))
+    assert [counts.get(ngram_hash(phrase)) for phrase in ("A b.", "a b d", "b a")] == [2, 1, None]
     known, mixed = 2 / 6 * 1 * (1 / 2), 1 / 6 * (0.4 * 2 / 6) * (0.4 * 1 / 2)
     assert values(score_documents(docs, model), "doc_id", "n_backoffs", "perplexity") == [
         (None, 2, pytest.approx(mixed ** (-1 / 3))),
@@ -76,8 +79,17 @@ def test_a_case_worked_by_hand(spark):
     ]
 
 
-def test_empty_corpora(spark):
-    assert score_corpus(numbered(spark, [])).collect() == []
-    assert values(score_corpus(numbered(spark, [None])), *COLUMNS) == [(0, 0, 0, 0.0)]
+def test_a_word_of_every_document_is_joined_in_several_tasks(spark):
+    docs = numbered(spark, [f"hot{'!' * (n % 150)}{'?' * (n // 150)}" for n in range(20_000)])
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, NO_BROADCAST | SENSITIVE_TO_SKEW | many_tasks):
+        assert "SortMergeJoin(skew=true)" in final_plan(score_corpus(docs, slab_bytes=None))
+
+
+@pytest.mark.parametrize("slab_bytes", [1000, None])
+def test_empty_corpora(spark, slab_bytes):
+    assert score_corpus(numbered(spark, []), slab_bytes=slab_bytes).collect() == []
+    blank = score_corpus(numbered(spark, [None]), slab_bytes=slab_bytes)
+    assert values(blank, *COLUMNS) == [(0, 0, 0, 0.0)]
     scored = score_documents(numbered(spark, ["a b"]), count_ngrams(numbered(spark, [])))
     assert values(scored, *COLUMNS) == [(0, 2, 1, pytest.approx(math.log(0.4)))]
