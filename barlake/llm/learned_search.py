@@ -35,6 +35,7 @@ log = logging.getLogger(__name__)
 
 _MIN_PARTS = 64
 _POINTS_PER_PART = 32
+_QUERIES_TO_SPLIT = 256
 
 
 @dataclass(frozen=True)
@@ -64,8 +65,8 @@ class PartitionIndex:
 
         return best_per_query(visit_blocks(self.rows.drop("part"), visits, rerank, SCORES), k)
 
-    def recall_by_probes(self, queries: DataFrame, k: int, sample_size: int = 512) -> np.ndarray:
-        """The recall with 1, 2, ... probes, for at most ``sample_size`` of the queries.
+    def recall_by_probes(self, queries: DataFrame, k: int, sample_size: int = 1024) -> np.ndarray:
+        """For each of at most ``sample_size`` of the queries, its recall with 1, 2, ... probes.
 
         Their true neighbours come from a brute-force search of every indexed row.
         """
@@ -74,12 +75,15 @@ class PartitionIndex:
         truth = self.search(sample, k, self.router.parts).select("query_id", "vec_id")
         homes = self.rows.select("vec_id", "part").join(F.broadcast(truth), "vec_id").toArrow()
         if not len(homes):
-            return np.ones(self.router.parts)
+            return np.ones((1, self.router.parts))
         asked = sample.toArrow().sort_by("vec_id")
         ranking = self.router.ranking(matrix_of(asked["embedding"], self.router.width))
         askers = np.searchsorted(asked["vec_id"].to_numpy(), homes["query_id"].to_numpy())
         needed = np.argsort(ranking, axis=1)[askers, homes["part"].to_numpy()]
-        return np.cumsum(np.bincount(needed, minlength=self.router.parts)) / len(needed)
+        found = np.zeros(ranking.shape)
+        np.add.at(found, (askers, needed), 1)
+        found = np.cumsum(found[found.any(axis=1)], axis=1)
+        return found / found[:, -1:]
 
     def _route(self, query: Column, k: int, probes: int) -> Column:
         router, sizes = self.router, self.sizes
@@ -102,11 +106,16 @@ def build_index(
     Vectors that are null, zero or hold a null or non-finite value take no part, nor do null ids.
     Rows that share an id count once, and shorter vectors are read as padded with zeros. By default
     ``parts`` grows with the root of the number of vectors, as far as the sample can fill them.
+    Asking for more than it can fill raises ``ValueError``.
     """
     usable = checkpoint(usable_vectors(vectors, allow_zero=False))
     sample = matrix_of(bounded_sample(usable, "vec_id", sample_size).toArrow()["embedding"])
-    parts = parts or max(_MIN_PARTS, math.isqrt(usable.count()) // 16)
-    router = fit_router(sample, min(parts, len(sample) // _POINTS_PER_PART))
+    fillable = len(sample) // _POINTS_PER_PART
+    if parts is None:
+        parts = min(max(_MIN_PARTS, math.isqrt(usable.count()) // 16), fillable)
+    elif parts > max(fillable, 1):
+        raise ValueError(f"A sample of {len(sample)} vectors cannot fill {parts} partitions")
+    router = fit_router(sample, parts)
 
     def home(vectors: pa.Array) -> pa.Array:
         return pa.array(router.logits(matrix_of(vectors, router.width)).argmax(axis=1), pa.int32())
@@ -122,11 +131,14 @@ def build_index(
 def nearest(index: PartitionIndex, queries: DataFrame, k: int, recall: float = 0.96) -> DataFrame:
     """Search with the fewest probes whose measured recall reaches ``recall``.
 
-    Adds ``probes`` and ``measured_recall`` to the columns of ``PartitionIndex.search``. An empty
-    index or no query gives no rows.
+    Adds ``probes`` and ``measured_recall`` to the columns of ``PartitionIndex.search``. Given
+    enough queries, one half of their sample chooses the probes and the other measures the recall.
+    An empty index or no query gives no rows.
     """
-    measured = index.recall_by_probes(queries, k)
-    probes = min(int(np.searchsorted(measured, recall)) + 1, len(measured))
+    sampled = index.recall_by_probes(queries, k)
+    halves = (sampled[::2], sampled[1::2]) if len(sampled) >= _QUERIES_TO_SPLIT else [sampled] * 2
+    chosen_by, measured = (half.mean(axis=0) for half in halves)
+    probes = min(int(np.searchsorted(chosen_by, recall)) + 1, len(measured))
     log.info("%d of %d partitions give recall %.3f", probes, len(measured), measured[probes - 1])
     facts = {"probes": F.lit(probes), "measured_recall": F.lit(float(measured[probes - 1]))}
     return index.search(queries, k, probes).withColumns(facts)

@@ -95,6 +95,17 @@ def test_learned_partitions_reach_the_recall(spark, structured):
         assert row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], abs=1e-12)
 
 
+def test_enough_queries_measure_the_recall_apart_from_those_that_chose(spark, monkeypatch):
+    rows = table_of(spark, dict(enumerate(clustered(100, 4))))
+    with pytest.raises(ValueError, match="cannot fill 4"):
+        learned_search.build_index(rows, parts=4)
+    index = learned_search.build_index(rows, parts=2)
+    easy_and_hard = np.array([[1.0, 1.0], [0.5, 1.0]] * 200)
+    monkeypatch.setattr(type(index), "recall_by_probes", lambda *_: easy_and_hard)
+    found = learned_search.nearest(index, rows.limit(1), 1).first()
+    assert (found.probes, found.measured_recall) == (1, 0.5)
+
+
 def test_a_partition_full_of_copies_is_cut_into_blocks(spark):
     matrix = clustered(1200, 8)
     matrix[::3] = 4 * matrix[0]
