@@ -48,7 +48,8 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``ids``, the tokens of each whole text. None is put before or after them.
 
     Rows are encoded one by one, repeated ones too. A null or empty text has no ids. The string of
-    a special token inside a text becomes that token.
+    a special token inside a text becomes that token. An empty table gives no rows. A task holds a
+    whole text, and while it encodes a word, about 200 bytes for each of the word's bytes.
     """
     shared = _share(docs, tokenizer_file)
 

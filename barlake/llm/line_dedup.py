@@ -26,7 +26,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
 
     Every row is returned. A null or empty text is one empty line and comes back empty, as does a
     text that loses all its lines. Rows that share a ``doc_id``, null included, count as one
-    document, and each is cleaned by its own text.
+    document, and each is cleaned by its own text. An empty table gives no rows. A task holds the
+    lines of one whole text at a time, in about five times its size.
     """
     return _cleaned(docs, min_documents, min_length, "n_lines", "n_dropped")
 

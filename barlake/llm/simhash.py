@@ -64,7 +64,7 @@ def near_duplicate_classes(
     Fingerprints link if they differ in at most ``max_distance`` bits. Null and empty texts have
     the fingerprint 0 and link like any other. Repeated rows are all returned, and rows that share
     an id are in one class. A row with a null id is returned without a class and links nothing.
-    ``block_size`` bounds a task's memory and never changes the result.
+    An empty table gives no rows. ``block_size`` bounds a task's memory and changes no result.
     """
     prints = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),

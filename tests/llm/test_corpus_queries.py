@@ -1,6 +1,7 @@
 """The ready-made queries and the pipeline, on the sample tables and on empty ones."""
 
 import hashlib
+import json
 import re
 import zlib
 from collections import Counter
@@ -10,13 +11,16 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from barlake.llm import queries, queries_sql, recipe, sharding
 from barlake.llm.tokenizer_files import tokenizer_path
-from tests.builders import values
+from tests.builders import all_files, values
 from tests.compare import assert_same_table
 from tests.llm.corpus import brute_force, made_up_words, prose, with_clashes
+from tests.llm.test_backoff_lm import counts_of, plain_score
+from tests.llm.test_sharding import plain_split
 from tests.llm.test_simhash import plain_classes, plain_fingerprint
 from tests.llm.test_vector_codes import plain_codes
 
@@ -113,10 +117,26 @@ def test_the_mix_meets_its_weights(spark, sample_dir):
     assert by_source.to_numpy() == pytest.approx(1 / len(by_source), abs=0.005)
 
 
-@pytest.mark.parametrize("query", [queries.backoff_scores, queries.hash_shards])
-def test_every_document_gets_a_row(spark, sample_dir, query):
-    doc_ids = column(sample_dir, "documents", "text")
-    assert values(query(spark, sample_dir), "doc_id") == list(zip(doc_ids))
+def test_backoff_scores(spark, sample_dir):
+    texts = column(sample_dir, "documents", "text")
+    counts, expected = counts_of(list(texts.values()), 3), []
+    for doc_id, text in texts.items():
+        counts.subtract(own := counts_of([text], 3))
+        expected.append((doc_id, *plain_score(text, counts, 3)))
+        counts.update(own)
+    assert values(queries.backoff_scores(spark, sample_dir).drop("perplexity")) == expected
+
+
+def test_hash_shards(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(recipe, "SHARD_BYTES", 100_000)
+    rows = []
+    for doc in pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist():
+        bits = f"{xxh64_intdigest(doc['doc_id'].to_bytes(8, 'little'), 42):064b}"
+        line = json.dumps(doc, ensure_ascii=False, separators=",:")
+        rows.append((doc["doc_id"], bits, len(line.encode()) + 1))
+    shards = dict(plain_split(rows, limit=100_000))
+    expected = [(doc_id, size, shards[doc_id]) for doc_id, _, size in rows]
+    assert values(queries.hash_shards(spark, sample_dir)) == expected
 
 
 def test_lines_shards_and_mixes_need_no_python_and_pair_no_rows(spark, sample_dir, monkeypatch):
@@ -143,12 +163,15 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path, library):
     long_text = prose(made_up_words(2000), 8000, 0)
     near_copies = [(-4, long_text, "en", "x", 0), (-3, f"{long_text} more", "en", "x", 0)]
     docs = docs.union(spark.createDataFrame(near_copies, docs.schema))
-    docs, kept = with_clashes(docs, "score", "n_lines", "fingerprint", "copies", "toxic"), {}
+    clashes = ("score", "n_lines", "fingerprint", "copies", "toxic", "decoded")
+    docs, kept = with_clashes(docs, *clashes), {}
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, sample_dir).write.parquet(str(tmp_path / name))
         before, docs = docs, spark.read.parquet(str(tmp_path / name))
         kept[name] = {row.doc_id: row for row in docs.collect()}
         assert name == "bpe" or docs.dtypes == before.dtypes
+    assert set(before.columns) - set(docs.columns) == {"text"}
+    assert set(values(docs, "decoded")) == {("mine",)}
 
     labels = column(sample_dir, "labels", "toxic")
     stayed = Counter(label for doc_id, label in labels.items() if doc_id in kept["toxicity"])
@@ -166,6 +189,28 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path, library):
         assert row.ids == library.encode(distinct[doc_id].text, add_special_tokens=False).ids
 
 
+def test_a_stopped_pipeline_resumes_at_its_first_unfinished_stage(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    started = []
+
+    def stage(name: str, condition: str) -> tuple:
+        return name, lambda spark, docs, data_dir: started.append(name) or docs.where(condition)
+
+    first, broken = stage("even", "doc_id % 2 = 0"), stage("small", "isnull(raise_error('lost'))")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, broken])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    finished = all_files(tmp_path / "even")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("small", "doc_id IN (1, 2, 4)")])
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+        assert values(result, "doc_id") == [(2,), (4,)]
+    assert started == ["even", "small", "small"]
+    assert all_files(tmp_path / "even") == finished
+
+
 def test_the_pipeline_and_the_writing_queries_take_empty_tables(spark, sample_dir, tmp_path):
     for table in TABLES:
         schema = pq.read_schema(f"{sample_dir}/{table}.parquet")
