@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField
 
 from barlake.storage import files
-from barlake.storage.catalog_entry import CatalogEntry
+from barlake.storage.catalog_entry import CatalogEntry, Definition
 from barlake.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,18 @@ def publish_table(table: Table, name: str, touched: Sequence[int] | None = None)
             register_partitions(table, name, touched)
 
 
+def follow_table(table: Table, name: str) -> None:
+    """If the table is published, point its partitions to where they are now."""
+    with _publishing:
+        entry = CatalogEntry(table.spark, name)
+        if not entry.exists():
+            return
+        if _lies_as_declared(table, entry.definition()):
+            register_partitions(table, name)
+        else:
+            declare_table(table, name)
+
+
 def declare_table(table: Table, name: str) -> bool:
     """Create the external table, or bring its definition up to date. No data file is touched.
 
@@ -63,11 +75,7 @@ def declare_table(table: Table, name: str) -> bool:
         raise ValueError(f"{name} is not an external table; replacing it would delete its data")
 
     wanted = {column.name: column.dataType.simpleString() for column in table.schema}
-    if (
-        declared.location != files.qualified(spark, table.location)
-        or declared.partition_by != table.partition_by
-        or not declared.columns.items() <= wanted.items()
-    ):
+    if not (_lies_as_declared(table, declared) and declared.columns.items() <= wanted.items()):
         log.info("Replacing the definition of %s", name)
         _replace(table, entry)
     elif added := [column for column in table.schema if column.name not in declared.columns]:
@@ -116,6 +124,11 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
         spark.sql(f"{verb} VIEW {name} AS {query}")
 
 
+def _lies_as_declared(table: Table, declared: Definition) -> bool:
+    layout = files.qualified(table.spark, table.location), table.partition_by
+    return declared.is_external and layout == (declared.location, declared.partition_by)
+
+
 def _create(table: Table, name: str) -> None:
     partition_columns = ", ".join(quoted(column) for column in table.partition_by)
     table.spark.sql(

@@ -57,12 +57,14 @@ def flagged_children(spark: SparkSession, folder: str, flag: str) -> dict[str, i
     }
 
 
-def modification_time(spark: SparkSession, path: str) -> int | None:
-    """When a file last changed, in epoch milliseconds; None if it does not exist."""
+def touch_again(spark: SparkSession, path: str) -> int | None:
+    """Rewrite an empty file, if it is still there, and return its former age in milliseconds."""
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
         return None
-    return file_system.getFileStatus(hadoop_path).getModificationTime()
+    before = file_system.getFileStatus(hadoop_path).getModificationTime()
+    file_system.create(hadoop_path, True).close()
+    return file_system.getFileStatus(hadoop_path).getModificationTime() - before
 
 
 def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from barlake import schemas
 from barlake.storage import catalog, fencing, files, lease
-from barlake.storage.catalog_entry import CatalogEntry
 from barlake.storage.scratch import scratch_folder
 from barlake.storage.table import Table
 
@@ -201,13 +200,11 @@ class Lake:
 
     def _redirect(self, name: str, table: Table) -> None:
         """Send this catalog's readers to where the partitions are, and let running queries end."""
-        is_published = CatalogEntry(self.spark, self.table_name(name)).exists()
-        if is_published:
-            self.publish(name, table)
-        time.sleep(self.reader_seconds)
-        if is_published and self.reader_seconds:
+        catalog.follow_table(table, self.table_name(name))
+        if self.reader_seconds:
+            time.sleep(self.reader_seconds)
             # A reader in another process may have published what it saw before the change.
-            self.publish(name, table)
+            catalog.follow_table(table, self.table_name(name))
 
     def _scan(self, name: str, column_order: list[str]) -> DataFrame:
         # The catalog lists partition and added columns last.

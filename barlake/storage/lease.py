@@ -75,11 +75,8 @@ class _Lease:
                 raise LeaseLostError(f"{self.path} has run out; another job may be writing")
 
     def _touch_in_time(self) -> bool:
-        started, before = time.monotonic(), files.modification_time(self.spark, self.path)
-        if before is None:
-            return False
-        files.touch(self.spark, self.path)
-        if files.modification_time(self.spark, self.path) - before >= 1000 * self.seconds:
+        started, age = time.monotonic(), files.touch_again(self.spark, self.path)
+        if age is None or age >= 1000 * self.seconds:
             files.remove(self.spark, self.path)
             return False
         self._renewed = started

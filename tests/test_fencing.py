@@ -61,7 +61,8 @@ def test_a_replaced_writer_does_not_swap_its_rows_in(spark, lake, monkeypatch, j
         count = write(table, *arguments)
         monkeypatch.undo()
         let_leases_run_out(lake)
-        run_transform(lake, 20240202)
+        with ThreadPoolExecutor() as successor:
+            successor.submit(run_transform, lake, 20240202).result()
         left_by_successor.update(all_files(lake.refined.partition_folder(20240104)))
         return count
 
@@ -103,7 +104,7 @@ def test_a_writer_that_is_cut_off_from_the_store_has_its_jobs_cancelled(spark, l
 
     started = time.monotonic()
     with pytest.raises(LeaseLostError), replace(lake, lease_seconds=2).writing(REFINED_TABLE):
-        monkeypatch.setattr(files, "touch", unreachable)
+        monkeypatch.setattr(files, "touch_again", unreachable)
         sleeping_job(spark, 30)
     assert time.monotonic() - started < 20
 

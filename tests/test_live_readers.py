@@ -5,6 +5,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -67,14 +68,21 @@ def test_no_date_is_missing_at_any_step_of_a_swap(loaded, monkeypatch, layout):
     assert not list(Path(lake.refined.location, "_pending").iterdir())
 
 
-def test_a_busy_reader_sees_the_whole_old_table_or_the_whole_new_one(loaded):
-    lake, seen, done = replace(loaded, reader_seconds=4), set(), threading.Event()
-    run_transform(lake, 20240201)
+def test_a_busy_reader_sees_the_whole_old_table_or_the_whole_new_one(loaded, monkeypatch):
+    run_transform(loaded, 20240201)
+    lake, seen, done = replace(loaded, reader_seconds=1), [], threading.Event()
 
     def keep_reading() -> None:
         while not done.is_set():
-            seen.add(tuple(values(lake.scan_refined(), "dataproc")))
+            seen.append(tuple(values(lake.scan_refined(), "dataproc")))
+
+    def outlast_a_query(seconds: float) -> None:
+        """The writer's wait, made long enough however slow this machine is."""
+        answered = len(seen)
+        while len(seen) == answered and not reader.done():
+            done.wait(0.05)
 
+    monkeypatch.setattr("barlake.storage.lake.time", SimpleNamespace(sleep=outlast_a_query))
     with ThreadPoolExecutor() as pool:
         reader = pool.submit(keep_reading)
         try:
@@ -82,7 +90,7 @@ def test_a_busy_reader_sees_the_whole_old_table_or_the_whole_new_one(loaded):
         finally:
             done.set()
         reader.result()
-    assert seen == {((stamp,),) * len(KEYS) for stamp in (20240201, 20240202)}
+    assert set(seen) == {((stamp,),) * len(KEYS) for stamp in (20240201, 20240202)}
 
 
 def test_readers_keep_all_rows_when_the_writer_dies_during_a_swap(loaded, monkeypatch):
