@@ -12,6 +12,7 @@ others share those of their pooled counts, so no vocabulary makes it larger and
 
 import math
 import re
+import string
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -30,6 +31,7 @@ from barlake.storage.scratch import checkpoint
 WORD = re.compile(r"\w+")
 SLOTS = 2**18
 
+_PUNCTUATION = string.punctuation.replace("_", "")
 _STEM_LENGTHS = (4, 5, 6)
 _WHOLE_WORD = "$"
 _MIN_FORMS = 3
@@ -68,12 +70,20 @@ class Lexicon:
 def lower_words(texts: pa.Array) -> Words:
     """The matches of ``WORD`` in lower case. Each distinct stretch between blanks is read once."""
     numbers, offsets, stretches = split_words(texts)
-    found = list(map(WORD.findall, stretches.to_numpy(zero_copy_only=False)))
-    found = pa.array(found, pa.list_(pa.string()))
-    firsts = found.offsets.to_numpy()
-    sizes = np.diff(firsts)[numbers]
-    spellings = pc.utf8_lower(found.flatten())
-    return Words(ranges(firsts[numbers], sizes), offsets_of(sizes)[offsets], spellings)
+    # Most stretches are one plain word, perhaps with punctuation. Only the others go to Python.
+    trimmed = pc.ascii_trim(stretches, _PUNCTUATION)
+    others = np.flatnonzero(pc.invert(pc.ascii_is_alnum(trimmed)))
+    found = [WORD.findall(other) for other in stretches.take(others).to_numpy(zero_copy_only=False)]
+    found = pa.array(found, pa.list_(trimmed.type))
+    bounds = len(trimmed) + found.offsets.to_numpy()
+    firsts, sizes = np.arange(len(trimmed)), np.ones(len(trimmed), np.int32)
+    firsts[others], sizes[others] = bounds[:-1], np.diff(bounds)
+
+    forms = pa.concat_arrays([trimmed, found.flatten()]).take(ranges(firsts, sizes))
+    forms = pc.dictionary_encode(pc.utf8_lower(forms).cast(pa.string()))
+    words = forms.indices.to_numpy()[ranges(offsets_of(sizes)[numbers], sizes[numbers])]
+    pa.default_memory_pool().release_unused()
+    return Words(words, offsets_of(sizes[numbers])[offsets], forms.dictionary)
 
 
 def fit_lexicon(
