@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 # A target is unmet if it is missed by more than this share.
 ALLOWED_MISS = 0.01
 
+_FAIR_SHARE = 0.01
 _RIDGE = 1e-3
 _STEPS_PER_CHECKPOINT = 8
 
@@ -65,8 +66,9 @@ def fit_mixture(
     Weights are relative; those of sources may be a table of ``source`` and ``weight``. A domain or
     source that they do not name has the target 0, as has a null source; without ``source_weights``
     sources are not constrained. Weights of groups that have no tokens go to the others. The steps
-    go on until they change no group's ``miss`` by more than ``tolerance``. Where targets cannot all
-    be met, the least-squares compromise is returned, with a warning.
+    go on until they change no group's ``miss`` by more than ``tolerance`` and no unmet target is
+    still getting closer. Where targets cannot all be met, the least-squares compromise is returned,
+    with a warning.
 
     ``copies`` rounds each rate up or down by a hash of the id, so that it is right on average.
     Null and empty texts have no tokens but get a rate like others. Rows that share id and source
@@ -80,7 +82,7 @@ def fit_mixture(
     facts = classifier.posteriors(docs.select("doc_id", "source", "text"), "source")
     facts = checkpoint(facts.withColumn("rate", F.lit(start)))
 
-    overlap = _gram(facts, F.col("n_tokens"), "posteriors", size)
+    overlap = _gram(facts, "n_tokens", "posteriors", size)
     supply, tokens = overlap.sum(axis=1), float(overlap.sum())
     weights = np.array([domain_weights.get(name, 0.0) for name in domains], float)
     _check_weights(weights.min(), weights.sum())
@@ -89,11 +91,11 @@ def fit_mixture(
     scales = np.maximum(targets, targets.mean() or 1.0)
 
     sources = _source_table(facts, source_weights, budget * tokens, start, size)
-    few_sources = fits_broadcast(sources.select("source"), _STEPS_PER_CHECKPOINT)
-    taken_by_sources = _gram(sources, F.col("inverse"), "overlap", size)
+    few_sources = fits_broadcast(sources.select("source"), copies=size + _STEPS_PER_CHECKPOINT)
+    taken_by_sources = _gram(sources, "inverse", "overlap", size)
     metric = np.linalg.pinv(overlap + _RIDGE * np.diag(supply) - taken_by_sources, hermitian=True)
 
-    (expected, pull, _), moves = _summary(sources, size), []
+    (expected, pull, _), moves = _summary(sources, size, tolerance), []
     for steps in count(1):
         moves.append((metric @ (targets - expected - pull)).tolist())
         sources = sources.withColumn("moves", F.array_append("moves", _source_move(moves[-1])))
@@ -101,9 +103,10 @@ def fit_mixture(
         if len(moves) == _STEPS_PER_CHECKPOINT:
             facts = rates = checkpoint(rates)
             sources, moves = sources.withColumn("moves", F.slice("moves", 1, 0)), []
-        sources = checkpoint(_with_totals(sources, rates, size))
-        before, (expected, pull, change) = expected, _summary(sources, size)
-        if max(change, *np.abs(expected - before) / scales) <= tolerance:
+        sources = checkpoint(_with_totals(sources, few_sources, rates, size))
+        before, (expected, pull, sources_move) = expected, _summary(sources, size, tolerance)
+        change, miss = np.abs([expected - before, expected - targets]) / scales
+        if not (sources_move or _is_moving(change, miss, tolerance).any()):
             break
 
     by_domain = zip(domains, targets.tolist(), expected.tolist(), scales.tolist())
@@ -151,7 +154,7 @@ def _source_table(
     if not isinstance(weights, DataFrame):
         weights = _table(facts.sparkSession, (weights or {}).items(), "source", "weight")
     weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
-    by_domain = _sums(F.col("n_tokens"), "posteriors", size).alias("overlap")
+    by_domain = _sums("n_tokens", "posteriors", size).alias("overlap")
     supplies = facts.groupBy("source").agg(F.sum("n_tokens").alias("supply"), by_domain)
     sources = checkpoint(supplies.join(weights, "source", "left"))
 
@@ -173,16 +176,23 @@ def _source_table(
     )
 
 
-def _summary(sources: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, float]:
+def _summary(
+    sources: DataFrame, size: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray, bool]:
     """Tokens by domain: those expected, and those that meeting the sources' targets would add.
 
-    Also the largest change of a steered source in the last step.
+    Also whether any steered source was still moving in the last step.
     """
-    lacking = F.col("inverse") * (F.col("target") - F.col("expected"))
-    change = F.zeroifnull(F.max(F.when(F.col("inverse") > 0, F.abs("gain") / F.col("scale"))))
-    sums = _sums(F.lit(1), "by_domain", size), _sums(lacking, "overlap", size)
-    expected, pull, largest = sources.agg(*sums, change).first()
-    return np.array(expected), np.array(pull), largest
+    sums = _sums("1", "by_domain", size), _sums("inverse * (target - expected)", "overlap", size)
+    shares = F.expr("abs(gain) / scale"), F.expr("abs(expected - target) / scale")
+    moving = F.count_if((F.col("inverse") > 0) & _is_moving(*shares, tolerance))
+    expected, pull, count_moving = sources.agg(*sums, moving).collect()[0]
+    return np.array(expected), np.array(pull), count_moving > 0
+
+
+def _is_moving[T: (Column, np.ndarray)](change: T, miss: T, tolerance: float) -> T:
+    """Whether a step changed a group much, or by a fair share of what keeps it from its target."""
+    return (change > tolerance) | ((miss > ALLOWED_MISS) & (change > _FAIR_SHARE * miss))
 
 
 def _source_move(domain_moves: list[float]) -> Column:
@@ -202,21 +212,24 @@ def _descend(
     def project(rate: Column, step: Column) -> Column:
         return F.least(F.greatest(rate + step, F.lit(0.0)), F.lit(float(max_rate)))
 
-    own = sources.select("source", "moves")
     steps = F.zip_with("moves", _constant(moves, "array<array<double>>"), move)
-    joined = join_null_safe(facts, F.broadcast(own) if few else own, ["source"])
+    joined = _by_source(facts, sources.select("source", "moves"), few)
     return joined.withColumn("rate", F.aggregate(steps, F.col("rate"), project)).drop("moves")
 
 
-def _with_totals(sources: DataFrame, rates: DataFrame, size: int) -> DataFrame:
+def _with_totals(sources: DataFrame, few: bool, rates: DataFrame, size: int) -> DataFrame:
     drawn = rates.withColumn("tokens", F.col("rate") * F.col("n_tokens")).groupBy("source")
-    by_domain = _sums(F.col("tokens"), "posteriors", size).alias("by_domain")
+    by_domain = _sums("tokens", "posteriors", size).alias("by_domain")
     totals = drawn.agg(F.sum("tokens").alias("tokens"), by_domain)
     gain = F.col("tokens") - F.col("expected")
-    joined = join_null_safe(sources.drop("by_domain"), totals, ["source"])
+    joined = _by_source(totals, sources.drop("by_domain"), few)
     return joined.withColumns({"gain": gain, "expected": F.col("tokens")}).drop("tokens")
 
 
+def _by_source(rows: DataFrame, sources: DataFrame, few: bool) -> DataFrame:
+    return join_null_safe(rows, F.broadcast(sources) if few else sources, ["source"])
+
+
 def _groups(spark: SparkSession, by_domain: list[tuple], sources: DataFrame | None) -> DataFrame:
     amounts = ("target", "expected", "scale")
     groups = _table(spark, by_domain, "name", *amounts).select(F.lit("domain").alias("kind"), "*")
@@ -227,17 +240,19 @@ def _groups(spark: SparkSession, by_domain: list[tuple], sources: DataFrame | No
     return groups.withColumn("miss", miss).drop("scale")
 
 
-def _gram(rows: DataFrame, weight: Column, vector: str, size: int) -> np.ndarray:
+def _gram(rows: DataFrame, weight: str, vector: str, size: int) -> np.ndarray:
     """The weighted sum of each row's ``vector`` times its transpose."""
     parts = rows.select("*", F.posexplode(vector).alias("place", "part")).groupBy("place")
     matrix = np.zeros((size, size))
-    for place, sums in parts.agg(_sums(weight * F.col("part"), vector, size)).collect():
+    for place, sums in parts.agg(_sums(f"{weight} * part", vector, size)).collect():
         matrix[place] = sums
     return matrix
 
 
-def _sums(weight: Column, vector: str, size: int) -> Column:
-    return F.array(*(F.zeroifnull(F.sum(weight * F.col(vector)[n])) for n in range(size)))
+def _sums(weight: str, vector: str, size: int) -> Column:
+    """The sum of an array column's rows, each times the SQL expression ``weight``."""
+    sums = (f"zeroifnull(sum({weight} * {vector}[{n}]))" for n in range(size))
+    return F.expr(f"array({', '.join(sums)})")
 
 
 def _dot(one: Column, other: Column) -> Column:
