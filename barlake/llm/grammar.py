@@ -4,10 +4,8 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from barlake.llm.batches import offsets_of
+from barlake.llm.batches import offsets_of, ranges
 from barlake.llm.words import paired
 
 
@@ -90,28 +88,43 @@ def _frequent_pairs(
     The pairs are numbered by rising frequency.
     """
     seconds = after.take(places)
-    symbols = np.column_stack([sequence.take(places), sequence.take(seconds)])
-    found = pc.dictionary_encode(pa.array(symbols.view(np.int64).ravel()))
-    pair_at = found.indices.to_numpy()
+    left, right = sequence.take(places), sequence.take(seconds)
+    base = np.int64(right.max() + 1)
+    keys = left * base + right
     # In a run such as "aaaa", every second pair gives way to the one before it.
-    repeats = np.flatnonzero((pair_at[1:] == pair_at[:-1]) & (seconds[:-1] == places[1:])) + 1
+    repeats = np.flatnonzero((keys[1:] == keys[:-1]) & (seconds[:-1] == places[1:])) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
-    counted = np.ones(len(places), bool)
-    counted[repeats[(repeats - run_starts) % 2 == 0]] = False
+    giving_way = repeats[(repeats - run_starts) % 2 == 0]
 
-    counts = np.bincount(pair_at[counted])
+    ordered, order = _sorted_with_order(keys)
+    bounds = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
+    counts = np.diff(bounds)
+    np.subtract.at(counts, np.searchsorted(bounds, np.searchsorted(ordered, keys[giving_way])), 1)
     frequent = np.flatnonzero(counts >= min_count)
-    # Ties are shuffled. In the order of the text, a repeated passage would lose one pair a round.
+    # Ties are shuffled. If they rose along a repeated passage, it would lose one pair a round.
     shuffled = (paired(frequent.astype(np.uint64), len(places)) >> 32).astype(np.int64)
     frequent = frequent[np.argsort(counts[frequent] << 32 | shuffled)]
-    numbers = np.full(len(counts), -1, np.int32)
-    numbers[frequent] = np.arange(len(frequent))
-    pair_at = numbers.take(pair_at)
-    kept = np.flatnonzero(pair_at >= 0)
-    pairs = found.dictionary.to_numpy()[frequent].view(np.int32).reshape(-1, 2)
+
+    starts, sizes = bounds[frequent], bounds[frequent + 1] - bounds[frequent]
+    pair_at, counted = np.full(len(places), -1, np.int32), np.ones(len(places), bool)
+    pair_at[order.take(ranges(starts, sizes))] = np.arange(len(sizes), dtype=np.int32).repeat(sizes)
+    counted[giving_way] = False
+    kept, pairs = np.flatnonzero(pair_at >= 0), np.column_stack(np.divmod(ordered[starts], base))
     return places.take(kept), pair_at.take(kept), counted.take(kept), pairs
 
 
+def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that leave room for their positions are sorted with them, which is far quicker."""
+    bits = len(keys).bit_length()
+    if keys.max() >> (63 - bits):
+        order = np.argsort(keys)
+        return keys[order], order
+    packed = keys << bits
+    packed |= np.arange(len(keys))
+    packed.sort()
+    return packed >> bits, packed & (2**bits - 1)
+
+
 def _outranks_neighbours(places: np.ndarray, after: np.ndarray, pair_at: np.ndarray) -> np.ndarray:
     """Mark the places that no more frequent pair overlaps."""
     overlap, rise = after.take(places[:-1]) == places[1:], np.diff(pair_at)
