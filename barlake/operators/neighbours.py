@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by the cosine of daily returns, through an inverted file.
 
 K-means over all tickers cuts them into cells, and each ticker is compared with the members of the
-few cells nearest to it. The steps are the same for a market of any size. With n tickers there are
-about sqrt(n) / 4 cells, so a ticker's vector is sent a fixed number of times and the compared pairs
-grow as n ** 1.5. Every similarity returned is the pair's true one.
+few cells nearest to it. With n tickers there are about sqrt(n) / 4 cells, so for a given number of
+visits the compared pairs grow as n ** 1.5. That number follows from a trial, in which a bounded
+sample of tickers is compared with all others. Every similarity returned is the pair's true one.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,57 +27,154 @@ from barlake.operators.series import as_matrix, return_series
 from barlake.schemas import INT, local_rows
 from barlake.storage.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 Batches = Iterator[pa.RecordBatch]
 
 _VECTORS = "ticker string, vector array<double>"
 _MATCHES = "ticker string, neighbour string, similarity double"
+_TRIALS = "trial long, asker long, similarity double"
 _STRIP_ROWS = 1024
+_PROBE_GROWTH = 1.25
+
+
+@dataclass(frozen=True)
+class SearchQuality:
+    """How a search of ``probes`` among ``cells`` cells compares with brute force.
+
+    ``recall`` is the share of the true neighbours that it finds, or others as similar, and
+    ``similarity_share`` the share of their total similarity that it reaches.
+    """
+
+    probes: int
+    cells: int
+    recall: float = 1.0
+    similarity_share: float = 1.0
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The cells' unit centres and their numbers of members. A billion tickers have under 8,000."""
+
+    centres: Broadcast
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: DataFrame) -> "_Cells":
+        centres = _centres(vectors)
+        shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+        def homes(batches: Batches) -> Batches:
+            for batch in _strips(batches):
+                yield pa.record_batch({"cell": _homes(_matrix(batch), shared)})
+
+        sizes = dict(vectors.mapInArrow(homes, "cell long").groupBy("cell").count().collect())
+        return cls(shared, np.array([sizes.get(cell, 0) for cell in range(len(centres))]))
+
+    def probes_needed(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """Per vector and cell, the fewest probes with which the vector visits the cell.
+
+        It goes to the nearest cells first, and always on until they hold ``count`` other members.
+        """
+        ranking = np.argsort(-(vectors @ self.centres.value.T), axis=1, kind="stable")
+        members_before = np.cumsum(self.sizes[ranking], axis=1) - self.sizes[ranking]
+        by_place = np.where(members_before <= count, 1, np.arange(1, len(self.sizes) + 1))
+        needed = np.empty(ranking.shape, np.int32)
+        np.put_along_axis(needed, ranking, by_place, axis=1)
+        return needed
 
 
 @dataclass(frozen=True)
 class SimilarTickers:
     """Finds ``count`` neighbours for every ticker with ``min_returns`` returns, not all zero.
 
-    ``probes`` is the number of cells that a ticker visits and so sets the recall: the default
-    finds over 90% of the best total similarity among tens of thousands of unrelated series, and
-    more where returns have structure. A task compares ``block_size`` tickers with as many others.
+    A ticker visits at least ``probes`` cells, and more if that is what it takes to reach
+    ``similarity_share`` and ``recall`` (see ``SearchQuality``). Half of ``sample_size`` tickers
+    choose the number, and the other half measure what it gives. Among unrelated series many others
+    are almost as similar as the best, so a high ``recall`` there costs nearly as much as brute
+    force. A task compares ``block_size`` tickers with as many others.
     """
 
     count: int = 5
     min_returns: int = 60
     probes: int = 10
     block_size: int = 2048
+    similarity_share: float = 0.95
+    recall: float = 0.9
+    sample_size: int = 512
+
+    def __post_init__(self) -> None:
+        if self.count < 1 or self.probes < 1 or self.sample_size < 2:
+            raise ValueError("It takes at least one neighbour, one probe and a sample of two")
+        if not (0 <= self.similarity_share <= 1 and 0 <= self.recall <= 1):
+            raise ValueError("similarity_share and recall lie between 0 and 1")
 
     def search(self, bars: DataFrame) -> DataFrame:
         """``ticker``, ``place``, ``neighbour`` and ``similarity``; missing days count as 0."""
+        return self.measured_search(bars)[0]
+
+    def measured_search(self, bars: DataFrame) -> tuple[DataFrame, SearchQuality]:
+        """The rows of ``search``, and how close they come to those of brute force."""
         moves = F.exists("returns", lambda point: point["daily_return"] != 0)
         series = return_series(bars).where((F.size("returns") >= self.min_returns) & moves)
         series = checkpoint(series.select("ticker", "returns"))
         days = distinct_dates(series.select(F.inline("returns")), "datatrade")
         vectors = checkpoint(series.mapInArrow(partial(_unit_vectors, np.array(days)), _VECTORS))
         matches = local_rows(bars.sparkSession, StructType.fromDDL(_MATCHES))
+        quality = SearchQuality(probes=0, cells=0)
         if days:
-            matches = self._compare_in_tiles(self._visits(vectors))
-        return _best(matches, self.count).select("ticker", "place", "neighbour", "similarity")
-
-    def _visits(self, vectors: DataFrame) -> DataFrame:
+            cells = _Cells.of(vectors)
+            quality = self._calibrate(vectors, cells)
+            log.info("Searching with %s", quality)
+            matches = self._compare_in_tiles(self._visits(vectors, cells, quality.probes))
+        best = _best(matches, self.count)
+        return best.select("ticker", "place", "neighbour", "similarity"), quality
+
+    def _calibrate(self, vectors: DataFrame, cells: _Cells) -> SearchQuality:
+        """Try ever more probes on a sample. The last trial visits every cell, and so is exact."""
+        total = len(cells.sizes)
+        if self.probes >= total or cells.sizes.sum() <= self.count + 1:
+            return SearchQuality(total, total)
+        trials = [self.probes]
+        while trials[-1] < total:
+            trials.append(min(math.ceil(trials[-1] * _PROBE_GROWTH), total))
+
+        found = self._try_probes(vectors, cells, trials)
+        choosing, measuring = found[:, ::2], found[:, 1::2]
+        # Two standard errors keep a lucky sample from choosing too few probes.
+        recalls = _recalls(choosing)
+        assured = recalls.mean(axis=1) - 2 * recalls.std(axis=1) / math.sqrt(recalls.shape[1])
+        enough = (assured >= self.recall) & (_shares(choosing) >= self.similarity_share)
+        chosen = int(enough.argmax())
+        recall, share = _recalls(measuring)[chosen].mean(), _shares(measuring)[chosen]
+        return SearchQuality(trials[chosen], total, float(recall), float(share))
+
+    def _try_probes(self, vectors: DataFrame, cells: _Cells, trials: list[int]) -> np.ndarray:
+        """The best similarities by trial, sampled ticker and place, from one pass over all."""
+        draw = F.pmod(F.xxhash64("ticker"), int(cells.sizes.sum()))
+        # Thinning first keeps each of many tasks from offering a whole sample of its own.
+        thinned = vectors.where(draw < 2 * self.sample_size + 100)
+        sample = thinned.orderBy(draw, "ticker").limit(self.sample_size).toArrow()
+        needed = cells.probes_needed(_matrix(sample), self.count)
+        asking = vectors.sparkSession.sparkContext.broadcast((sample, needed))
+
+        scan = partial(_best_by_trial, asking, cells.centres, trials, self.count)
+        order = Window.partitionBy("trial", "asker").orderBy(F.desc("similarity"))
+        placed = vectors.mapInArrow(scan, _TRIALS).withColumn("place", F.row_number().over(order))
+        best = placed.where(F.col("place") <= self.count).toArrow()
+        trial, asker, similarity, place = (column.to_numpy() for column in best.columns)
+        found = np.zeros((len(trials), len(sample), self.count))
+        found[trial, asker, place - 1] = similarity
+        return found
+
+    def _visits(self, vectors: DataFrame, index: _Cells, probes: int) -> DataFrame:
         """Each ticker once for every cell that it visits, with the cell's numbers of blocks."""
-        kmeans = KMeans(k=max(2, math.isqrt(vectors.count()) // 4), initMode="random", seed=1)
-        features = vectors.select(array_to_vector("vector").alias("features"))
-        centres = np.array(kmeans.setMaxIter(5).fit(features).clusterCenters())
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-        # A billion tickers have under 8,000 centres.
-        shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-        def routed(probes: int, sizes: np.ndarray) -> DataFrame:
-            route = partial(_route, shared, probes, sizes, self.count)
-            return vectors.mapInArrow(route, f"{_VECTORS}, cell int, is_member boolean")
 
         def blocks(tickers: Column) -> Column:
             return F.ceil(tickers / self.block_size).cast(INT)
 
-        homes = dict(routed(1, np.full(len(centres), np.inf)).groupBy("cell").count().collect())
-        visits = routed(self.probes, np.array([homes.get(n, 0) for n in range(len(centres))]))
+        route = partial(_route, index, probes, self.count)
+        visits = vectors.mapInArrow(route, f"{_VECTORS}, cell int, is_member boolean")
         cells = visits.groupBy("cell").agg(
             blocks(F.count("*")).alias("visitor_blocks"),
             blocks(F.count_if("is_member")).alias("member_blocks"),
@@ -134,20 +232,58 @@ def _unit_vectors(days: np.ndarray, batches: Batches) -> Batches:
         yield pa.record_batch([batch["ticker"], vectors], ["ticker", "vector"])
 
 
-def _route(
-    centres: Broadcast, probes: int, sizes: np.ndarray, count: int, batches: Batches
-) -> Batches:
-    """Send each ticker to its nearest cells, and on until they hold ``count`` other members.
+def _centres(vectors: DataFrame) -> np.ndarray:
+    """A market too small for two cells is a single one, whose centre does not matter."""
+    cells = math.isqrt(vectors.count()) // 4
+    if cells < 2:
+        return np.array([vectors.first().vector])
+    features = vectors.select(array_to_vector("vector").alias("features"))
+    kmeans = KMeans(k=cells, initMode="random", maxIter=5, seed=1)
+    centres = np.array(kmeans.fit(features).clusterCenters())
+    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
-    It is a member of the very nearest.
-    """
+
+def _homes(vectors: np.ndarray, centres: Broadcast) -> np.ndarray:
+    """The cell of which each vector is a member: the nearest."""
+    return (vectors @ centres.value.T).argmax(axis=1)
+
+
+def _route(index: _Cells, probes: int, count: int, batches: Batches) -> Batches:
     for batch in _strips(batches):
-        cells = np.argsort(-(_matrix(batch) @ centres.value.T), axis=1, kind="stable")
-        visited = np.tile(np.arange(len(sizes)) < probes, (len(batch), 1))
-        visited[:, 1:] |= np.cumsum(sizes[cells], axis=1)[:, :-1] <= count
-        rows, places = np.nonzero(visited)
-        visits = batch.take(rows).append_column("cell", pa.array(cells[rows, places], pa.int32()))
-        yield visits.append_column("is_member", pa.array(places == 0))
+        vectors = _matrix(batch)
+        rows, cells = np.nonzero(index.probes_needed(vectors, count) <= probes)
+        is_member = cells == _homes(vectors, index.centres)[rows]
+        visits = batch.take(rows).append_column("cell", pa.array(cells, pa.int32()))
+        yield visits.append_column("is_member", pa.array(is_member))
+
+
+def _best_by_trial(
+    asking: Broadcast, centres: Broadcast, trials: list[int], count: int, batches: Batches
+) -> Batches:
+    """What each sampled ticker finds among a task's tickers, with each number of probes."""
+    sample, needed = asking.value
+    askers, best = _matrix(sample), np.full((len(trials), len(sample), count), -np.inf)
+    for batch in _strips(batches):
+        members = _matrix(batch)
+        scores, reached_with = askers @ members.T, needed[:, _homes(members, centres)]
+        own = pc.index_in(sample["ticker"], batch["ticker"]).fill_null(-1).to_numpy()
+        scores[own >= 0, own[own >= 0]] = -np.inf
+        for trial, probes in enumerate(trials):
+            seen = np.hstack([best[trial], np.where(reached_with <= probes, scores, -np.inf)])
+            best[trial] = np.partition(seen, -count, axis=1)[:, -count:]
+    trial, asker, _ = found = np.nonzero(best > -np.inf)
+    yield pa.record_batch({"trial": trial, "asker": asker, "similarity": best[found]})
+
+
+def _recalls(found: np.ndarray) -> np.ndarray:
+    """Per trial and ticker, the share of its finds that the last, exact trial does not beat."""
+    return (found >= found[-1, :, -1:]).mean(axis=2)
+
+
+def _shares(found: np.ndarray) -> np.ndarray:
+    """Per trial, one less the share of the exact total similarity that it falls short by."""
+    totals = found.sum(axis=(1, 2))
+    return 1 - (totals[-1] - totals) / (abs(totals[-1]) or 1.0)
 
 
 def _top_matches(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:

@@ -10,7 +10,7 @@ import pytest
 
 from barlake.operators.components import merge_labels, smallest_connected
 from barlake.operators.correlation import Comovement
-from barlake.operators.neighbours import SimilarTickers
+from barlake.operators.neighbours import SearchQuality, SimilarTickers
 from barlake.operators.returns import plausible_returns
 from barlake.operators.versions import current_bars
 from barlake.queries import performance, performance_sql
@@ -113,22 +113,62 @@ def test_the_indexed_search_meets_its_quality_with_or_without_structure(spark, s
     assert share_of_best_similarity(bars, found) >= 0.9
 
 
-def test_the_defaults_meet_the_quality_on_thousands_of_unrelated_tickers(spark):
-    tickers, days = 9000, 61
+def unrelated_market(spark, tickers: int, days: int = 61):
+    """Bars of random walks whose tickers are their numbers, and their unit vectors of returns."""
     closes = 100 * np.exp(np.random.default_rng(3).normal(0, 0.01, (tickers, days)).cumsum(axis=1))
     columns = {
         "ticker": np.repeat(np.arange(tickers).astype(str), days),
         "datatrade": np.tile(np.arange(days, dtype=np.int32), tickers),
         "close_price": closes.ravel(),
     }
-    bars = spark.createDataFrame(pa.table(columns))
-    found = SimilarTickers().search(bars).toPandas()
-
     returns = closes[:, 1:] / closes[:, :-1] - 1
     unit = returns / np.linalg.norm(returns, axis=1, keepdims=True)
-    best = sum(np.sort(part @ unit.T)[:, -6:-1].sum() for part in np.array_split(unit, 20))
-    assert len(found) == 5 * tickers
-    assert 0.9 <= found.similarity.sum() / best < 1
+    return spark.createDataFrame(pa.table(columns)), unit
+
+
+def recall_and_share(found: pd.DataFrame, unit: np.ndarray) -> tuple[float, float]:
+    best = np.vstack([np.sort(part @ unit.T)[:, -6:-1].copy() for part in np.array_split(unit, 20)])
+    assert len(found) == best.size
+    recall = (found.similarity >= best[found.ticker.astype(int), 0] - 1e-12).mean()
+    return recall, found.similarity.sum() / best.sum()
+
+
+def test_the_defaults_meet_the_quality_on_thousands_of_unrelated_tickers(spark):
+    bars, unit = unrelated_market(spark, 9000)
+    found, quality = SimilarTickers().measured_search(bars)
+    recall, share = recall_and_share(found.toPandas(), unit)
+    assert 0.9 <= share < 1
+    assert 0.9 <= recall < 1
+    assert quality.recall == pytest.approx(recall, abs=0.03)
+    assert quality.similarity_share == pytest.approx(share, abs=0.01)
+
+
+def test_too_few_probes_are_raised_until_the_asked_quality_is_met(spark):
+    bars, unit = unrelated_market(spark, 1600)
+    probes = []
+    for asked in (0.0, 0.95, 1.0):
+        search = SimilarTickers(probes=1, similarity_share=asked, recall=0)
+        found, quality = search.measured_search(bars)
+        recall, share = recall_and_share(found.toPandas(), unit)
+        assert share >= asked - 0.005
+        assert quality.recall == pytest.approx(recall, abs=0.05)
+        assert quality.similarity_share == pytest.approx(share, abs=0.015)
+        probes.append(quality.probes)
+    assert 1 == probes[0] < probes[1] < probes[2] == quality.cells
+
+
+@pytest.mark.parametrize("tickers", [0, 1, 6])
+def test_a_market_without_a_choice_of_neighbours_needs_no_trial(spark, tickers):
+    bars = unrelated_market(spark, 6)[0].where(f"int(ticker) < {tickers}")
+    found, quality = SimilarTickers(probes=1).measured_search(bars)
+    assert found.count() == tickers * (tickers - 1)
+    assert quality == SearchQuality(quality.cells, quality.cells, 1.0, 1.0)
+
+
+@pytest.mark.parametrize("setting", [{"probes": 0}, {"recall": 1.1}, {"sample_size": 1}])
+def test_settings_that_cannot_be_met_are_refused(setting):
+    with pytest.raises(ValueError):
+        SimilarTickers(**setting)
 
 
 def test_with_few_tickers_all_others_are_neighbours(spark):
