@@ -41,7 +41,10 @@ def risk_features(bars: DataFrame, min_bars: int = 20) -> DataFrame:
 
 
 def fit_centres(features: DataFrame, clusters: int = 4) -> DataFrame:
-    """Cluster the standardised features. Clusters are numbered from the calmest to the wildest."""
+    """Cluster the standardised features. Clusters are numbered from the calmest to the wildest.
+
+    With fewer distinct tickers than ``clusters``, each is a cluster of its own.
+    """
     moments = features.agg(
         F.count("*").alias("tickers"),
         F.array(*map(F.avg, FEATURES)).alias("means"),
@@ -51,7 +54,8 @@ def fit_centres(features: DataFrame, clusters: int = 4) -> DataFrame:
     if moments.tickers:
         axes = list(zip(FEATURES, moments.means, [value or 1.0 for value in moments.deviations]))
         points = F.array(*[(F.col(name) - mean) / scale for name, mean, scale in axes])
-        kmeans = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=1)
+        # Spark's block solver fails on a single point.
+        kmeans = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=1, solver="row")
         model = kmeans.fit(features.select(array_to_vector(points).alias("features")))
         for cluster, centre in enumerate(sorted(map(tuple, model.clusterCenters()))):
             position = [float(z) * scale + mean for z, (_, mean, scale) in zip(centre, axes)]
