@@ -5,10 +5,9 @@ an ``outcome``. One ticker's failure never affects another.
 """
 
 import random
-import threading
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from functools import partial
@@ -25,7 +24,7 @@ from barlake.functions.dates import date_key, to_date, to_key, utc_midnight
 from barlake.functions.exchange import EXCHANGE, Exchange
 from barlake.operators.as_of import greatest_row_as_of
 from barlake.schemas import BIGINT, BOOLEAN, INT, PRICE_FIELDS, STRING, UTC_TIME, declare
-from barlake.sources import feed
+from barlake.sources import calls, feed
 from barlake.sources.inputs import Inputs
 from barlake.storage.scratch import checkpoint
 
@@ -155,6 +154,10 @@ class PacedProvider:
     count these in ``timeouts``. A thread cannot be killed, so the call is left behind until it or
     its Python worker ends, and whatever it returns then is ignored.
 
+    With ``isolated``, each thread calls the client in a process of its own, which is killed at the
+    deadline. A call that is stuck in native code or crashes the interpreter then also fails only
+    its ticker, and an outage leaves no calls behind.
+
     At most ``tasks * threads`` calls are awaited at once, each followed by a random pause within
     ``pause_seconds``, so these three settings cap the request rate. Each pass is checkpointed, so
     that only the calls of a lost task are ever repeated.
@@ -166,6 +169,7 @@ class PacedProvider:
     pause_seconds: tuple[float, float] = (0.5, 1.0)
     exchange: Exchange = EXCHANGE
     deadline_seconds: float | None = 30
+    isolated: bool = False
 
     def fetch(self, tickers: DataFrame, run_dates: Sequence[int]) -> DataFrame:
         failed = F.col("error").isNotNull()
@@ -189,28 +193,26 @@ class PacedProvider:
     def _call_partition(
         self, attempt: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        layout = to_arrow_schema(_CALL)
-        with ThreadPoolExecutor(self.threads) as pool:
+        layout, client = to_arrow_schema(_CALL), partial(_declared_fields, self.lookup)
+        guard = calls.in_processes if self.isolated else calls.in_threads
+        with guard(client, self.deadline_seconds) as ask, ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:
-                calls = pool.map(partial(self._call, attempt, layout), batch.to_pylist())
-                answers = pa.RecordBatch.from_pylist(list(calls), layout)
+                made = pool.map(partial(self._call, ask, attempt, layout), batch.to_pylist())
+                answers = pa.RecordBatch.from_pylist(list(made), layout)
                 columns = batch.select(_ASKED).columns + answers.columns
                 yield pa.record_batch(columns, [*_ASKED, *layout.names])
 
-    def _call(self, attempt: int, layout: pa.Schema, asked: dict) -> dict:
-        call = {"attempt": attempt, "timeouts": asked["timeouts"]}
+    def _call(
+        self, ask: Callable[[Request], calls.Reply], attempt: int, layout: pa.Schema, asked: dict
+    ) -> dict:
         request = Request(asked["symbol"], asked["dataproc"], attempt, asked["details"])
+        bar, error, timed_out = ask(request)
+        time.sleep(random.uniform(*self.pause_seconds))
+        call = {"attempt": attempt, "timeouts": asked["timeouts"] + timed_out, "error": error}
         try:
-            answer = _in_background(partial(self.lookup, request))
-            if not wait([answer], self.deadline_seconds).done:
-                call["timeouts"] += 1
-                raise TimeoutError(f"No answer within {self.deadline_seconds:g} seconds")
-            bar = answer.result()
             return call if bar is None else {**call, **_checked_answer(bar, layout)}
-        except Exception as error:
-            return {**call, "error": repr(error)}
-        finally:
-            time.sleep(random.uniform(*self.pause_seconds))
+        except Exception as fault:
+            return {**call, "error": repr(fault)}
 
 
 def refused_attempts(failures: DataFrame) -> DataFrame:
@@ -254,18 +256,10 @@ def _outcomes(
     )
 
 
-def _in_background(call: Callable[[], Any]) -> Future:
-    """Unlike a pool's, this thread keeps neither later calls nor its process waiting."""
-    answer = Future()
-
-    def run() -> None:
-        try:
-            answer.set_result(call())
-        except Exception as error:
-            answer.set_exception(error)
-
-    threading.Thread(target=run, name="barlake-lookup", daemon=True).start()
-    return answer
+def _declared_fields(lookup: Lookup, request: Request) -> dict | None:
+    """Read the answer as part of the call, since a lazy mapping may fetch its values only now."""
+    bar = lookup(request)
+    return None if bar is None else {name: bar[name] for name in _ANSWER.names if name in bar}
 
 
 def _checked_answer(bar: Mapping[str, Any], layout: pa.Schema) -> dict:
