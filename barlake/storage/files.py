@@ -3,6 +3,7 @@
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from barlake.storage.jvm import java_class
@@ -82,6 +83,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def claim(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file that another process may rename too, and tell whether this one came first."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    failure = None
+    try:
+        if file_system.rename(old, new):
+            return True
+    except Py4JJavaError as error:
+        failure = error
+    if file_system.exists(old):
+        raise OSError(f"Could not rename {source} to {target}") from failure
+    return False
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, hadoop_path = _resolve(spark, path)
     with closing(file_system.create(hadoop_path, True)) as stream:

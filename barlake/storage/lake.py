@@ -121,7 +121,7 @@ class Lake:
             fences = tuple(map(held.enter_context, leases))
             writer = replace(self, leased=self.leased + names, fences=self.fences + fences)
             for name in names:
-                writer.tables[name].recover()
+                writer.tables[name].take_over()
             yield writer
 
     @contextmanager
@@ -171,8 +171,7 @@ class Lake:
 
     def commit(self, run_date: int) -> None:
         """Mark a run's raw partition as complete. Replacing the partition removes the marker."""
-        self.check_fences()
-        files.touch(self.spark, self.path(marker_key(run_date)))
+        replace(self, raw_history=None).raw.set_flag(self.path(marker_key(run_date)))
 
     def is_committed(self, run_date: int) -> bool:
         return files.exists(self.spark, self.path(marker_key(run_date)))

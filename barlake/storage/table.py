@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from barlake.schemas import conform, local_rows
 from barlake.storage import files
 from barlake.storage.fencing import Fence
+from barlake.storage.lease import LeaseLostError
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,9 @@ _MOVED = "moved"
 _PLAN = "_plan.json"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
+# The endings of a flag that is about to be set, and of one that a later writer has forestalled.
+_DRAFT = ".draft"
+_REVOKED = ".revoked"
 
 
 class SchemaMismatchError(ValueError):
@@ -216,6 +220,33 @@ class Table:
             emptied = sorted(set(values).difference(filled))
             self._swap(stage, _Plan([*filled, *emptied], retired, emptied))
 
+    def set_flag(self, path: str) -> None:
+        """Make the empty file that declares some work complete, unless this writer was replaced.
+
+        A writer can freeze right after its fences let it pass. So the flag is drafted before they
+        are asked and renamed into place after: whoever takes over in between finds the draft.
+        """
+        if files.exists(self.spark, path):
+            self._check_fences()
+            return
+        draft = f"{self.location}/{_PENDING}/{uuid.uuid4().hex}{_DRAFT}"
+        files.touch(self.spark, draft)
+        try:
+            self._check_fences()
+            if not files.claim(self.spark, draft, path):
+                raise LeaseLostError(f"Another job has taken over {self.location}")
+        except BaseException:
+            files.remove(self.spark, draft)
+            raise
+
+    def take_over(self) -> None:
+        """As the new holder of the lease, revoke former writers' drafts and finish their swaps."""
+        pending = f"{self.location}/{_PENDING}"
+        for name in files.children(self.spark, pending) if self.partition_by else ():
+            if name.endswith(_DRAFT):
+                files.claim(self.spark, f"{pending}/{name}", f"{pending}/{name}{_REVOKED}")
+        self.recover()
+
     def recover(self) -> None:
         """Finish a swap of partitions that an earlier job did not."""
         for stage in self._unfinished_swaps():
@@ -247,8 +278,7 @@ class Table:
 
     def _swap(self, stage: str, plan: _Plan) -> None:
         files.write_text(self.spark, f"{stage}/{_PLAN}", json.dumps(asdict(plan)))
-        self._check_fences()
-        files.touch(self.spark, f"{stage}/{_READY}")
+        self.set_flag(f"{stage}/{_READY}")
         self._finish(stage, plan)
         files.remove(self.spark, f"{stage}/{_READY}")
 
