@@ -2,14 +2,18 @@
 
 import logging
 import re
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.plans.statements import Parameters, overlap, written_folders
+from barlake.plans import ledger
+from barlake.plans.statements import Parameters, can_change_session, overlap, written_folders
 from barlake.plans.transform import published_raw
 from barlake.schemas import CLIENT_NAMES, RAW_STOCKS, REFINED_STOCKS
 from barlake.storage import files
@@ -21,8 +25,14 @@ log = logging.getLogger(__name__)
 
 RESULTS_FOLDER = "results"
 
+# How often a query is started if writers keep replacing its files, and Spark's name for that error.
+_READ_ATTEMPTS = 3
+_FILE_GONE = "FAILED_READ_FILE.FILE_NOT_EXIST"
 _ORDERS_ROWS = re.compile(r"\bORDER\b", re.IGNORECASE)
 
+# A session has one current database for all its threads, so those that change it take turns.
+_switching_database = threading.Lock()
+
 
 class ReadOnlyError(PermissionError):
     """A statement could write, and was to be run only if it reads. Nothing has been changed."""
@@ -59,6 +69,7 @@ def run_sql(
     parameters: Parameters = None,
     client_names: bool = False,
     read_only: bool = False,
+    time_limit: float | None = None,
 ) -> Result | None:
     """Answer a statement and store its result, if it has one, in a new folder below ``results/``.
 
@@ -68,7 +79,13 @@ def run_sql(
 
     A statement that can change one of the two tables is a writer like any job: it takes that
     table's lease, or raises ``BusyError``. One that only reads is never refused. With
-    ``read_only``, a statement that can write anywhere raises ``ReadOnlyError``.
+    ``read_only``, a statement that can write anywhere raises ``ReadOnlyError``. After
+    ``time_limit`` seconds, a statement is cancelled with ``TimeLimitError`` and frees its leases.
+
+    Threads may run statements at the same time, also on different lakes. Queries and inserts run
+    in a copy of the session, so they see its views and settings but leave its database alone.
+    Other statements take turns in the session itself, as all do while it has SQL variables.
+    A query that outlasts the lake's ``reader_seconds`` and loses its files is started again.
     """
     published_raw(lake)
     lake.publish_refined()
@@ -76,14 +93,29 @@ def run_sql(
     written = written_folders(lake.spark, statement, parameters, database)
     if written and read_only:
         raise ReadOnlyError("The statement can write, and only reading is allowed")
+    is_stateful = can_change_session(lake.spark, statement, parameters)
+    run = _in_database if is_stateful or _has_variables(lake.spark) else _in_copy
 
-    with lake.writing(*tables_within(lake, written)):
-        answer = _in_database(lake.spark, database, statement, parameters)
-        if not answer.columns:
+    def answer(lake: Lake) -> Result | None:
+        lake.check_fences()
+        rows = run(lake.spark, database, statement, parameters)
+        if not rows.columns:
             return None
-        table = lake.store(RESULTS_FOLDER, answer.toDF(*_distinct_names(answer.columns)))
-    log.info("Stored the result in %s", table.location)
-    return Result(table, bool(_ORDERS_ROWS.search(statement)))
+        table = lake.store(RESULTS_FOLDER, rows.toDF(*_distinct_names(rows.columns)))
+        log.info("Stored the result in %s", table.location)
+        return Result(table, bool(_ORDERS_ROWS.search(statement)))
+
+    changed = tables_within(lake, written)
+    with lake.writing(*changed) as writer, writer.limited(time_limit) as lake:
+        if not written:
+            return answer(lake) if is_stateful else _outlasting_writers(lake, answer)
+        if REFINED_TABLE in changed:
+            ledger.distrust_refined(lake)
+        try:
+            return answer(lake)
+        finally:
+            # A session remembers its tables' files, and does not hear of a copy's writes.
+            lake.spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
 
 
 def tables_within(lake: Lake, folders: set[str]) -> list[str]:
@@ -106,15 +138,42 @@ def publish_client_views(lake: Lake) -> str:
     return database
 
 
+def _outlasting_writers(lake: Lake, query: Callable[[Lake], Result | None]) -> Result | None:
+    for _ in range(_READ_ATTEMPTS - 1):
+        try:
+            return query(lake)
+        except (Py4JJavaError, PySparkException) as error:
+            if _FILE_GONE not in str(error):
+                raise
+        log.warning("A writer has replaced files under the query; starting it again")
+        lake.publish_raw()
+        lake.publish_refined()
+    return query(lake)
+
+
+def _has_variables(spark: SparkSession) -> bool:
+    """They are the one part of a session that its copy lacks."""
+    return not spark._jsparkSession.sessionState().catalogManager().tempVariableManager().isEmpty()
+
+
 def _in_database(
     spark: SparkSession, database: str, statement: str, parameters: Parameters
 ) -> DataFrame:
-    own_database = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(quoted(database))
-    try:
-        return spark.sql(statement, args=parameters)
-    finally:
-        spark.catalog.setCurrentDatabase(quoted(own_database))
+    with _switching_database:
+        own_database = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(quoted(database))
+        try:
+            return spark.sql(statement, args=parameters)
+        finally:
+            spark.catalog.setCurrentDatabase(quoted(own_database))
+
+
+def _in_copy(
+    spark: SparkSession, database: str, statement: str, parameters: Parameters
+) -> DataFrame:
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.catalog.setCurrentDatabase(quoted(database))
+    return copy.sql(statement, args=parameters)
 
 
 def _distinct_names(names: Sequence[str]) -> list[str]:

@@ -105,3 +105,10 @@ class Increment:
 
     def _dates(self, number: int) -> DataFrame:
         return trade_dates(self.lake).read_partitions([number % 2]).select("ticker", "days")
+
+
+def distrust_refined(lake: Lake) -> None:
+    """Make the next increment refine everything, because stored rows are being changed by hand."""
+    increment = Increment.next(lake)
+    if increment.applied:
+        increment.begin()

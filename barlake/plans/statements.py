@@ -17,8 +17,6 @@ Parameters = Mapping[str, Any] | Sequence[Any] | None
 
 # Stands for the target of a statement that does not show it, and so may change any folder.
 ANYWHERE = ""
-# Stands for the folder that the catalog makes for a new table.
-NEW_FOLDER = "new:"
 
 _CATALYST = "org.apache.spark.sql.catalyst"
 # The kinds of plan node that do something besides returning rows.
@@ -33,8 +31,11 @@ _ACTIONS = (
 _HARMLESS = re.compile(
     "(Show|Describe|List|Refresh|Cache|Uncache|ClearCache|Reset).*"
     "|Set(Command|Variable|Catalog.*|NamespaceCommand)"
-    "|(Create|Drop)(View|Variable|Function|SQLFunction)(Command)?|AlterViewAs|CreateNamespace"
+    "|(Create|Drop)(View|Variable|(SQL|UserDefined)?Function)(Command)?|CreateTempViewUsing"
+    "|AlterViewAs|CreateNamespace"
 )
+# Those that leave nothing in their session, such as a setting, a variable or a temporary view.
+_STATELESS = re.compile("(Show|Describe|InsertInto).*|CreateTableAsSelect")
 _CREATES_TABLE = re.compile("CreateTable(AsSelect)?")
 _NAME_FIELDS = ("multipartIdentifier", "nameParts")
 _NAME_OF_NO_TABLE = ["?", "?", "?"]
@@ -48,7 +49,15 @@ def written_folders(
     Tables are told by where they lie, not by what they are called, and bare names belong to
     ``database``. Scripts, computed names and unknown commands give ``ANYWHERE``.
     """
-    return set(_written(spark, _parsed(spark, statement, parameters), database))
+    nodes = _nodes(spark, _parsed(spark, statement, parameters))
+    return {folder for node in nodes for folder in _written(spark, node, database)}
+
+
+def can_change_session(spark: SparkSession, statement: str, parameters: Parameters) -> bool:
+    """Whether later statements may depend on this one's having run in the same session."""
+    nodes = _nodes(spark, _parsed(spark, statement, parameters))
+    actions = (node.nodeName() for node in nodes if _is_action(spark, node))
+    return not all(map(_STATELESS.fullmatch, actions))
 
 
 def overlap(one: str, other: str) -> bool:
@@ -76,13 +85,18 @@ def _parsed(spark: SparkSession, statement: str, parameters: Parameters) -> Java
     return parser.parsePlanWithParameters(statement, context)
 
 
-def _written(spark: SparkSession, node: JavaObject, database: str) -> Iterator[str]:
-    kind = node.nodeName()
-    if kind == "PlanWithUnresolvedIdentifier":
+def _nodes(spark: SparkSession, node: JavaObject) -> Iterator[JavaObject]:
+    while node.nodeName() == "PlanWithUnresolvedIdentifier":
         # The statement around a computed name exists only once it has been given one.
         name = java_class(spark, "PythonUtils").toSeq(_NAME_OF_NO_TABLE)
-        yield from _written(spark, node.planBuilder().apply(name, node.children()), database)
-        return
+        node = node.planBuilder().apply(name, node.children())
+    yield node
+    for child in items(node.children()):
+        yield from _nodes(spark, child)
+
+
+def _written(spark: SparkSession, node: JavaObject, database: str) -> Iterator[str]:
+    kind = node.nodeName()
     if kind == "ExplainCommand":
         # Explaining runs nothing, except what Spark runs in order to plan it.
         if node.logicalPlan().nodeName() in ("UnresolvedExecuteImmediate", "Call"):
@@ -90,12 +104,10 @@ def _written(spark: SparkSession, node: JavaObject, database: str) -> Iterator[s
     elif kind == "InsertIntoDir":
         yield files.qualified(spark, files.from_uri(spark, node.storage().locationUri().get()))
     elif _CREATES_TABLE.fullmatch(kind):
-        location = node.tableSpec().location()
-        yield _placed(spark, location.get()) if location.isDefined() else NEW_FOLDER
+        yield _folder_of_new_table(spark, node, database)
     elif _is_action(spark, node) and not _HARMLESS.fullmatch(kind):
-        yield _location_of_target(spark, node, database)
-    for child in items(node.children()):
-        yield from _written(spark, child, database)
+        target = _target(spark, node, database)
+        yield from (target.folders() if target and target.exists() else None) or [ANYWHERE]
 
 
 def _is_action(spark: SparkSession, node: JavaObject) -> bool:
@@ -103,23 +115,29 @@ def _is_action(spark: SparkSession, node: JavaObject) -> bool:
     return any(is_instance_of(gateway, node, f"{_CATALYST}.{kind}") for kind in _ACTIONS)
 
 
-def _placed(spark: SparkSession, location: str) -> str:
-    """Where a relative table location lies depends on the database."""
-    return files.qualified(spark, location) if re.match(r"/|\w+:/", location) else ANYWHERE
+def _folder_of_new_table(spark: SparkSession, command: JavaObject, database: str) -> str:
+    stated = command.tableSpec().location()
+    if stated.isDefined():
+        # Where a relative location lies depends on the database.
+        is_absolute = re.match(r"/|\w+:/", stated.get())
+        return files.qualified(spark, stated.get()) if is_absolute else ANYWHERE
+    target = _target(spark, command, database)
+    return target.default_folder() if target else ANYWHERE
 
 
-def _location_of_target(spark: SparkSession, command: JavaObject, database: str) -> str:
+def _target(spark: SparkSession, command: JavaObject, database: str) -> CatalogEntry | None:
+    """The table of the session's catalog that a command names, if that is certain."""
     is_insert = command.nodeName() == "InsertIntoStatement"
     targets = [command.table()] if is_insert else items(command.children())
     target = fields(targets[0]) if targets and "Namespace" not in targets[0].nodeName() else {}
     name = [part for field in _NAME_FIELDS if field in target for part in strings(target[field])]
     if len(name) == 3 and name[0].lower() == "spark_catalog":
         del name[0]
-    if len(name) not in (1, 2):
-        return ANYWHERE
-    entry = CatalogEntry(spark, quoted(*[database, *name][-2:]))
+    catalog = spark._jsparkSession.sessionState().catalog()
     # A temporary view hides a table of its name, and can be written through.
-    hidden = spark._jsparkSession.sessionState().catalog().getTempView(name[0]).isDefined()
-    if not entry.exists() or (hidden and len(name) == 1):
-        return ANYWHERE
-    return entry.definition().location or ANYWHERE
+    if len(name) not in (1, 2) or (len(name) == 1 and catalog.getTempView(name[0]).isDefined()):
+        return None
+    database, table = [database, *name][-2:]
+    if not catalog.externalCatalog().databaseExists(database.lower()):
+        return None
+    return CatalogEntry(spark, quoted(database, table))

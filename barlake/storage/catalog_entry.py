@@ -49,6 +49,16 @@ class CatalogEntry:
             stored.tableType().name() == "EXTERNAL",
         )
 
+    def folders(self) -> set[str]:
+        """Where the table and its partitions lie, which can be anywhere else; none for a view."""
+        location = self.definition().location
+        others = {files.from_uri(self.spark, part.location()) for part in items(self._partitions())}
+        return {location, *others} if location else others
+
+    def default_folder(self) -> str:
+        """Where the table would lie if it were created without a location."""
+        return files.from_uri(self.spark, self._session_catalog.defaultTablePath(self._identifier))
+
     def has_property(self, key: str) -> bool:
         return self._call("getTable").properties().contains(key)
 
