@@ -89,13 +89,13 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     command("extract", _extract, _lake_options, _fetch_options, _run_date_option)
-    command("day", _day, _lake_options, _fetch_options, _run_date_option)
+    day = command("day", _day, _lake_options, _fetch_options, _run_date_option)
+    day.add_argument("--transform-limit", type=seconds, help="seconds until the transform stops")
     for name, run in (("resume", _resume), ("backfill", _backfill)):
         ranged = command(name, run, _lake_options, _fetch_options)
         ranged.add_argument("first", type=int, help="first run date, yyyyMMdd")
         ranged.add_argument("last", type=int, help="last run date, yyyyMMdd")
-    transform = command("transform", _transform, _lake_options, _run_date_option, _mode_option)
-    transform.add_argument("--time-limit", type=seconds, help="stop after this many seconds")
+    command("transform", _transform, _lake_options, _run_date_option, _mode_option, _limit_option)
     repair = command("repair", _repair, _lake_options, _run_date_option, _mode_option)
     repair.add_argument("--inputs", required=True, help="folder of input tables")
     _exchange_options(repair)
@@ -104,14 +104,14 @@ def build_parser() -> argparse.ArgumentParser:
     history.add_argument("zones", nargs="+", metavar="SUFFIX=ZONE", help="as .SA=America/Sao_Paulo")
     history.add_argument("--inputs", required=True, help="folder with provider_bars")
 
-    watch = command("watch", _watch, _lake_options, _mode_option, _interval_option)
+    watch = command("watch", _watch, _lake_options, _mode_option, _interval_option, _limit_option)
     watch.add_argument("--inputs", help="folder with storage_events; default: the commit log")
     watch.add_argument("--wait", type=float, default=0, help="seconds to wait for another writer")
-    stream = command("stream", _stream, _lake_options, _interval_option)
+    stream = command("stream", _stream, _lake_options, _interval_option, _exchange_options)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inputs", required=True, help="folder of input tables")
 
-    sql = command("sql", _sql, _lake_options)
+    sql = command("sql", _sql, _lake_options, _limit_option)
     sql.add_argument("statement")
     sql.add_argument(
         "--param",
@@ -180,6 +180,7 @@ def _fetch_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lists", help="path or pattern of JSON ticker lists")
     parser.add_argument("--tasks", type=int, default=PacedProvider.tasks)
     parser.add_argument("--threads", type=int, default=PacedProvider.threads)
+    parser.add_argument("--isolate", action="store_true", help="call in processes; kill stuck ones")
     for option, default, meaning in (
         ("--deadline", PacedProvider.deadline_seconds, "a call counts as failed"),
         ("--time-limit", extract.TIME_LIMIT_SECONDS, "a run is stopped"),
@@ -193,6 +194,10 @@ def _run_date_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run-date", type=int, help="yyyyMMdd; default: today in UTC")
 
 
+def _limit_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--time-limit", type=seconds, help="seconds until a run is stopped")
+
+
 def _mode_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--mode", choices=TRANSFORMS, default="full")
 
@@ -210,7 +215,8 @@ def _extract(spark: SparkSession, arguments: Arguments) -> None:
 def _day(spark: SparkSession, arguments: Arguments) -> None:
     """Run the extract and then the transform."""
     announce = partial(_announce, spark, arguments)
-    _fetching(run_day, spark, arguments)(arguments.run_date, on_commit=announce)
+    day = _fetching(run_day, spark, arguments)
+    day(arguments.run_date, on_commit=announce, transform_limit=arguments.transform_limit)
 
 
 def _resume(spark: SparkSession, arguments: Arguments) -> None:
@@ -250,7 +256,8 @@ def _watch(spark: SparkSession, arguments: Arguments) -> None:
     lake = _lake(spark, arguments)
     inputs = Inputs(spark, arguments.inputs) if arguments.inputs else trigger.commit_log(lake)
     deliveries = inputs.stream("storage_events", max_batch_bytes=None)
-    job = trigger.refresh_trigger(lake, deliveries, TRANSFORMS[arguments.mode], arguments.wait)
+    refresh = TRANSFORMS[arguments.mode]
+    job = trigger.refresh_trigger(lake, deliveries, refresh, arguments.wait, arguments.time_limit)
     job.start(arguments.interval).awaitTermination()
 
 
@@ -260,6 +267,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     build, table = STREAMS[arguments.job]
     if build is quotes.feed_landing:
         build = partial(build, tickers=universe(inputs.read("ticker_lists")))
+    if table == "provider_bars":
+        build = partial(build, exchange=_exchange(arguments))
     job = build(_lake(spark, arguments), inputs.stream(table))
     job.start(arguments.interval).awaitTermination()
 
@@ -267,7 +276,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Answer a statement over raw_stocks and refined_stocks, and store the result."""
     options = dict(arguments.param), arguments.client_names, arguments.read_only
-    if result := run_sql(_lake(spark, arguments), arguments.statement, *options):
+    lake = _lake(spark, arguments)
+    if result := run_sql(lake, arguments.statement, *options, time_limit=arguments.time_limit):
         result.read().show(truncate=False)
 
 
@@ -324,6 +334,7 @@ def _fetching(job: Callable, spark: SparkSession, arguments: Arguments) -> Calla
             arguments.threads,
             exchange=exchange,
             deadline_seconds=arguments.deadline,
+            isolated=arguments.isolate,
         )
     else:
         provider = FeedProvider.from_inputs(Inputs(spark, arguments.inputs), exchange=exchange)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import date_key
@@ -37,6 +37,11 @@ class Exchange:
         """A symbol of this exchange without its final suffix."""
         return F.left(symbol, F.length(symbol) - len(self.suffix))
 
+    def check_zone(self, spark: SparkSession) -> None:
+        """Raise now if Spark does not know the zone, rather than when the first bar is dated."""
+        if self.zone is not None:
+            spark.range(1).select(self.local_time(F.localtimestamp())).collect()
+
     def local_time(self, utc_time: Column) -> Column:
         """What the exchange's clocks showed at a UTC time. The session's zone plays no part."""
         if self.zone is None:

@@ -28,11 +28,13 @@ def run_day(
     run_date: int | None = None,
     time_limit: float | None = TIME_LIMIT_SECONDS,
     on_commit: Callable[[ExtractReport], None] | None = None,
+    transform_limit: float | None = None,
 ) -> DayReport:
     """Run the extract and, once its marker exists, the transform.
 
     Both tables' leases are taken first, so a day that is refused has changed nothing.
-    ``time_limit`` is the extract's. ``on_commit`` hears of the new run even if the transform fails.
+    ``time_limit`` is the extract's and ``transform_limit`` the transform's, in seconds.
+    ``on_commit`` hears of the new run even if the transform fails.
     """
     run_date = run_date_or_today(run_date)
     with lake.writing(RAW_TABLE, REFINED_TABLE) as lake:
@@ -41,7 +43,8 @@ def run_day(
             raise RuntimeError(f"Run {run_date} has no completion marker; not transforming it")
         if on_commit:
             on_commit(extract)
-        transform = run_transform(lake, run_date)
+        with lake.limited(transform_limit) as limited:
+            transform = run_transform(limited, run_date)
     log.info(
         "Day %d: %d raw rows, %d refined rows",
         run_date,

@@ -172,6 +172,7 @@ class PacedProvider:
     isolated: bool = False
 
     def fetch(self, tickers: DataFrame, run_dates: Sequence[int]) -> DataFrame:
+        self.exchange.check_zone(tickers.sparkSession)
         failed = F.col("error").isNotNull()
         extras = F.struct("*").alias("details"), F.lit(0).alias("timeouts")
         first = self._call_all(_requests(tickers, run_dates, self.exchange, *extras), attempt=1)

@@ -27,6 +27,7 @@ def refresh_trigger(
     deliveries: DataFrame,
     refresh: Callable[[Lake], object] = run_transform,
     wait_seconds: float = 0,
+    time_limit: float | None = None,
 ) -> StreamJob:
     """Call ``refresh`` once for every batch of notifications that holds a commit.
 
@@ -36,6 +37,7 @@ def refresh_trigger(
 
     A refresh is refused while another job writes the refined table. It is started again for up to
     ``wait_seconds``; then the stream fails, and takes up the same commits when it is restarted.
+    The same happens to a refresh that runs for more than ``time_limit`` seconds.
     """
 
     def on_batch(commits: DataFrame, batch_id: int) -> None:
@@ -45,7 +47,8 @@ def refresh_trigger(
         deadline = time.monotonic() + wait_seconds
         while True:
             try:
-                refresh(lake)
+                with lake.limited(time_limit) as limited:
+                    refresh(limited)
                 return
             except BusyError:
                 if time.monotonic() >= deadline:
