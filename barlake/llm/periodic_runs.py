@@ -14,7 +14,8 @@ about 2n / t positions. A text of n words takes about log n scales of array oper
 This is one pass over the documents, without a shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.batches import convert_column, lists_of, offsets_of, ranges
-from barlake.llm.frames import whole_text, with_fields
+from barlake.llm.batches import byte_parts, convert_column, lists_of, offsets_of, ranges
+from barlake.llm.frames import BLANKS, whole_text, with_fields
 from barlake.llm.words import paired, split_words
 
 # With fewer repeats, a run need not hold a selected position and its context twice.
@@ -35,6 +36,8 @@ _RUN = ("start", "length", "period")
 _FINDINGS = (
     "struct<runs: array<struct<start: long, length: long, period: long>>, collapsed: string>"
 )
+_SHORTENED = "struct<text: string, cuts: array<struct<start: long, length: long>>>"
+_IS_BLANK = np.isin(np.arange(256), list(BLANKS.encode()))
 
 
 def find_runs(docs: DataFrame, min_repeats: int = MIN_REPEATS, min_words: int = 6) -> DataFrame:
@@ -49,14 +52,21 @@ def find_runs(docs: DataFrame, min_repeats: int = MIN_REPEATS, min_words: int =
     others. Null, empty and blank texts have no run and collapse to the empty text. An empty table
     gives no rows. One task holds a whole text, at about 80 bytes a word.
     """
-    if min_repeats < MIN_REPEATS:
-        raise ValueError(f"A run has at least {MIN_REPEATS} repeats, not {min_repeats}")
+    findings = _by_text(_findings, _FINDINGS, min_repeats, min_words)
+    return with_fields(docs, findings, "runs", "collapsed")
 
-    def examine(texts: pa.Array) -> pa.Array:
-        return _findings(texts, min_repeats, min_words)
 
-    findings = convert_column(whole_text(), _FINDINGS, lambda: examine)
-    return with_fields(docs, findings, "runs", "collapsed")
+def cut_repeats(docs: DataFrame, min_repeats: int = MIN_REPEATS, min_words: int = 6) -> DataFrame:
+    """Remove from ``text`` the words that ``find_runs`` drops, but keep its lines and indentation.
+
+    A word goes together with the blanks before it, and nothing else changes. Adds ``cuts``, the
+    ``start`` and ``length`` of each removed span in characters of the given text, counted from 0.
+
+    Rows are treated as by ``find_runs``: all are returned, and a null text comes back empty. A text
+    without a run comes back as it is. A task needs a further 20 bytes for each byte of a text.
+    """
+    shortened = _by_text(_shortened, _SHORTENED, min_repeats, min_words)
+    return with_fields(docs, shortened, "text", "cuts")
 
 
 def summarise_runs(found: DataFrame) -> DataFrame:
@@ -95,12 +105,16 @@ def synchronising_set(windows: np.ndarray, highly_periodic: np.ndarray, scale: i
     return np.flatnonzero((at_ends <= least[:-1]) & (at_ends != _NEVER_LEAST))
 
 
+def _by_text(examine: Callable, returns: str, min_repeats: int, min_words: int) -> Column:
+    if min_repeats < MIN_REPEATS:
+        raise ValueError(f"A run has at least {MIN_REPEATS} repeats, not {min_repeats}")
+    limits = {"min_repeats": min_repeats, "min_words": min_words}
+    return convert_column(whole_text(), returns, lambda: partial(examine, **limits))
+
+
 def _findings(texts: pa.Array, min_repeats: int, min_words: int) -> pa.Array:
     numbers, offsets, spellings = split_words(texts)
-    starts, lengths, periods = runs = _runs_of_texts(numbers, offsets)
-    order = np.lexsort((periods, starts))
-    long_enough = lengths >= np.maximum(min_repeats * periods, min_words)
-    starts, lengths, periods = runs[:, order[long_enough[order]]]
+    starts, lengths, periods = _long_runs(numbers, offsets, min_repeats, min_words)
 
     bounds = np.searchsorted(starts, offsets)
     own_starts = starts - np.repeat(offsets[:-1], np.diff(bounds))
@@ -111,6 +125,44 @@ def _findings(texts: pa.Array, min_repeats: int, min_words: int) -> pa.Array:
     return pa.StructArray.from_arrays([listed, collapsed], ["runs", "collapsed"])
 
 
+def _shortened(texts: pa.Array, min_repeats: int, min_words: int) -> pa.Array:
+    numbers, offsets, _ = split_words(texts)
+    starts, lengths, periods = _long_runs(numbers, offsets, min_repeats, min_words)
+    firsts, counts = _stretches(_covered(starts + periods, lengths - periods, len(numbers)))
+
+    data, bounds = byte_parts(texts)
+    # A text's first word is never dropped, so a cut begins at the end of a word of its own text.
+    begins, ends = _word_ends(data, bounds)[np.array([firsts, firsts + counts]) - 1]
+    kept = ~_covered(begins, ends - begins, len(data))
+    buffers = map(pa.py_buffer, (offsets_of(kept)[bounds], data[kept]))
+    remaining = pa.LargeStringArray.from_buffers(len(texts), *buffers).cast(texts.type)
+
+    # In UTF-8, every byte but those of the form 10xxxxxx begins a character.
+    characters, by_text = offsets_of(data >> 6 != 2), np.searchsorted(firsts, offsets)
+    origins = np.repeat(characters[bounds[:-1]], np.diff(by_text))
+    spans = [characters[begins] - origins, characters[ends] - characters[begins]]
+    cuts = lists_of(pa.StructArray.from_arrays(spans, ["start", "length"]), by_text)
+    return pa.StructArray.from_arrays([remaining, cuts], ["text", "cuts"])
+
+
+def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The place after each word's last byte, in texts that begin and end at ``bounds``."""
+    is_blank = _IS_BLANK[data]
+    stops = np.append(is_blank, True)
+    stops[bounds] = True
+    return np.flatnonzero(~is_blank & stops[1:]) + 1
+
+
+def _long_runs(
+    numbers: np.ndarray, offsets: np.ndarray, min_repeats: int, min_words: int
+) -> np.ndarray:
+    """The ``_runs_of_texts`` that reach both limits, by start and then period."""
+    starts, lengths, periods = runs = _runs_of_texts(numbers, offsets)
+    order = np.lexsort((periods, starts))
+    long_enough = lengths >= np.maximum(min_repeats * periods, min_words)
+    return runs[:, order[long_enough[order]]]
+
+
 def _runs_of_texts(numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Starts within ``numbers``, lengths and periods of the runs with ``MIN_REPEATS`` or more."""
     # The texts form one sequence, each closed by a symbol of its own so that no run leaves it.

@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from barlake.llm.periodic_runs import find_runs, summarise_runs, synchronising_set
+from barlake.llm.periodic_runs import cut_repeats, find_runs, summarise_runs, synchronising_set
 from barlake.llm.words import paired
 from tests.builders import values
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, numbered, prose, with_clashes
@@ -107,6 +107,45 @@ def test_the_summary_shows_the_first_of_the_most_repeated_runs(spark):
     ]
 
 
+def plain_cut(text: str) -> tuple[str, list[tuple]]:
+    ends = [word.end() for word in re.finditer("[^ \t-\r]+", text)]
+    marks = ["."] * len(text)
+    for start, length, period in plain_runs(words_of(text)):
+        for place in range(ends[start + period - 1], ends[start + length - 1]):
+            marks[place] = "x"
+    remaining = "".join(letter for letter, mark in zip(text, marks) if mark == ".")
+    return remaining, [(cut.start(), len(cut[0])) for cut in re.finditer("x+", "".join(marks))]
+
+
+def test_cuts_equal_a_plain_search_and_leave_the_words_of_the_collapsed_text(spark):
+    draw, spelled = random.Random(2), {"a": "é", "b": "日本🙂", "c": "c"}
+
+    def laid_out(words: list[str]) -> str:
+        text = "".join(draw.choice([" ", "\n", "\r\n\t", "  "]) + spelled[word] for word in words)
+        return draw.choice([text, text.lstrip(), f"{text}\n"])
+
+    texts = [*ODD_TEXTS, *(laid_out(nested_loops(draw, n % 4)) for n in range(300))]
+    texts.append("la " * 1_000_000)
+    *rows, longest = sorted(cut_repeats(numbered(spark, texts)).collect())
+    assert (longest.text, longest.cuts) == ("la ", [(2, 2_999_997)])
+    assert [(row.text, row.cuts) for row in rows] == [plain_cut(text or "") for text in texts[:-1]]
+    for row, words in zip(rows, map(words_of, texts)):
+        assert " ".join(words_of(row.text)) == plain_collapsed(words, plain_runs(words))
+    assert sum(len(row.cuts) > 1 for row in rows) > 20
+
+
+def test_cutting_keeps_the_layout_and_every_row(spark):
+    looping = "Steps:\n" + "  - try again\n" * 5 + "\nDone.\n"
+    rows = [(None, looping), (1, None), (2, " "), (3, "a  b"), (3, "a  b")]
+    docs = with_clashes(documents(spark, rows), "cuts", "runs")
+    cut = cut_repeats(docs)
+    assert cut.columns == docs.columns
+    expected = [(None, "Steps:\n  - try again\n\nDone.\n"), (1, ""), *rows[2:]]
+    assert values(cut, "doc_id", "text") == expected
+    assert values(cut_repeats(numbered(spark, [None]))) == [(0, "", [])]
+    assert cut_repeats(numbered(spark, [])).collect() == []
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "x\tx\nx x\rx\x0bx"), (1, None), (2, " "), (3, "a  b"), (3, "a  b")]
     docs = with_clashes(documents(spark, rows), "runs", "best", "start")
