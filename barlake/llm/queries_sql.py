@@ -64,3 +64,46 @@ SELECT doc_id, n_shingles, min(reaches) AS component_id, doc_id = min(reaches) A
 FROM reached JOIN sizes USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+_NEAREST_ENTRIES = """
+nearest_{now} AS MATERIALIZED (
+    SELECT vec_id, part, entry, sum((x - centre) * (x - centre)) AS distance
+    FROM components JOIN codebooks_{now} USING (part, place)
+    GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+),"""
+
+_MOVED_ENTRIES = """
+codebooks_{next} AS MATERIALIZED (
+    SELECT part, entry, place, coalesce(mean, centre) AS centre
+    FROM codebooks_{now} LEFT JOIN (
+        SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM components JOIN nearest_{now} USING (vec_id, part) GROUP BY part, entry, place
+    ) USING (part, entry, place)
+),"""
+
+COMPRESSED_VECTORS = f"""
+WITH vectors AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(4096 * x::DOUBLE)::BIGINT) AS v
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), components AS MATERIALIZED (
+    SELECT vec_id, (place - 1) // width AS part, place, x
+    FROM (SELECT vec_id, len(v) // 8 AS width, generate_subscripts(v, 1) AS place, unnest(v) AS x
+          FROM vectors)
+), codebooks_0 AS MATERIALIZED (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS centre
+    FROM components QUALIFY entry < 16
+),
+{"".join((_NEAREST_ENTRIES + _MOVED_ENTRIES).format(now=n, next=n + 1) for n in range(6))}
+{_NEAREST_ENTRIES.format(now=6)}
+codes AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+           sum(distance)::BIGINT AS error
+    FROM nearest_6 GROUP BY vec_id
+)
+SELECT vec_id, code, error, sum(error) OVER (PARTITION BY label)::BIGINT AS label_error,
+       (SELECT sha256(string_agg(centre::VARCHAR, ',' ORDER BY part, entry, place))
+        FROM codebooks_6) AS codebooks_sha256
+FROM codes JOIN vectors USING (vec_id)
+"""

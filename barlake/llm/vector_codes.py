@@ -19,10 +19,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.batches import byte_parts, convert_column, lists_of, slice_bounds
+from barlake.llm.batches import byte_parts, convert_column, lists_of, offsets_of, slice_bounds
 from barlake.llm.frames import unused_name, with_fields
 from barlake.llm.vector_blocks import chunks, matrix_of
 from barlake.storage.scratch import checkpoint
@@ -48,12 +49,29 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """The codebooks that ``write`` has stored."""
+        (stored,) = spark.read.parquet(path).collect()
+        return cls(np.array(stored.components, np.int64).reshape(stored.shape), stored.scale)
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store them in a new folder. None is overwritten, as its codes would become unreadable."""
+        shape, components = self.entries.shape, self.entries.ravel()
+        row = pa.table({"scale": [self.scale], "shape": [shape], "components": [components]})
+        spark.createDataFrame(row).write.parquet(path)
+
     def sha256(self) -> str:
         """A digest of all components, to tell which codebooks stored codes belong to."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel())).encode()).hexdigest()
 
     def encode(self, vectors: DataFrame) -> DataFrame:
-        """Code further rows as ``compress_vectors`` does. Surplus components are ignored."""
+        """Code further rows as ``compress_vectors`` does. Surplus components are ignored.
+
+        The empty codebooks of an empty table raise ``ValueError``.
+        """
+        if not self.entries.size:
+            raise ValueError("These codebooks were fitted on no vector and have no entries")
 
         def code(units: pa.Array) -> pa.Array:
             points = _points(units, self.entries)
@@ -63,15 +81,18 @@ class Codebooks:
         return with_fields(_finite(vectors), coded, "code", "error").drop("embedding")
 
     def decode(self, code: Column) -> Column:
-        """The vector that a code stands for; null for null."""
-        parts, _, size = self.entries.shape
+        """The vector that a code stands for; null if it is null or cannot be one of theirs."""
+        parts, entries, size = self.entries.shape
 
         def expand(codes: pa.Array) -> pa.Array:
-            chosen = byte_parts(codes)[0].reshape(-1, parts)
+            indexes, offsets = byte_parts(codes)
+            unknown = np.diff(offsets_of(indexes >= entries)[offsets])
+            fits = (np.diff(offsets) == parts) & (unknown == 0)
+            chosen = indexes[offsets[:-1][fits, None] + np.arange(parts)]
             components = (self.entries[np.arange(parts), chosen].ravel() + 0.5) / self.scale
-            return lists_of(components, byte_parts(codes)[1] * size)
+            return pc.if_else(fits, lists_of(components, offsets_of(fits) * parts * size), None)
 
-        return F.when(code.isNotNull(), convert_column(code, "array<double>", lambda: expand))
+        return convert_column(code, "array<double>", lambda: expand)
 
 
 @dataclass(frozen=True)

@@ -48,7 +48,9 @@ def sample_ids(sample_dir, library) -> dict[int, list[int]]:
     return {doc_id: encoding.ids for doc_id, encoding in zip(texts, encoded)}
 
 
-@pytest.mark.parametrize("name", ["exact_top_k", "common_lines_dropped", "minhash_classes"])
+@pytest.mark.parametrize(
+    "name", ["exact_top_k", "common_lines_dropped", "compressed_vectors", "minhash_classes"]
+)
 def test_matches_sql(spark, sample_dir, name):
     with duckdb.connect() as connection:
         for table in TABLES:

@@ -2,9 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from barlake.llm.vector_codes import assign, compress_vectors
+from barlake.llm.vector_codes import Codebooks, assign, compress_vectors
 from tests.builders import values
 from tests.llm.corpus import embeddings, with_clashes
 
@@ -78,6 +79,32 @@ def test_odd_rows_and_clashing_columns(spark):
     assert spark.range(1).select(nothing).first()[0] is None
 
 
+@pytest.mark.parametrize("count", [0, 300])
+def test_stored_codebooks_equal_the_fitted_ones(spark, tmp_path, count):
+    vectors = embeddings(spark, enumerate(np.random.default_rng(2).normal(size=(count, 6))))
+    compression, path = compress_vectors(vectors, 3, 256, 1, 100), str(tmp_path / "codebooks")
+    compression.codebooks.write(spark, path)
+    with pytest.raises(AnalysisException):
+        compression.codebooks.write(spark, path)
+    stored = Codebooks.read(spark, path)
+    assert np.array_equal(stored.entries, compression.codebooks.entries) and stored.scale == 100
+    decoded = compression.codes.select("vec_id", stored.decode(F.col("code")).alias("embedding"))
+    if count:
+        without_error = [(vec_id, code, 0) for vec_id, code, _ in values(compression.codes)]
+        assert values(stored.encode(decoded)) == without_error
+    else:
+        with pytest.raises(ValueError, match="no entries"):
+            stored.encode(decoded)
+
+
+def test_a_foreign_code_is_null_and_does_not_shift_its_neighbours(spark):
+    books = Codebooks(np.array([[[1], [2]], [[3], [4]]]), scale=1)
+    codes = [b"\0", b"\0\1", b"\1\0\0", None, b"\1\2", b"", b"\1\0"]
+    rows = spark.createDataFrame(list(enumerate(codes)), "n long, code binary").coalesce(1)
+    decoded = dict(values(rows.withColumn("code", books.decode(F.col("code")))))
+    assert decoded == dict.fromkeys(range(7)) | {1: [1.5, 4.5], 6: [2.5, 3.5]}
+
+
 def test_an_empty_table_and_values_that_cannot_be_summed(spark):
     compression = compress_vectors(embeddings(spark, []))
     assert compression.codes.collect() == []
