@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.batches import convert_column, lists_of, offsets_of
@@ -80,12 +80,23 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, prefer: Column | None = None
 ) -> DataFrame:
-    """The rows with the smallest id of each class, and those with a null id, unchanged."""
+    """The rows of one id of each class, and those with a null id, unchanged.
+
+    That is the id with the greatest value of ``prefer``, such as a quality score or the length of
+    the text. Nulls are lowest, and among equals, or without ``prefer``, the smallest id stays.
+    """
     classes = near_duplicate_classes(docs, shingle_words, threshold)
-    firsts = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return attach(docs, firsts.select("doc_id").distinct(), {"doc_id": F.col("doc_id")}, "inner")
+    if prefer is None:
+        chosen = classes.select(F.col("component_id").alias("doc_id")).distinct()
+    else:
+        merits = docs.select(F.col("doc_id").cast("long").alias("doc_id"), prefer.alias("merit"))
+        merits = merits.groupBy("doc_id").agg(F.max("merit").alias("merit"))
+        best = F.max_by("doc_id", F.struct("merit", F.bitwise_not("doc_id"))).alias("doc_id")
+        rated = join_null_safe(classes, merits, ["doc_id"])
+        chosen = rated.groupBy("component_id").agg(best).select("doc_id")
+    return attach(docs, chosen, {"doc_id": F.col("doc_id")}, "inner")
 
 
 def _sketches(texts: DataFrame, size: int, banding: Banding, block_bytes: int) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.llm import minhash
 from barlake.llm.minhash import drop_near_duplicates, near_duplicate_classes
@@ -131,5 +132,15 @@ def test_odd_rows_clashing_columns_and_very_long_texts(spark):
     assert values(kept, "doc_id", "set") == [(n, "mine") for n in (None, 1, 3, 4, 7, 8, 9, 9)]
 
 
+def test_the_preferred_member_of_each_class_stays(spark):
+    rows = [(1, "one text", None), (2, "One text", "good"), (3, "ONE TEXT", "good")]
+    rows += [(4, "another", None), (-(2**63), "another", None), (5, "third", "bad")]
+    rows += [(6, "third", "good"), (6, "third", "bad"), (7, None, None), (None, "third", "top")]
+    docs = with_clashes(documents(spark, rows, "grade"), "merit", "component_id")
+    kept = drop_near_duplicates(docs, prefer=F.col("grade"))
+    assert kept.columns == docs.columns
+    assert values(kept, "doc_id", "merit") == [(n, "mine") for n in (None, -(2**63), 2, 6, 6, 7)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(numbered(spark, [])).collect() == []
