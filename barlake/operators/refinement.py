@@ -18,7 +18,8 @@ REFINED_NAMES = {"long_name": "name", "volume": "traded_volume"}
 def refine(raw: DataFrame, run_date: int, atr_length: int = ATR_LENGTH) -> DataFrame:
     """The refined rows of all the history in ``raw``, stamped with ``run_date``.
 
-    The bars are shuffled twice: by bar to settle the versions, and by ticker for the windows.
+    A large history is shuffled once, by ticker. A small one is not measured for hot tickers, and
+    so is shuffled twice: by bar to settle the versions, and by ticker for the windows.
     """
     bars = with_atr(current_bars(raw, *BAR_VALUES), atr_length)
     return as_refined(with_sector_share(bars, few_sectors=has_few_sectors(raw)), run_date)

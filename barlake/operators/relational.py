@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.clustering import reduce_by_key
 from barlake.schemas import STRING
 
 BROADCAST_BYTES = 32 * 2**20
@@ -25,6 +26,22 @@ def greatest_row(
     return grouped.select(*keys, "winner.*", *aggregates)
 
 
+def greatest_row_bounded(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    together: bool = False,
+    **aggregates: Column,
+) -> DataFrame:
+    """``greatest_row`` for a stored table of any size, in the tasks of ``reduce_by_key``."""
+
+    def winners(part: DataFrame) -> DataFrame:
+        return greatest_row(part, keys, order, **aggregates)
+
+    needed = rows if aggregates else rows.select(*keys, *order)
+    return reduce_by_key(needed, keys, winners, together, repeatable=not aggregates)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

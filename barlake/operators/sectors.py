@@ -35,7 +35,7 @@ def with_sector_share(
     the answer of ``has_few_sectors`` saves that shuffle.
     """
     totals = sector_totals(bars, within)
-    return _with_share(bars, F.broadcast(totals) if few_sectors else totals, [*within, *SECTOR_DAY])
+    return with_share(bars, F.broadcast(totals) if few_sectors else totals, [*within, *SECTOR_DAY])
 
 
 def volume_leaders(bars: DataFrame, places: int = 3) -> DataFrame:
@@ -47,7 +47,7 @@ def volume_leaders(bars: DataFrame, places: int = 3) -> DataFrame:
         .withColumn("place", F.row_number().over(by_volume))
         .where(F.col("place") <= places)
     )
-    return _with_share(leaders, sector_totals(bars), SECTOR_DAY).select(
+    return with_share(leaders, sector_totals(bars), SECTOR_DAY).select(
         *SECTOR_DAY, "place", "ticker", F.col("volume").alias("traded_volume"), SHARE
     )
 
@@ -99,6 +99,7 @@ def monthly_rollup(bars: DataFrame) -> DataFrame:
     return rolled.select("level", *levels, *measures)
 
 
-def _with_share(bars: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_share(bars: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the total of ``totals`` that has the bar's ``keys``, and the bar's percentage of it."""
     joined = join_null_safe(bars, totals, keys)
     return joined.withColumn(SHARE, percent_share(F.col("volume"), F.col(TOTAL)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import days_between
 from barlake.functions.prices import finite
 from barlake.operators.as_of import greatest_row_as_of
-from barlake.operators.relational import greatest_row
+from barlake.operators.relational import greatest_row, greatest_row_bounded
 from barlake.schemas import BAR_KEY, DOUBLE, PRICES, RAW_STOCKS
 
 # The most recently fetched row of a bar wins. The other columns only settle ties within one run,
@@ -39,7 +39,8 @@ def current_bars(raw: DataFrame, *columns: str, **aggregates: Column) -> DataFra
     their values and are then neither read nor shuffled.
     """
     columns = columns or VERSION_ORDER
-    winners = greatest_row(with_finite_prices(raw), BAR_KEY, _deciding(columns), **aggregates)
+    order = _deciding(columns)
+    winners = greatest_row_bounded(with_finite_prices(raw), BAR_KEY, order, **aggregates)
     return winners.select(*BAR_KEY, *columns, *aggregates)
 
 
@@ -134,7 +135,8 @@ def _deciding(columns: Sequence[str]) -> tuple[str, ...]:
 
 def _versions_with_previous(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per bar and run, with the values that the bar's run before it stored."""
-    versions = greatest_row(with_finite_prices(raw), [*BAR_KEY, "dataproc"], _deciding(columns)[1:])
+    order = _deciding(columns)[1:]
+    versions = greatest_row_bounded(with_finite_prices(raw), [*BAR_KEY, "dataproc"], order)
     runs = Window.partitionBy(*BAR_KEY).orderBy("dataproc")
     return versions.withColumns(
         {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import run_date_or_today
-from barlake.operators.refinement import refine
+from barlake.operators.refinement import as_refined, refine
 from barlake.operators.relational import distinct_dates
 from barlake.operators.versions import BAR_VALUES, current_bars
 from barlake.plans import ledger
@@ -97,8 +97,8 @@ def _patch(lake: Lake, new_raw: DataFrame, increment: Increment, run_date: int)
         stored = stored_bars(refined, distinct_dates(arrived, "datatrade"))
         changed = checkpoint(differing(arrived, stored))
 
-    dates, rows = patched_dates(refined, days, run_date, changed)
+    dates, bars = patched_dates(refined, days, changed)
     if dates:
-        refined.replace_partitions(rows)
+        refined.write_arranged(as_refined(bars, run_date))
     log.info("Rewrote %d trade dates", len(dates))
     return tuple(dates)

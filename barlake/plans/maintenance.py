@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlake.operators.clustering import already_clustered
 from barlake.operators.relational import distinct_dates
 from barlake.operators.versions import changed_versions
 from barlake.schemas import CLIENT_NAMES, INT, RAW_STOCKS, conform, declare, local_rows
@@ -55,13 +56,17 @@ def import_history(lake: Lake, rows: DataFrame, commit: bool = False) -> int:
     The rows may use a client's column names, and may lack columns that did not exist in their
     time. The table is declared with every column that any of its files has, so importing wider
     rows later widens it while the old files stay as they are. ``commit`` marks the imported runs
-    as complete.
+    as complete. A long history that comes run by run is written without a shuffle.
     """
     rows = rows.withColumnsRenamed(_FROM_CLIENT_NAMES)
     given = StructType([field for field in RAW_STOCKS if field.name in rows.columns])
     with lake.writing(RAW_TABLE) as lake:
         earlier = lake.raw.partitions()
-        count = replace(lake.raw, schema=given).replace_partitions(rows)
+        table, by_run = replace(lake.raw, schema=given), already_clustered(rows, "dataproc")
+        if by_run is None:
+            count = table.replace_partitions(rows)
+        else:
+            count = table.write_arranged(conform(by_run, given))
         # Only rows that lack a column make it necessary to look at the files of earlier imports.
         present = lake.raw.check_files() if earlier and given != RAW_STOCKS else given
         lake.publish(RAW_TABLE, replace(lake.raw, schema=present))

@@ -5,13 +5,14 @@ the totals of its old and new sector that day. A deleted one does the same to th
 Each ticker's list of trade dates says which partitions lie within that reach.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.operators.indicators import ATR_LENGTH, last_bars, with_atr
-from barlake.operators.refinement import as_bars, as_refined
-from barlake.operators.relational import broadcast_if_small, distinct_dates
-from barlake.operators.sectors import has_few_sectors, with_sector_share
+from barlake.operators.clustering import task_count, with_bucket
+from barlake.operators.indicators import ATR_LENGTH, RANGE_COLUMNS, last_bars, with_atr
+from barlake.operators.refinement import REFINED_NAMES, as_bars
+from barlake.operators.relational import broadcast_if_small, distinct_dates, fits_broadcast
+from barlake.operators.sectors import SECTOR_DAY, SHARE, TOTAL, sector_totals, with_share
 from barlake.operators.versions import BAR_VALUES
 from barlake.schemas import BAR_KEY, INT
 from barlake.storage.scratch import checkpoint
@@ -19,6 +20,7 @@ from barlake.storage.table import Table
 
 _KEY = list(BAR_KEY)
 _INDICATORS = ("tr", "atr")
+_VALUES = (*BAR_VALUES, *_INDICATORS, TOTAL, SHARE)
 
 
 def dates_by_ticker(rows: DataFrame) -> DataFrame:
@@ -42,47 +44,83 @@ def differing(bars: DataFrame, stored: DataFrame) -> DataFrame:
 def patched_dates(
     refined: Table,
     days: DataFrame,
-    run_date: int,
     changed: DataFrame,
     deleted: DataFrame | None = None,
 ) -> tuple[list[int], DataFrame]:
-    """The trade dates that a change reaches, and all their refined rows after it.
+    """The trade dates that a change alters, and all their bars after it, arranged for writing.
 
     ``changed`` has the new and corrected bars and ``deleted`` the keys of those that go; both are
     read several times. ``days`` lists each ticker's trade dates as they are after the change.
+    The bars have their indicators, shares and stored ``dataproc``, and tell if they ``differ`` from
+    the stored ones. Whole stored rows are shuffled once; all else works on the columns it needs.
     """
+    starts = replaced = changed.select(*_KEY)
     if deleted is not None:
-        followers = _followers(refined, deleted, days).join(changed, _KEY, "left_anti")
-        changed = checkpoint(changed.unionByName(followers))
-    patches = checkpoint(_recomputed(changed, _context(refined, changed, days)))
-    outdated = patches.select(*_KEY)
+        starts = checkpoint(starts.union(_followers(deleted, days)).distinct())
+        replaced = replaced.unionByName(deleted)
+    patches = _recomputed(changed, starts, _context(refined, starts, days))
     if deleted is not None:
-        outdated = outdated.unionByName(deleted)
+        gone = deleted.withColumn("is_deleted", F.lit(True))
+        patches = patches.unionByName(gone, allowMissingColumns=True)
+    patches = checkpoint(patches)
 
-    dates = distinct_dates(outdated, "datatrade")
-    stored = stored_bars(refined, dates)
-    untouched = stored.join(broadcast_if_small(outdated), _KEY, "left_anti")
-    few_sectors = has_few_sectors(stored.unionByName(patches))
-    bars = with_sector_share(untouched.unionByName(patches), few_sectors=few_sectors)
-    return dates, as_refined(bars, run_date)
+    dates = distinct_dates(patches, "datatrade")
+    stored = refined.read_partitions(dates).withColumnsRenamed(
+        {new: old for old, new in REFINED_NAMES.items()}
+    )
+    volumes = [*_KEY, "sector", "volume"]
+    staying = stored.select(*volumes).join(broadcast_if_small(replaced), _KEY, "left_anti")
+    totals = checkpoint(sector_totals(staying.unionByName(changed.select(*volumes))))
+    return dates, _applied(stored, patches, totals)
 
 
-def _followers(refined: Table, deleted: DataFrame, days: DataFrame) -> DataFrame:
-    """The stored bars whose preceding bar is deleted."""
-    following = F.get(F.filter("days", lambda day: day > F.col("datatrade")), 0)
-    keys = deleted.join(days, "ticker").select("ticker", following.alias("datatrade"))
-    return _looked_up(refined, keys.dropna()).drop(*_INDICATORS)
+def _applied(stored: DataFrame, patches: DataFrame, totals: DataFrame) -> DataFrame:
+    """Merge the patches into the stored rows, in the shuffle that arranges them by trade date."""
+    patch = F.struct(*[name for name in patches.columns if name not in _KEY]).alias("patch")
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        patches.select(*_KEY, patch, F.lit(False).alias("is_stored")), allowMissingColumns=True
+    )
+    sizes = [size for _, size in both.groupBy("datatrade").count().collect()]
+    layout = task_count(both, sum(sizes)), "datatrade", "bucket"
+    both = with_bucket(both, "ticker", max(sizes, default=0)).repartition(*layout)
+
+    bar = Window.partitionBy("datatrade", "ticker", "bucket").orderBy("is_stored")
+    so_far = bar.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = both.withColumns(
+        {"patch": F.first("patch").over(so_far), "is_last": F.lead("is_stored").over(bar).isNull()}
+    ).where(F.col("is_stored") | F.col("is_last"))
+    if "is_deleted" in patches.columns:
+        merged = merged.where(F.col("patch.is_deleted").isNull())
+
+    def overlaid(source: str, names: tuple[str, ...]) -> list[Column]:
+        given = F.col(source)
+        return [F.when(given.isNull(), F.col(n)).otherwise(given[n]).alias(n) for n in names]
+
+    bars = merged.select(
+        *_KEY,
+        "bucket",
+        "dataproc",
+        *overlaid("patch.values", BAR_VALUES),
+        *overlaid("patch", _INDICATORS),
+        F.when(F.col("is_stored"), F.struct(*_VALUES)).alias("stored"),
+    )
+    if fits_broadcast(totals):
+        bars = with_share(bars, F.broadcast(totals), SECTOR_DAY)
+    else:
+        bars = with_share(bars, totals, SECTOR_DAY).repartition(*layout)
+    differ = ~F.struct(*_VALUES).eqNullSafe(F.col("stored"))
+    return bars.select(*_KEY, *_VALUES, "dataproc", differ.alias("differ"))
 
 
-def _looked_up(refined: Table, keys: DataFrame) -> DataFrame:
-    keys = checkpoint(keys)
-    stored = stored_bars(refined, distinct_dates(keys, "datatrade"))
-    return stored.join(broadcast_if_small(keys), _KEY, "left_semi")
+def _followers(deleted: DataFrame, days: DataFrame) -> DataFrame:
+    """The keys of the bars whose preceding bar is deleted."""
+    following = F.get(F.filter("days", lambda day: day > F.col("datatrade")), 0)
+    return deleted.join(days, "ticker").select("ticker", following.alias("datatrade")).dropna()
 
 
-def _context(refined: Table, changed: DataFrame, dates: DataFrame) -> DataFrame:
-    """The stored bars from ``ATR_LENGTH`` bars before each changed one to as many after it."""
-    changes = changed.groupBy("ticker").agg(F.collect_list("datatrade").alias("changes"))
+def _context(refined: Table, starts: DataFrame, dates: DataFrame) -> DataFrame:
+    """The stored ranges from ``ATR_LENGTH`` bars before each of ``starts`` to as many after it."""
+    changes = starts.groupBy("ticker").agg(F.collect_list("datatrade").alias("changes"))
 
     def around(day: Column) -> Column:
         place = F.array_position("days", day)
@@ -91,21 +129,23 @@ def _context(refined: Table, changed: DataFrame, dates: DataFrame) -> DataFrame:
 
     reach = F.array_distinct(F.flatten(F.transform("changes", around)))
     wanted = changes.join(dates, "ticker").select("ticker", F.explode(reach).alias("datatrade"))
-    return _looked_up(refined, wanted)
-
-
-def _recomputed(changed: DataFrame, context: DataFrame) -> DataFrame:
-    """The changed bars and those after them whose indicators change, with the new indicators."""
-    is_changed = F.col("is_changed")
-    unchanged = context.join(changed, _KEY, "left_anti").withColumns(
-        {"is_changed": F.lit(False), "stored": F.struct(*_INDICATORS)}
-    )
-    bars = changed.withColumn("is_changed", F.lit(True)).unionByName(
-        unchanged.drop(*_INDICATORS), allowMissingColumns=True
+    wanted = checkpoint(wanted)
+    stored = stored_bars(refined, distinct_dates(wanted, "datatrade"))
+    ranges = stored.select(*_KEY, *RANGE_COLUMNS, F.struct(*_INDICATORS).alias("stored"))
+    return ranges.join(broadcast_if_small(wanted), _KEY, "left_semi")
+
+
+def _recomputed(changed: DataFrame, starts: DataFrame, context: DataFrame) -> DataFrame:
+    """The changed bars' ``values``, and the new indicators of every bar that gets others."""
+    fresh = changed.select(*_KEY, *RANGE_COLUMNS, F.struct(*BAR_VALUES).alias("values"))
+    unchanged = context.join(changed, _KEY, "left_anti")
+    marks = starts.withColumn("is_start", F.lit(True))
+    bars = fresh.withColumn("is_start", F.lit(True)).unionByName(
+        unchanged.join(marks, _KEY, "left"), allowMissingColumns=True
     )
     return (
         with_atr(bars)
-        .withColumn("in_reach", F.max(is_changed).over(last_bars(ATR_LENGTH + 1)))
+        .withColumn("in_reach", F.max("is_start").over(last_bars(ATR_LENGTH + 1)))
         .where(F.col("in_reach") & ~F.struct(*_INDICATORS).eqNullSafe(F.col("stored")))
-        .select(*_KEY, *BAR_VALUES, *_INDICATORS)
+        .select(*_KEY, "values", *_INDICATORS)
     )

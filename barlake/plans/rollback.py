@@ -12,17 +12,18 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import run_date_or_today
+from barlake.operators.refinement import as_refined
 from barlake.operators.relational import broadcast_if_small, distinct_dates
 from barlake.operators.versions import BAR_VALUES, current_bars
 from barlake.plans import ledger
 from barlake.plans.ledger import Increment
 from barlake.plans.patching import dates_by_ticker, differing, patched_dates, stored_bars
 from barlake.plans.transform import published_raw
-from barlake.schemas import BAR_KEY, RAW_STOCKS, REFINED_STOCKS
+from barlake.schemas import BAR_KEY, RAW_STOCKS
 from barlake.storage import files
 from barlake.storage.lake import RAW_TABLE, REFINED_TABLE, Lake
 from barlake.storage.scratch import checkpoint
@@ -32,7 +33,6 @@ log = logging.getLogger(__name__)
 WITHDRAWN_FOLDER = "withdrawn"
 
 _KEY = list(BAR_KEY)
-_VALUES = [name for name in REFINED_STOCKS.names if name not in (*BAR_KEY, "dataproc")]
 
 
 @dataclass(frozen=True)
@@ -96,10 +96,11 @@ def _repair(
         days = increment.store_dates(_without(increment.dates_before(), deleted))
     else:
         tickers = broadcast_if_small(changed.select("ticker").union(deleted.select("ticker")))
-        keys = refined.read().select(*_KEY).join(tickers, "ticker", "left_semi")
-        days = checkpoint(_without(dates_by_ticker(keys), deleted))
+        days = dates_by_ticker(refined.read()).join(tickers, "ticker", "left_semi")
+        days = checkpoint(_without(days, deleted))
 
-    counts = _store_edits(lake, *patched_dates(refined, days, run_date, changed, deleted))
+    dates, bars = patched_dates(refined, days, changed, deleted)
+    counts = deleted.count(), _store_edits(lake, dates, bars, run_date)
     if reflected and reflected.keys() & set(run_dates):
         remaining = {day: checksum for day, checksum in reflected.items() if day not in run_dates}
         ledger.record_reflected_runs(lake, remaining)
@@ -134,19 +135,13 @@ def _without(days: DataFrame, deleted: DataFrame) -> DataFrame:
     return days.join(gone, "ticker", "left").select("ticker", remaining.alias("days"))
 
 
-def _store_edits(lake: Lake, dates: list[int], fresh: DataFrame) -> tuple[int, int]:
-    """Make these dates' rows equal the fresh ones. Rows that already do keep their stamp."""
-    refined = lake.refined
-    old = refined.read_partitions(dates).select(*_KEY, F.struct(*_VALUES).alias("old"))
-    new = fresh.select(*_KEY, F.struct(*_VALUES).alias("new"), "dataproc")
-    edits = old.join(new, _KEY, "left").where(~F.col("new").eqNullSafe(F.col("old")))
-    edits = checkpoint(edits.drop("old"))
-
-    tallies = edits.groupBy("datatrade").agg(F.count("*"), F.count("new")).collect()
-    if edited := [day for day, *_ in tallies]:
-        corrected = edits.where(F.col("new").isNotNull()).select(*_KEY, "new.*", "dataproc")
-        kept = refined.read_partitions(edited).join(edits, _KEY, "left_anti")
-        with refined.staging(lake.retirement(), edited) as copy:
-            copy.replace_partitions(kept.unionByName(corrected))
-    rows_changed = sum(count for *_, count in tallies)
-    return sum(count for _, count, _ in tallies) - rows_changed, rows_changed
+def _store_edits(lake: Lake, dates: list[int], bars: DataFrame, run_date: int) -> int:
+    """Make these dates hold just these bars, and count those that differ and so get a new stamp."""
+    if not dates:
+        return 0
+    edits = Observation()
+    bars = bars.observe(edits, F.count_if("differ").alias("rows"))
+    stamp = F.when(F.col("differ"), run_date).otherwise(F.col("dataproc"))
+    with lake.refined.staging(lake.retirement(), dates) as copy:
+        written = copy.write_arranged(as_refined(bars, stamp))
+    return edits.get["rows"] if written else 0
