@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import days_between
 from barlake.functions.prices import finite
+from barlake.operators.clustering import reduce_by_key
 from barlake.operators.indicators import in_trade_order
-from barlake.schemas import BAR_KEY, PRICES
+from barlake.schemas import BAR_KEY, BIGINT, PRICES
 
 # A quote in the wrong currency unit is off by this factor; half of it counts as evidence.
 UNIT_FACTOR = 100
@@ -41,14 +42,20 @@ def with_fault_reasons(raw: DataFrame) -> DataFrame:
 def batch_health(raw: DataFrame) -> DataFrame:
     """Per run date: how much it stored, how much of that was new, incomplete, repaired or late."""
     incomplete = _any([finite(F.col(name)).isNull() for name in PRICES]) | F.col("volume").isNull()
-    versions = raw.groupBy(*BAR_KEY, "dataproc").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(incomplete).alias("incomplete_count"),
-        F.count_if("is_repaired").alias("repaired_count"),
-    )
+    keys = [*BAR_KEY, "dataproc"]
+    tallies = {
+        "row_count": F.lit(True),
+        "incomplete_count": incomplete,
+        "repaired_count": F.col("is_repaired").eqNullSafe(True),
+    }
+    rows = raw.select(*keys, *[flag.cast(BIGINT).alias(name) for name, flag in tallies.items()])
+
+    def summed(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in tallies])
+
     # One shuffle by ticker serves both the search for a bar's first run and the count of tickers.
     first_run = F.min("dataproc").over(Window.partitionBy(*BAR_KEY))
-    versions = versions.repartition("ticker").withColumns(
+    versions = reduce_by_key(rows, keys, summed, together=True).withColumns(
         {"bar_count": F.lit(1), "new_bar_count": (F.col("dataproc") == first_run).cast("int")}
     )
     counts = ("row_count", "bar_count", "new_bar_count", "incomplete_count", "repaired_count")

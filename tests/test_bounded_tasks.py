@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators import clustering, relational
+from barlake.operators.quality import batch_health
 from barlake.operators.refinement import refine
 from barlake.operators.versions import BAR_VALUES
 from barlake.plans import patching
@@ -107,3 +108,7 @@ def test_a_rollback_of_large_dates_stamps_only_what_it_changes(spark, lake, monk
     assert_same_rows(stored.drop("dataproc"), refine(frame(spark, good), RUN_DATE).drop("dataproc"))
     stamped = values(stored.where(F.col("dataproc") == RUN_DATE), "datatrade", "ticker")
     assert stamped == [(20240104, f"T{n}") for n in (0, 1, 3, 4)]
+
+
+def test_a_batch_audit_counts_in_bounded_tasks(raw, checked_as_large):
+    checked_as_large(lambda: batch_health(raw))
