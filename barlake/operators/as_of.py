@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import period_number
-from barlake.operators.relational import broadcast_if_small, greatest_row, join_null_safe
+from barlake.operators.relational import broadcast_if_small, greatest_row_bounded, join_null_safe
 from barlake.storage.scratch import checkpoint
 
 FEW_VERSIONS = 64
@@ -26,11 +26,11 @@ def greatest_row_as_of(
     dates = sorted(set(dates))
     known = rows.where(known_on <= dates[-1])
     if len(dates) == 1:
-        return greatest_row(known, keys, order).withColumn("as_of", F.lit(dates[0]))
+        return greatest_row_bounded(known, keys, order).withColumn("as_of", F.lit(dates[0]))
 
     known = known.withColumn("since", F.greatest(known_on, F.lit(dates[0])))
     # Shuffled by the first key alone, so that a caller's windows over it need no further shuffle.
-    daily = greatest_row(known, [*keys, "since"], order).repartition(keys[0])
+    daily = greatest_row_bounded(known, [*keys, "since"], order, together=True)
     history = Window.partitionBy(*keys).orderBy("since")
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     steps = daily.select(

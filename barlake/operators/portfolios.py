@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import date_key, key_date, month_key
 from barlake.operators.indicators import ATR_LENGTH, RANGE_COLUMNS, in_trade_order, with_atr
 from barlake.operators.order_statistics import with_position
-from barlake.operators.relational import distinct_dates, greatest_row
+from barlake.operators.relational import distinct_dates, greatest_row_bounded
 from barlake.operators.returns import HIGHEST_RETURN, LOWEST_RETURN, adjust_for_splits
 from barlake.operators.versions import VERSION_ORDER, current_bars, with_finite_prices
 from barlake.schemas import BAR_KEY, INT
+from barlake.storage.scratch import checkpoint
 
 _RANGE_ORDER = VERSION_ORDER[: VERSION_ORDER.index("low_price") + 1]
 
@@ -52,7 +53,8 @@ def volatility_portfolios(raw: DataFrame, events: DataFrame, count: int = 5) ->
     data and are adjusted for the splits in ``events``; a missing or implausible one counts as 0.
     """
     months = distinct_dates(raw.select(month_key(F.col("datatrade")).alias("month")), "month")
-    members = _dealt(_relative_ranges(raw, months), count)
+    # Ordering the entrants samples them first, which would work out every range twice.
+    members = _dealt(checkpoint(_relative_ranges(raw, months)), count)
     by_month = Window.partitionBy("ticker").orderBy("trade_month")
     place = F.struct("trade_month", "portfolio")
     month_before = F.struct(_months_on(F.col("trade_month"), -1).alias("trade_month"), "portfolio")
@@ -80,7 +82,7 @@ def _relative_ranges(raw: DataFrame, months: Sequence[int]) -> DataFrame:
     stored_for = _months_on(month_key(date_key(F.date_sub(key_date(F.col("dataproc")), 1))), 1)
     known_from = F.greatest(stored_for, _months_on(month_key(F.col("datatrade")), 1))
     dated = with_finite_prices(raw).withColumn("known_from", known_from)
-    versions = greatest_row(dated, [*BAR_KEY, "known_from"], _RANGE_ORDER).repartition("ticker")
+    versions = greatest_row_bounded(dated, [*BAR_KEY, "known_from"], _RANGE_ORDER, together=True)
     replaced = F.lead("known_from").over(Window.partitionBy(*BAR_KEY).orderBy("known_from"))
     in_view = F.filter(
         F.lit(list(months)).cast("array<int>"),

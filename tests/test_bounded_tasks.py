@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators import clustering, relational
+from barlake.operators import clustering, portfolios, relational
 from barlake.operators.quality import batch_health
 from barlake.operators.refinement import refine
-from barlake.operators.versions import BAR_VALUES
+from barlake.operators.versions import BAR_VALUES, bars_as_of
 from barlake.plans import patching
 from barlake.plans.maintenance import import_history
 from barlake.plans.rollback import withdraw_runs
@@ -112,3 +112,11 @@ def test_a_rollback_of_large_dates_stamps_only_what_it_changes(spark, lake, monk
 
 def test_a_batch_audit_counts_in_bounded_tasks(raw, checked_as_large):
     checked_as_large(lambda: batch_health(raw))
+
+
+def test_a_backtest_works_out_its_ranges_in_bounded_tasks(raw, checked_as_large):
+    checked_as_large(lambda: portfolios._relative_ranges(raw, [202404, 202405, 202406, 202407]))
+
+
+def test_past_bars_are_settled_in_bounded_tasks(raw, checked_as_large):
+    checked_as_large(lambda: bars_as_of(raw, [20240331, 20240630]))
