@@ -9,9 +9,12 @@ from pyspark.sql.types import StructType
 
 from barlake.functions.dates import run_date_or_today
 from barlake.operators.refinement import refine
+from barlake.operators.relational import broadcast_if_small
 from barlake.plans import ledger
 from barlake.schemas import BAR_KEY, INT, declare, local_rows
 from barlake.storage.lake import REFINED_TABLE, Lake
+from barlake.storage.scratch import checkpoint
+from barlake.storage.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -83,15 +86,32 @@ def _transform(
     """Merge the rows with stored ones only if their dates hold bars that ``raw`` lacks."""
     refined, rows = lake.refined, refine(raw, run_date)
     runs = ledger.run_checksums(lake, raw) if lake.raw.partition_by else None
-    if refined.is_covered_by(raw.select(*BAR_KEY)):
+    keys = raw.select(*BAR_KEY)
+    mixed = refined.partly_covered(keys)
+    if not mixed:
         count = refined.replace_partitions(rows)
-    else:
+    elif set(BAR_KEY) <= set(refined.partition_by):
         count = refined.upsert(rows, BAR_KEY)
+    else:
+        count = _merge(refined, rows, keys, mixed)
     if runs is not None:
         ledger.record_reflected_runs(lake, (other_runs or {}) | runs)
     return _published(lake, rows, count)
 
 
+def _merge(refined: Table, rows: DataFrame, keys: DataFrame, dates: list[int]) -> int:
+    """Upsert rows whose ``keys`` are known beforehand, and count them.
+
+    Only ``dates`` hold stored rows that stay. Those join the new rows before these are arranged by
+    date, so neither is shuffled by date twice.
+    """
+    replacing = checkpoint(keys.where(F.col("datatrade").isin(dates)).distinct())
+    stored = refined.read_partitions(dates)
+    kept = stored.join(broadcast_if_small(replacing), list(BAR_KEY), "left_anti")
+    kept_count = kept.count()
+    return refined.swap_partitions(rows.unionByName(kept)) - kept_count
+
+
 def _published(lake: Lake, rows: DataFrame, count: int) -> TransformReport:
     lake.publish_refined()
     log.info("Refined %d rows with schema %s", count, rows.schema.simpleString())

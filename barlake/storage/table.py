@@ -189,20 +189,29 @@ class Table:
                 self._swap(stage, _Plan(values, merge_files=True))
             return count
 
-    def is_covered_by(self, keys: DataFrame) -> bool:
-        """Whether rows with these key columns would replace every stored row of their partitions.
+    def partly_covered(self, keys: DataFrame) -> list[int]:
+        """The partitions of which rows with these key columns would replace some rows, but not all.
 
-        Such rows need not be merged with the stored ones, and a stop loses nothing of a rerun's.
+        Rows need not be merged with the stored ones of any other partition.
         """
         self.recover()
         if not self.partitions():
-            return True
+            return []
         first = self.partition_by[0]
         given, stored = keys.withColumn("given", F.lit(1)), self.read().select(*keys.columns)
         sides = stored.withColumn("given", F.lit(0)).union(given)
         marked = sides.groupBy(*keys.columns).agg(F.max("given").alias("given"))
         mixed = marked.groupBy(first).agg((F.min("given") < F.max("given")).alias("is_mixed"))
-        return not any(row.is_mixed for row in mixed.collect())
+        return sorted(row[first] for row in mixed.collect() if row.is_mixed)
+
+    def swap_partitions(self, rows: DataFrame) -> int:
+        """Like ``replace_partitions``, for rows that only this table holds: a stop loses none."""
+        with self._new_stage() as stage:
+            new = self._part(stage, _NEW)
+            count = new._write(self._arranged(rows))
+            if count:
+                self._swap(stage, _Plan(new.partitions()))
+            return count
 
     @contextmanager
     def staging(self, retired: str, values: Sequence[int]) -> Iterator["Table"]:

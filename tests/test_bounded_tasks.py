@@ -120,3 +120,19 @@ def test_a_backtest_works_out_its_ranges_in_bounded_tasks(raw, checked_as_large)
 
 def test_past_bars_are_settled_in_bounded_tasks(raw, checked_as_large):
     checked_as_large(lambda: bars_as_of(raw, [20240331, 20240630]))
+
+
+def test_a_transform_that_keeps_stored_bars_arranges_its_rows_once(spark, lake, monkeypatch):
+    late = [bar("A", 20240103, 20.0, dataproc=20240110), bar("A", 20240109)]
+    import_history(lake, frame(spark, [bar("A", 20240103), bar("B", 20240103), *late]))
+    run_transform(lake, 20240105, only=F.col("dataproc") < 20240110)
+    arrange, arranged = Table._arranged, []
+    monkeypatch.setattr(Table, "_arranged", lambda *given: arranged.append(1) or arrange(*given))
+    assert run_transform(lake, RUN_DATE, only=F.col("dataproc") >= 20240110).row_count == 2
+    assert len(arranged) == 1
+    assert len(data_files(lake.refined.location)) == 2
+    assert values(lake.scan_refined(), *BAR_KEY, "close_price", "dataproc") == [
+        ("A", 20240103, 20.0, RUN_DATE),
+        ("A", 20240109, 10.0, RUN_DATE),
+        ("B", 20240103, 10.0, 20240105),
+    ]
