@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to here, 20,001 times a volume fits 64 bits, which are much quicker than decimals.
+_SMALL = 2**48
+
 
 def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite. One NaN would spoil every average it joins."""
@@ -32,7 +35,12 @@ def percent_share(part: Column, total: Column) -> Column:
     Rounding is done in integers wide enough for any volume, so a share that lies exactly on a half
     always goes up. A zero total gives null.
     """
-    wide_part, wide_total = (F.abs(value.cast("decimal(20, 0)")) for value in (part, total))
-    divisor = F.when(total != 0, wide_total * 2)
-    hundredths = F.call_function("div", wide_part * 20000 + wide_total, divisor)
+
+    def half_up(kind: str) -> Column:
+        wide_part, wide_total = (F.abs(value.cast(kind)) for value in (part, total))
+        divisor = F.when(total != 0, wide_total * 2)
+        return F.call_function("div", wide_part * 20000 + wide_total, divisor)
+
+    fits = part.between(-_SMALL, _SMALL) & total.between(-_SMALL, _SMALL)
+    hundredths = F.when(fits, half_up("bigint")).otherwise(half_up("decimal(20, 0)"))
     return F.when((part < 0) != (total < 0), -hundredths).otherwise(hundredths) / 100

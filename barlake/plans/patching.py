@@ -8,6 +8,7 @@ Each ticker's list of trade dates says which partitions lie within that reach.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.bitmaps import bit_of, members, word_of
 from barlake.operators.clustering import task_count, with_bucket
 from barlake.operators.indicators import ATR_LENGTH, RANGE_COLUMNS, last_bars, with_atr
 from barlake.operators.refinement import REFINED_NAMES, as_bars
@@ -24,7 +25,13 @@ _VALUES = (*BAR_VALUES, *_INDICATORS, TOTAL, SHARE)
 
 
 def dates_by_ticker(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("ticker").agg(F.sort_array(F.collect_set("datatrade")).alias("days"))
+    """Each ticker's distinct trade dates, sorted, as ``days``."""
+    day = F.col("datatrade")
+    words = rows.groupBy("ticker", word_of(day).alias("word")).agg(
+        F.bit_or(bit_of(day)).alias("bits")
+    )
+    days = F.flatten(F.collect_list(members(F.col("word"), F.col("bits"))))
+    return words.groupBy("ticker").agg(F.sort_array(days).alias("days"))
 
 
 def stored_bars(refined: Table, dates: list[int]) -> DataFrame:

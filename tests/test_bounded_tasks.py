@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.prices import percent_share
 from barlake.operators import clustering, portfolios, relational
 from barlake.operators.quality import batch_health
 from barlake.operators.refinement import refine
@@ -136,3 +137,18 @@ def test_a_transform_that_keeps_stored_bars_arranges_its_rows_once(spark, lake,
         ("A", 20240109, 10.0, RUN_DATE),
         ("B", 20240103, 10.0, 20240105),
     ]
+
+
+def test_trade_dates_are_listed_from_bitmaps(raw):
+    days = patching.dates_by_ticker(raw)
+    assert "partial_bit_or" in final_plan(days)
+    listed = raw.groupBy("ticker").agg(F.sort_array(F.collect_set("datatrade")).alias("days"))
+    assert values(days) == values(listed)
+
+
+def test_shares_are_exact_on_both_sides_of_the_limit_of_quick_arithmetic(spark):
+    sizes = [1, 8, 20_000, 2**48 - 1, 2**48, 2**48 + 1, 2**62]
+    pairs = [(part, total) for part in sizes for total in sizes if part <= total]
+    rows = spark.createDataFrame(pairs, "part long, total long")
+    shares = rows.withColumn("share", percent_share(F.col("part"), F.col("total")))
+    assert values(shares) == [(a, b, (a * 20_000 + b) // (2 * b) / 100) for a, b in pairs]
