@@ -15,6 +15,7 @@ from barlake.plans import patching
 from barlake.plans.maintenance import import_history
 from barlake.plans.rollback import withdraw_runs
 from barlake.plans.transform import run_transform
+from barlake.queries.market import latest_snapshot
 from barlake.schemas import BAR_KEY
 from barlake.sources.inputs import Inputs
 from barlake.storage.table import Table
@@ -152,3 +153,9 @@ def test_shares_are_exact_on_both_sides_of_the_limit_of_quick_arithmetic(spark):
     rows = spark.createDataFrame(pairs, "part long, total long")
     shares = rows.withColumn("share", percent_share(F.col("part"), F.col("total")))
     assert values(shares) == [(a, b, (a * 20_000 + b) // (2 * b) / 100) for a, b in pairs]
+
+
+def test_a_snapshot_sorts_a_scan_in_slices(spark, awkward_dir, checked_as_large):
+    plan = checked_as_large(lambda: latest_snapshot(spark, awkward_dir))
+    assert len(set(re.findall(r"pmod\(xxhash64\(ticker, 42\), 3\) = (\d)", plan))) == 3
+    assert shuffles(plan).count("ticker") == 1
