@@ -16,6 +16,7 @@ from barlake.plans.maintenance import import_history
 from barlake.plans.rollback import withdraw_runs
 from barlake.plans.transform import run_transform
 from barlake.queries.market import latest_snapshot
+from barlake.queries.refinement import latest_version
 from barlake.schemas import BAR_KEY
 from barlake.sources.inputs import Inputs
 from barlake.storage.table import Table
@@ -159,3 +160,7 @@ def test_a_snapshot_sorts_a_scan_in_slices(spark, awkward_dir, checked_as_large)
     plan = checked_as_large(lambda: latest_snapshot(spark, awkward_dir))
     assert len(set(re.findall(r"pmod\(xxhash64\(ticker, 42\), 3\) = (\d)", plan))) == 3
     assert shuffles(plan).count("ticker") == 1
+
+
+def test_versions_are_counted_in_bounded_tasks_hot_ones_too(spark, awkward_dir, checked_as_large):
+    checked_as_large(lambda: latest_version(spark, awkward_dir))
