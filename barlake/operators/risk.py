@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.clustering import task_count
 from barlake.operators.relational import join_null_safe
-from barlake.operators.returns import adjust_for_splits, plausible_returns
+from barlake.operators.returns import TRADING_DAYS_PER_YEAR, adjust_for_splits, plausible_returns
 
 # A loss breaches the value at risk only if it is larger by more than rounding can explain.
 _TOLERANCE = 1e-9
@@ -16,14 +17,19 @@ def adjusted_returns(bars: DataFrame, events: DataFrame) -> DataFrame:
     return plausible_returns(adjusted).select("ticker", "datatrade", "daily_return")
 
 
-def equal_weight_returns(members: DataFrame, returns: DataFrame) -> DataFrame:
+def equal_weight_returns(
+    members: DataFrame, returns: DataFrame, days: int = TRADING_DAYS_PER_YEAR
+) -> DataFrame:
     """Per ``list_id`` and day: how many distinct members have a return, and the mean of those.
 
     Returns are added as decimals, so that lists with the same members agree to the last digit. A
-    ticker on most lists is a hot key that the join splits, and sums are taken before the shuffle.
+    ticker on most lists is a hot key that the join splits. Sums are taken after the shuffle, since
+    a task of the join meets most lists and would hold a sum for every day of each. ``days`` is
+    about how many returns a ticker has, and only sets the number of tasks.
     """
     exact = returns.withColumn("daily_return", F.col("daily_return").cast("decimal(28, 26)"))
     held = join_null_safe(members.select("list_id", "ticker"), exact, ["ticker"])
+    held = held.repartition(task_count(held, members.count() * days), "list_id", "datatrade")
     return held.groupBy("list_id", "datatrade").agg(
         F.count("*").alias("priced_count"),
         (F.sum("daily_return").cast("double") / F.count("*")).alias("portfolio_return"),

@@ -10,6 +10,7 @@ from barlake.functions.prices import percent_share
 from barlake.operators import clustering, portfolios, relational
 from barlake.operators.quality import batch_health
 from barlake.operators.refinement import refine
+from barlake.operators.risk import equal_weight_returns
 from barlake.operators.versions import BAR_VALUES, bars_as_of
 from barlake.plans import patching
 from barlake.plans.maintenance import import_history
@@ -164,3 +165,17 @@ def test_a_snapshot_sorts_a_scan_in_slices(spark, awkward_dir, checked_as_large)
 
 def test_versions_are_counted_in_bounded_tasks_hot_ones_too(spark, awkward_dir, checked_as_large):
     checked_as_large(lambda: latest_version(spark, awkward_dir))
+
+
+def test_lists_are_summed_in_tasks_that_follow_their_size(spark, monkeypatch):
+    number = F.col("id")
+    members = spark.range(200).select((number % 50).alias("list_id"), (number % 7).alias("ticker"))
+    dates = (20240103, 20240104)
+    earned = [(ticker, day, 0.5) for ticker in range(7) for day in dates]
+    returns = spark.createDataFrame(earned, "ticker long, datatrade int, daily_return double")
+    monkeypatch.setattr(clustering, "TASK_ROWS", 200 * 252 // TASKS)
+    days = equal_weight_returns(members, returns)
+    plan = final_plan(days)
+    assert tasks_by("list_id, datatrade", plan) >= TASKS
+    assert plan.index("partial_sum") < plan.index("Exchange")
+    assert values(days) == [(list_id, day, 4, 0.5) for list_id in range(50) for day in dates]
