@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import days_between
 from barlake.functions.prices import finite
 from barlake.operators.as_of import greatest_row_as_of
-from barlake.operators.relational import greatest_row, greatest_row_bounded
+from barlake.operators.relational import greatest_row_bounded
 from barlake.schemas import BAR_KEY, DOUBLE, PRICES, RAW_STOCKS
 
 # The most recently fetched row of a bar wins. The other columns only settle ties within one run,
@@ -108,7 +108,8 @@ def settlement_times(raw: DataFrame) -> DataFrame:
 
 def company_periods(raw: DataFrame) -> DataFrame:
     """Each ticker's names and sectors with the runs they held for; ``valid_to`` is exclusive."""
-    observed = greatest_row(raw, ["ticker", "dataproc"], ["datatrade", "sector", "long_name"])
+    order = ["datatrade", "sector", "long_name"]
+    observed = greatest_row_bounded(raw, ["ticker", "dataproc"], order)
     runs = Window.partitionBy("ticker").orderBy("dataproc")
     profile = F.struct("long_name", "sector")
     starts = observed.withColumns(

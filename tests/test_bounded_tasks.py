@@ -11,7 +11,7 @@ from barlake.operators import clustering, portfolios, relational
 from barlake.operators.quality import batch_health
 from barlake.operators.refinement import refine
 from barlake.operators.risk import equal_weight_returns
-from barlake.operators.versions import BAR_VALUES, bars_as_of
+from barlake.operators.versions import BAR_VALUES, bars_as_of, company_periods
 from barlake.plans import patching
 from barlake.plans.maintenance import import_history
 from barlake.plans.rollback import withdraw_runs
@@ -179,3 +179,7 @@ def test_lists_are_summed_in_tasks_that_follow_their_size(spark, monkeypatch):
     assert tasks_by("list_id, datatrade", plan) >= TASKS
     assert plan.index("partial_sum") < plan.index("Exchange")
     assert values(days) == [(list_id, day, 4, 0.5) for list_id in range(50) for day in dates]
+
+
+def test_company_periods_are_found_in_bounded_tasks(raw, checked_as_large):
+    checked_as_large(lambda: company_periods(raw))
