@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlake.functions.bitmaps import bit_of, members, word_of
 from barlake.schemas import conform, local_rows
 from barlake.storage import files
 from barlake.storage.fencing import Fence
@@ -198,11 +199,20 @@ class Table:
         if not self.partitions():
             return []
         first = self.partition_by[0]
-        given, stored = keys.withColumn("given", F.lit(1)), self.read().select(*keys.columns)
-        sides = stored.withColumn("given", F.lit(0)).union(given)
-        marked = sides.groupBy(*keys.columns).agg(F.max("given").alias("given"))
-        mixed = marked.groupBy(first).agg((F.min("given") < F.max("given")).alias("is_mixed"))
-        return sorted(row[first] for row in mixed.collect() if row.is_mixed)
+        others = [name for name in keys.columns if name != first]
+        is_given, bit = F.col("is_given"), bit_of(F.col(first))
+        stored = self.read().select(*keys.columns).withColumn("is_given", F.lit(False))
+        sides = stored.union(keys.withColumn("is_given", F.lit(True)))
+        # A key's partitions are compared as bitmaps, so the keys are not shuffled one by one.
+        marked = sides.groupBy(*others, word_of(F.col(first)).alias("word")).agg(
+            F.bit_or(bit).alias("known"),
+            F.bit_or(F.when(is_given, bit).otherwise(0)).alias("given"),
+        )
+        staying = F.col("known").bitwiseXOR(F.col("given"))
+        mixed = F.bit_or(staying).bitwiseAND(F.bit_or("given"))
+        words = marked.groupBy("word").agg(mixed.alias("bits"))
+        values = words.select(F.explode(members(F.col("word"), F.col("bits"))))
+        return sorted(value for (value,) in values.collect())
 
     def swap_partitions(self, rows: DataFrame) -> int:
         """Like ``replace_partitions``, for rows that only this table holds: a stop loses none."""

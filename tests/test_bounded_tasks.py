@@ -183,3 +183,20 @@ def test_lists_are_summed_in_tasks_that_follow_their_size(spark, monkeypatch):
 
 def test_company_periods_are_found_in_bounded_tasks(raw, checked_as_large):
     checked_as_large(lambda: company_periods(raw))
+
+
+def test_stored_keys_are_compared_as_bitmaps(spark, lake, monkeypatch):
+    days = range(20240101, 20240131)
+    stored = frame(spark, [bar(name, day) for name in "AB" for day in days])
+    lake.refined.replace_partitions(refine(stored, RUN_DATE))
+    given = [bar("A", day) for day in days[:-1]] + [bar("B", day) for day in days[2:-3]]
+    keys = frame(spark, [*given, bar("C", 20240131)]).select(*BAR_KEY)
+    collect, plans = type(keys).collect, []
+
+    def watched(rows: DataFrame) -> list:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(type(keys), "collect", watched)
+    assert lake.refined.partly_covered(keys) == [20240101, 20240102, 20240128, 20240129]
+    assert "partial_bit_or" in plans[-1]
