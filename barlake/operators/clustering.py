@@ -36,8 +36,9 @@ def reduce_by_key(
 
     A large table is shuffled once, by the first key alone, which also serves the caller's windows
     over that key. ``together`` asks for that clustering in a small table too. The rows of hot keys
-    are reduced before, so that they fill no task. If ``reduced`` cannot take its own result as
-    input, it is not ``repeatable``, and the hot keys then bypass that shuffle.
+    are reduced before, so that they fill no task: where they are read, or after a shuffle of their
+    own if they crowd a file. If ``reduced`` cannot take its own result as input, it is not
+    ``repeatable``, and the hot keys then bypass the shuffle by key.
     """
     key = F.col(keys[0])
     sizes = _scan_sizes(rows)
@@ -46,7 +47,8 @@ def reduce_by_key(
 
     counts = rows.groupBy(key).count().where(F.col("count") > HOT_ROWS)
     is_hot = key.isNull() | key.isin([row[0] for row in counts.dropna().collect()])
-    hot = reduced(rows.where(is_hot))
+    hot_sizes = _scan_sizes(rows.where(is_hot)) if max(sizes) > SCAN_ROWS else []
+    hot = reduced(_spread(rows.where(is_hot), hot_sizes))
     # Neighbours of one key are alike, so sorted rows shuffle in half the bytes. Spark would drop
     # the sort of a single slice as needless.
     slices = _slices(rows.where(~is_hot), key, max(math.ceil(max(sizes) / SCAN_ROWS), 2))
@@ -90,6 +92,17 @@ def _scan_sizes(rows: DataFrame) -> list[int]:
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def _spread(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Deal the rows out anew if a task reads too many, given the ``sizes`` of those tasks.
+
+    They go by their values and the task that read them, so only copies within one split stay
+    together. Dealing them in turn would make Spark sort each split first, to keep retries safe.
+    """
+    if max(sizes, default=0) <= SCAN_ROWS:
+        return rows
+    return rows.repartition(task_count(rows, sum(sizes)), F.spark_partition_id(), *rows.columns)
+
+
 def _slices(rows: DataFrame, by: Column, count: int) -> list[DataFrame]:
     """Every row in just one of ``count`` scans. The size of a file split bounds that number."""
     return [rows.where(F.pmod(F.xxhash64(by), F.lit(count)) == n) for n in range(count)]

@@ -21,7 +21,7 @@ from barlake.queries.refinement import latest_version
 from barlake.schemas import BAR_KEY
 from barlake.sources.inputs import Inputs
 from barlake.storage.table import Table
-from tests.builders import bar, data_files, frame, values
+from tests.builders import bar, data_files, frame, values, write_input
 from tests.compare import assert_same_rows
 from tests.test_plans import final_plan
 
@@ -54,6 +54,38 @@ def checked_as_large(raw, monkeypatch):
     return check
 
 
+@pytest.fixture
+def checked_as_crowded(spark, tmp_path, monkeypatch):
+    """Check a query on a file that one ticker fills: the same rows, from tasks of bounded size."""
+    days = range(20240102, 20240106)
+    busy = [
+        bar("BUSY", day, 10.0 + n % 7, volume=n % 50 or None, dataproc=20240110 + n % 3)
+        for day in days
+        for n in range(300)
+    ]
+    quiet = [bar(f"T{n}", day) for n in range(60) for day in days]
+    write_input(tmp_path, "raw_stocks", busy + quiet)
+    settle, sizes = relational.greatest_row, []
+
+    def watched(rows: DataFrame, *given, **aggregates) -> DataFrame:
+        sizes.extend(rows.rdd.glom().map(len).collect())
+        return settle(rows, *given, **aggregates)
+
+    def check(query) -> DataFrame:
+        expected = query(spark, str(tmp_path)).checkpoint()
+        monkeypatch.setattr(clustering, "SMALL_BYTES", 0)
+        monkeypatch.setattr(clustering, "SCAN_ROWS", 200)
+        monkeypatch.setattr(clustering, "TASK_ROWS", 50)
+        monkeypatch.setattr(clustering, "HOT_ROWS", 20)
+        monkeypatch.setattr(relational, "greatest_row", watched)
+        rows = query(spark, str(tmp_path))
+        assert_same_rows(rows, expected)
+        assert max(sizes) <= clustering.SCAN_ROWS
+        return rows
+
+    return check
+
+
 def tasks_by(keys: str, plan: str) -> int:
     """The tasks after the shuffle by these keys, which adaptive execution may not merge."""
     return int(re.search(rf"hashpartitioning\({keys}, (\d+)\), REPARTITION_BY_NUM", plan)[1])
@@ -163,6 +195,10 @@ def test_a_snapshot_sorts_a_scan_in_slices(spark, awkward_dir, checked_as_large)
     assert shuffles(plan).count("ticker") == 1
 
 
+def test_a_snapshot_spreads_a_hot_ticker_that_fills_a_file(checked_as_crowded):
+    assert checked_as_crowded(latest_snapshot).count() == 61
+
+
 def test_versions_are_counted_in_bounded_tasks_hot_ones_too(spark, awkward_dir, checked_as_large):
     checked_as_large(lambda: latest_version(spark, awkward_dir))
 
