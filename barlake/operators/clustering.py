@@ -47,11 +47,11 @@ def reduce_by_key(
 
     counts = rows.groupBy(key).count().where(F.col("count") > HOT_ROWS)
     is_hot = key.isNull() | key.isin([row[0] for row in counts.dropna().collect()])
-    hot_sizes = _scan_sizes(rows.where(is_hot)) if max(sizes) > SCAN_ROWS else []
+    hot_sizes, other_sizes = _sizes_apart(rows, is_hot) if max(sizes) > SCAN_ROWS else ([], sizes)
     hot = reduced(_spread(rows.where(is_hot), hot_sizes))
     # Neighbours of one key are alike, so sorted rows shuffle in half the bytes. Spark would drop
     # the sort of a single slice as needless.
-    slices = _slices(rows.where(~is_hot), key, max(math.ceil(max(sizes) / SCAN_ROWS), 2))
+    slices = _slices(rows.where(~is_hot), key, max(math.ceil(max(other_sizes) / SCAN_ROWS), 2))
     others = _union([part.sortWithinPartitions(*keys) for part in slices])
     tasks = task_count(rows, sum(sizes))
     if repeatable:
@@ -92,6 +92,13 @@ def _scan_sizes(rows: DataFrame) -> list[int]:
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def _sizes_apart(rows: DataFrame, condition: Column) -> tuple[list[int], list[int]]:
+    """How many rows of each task meet a condition, and how many do not."""
+    counts = F.count_if(condition).alias("met"), F.count_if(~condition).alias("unmet")
+    tasks = rows.groupBy(F.spark_partition_id()).agg(*counts).collect()
+    return [task["met"] for task in tasks], [task["unmet"] for task in tasks]
+
+
 def _spread(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Deal the rows out anew if a task reads too many, given the ``sizes`` of those tasks.
 

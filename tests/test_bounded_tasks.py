@@ -203,6 +203,14 @@ def test_versions_are_counted_in_bounded_tasks_hot_ones_too(spark, awkward_dir,
     checked_as_large(lambda: latest_version(spark, awkward_dir))
 
 
+def test_a_hot_ticker_that_fills_a_file_is_counted_whole_and_adds_no_slices(checked_as_crowded):
+    rows = checked_as_crowded(latest_version)
+    busy = values(rows.where(F.col("ticker") == "BUSY"), "row_count", "first_dataproc", "dataproc")
+    assert busy == [(300, 20240110, 20240112)] * 4
+    slices = re.findall(r"pmod\(xxhash64\(ticker, 42\), (\d+)\) = (\d+)", final_plan(rows))
+    assert set(slices) == {("2", "0"), ("2", "1")}
+
+
 def test_lists_are_summed_in_tasks_that_follow_their_size(spark, monkeypatch):
     number = F.col("id")
     members = spark.range(200).select((number % 50).alias("list_id"), (number % 7).alias("ticker"))
